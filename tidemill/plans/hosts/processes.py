@@ -1,0 +1,58 @@
+"""A differential log: what started and stopped on a host between one snapshot and the next."""
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tidemill.functions.arrays import present
+from tidemill.functions.times import period_number
+from tidemill.operators.sequences import with_previous
+from tidemill.plans.hosts.snapshots import SNAPSHOT_ORDER, distinct_snapshots, latest_user, read_snapshots
+from tidemill.sources.tables import read_or_empty
+from tidemill.workspace import new_folder
+
+_PROCESS = ("pid", "process_name", "process_path")
+_DECORATIONS = ("host_uuid", "taken_at", "username")
+
+# A host's history is ordered in stretches of this length, so a very talkative host is shared among tasks.
+_STRETCH_SECONDS = 4 * 3600
+
+
+def _counted(processes: str, change: int) -> Column:
+    return F.transform(present(processes), lambda process: process.withField("change", F.lit(change)))
+
+
+def process_changes(snapshots: DataFrame) -> DataFrame:
+    """The processes `added` or `removed` at each snapshot, with the host and its latest user.
+
+    Process lists are compared as multisets. A snapshot whose list could not be read is skipped
+    rather than taken to mean that everything stopped.
+    """
+    readable = distinct_snapshots(
+        snapshots.where(F.col("processes").isNotNull())
+        .withColumn("username", latest_user())
+        .select("snapshot_id", *_DECORATIONS, "processes")
+    )
+    stretch = period_number(F.col("taken_at"), _STRETCH_SECONDS)
+    both_lists = F.concat(_counted("processes", 1), _counted("previous.processes", -1))
+    change = F.col("change")
+    return (
+        with_previous(readable, ["host_uuid"], SNAPSHOT_ORDER, stretch, ["processes"])
+        .select("snapshot_id", *_DECORATIONS, F.inline(both_lists))
+        .groupBy("snapshot_id", *_PROCESS, *_DECORATIONS)
+        .agg(F.sum(change).alias("change"))
+        .where(change != 0)
+        .withColumns({"action": F.when(change > 0, "added").otherwise("removed"), "copies": F.abs(change)})
+        .drop("change")
+    )
+
+
+def log_process_changes(snapshots: DataFrame, results_log: str) -> DataFrame:
+    """Rebuild the results log from the snapshots and return its content."""
+    changes = process_changes(snapshots)
+    changes.write.mode("overwrite").parquet(results_log)
+    return read_or_empty(snapshots.sparkSession, results_log, changes.schema)
+
+
+def host_process_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log the processes that appeared and disappeared on every host."""
+    return log_process_changes(read_snapshots(spark, data_dir), new_folder(spark, "process-changes"))
