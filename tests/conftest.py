@@ -1,12 +1,14 @@
 """Fixtures shared by all tests."""
 
 import os
+import uuid
 from contextlib import nullcontext
 from pathlib import Path
 
 import pytest
 
 from tidemill.session import build_session
+from tidemill.sources.database import Database
 from tidemill.workspace import scratch_scope
 
 
@@ -51,3 +53,10 @@ def data_dir(request, data_root) -> str:
 def small_data_dir(data_root) -> str:
     """The smallest sample data set."""
     return str(data_root / "sf0.001")
+
+
+@pytest.fixture
+def database(spark) -> Database:
+    """An empty in-memory Derby database inside the Spark JVM. It opens no port and keeps no log."""
+    spark._jvm.java.lang.System.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
+    return Database(f"jdbc:derby:memory:{uuid.uuid4().hex};create=true", connections=3)

@@ -1,15 +1,19 @@
 """TF-IDF, chunking and embedding on small texts."""
 
 import math
+import re
 import time
+from collections import Counter
 
 import pytest
 from pyspark.sql.types import DoubleType
 
-from tests.support import assert_rows, rows_of
+from tests.support import assert_rows, rows_of, table_rows
 from tidemill.operators.models import Quota, apply_model
 from tidemill.operators.term_weights import fit_idf, unit_weights
 from tidemill.plans.corpus.chunks import chunk_documents, embed_chunks
+from tidemill.plans.corpus.tfidf import corpus_chunk_search
+from tidemill.sources.tables import read_table
 
 
 def documents_of(spark, *texts):
@@ -61,3 +65,25 @@ def test_model_calls_keep_to_the_quota_and_survive_a_timeout(spark):
     answers = apply_model(documents_of(spark, *"abcdefg"), "text", load_model, "called_at", DoubleType(), quota)
     times = sorted({called_at for (called_at,) in rows_of(answers.select("called_at"))})
     assert len(times) == 4 and times[-1] - times[0] >= 0.29
+
+
+def test_corpus_chunk_search(spark, data_dir):
+    def term_counts(text):
+        return Counter(re.findall(r"\w\w+", text.lower()))
+
+    def unit_vector(text):
+        weights = {term: count * idf[term] for term, count in term_counts(text).items() if term in idf}
+        length = math.hypot(*weights.values())
+        return {term: weight / length for term, weight in weights.items()}
+
+    chunks = rows_of(chunk_documents(read_table(spark, data_dir, "documents")).drop("start_token", "token_count"))
+    holders = Counter(term for chunk in chunks for term in term_counts(chunk[-1]))
+    idf = {term: math.log((1 + len(chunks)) / (1 + count)) + 1 for term, count in holders.items()}
+    vectors, expected = {chunk: unit_vector(chunk[-1]) for chunk in chunks}, []
+    for query in table_rows(data_dir, "benchmark"):
+        wanted = unit_vector(query["text"])
+        scores = {chunk: sum(vector.get(term, 0) * wanted[term] for term in wanted) for chunk, vector in vectors.items()}
+        best = sorted((chunk for chunk in chunks if scores[chunk] >= 0.5), key=lambda chunk: -round(scores[chunk], 9))
+        expected += [(query["item_id"], rank, *chunk, scores[chunk]) for rank, chunk in enumerate(best[:3], start=1)]
+    assert expected
+    assert_rows(corpus_chunk_search(spark, data_dir), expected)

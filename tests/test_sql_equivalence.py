@@ -1,24 +1,16 @@
 """Every query that has a `.sql` file beside its module must agree with DuckDB running that file."""
 
-import importlib
-import pkgutil
 from pathlib import Path
 
 import pytest
 
 from tests.support import assert_matches_sql
 from tidemill import plans
+from tidemill.plans.catalog import named_queries
 
 SQL_FILES = sorted(Path(plans.__file__).parent.glob("*/*.sql"))
 
 
-def query_of(sql_file: Path):
-    package = f"{plans.__name__}.{sql_file.parent.name}."
-    modules = [importlib.import_module(found.name) for found in pkgutil.iter_modules([str(sql_file.parent)], package)]
-    (query,) = {getattr(module, sql_file.stem) for module in modules if hasattr(module, sql_file.stem)}
-    return query
-
-
 @pytest.mark.parametrize("sql_file", SQL_FILES, ids=lambda path: path.stem)
 def test_query_agrees_with_its_sql(spark, data_dir, sql_file):
-    assert_matches_sql(query_of(sql_file)(spark, data_dir), sql_file.read_text(encoding="utf-8"), data_dir)
+    assert_matches_sql(named_queries()[sql_file.stem](spark, data_dir), sql_file.read_text(encoding="utf-8"), data_dir)

@@ -41,6 +41,27 @@ class PageReader(HTMLParser):
         return re.sub(r"\s+", " ", self.parts[part], flags=re.ASCII).strip(" ")
 
 
+class BlockReader(HTMLParser):
+    def __init__(self, page: str):
+        super().__init__()
+        self.blocks, self.block = {"h1": [], "li": [], "p": []}, None
+        self.feed(page)
+
+    def handle_starttag(self, tag, attrs):
+        if tag in self.blocks:
+            self.block = tag
+            self.blocks[tag].append("")
+        self.handle_data(" ")
+
+    def handle_endtag(self, tag):
+        self.handle_data(" ")
+        self.block = None if tag in (self.block, "article") else self.block
+
+    def handle_data(self, data):
+        if self.block:
+            self.blocks[self.block][-1] += data
+
+
 class ScoreReader(HTMLParser):
     def __init__(self, page: str):
         super().__init__()
@@ -125,3 +146,13 @@ def test_odd_score_markup(spark):
         ("page", 2, "Café <b>", [("1 & 2", None, None, "1", None, "2"), (None, None, None, "", None, "")]),
     ]
     assert_rows(scores.tournaments(files_of(spark, {"page": ODD_SCORES, "empty": ""})), expected)
+
+
+def test_page_text_blocks(spark, data_dir):
+    expected = [
+        (page["page_id"], element, no, re.sub(r"\s+", " ", text, flags=re.ASCII).strip(" "))
+        for page in table_rows(data_dir, "pages")
+        for element, texts in BlockReader(page["html"] or "").blocks.items()
+        for no, text in enumerate(texts, start=1)
+    ]
+    assert_rows(sites.page_text_blocks(spark, data_dir), expected)

@@ -18,6 +18,7 @@ _TAG_REST = r"""(?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+>"""
 _NAME_END = r"(?=[\s/>])"
 _ANY_NAME = "[a-z][a-z0-9]*+"
 _ANY_TAG = rf"<[A-Za-z/!?]{_TAG_REST}"
+_CONTAINERS = "body|main|article|section|nav|header|footer|ul|ol|table"
 _HIDDEN = rf"(?is)<(?:!--.*?(?:-->|\z)|(script|style){_NAME_END}.*?(?:</\1\s*>|\z))"
 
 
@@ -49,9 +50,10 @@ def class_content(markup: Column, css_class: str) -> Column:
 def repeated_contents(markup: Column, name: str, css_class: str | None = None) -> Column:
     """The markup inside each element of a repeating kind, such as `tr`, `li` or `p`, in page order.
 
-    As in a browser, the next element of the kind also ends one that was left open.
+    As in a browser, one that was left open ends with the next of its kind or with its container.
     """
-    pattern = rf"(?s){opening_tag(name, css_class)}(.*?)(?=</?(?i:{name}){_NAME_END}|\z)"
+    end = rf"(?i:/?{name}|/(?:{_CONTAINERS})){_NAME_END}"
+    pattern = rf"{opening_tag(name, css_class)}((?:[^<]++|<(?!{end}))*+)"
     return F.regexp_extract_all(markup, F.lit(pattern), 1)
 
 

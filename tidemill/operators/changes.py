@@ -1,4 +1,6 @@
-"""Set-based changes to stored tables."""
+"""Set-based changes to stored tables, and the differences that changes make."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,3 +18,37 @@ def delete_where(table: VersionedTable, condition: Column) -> int:
     if affected:
         table.replace(rows.where(~F.coalesce(condition, F.lit(False))))
     return affected
+
+
+def update_by_key(table: VersionedTable, changes: DataFrame, keys: Sequence[str]) -> int:
+    """Overwrite the other columns of `changes`, nulls included, in the rows that have their key; return how many.
+
+    `changes` holds one row per key. Keys that the table lacks are ignored, and the table is not
+    rewritten if it lacks them all.
+    """
+    rows, columns = table.read(), changes.drop(*keys).columns
+    affected = rows.join(changes, list(keys), "left_semi").count()
+    if affected:
+        new = F.col("_new")
+        matched = rows.join(changes.select(*keys, F.struct(columns).alias("_new")), list(keys), "left")
+        values = {name: F.when(new.isNull(), F.col(name)).otherwise(new[name]) for name in columns}
+        table.replace(matched.withColumns(values).to(rows.schema))
+    return affected
+
+
+def differences(before: DataFrame, after: DataFrame) -> DataFrame:
+    """The rows `added` and `removed` between two versions of a table, compared as multisets in one shuffle."""
+    signed = before.withColumn("change", F.lit(-1)).unionByName(after.withColumn("change", F.lit(1)))
+    return net_differences(signed)
+
+
+def net_differences(signed: DataFrame) -> DataFrame:
+    """Sum the column `change` over equal rows, and report each nonzero sum as an `action` and its `copies`."""
+    change = F.col("change")
+    return (
+        signed.groupBy(signed.drop("change").columns)
+        .agg(F.sum(change).alias("change"))
+        .where(change != 0)
+        .withColumns({"action": F.when(change > 0, "added").otherwise("removed"), "copies": F.abs(change)})
+        .drop("change")
+    )

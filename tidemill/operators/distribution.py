@@ -7,16 +7,24 @@ from pyspark.sql import functions as F
 
 TILE = ("tile_row", "tile_column")
 
+# Below this size per core, an input has too few Parquet row groups to keep every core busy.
+_SMALL_BYTES_PER_CORE = 32 * 2**20
 
-def spread(rows: DataFrame, *keys: str) -> DataFrame:
-    """Share a scan that has too few splits among all cores, ahead of costly work on each row.
+
+def estimated_bytes(rows: DataFrame) -> int:
+    """The optimizer's estimate of the size of `rows`, which for a scan is the size of its files. Runs no job."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
+def spread(rows: DataFrame) -> DataFrame:
+    """Share a small input among all cores, ahead of costly work on each row.
 
     Large inputs already have many splits and are returned as they are, without a shuffle.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    if rows.isStreaming or rows.rdd.getNumPartitions() > cores:
+    if rows.isStreaming or estimated_bytes(rows) > cores * _SMALL_BYTES_PER_CORE:
         return rows
-    return rows.repartition(cores, *keys)
+    return rows.repartition(cores)
 
 
 def join_per_key(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tidemill.functions.arrays import present
 from tidemill.functions.times import period_number
+from tidemill.operators.changes import net_differences
 from tidemill.operators.sequences import with_previous
 from tidemill.plans.hosts.snapshots import SNAPSHOT_ORDER, distinct_snapshots, latest_user, read_snapshots
 from tidemill.sources.tables import read_or_empty
@@ -34,16 +35,9 @@ def process_changes(snapshots: DataFrame) -> DataFrame:
     )
     stretch = period_number(F.col("taken_at"), _STRETCH_SECONDS)
     both_lists = F.concat(_counted("processes", 1), _counted("previous.processes", -1))
-    change = F.col("change")
-    return (
-        with_previous(readable, ["host_uuid"], SNAPSHOT_ORDER, stretch, ["processes"])
-        .select("snapshot_id", *_DECORATIONS, F.inline(both_lists))
-        .groupBy("snapshot_id", *_PROCESS, *_DECORATIONS)
-        .agg(F.sum(change).alias("change"))
-        .where(change != 0)
-        .withColumns({"action": F.when(change > 0, "added").otherwise("removed"), "copies": F.abs(change)})
-        .drop("change")
-    )
+    linked = with_previous(readable, ["host_uuid"], SNAPSHOT_ORDER, stretch, ["processes"])
+    signed = linked.select("snapshot_id", *_DECORATIONS, F.inline(both_lists))
+    return net_differences(signed.select("snapshot_id", *_PROCESS, *_DECORATIONS, "change"))
 
 
 def log_process_changes(snapshots: DataFrame, results_log: str) -> DataFrame:

@@ -9,6 +9,24 @@ from tidemill.operators.ranking import latest_per_key
 from tidemill.sources.tables import read_table
 
 SNAPSHOT_ORDER = ("taken_at", "snapshot_id")
+SNAPSHOT_SCHEMA = """
+    snapshot_id bigint, host_uuid string, taken_at timestamp,
+    hostname string, cpu_brand string, physical_memory bigint,
+    user_accounts array<struct<uid: int, gid: int, username: string>>,
+    user_groups array<struct<gid: int, groupname: string>>,
+    logged_in_users array<struct<username: string, login_time: bigint>>,
+    known_hosts array<struct<uid: int, host_key: string>>,
+    processes array<struct<pid: int, uid: int, process_name: string, process_path: string>>,
+    listening_ports array<struct<pid: int, port: int, protocol: int>>,
+    open_sockets array<struct<
+        pid: int, family: int, protocol: int, local_address: string, local_port: int,
+        remote_address: string, remote_port: int, socket_path: string>>,
+    arp_cache array<struct<address: string, mac: string>>,
+    launch_items array<struct<
+        item_name: string, item_path: string, program: string, program_arguments: string,
+        run_at_load: string, keep_alive: string>>,
+    kernel_extensions array<struct<item_name: string, item_path: string>>
+"""
 
 
 def read_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:

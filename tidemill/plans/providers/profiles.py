@@ -75,3 +75,9 @@ def table_row_counts(spark: SparkSession, data_dir: str, columns: Mapping[str, s
     return _by_table(
         {name: profiling.row_counts(read_table(spark, data_dir, name), column) for name, column in columns.items()}
     )
+
+
+def providers_missing_field(spark: SparkSession, data_dir: str, column: str = "hcp_overview_npi") -> DataFrame:
+    """List the providers that have rows in which a column is null, as a work list for filling it."""
+    gaps = read_table(spark, data_dir, "provider_report").where(profiling.column_named(column).isNull())
+    return gaps.groupBy(PROVIDER_KEY).agg(F.count("*").alias("incomplete_rows"))

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemill.functions import json_values as js
+from tidemill.operators.changes import differences
 from tidemill.plans.graph.elements import nodes, read_graph
 from tidemill.plans.stores.writes import is_after, is_op, moment, writes_to
 from tidemill.sources.versioned import VersionedTable
@@ -86,3 +87,10 @@ def person_changes_apply(spark: SparkSession, data_dir: str) -> DataFrame:
     table = VersionedTable(spark, f"{folder}/table")
     merge_persons(persons, writes_to(spark, data_dir, "persons"), table, f"{folder}/report")
     return table.read()
+
+
+def person_table_differences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Preview the logged person changes as the rows that they would add to and remove from the table."""
+    before = nodes(read_graph(spark, data_dir), "Person", "person_id").drop("element_label")
+    after = apply_changes(before, net_changes(writes_to(spark, data_dir, "persons"))).where(F.col("effect") != "deleted")
+    return differences(before, after.select(before.columns))

@@ -1,5 +1,7 @@
 """Reading a site from its stored pages. A site is the scheme and host of a page's address."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
@@ -9,6 +11,7 @@ from tidemill.functions import markup
 from tidemill.functions.arrays import sorted_list, unpack
 from tidemill.functions.links import site_of
 from tidemill.functions.text import empty_to_null
+from tidemill.operators.distribution import spread
 from tidemill.operators.models import ModelLoader, Quota, apply_model
 from tidemill.operators.ranking import top_per_group
 from tidemill.sources.tables import read_table
@@ -91,3 +94,15 @@ def crawl_scope(spark: SparkSession, data_dir: str, start_path: str = "/en/") ->
 def site_markdown(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn the first 20 stored pages of each site into one Markdown text of titles and contents."""
     return site_texts(read_table(spark, data_dir, "pages"))
+
+
+def page_text_blocks(spark: SparkSession, data_dir: str, elements: Sequence[str] = ("h1", "li", "p")) -> DataFrame:
+    """Turn the headings, list items and paragraphs of every page into rows, numbered per kind of element."""
+    contents = [F.struct(F.lit(name), markup.repeated_contents(F.col("visible"), name)) for name in elements]
+    return (
+        spread(read_table(spark, data_dir, "pages").select("page_id", "html"))
+        .select("page_id", markup.without_hidden(F.col("html")).alias("visible"))
+        .select("page_id", F.inline(F.array(*contents)).alias("element", "contents"))
+        .select("page_id", "element", F.posexplode("contents").alias("position", "content"))
+        .select("page_id", "element", (F.col("position") + 1).alias("element_no"), markup.plain_text(F.col("content")).alias("text"))
+    )

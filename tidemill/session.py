@@ -11,21 +11,27 @@ REQUIRED_SETTINGS = {"spark.sql.variant.allowDuplicateKeys": "true"}
 # Results do not depend on these; they suit large, skewed inputs and large streaming state.
 RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    "spark.ui.enabled": "false",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# These cannot change once a session runs. Call-site capture would double the time to build wide plans.
+_START_SETTINGS = {"spark.ui.enabled": "false", "spark.python.sql.dataFrameDebugging.enabled": "false"}
+
 
 def build_session(
     app_name: str = "tidemill", master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Start or reuse a session. Without `master` the choice is left to spark-submit."""
-    builder = SparkSession.builder.appName(app_name).config(map={**RECOMMENDED_SETTINGS, **(settings or {})})
-    if master:
-        builder = builder.master(master)
-    return prepare(builder.getOrCreate())
+    """Start or reuse a session. Whatever `master`, `settings` or spark-submit set wins over the recommendations."""
+    builder = SparkSession.builder.appName(app_name).config(map={**_START_SETTINGS, **(settings or {})})
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    chosen = spark.conf.getAll
+    for name in RECOMMENDED_SETTINGS.keys() - chosen.keys():
+        spark.conf.set(name, RECOMMENDED_SETTINGS[name])
+    return prepare(spark)
 
 
 def prepare(spark: SparkSession) -> SparkSession:

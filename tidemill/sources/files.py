@@ -27,13 +27,13 @@ def _as_files(listing: DataFrame, root: str) -> DataFrame:
     )
 
 
-def read_folder(spark: SparkSession, root: str) -> DataFrame:
-    """The non-empty files below `root`, identified by their relative paths.
+def read_folder(spark: SparkSession, root: str, subfolder: str = "") -> DataFrame:
+    """The non-empty files below `root`, or below one `subfolder` of it, identified by their paths from `root`.
 
     Contents are fetched only if `file_bytes` is used, so this also serves as a listing.
     """
     reader = prepare(spark).read.format("binaryFile").option("recursiveFileLookup", True)
-    return _as_files(reader.load(root), root)
+    return _as_files(reader.load(f"{root}/{subfolder}"), root)
 
 
 def watch_folder(spark: SparkSession, root: str, files_per_batch: int = 1000) -> DataFrame:

@@ -9,24 +9,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tidemill.functions import json_values as js
-from tidemill.functions.arrays import labels_where
-from tidemill.functions.topics import matches_topic
+from tidemill.plans.messages.routing import route_by_topic
 from tidemill.sources.messages import each_once, with_content
 from tidemill.sources.tables import read_or_empty
 from tidemill.streaming.runner import for_each_batch, read_batches, write_batch
 
 PUBLICATION_FIELDS = ("user_id", "description")
-
-# Who subscribes to publications, and which routing keys each log queue is bound to.
 PUBLICATION_SUBSCRIBERS = ("archive", "feed", "search")
-LOG_BINDINGS = {
-    "everything": ("#",),
-    "kernel": ("kern.*",),
-    "alerts": ("*.critical",),
-    "oncall": ("kern.*", "*.critical"),
-    "storage": ("app.db.#",),
-    "failures": ("#.error",),
-}
 
 _PUBLICATION_SCHEMA = "message_id bigint, outcome string, user_id string, description string, document string"
 _COPY_SCHEMA = "message_id bigint, published_at timestamp, body string"
@@ -75,18 +64,6 @@ def read_subscription(spark: SparkSession, output: str) -> DataFrame:
     return read_batches(spark, output, _COPY_SCHEMA)
 
 
-def route_by_topic(messages: DataFrame, bindings: Mapping[str, Sequence[str]]) -> DataFrame:
-    """One row per message and `queue_name` with at least one matching pattern, for a table or a stream.
-
-    The bindings become an expression on each row, so routing needs no join.
-    """
-    matches = {
-        queue: reduce(or_, [matches_topic(F.col("routing_key"), pattern) for pattern in patterns], F.lit(False))
-        for queue, patterns in bindings.items()
-    }
-    return messages.select(F.explode(labels_where(matches)).alias("queue_name"), "message_id", "routing_key", "body")
-
-
 def topic_router(
     deliveries: DataFrame, bindings: Mapping[str, Sequence[str]], target: str, redelivery_window: str | None = None
 ) -> DataStreamWriter:
