@@ -21,6 +21,7 @@ def spark(tmp_path_factory):
         "spark.sql.session.timeZone": "America/St_Johns",
         "spark.sql.warehouse.dir": str(scratch / "warehouse"),
         "spark.driver.memory": "4g",
+        "spark.sql.codegen.cache.maxEntries": "2000",
         "spark.ui.showConsoleProgress": "false",
     }
     session = build_session("tidemill-tests", "local[*]", settings)
@@ -41,9 +42,9 @@ def data_root() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
 
 
-@pytest.fixture(scope="session", params=["sf0.01", "odd"])
+@pytest.fixture(scope="session", params=os.environ.get("TEST_DATA_SETS", "sf0.01,odd").split(","))
 def data_dir(request, data_root) -> str:
-    """A regular sample data set, and one that is riddled with nulls and repeats."""
+    """A regular sample data set and one that is riddled with nulls and repeats, or those in `TEST_DATA_SETS`."""
     if request.param == "odd" and not (data_root / "odd").is_dir():
         pytest.skip("The optional odd data set is not installed.")
     return str(data_root / request.param)

@@ -87,9 +87,10 @@ def test_vector_lists_are_coherent(spark, data_dir):
     assert set(lists) <= set(range(wanted_lists)) and len(members) >= wanted_lists / 2
     assert list(sizes) == [members[list_no] for list_no in lists]
     units = np.array([vectors[ref] for ref in refs])
-    centres = np.array([units[np.array(lists) == list_no].mean(axis=0) for list_no in range(len(members))])
+    centres = np.array([units[np.array(lists) == list_no].mean(axis=0) for list_no in members])
     cosines = units @ centres.T / np.linalg.norm(centres, axis=1)
-    np.testing.assert_allclose(similarities, cosines[np.arange(len(refs)), lists], atol=1e-9)
+    own_centres = [list(members).index(list_no) for list_no in lists]
+    np.testing.assert_allclose(similarities, cosines[np.arange(len(refs)), own_centres], atol=1e-9)
     assert np.mean(cosines.max(axis=1) <= np.array(similarities) + 1e-9) >= 0.9
 
 

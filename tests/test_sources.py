@@ -118,6 +118,15 @@ def test_a_keyed_table_is_right_before_and_after_compaction(spark, tmp_path):
         assert len({file.rsplit("/", 1)[0] for file in table.read().inputFiles()}) <= 3
 
 
+def test_a_keyed_table_clears_away_only_versions_that_it_wrote(spark, tmp_path):
+    VersionedTable(spark, str(tmp_path)).replace(spark.range(1))
+    table = KeyedTable(spark, str(tmp_path), lambda rows: rows.distinct(), max_pending=0)
+    for size in range(1, 5):
+        table.upsert(spark.range(size))
+    assert table.read().count() == 4
+    assert sorted(int(folder.name.split("-")[0]) for folder in tmp_path.iterdir()) == [0, 3, 4]
+
+
 def test_a_scratch_scope_removes_only_its_own_tables(spark):
     outer = workspace.materialize(spark.range(2), "outer")
     with workspace.scratch_scope(spark):

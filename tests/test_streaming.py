@@ -98,8 +98,8 @@ def test_an_older_concept_file_cannot_undo_a_newer_one(spark, tmp_path, feed, fe
     newer = files_of(spark, {"newer": "header\nDX\tT\ta\t1\tV\tD\tnew\nDX\n"}, at(9))
     feed_until_crash(job, newer, table, "upsert")
     feed(job, files_of(spark, {"older": "header\nDX\tT\ta\t1\tV\tD\tstale\nDX\tT\tc\t1\tV\tD"}, at(1)))
-    expected = [("a", "new", "newer"), ("b", "old", None), ("c", None, "older")]
-    assert_rows(table.read().select("code", "old_pxordx", "source_file"), expected)
+    expected = [(0, "a", "new", "newer"), (1, "b", "old", None), (None, "c", None, "older")]
+    assert_rows(table.read().select("concept_row_id", "code", "old_pxordx", "source_file"), expected)
     assert_rows(spark.read.parquet(f"{tmp_path}/rejects"), [("newer", 3, "missing:code_type", 0)])
 
 

@@ -1,5 +1,6 @@
 """Spherical k-means. Vectors stay on the executors; only the k centres travel."""
 
+from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -15,32 +16,36 @@ MAX_CENTRES = 4096
 _SUMS_SCHEMA = "list_no int, list_size bigint, total array<double>"
 
 
-def _add_up(parts: Iterable[tuple[np.ndarray, np.ndarray, np.ndarray]], shape: tuple[int, int]) -> Iterator[pa.RecordBatch]:
+def _add_up(parts: Iterable[tuple[np.ndarray, np.ndarray, np.ndarray]]) -> Iterator[pa.RecordBatch]:
     """Sum parts of list numbers, sizes and vectors into one row per list."""
-    sizes, totals = np.zeros(shape[0], dtype=np.int64), np.zeros(shape)
+    sizes, totals = Counter(), defaultdict(float)
     for lists, counts, vectors in parts:
-        np.add.at(sizes, lists, counts)
         for list_no in np.unique(lists):
+            sizes[list_no] += counts[lists == list_no].sum()
             totals[list_no] += vectors[lists == list_no].sum(axis=0)
-    used = np.flatnonzero(sizes).astype(np.int32)
-    if used.size:
-        yield pa.record_batch({"list_no": used, "list_size": sizes[used], "total": as_vectors(totals[used])})
+    if sizes:
+        columns = [pa.array(sizes.keys(), pa.int32()), list(sizes.values()), as_vectors(np.stack([*totals.values()]))]
+        yield pa.record_batch(columns, ["list_no", "list_size", "total"])
 
 
-def list_sums(vectors: DataFrame, column: str, centres: np.ndarray) -> pa.Table:
-    """Per centre that is some vector's nearest: its `list_no`, `list_size`, and the `total` of those unit vectors."""
-    shared, shape = vectors.sparkSession.sparkContext.broadcast(centres), centres.shape
+def list_sums(vectors: DataFrame, column: str, centres: np.ndarray | None = None) -> pa.Table:
+    """Per list in use: its `list_no`, its `list_size` and the `total` of its unit vectors.
 
-    def per_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        blocks = (unit_rows(as_matrix(batch[column])) for batch in batches)
-        return _add_up((((block @ shared.value.T).argmax(axis=1), 1, block) for block in blocks), shape)
+    A vector's list is that of its nearest centre or, without `centres`, its own `list_no`.
+    """
+    shared = vectors.sparkSession.sparkContext.broadcast(centres)
+
+    def placed(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        units = unit_rows(as_matrix(batch[column]))
+        lists = batch["list_no"].to_numpy() if shared.value is None else (units @ shared.value.T).argmax(axis=1)
+        return lists, np.ones(len(units), dtype=np.int64), units
 
-    def per_list(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts = ((b["list_no"].to_numpy(), b["list_size"].to_numpy(), as_matrix(b["total"])) for b in batches)
-        return _add_up(parts, shape)
+    def summed(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        return batch["list_no"].to_numpy(), batch["list_size"].to_numpy(), as_matrix(batch["total"])
 
-    partial = vectors.select(column).mapInArrow(per_partition, _SUMS_SCHEMA)
-    return partial.repartition("list_no").mapInArrow(per_list, _SUMS_SCHEMA).toArrow().sort_by("list_no")
+    per_task = vectors.mapInArrow(lambda batches: _add_up(map(placed, batches)), _SUMS_SCHEMA)
+    per_list = per_task.repartition("list_no").mapInArrow(lambda batches: _add_up(map(summed, batches)), _SUMS_SCHEMA)
+    return per_list.toArrow()
 
 
 def learn_centres(vectors: DataFrame, column: str, count: int, max_passes: int = 15, tolerance: float = 0.005) -> np.ndarray:

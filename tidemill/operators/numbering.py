@@ -6,6 +6,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidemill.operators.distribution import join_per_key
 from tidemill.workspace import materialize
 
 # monotonically_increasing_id keeps a row's position within its partition in this many low bits.
@@ -35,6 +36,13 @@ def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str, start
     return ranges.withColumn(name, first + F.col("_place") % (1 << _POSITION_BITS)).drop("_place")
 
 
+def number_within_groups(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], name: str) -> DataFrame:
+    """Add a bigint column that counts each group's rows in `order` from 0. Unlike a window, a group may span tasks."""
+    numbered = number_rows(rows, [*keys, *order], name)
+    starts = numbered.groupBy(*keys).agg(F.min(name).alias("_start"))
+    return join_per_key(numbered, starts, keys).withColumn(name, F.col(name) - F.col("_start")).drop("_start")
+
+
 def assign_new_ids(new_rows: DataFrame, existing: DataFrame, id_name: str, order: Sequence[str]) -> DataFrame:
     """Number `new_rows` onward from the highest id in `existing`; the same rows always get the same ids."""
     highest = existing.agg(F.max(id_name)).first()[0] or 0

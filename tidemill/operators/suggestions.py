@@ -36,22 +36,26 @@ def _counts_with_hubs(edges: DataFrame, degrees: DataFrame, hubs: DataFrame, cou
     Of the nodes reached through hubs alone, a node needs only the head of that ranking: as many as
     it wants, plus as many as could be ruled out for being itself or linked already.
     """
-    to_hubs = edges.join(hubs, "dst", "left_semi")
+    to_hubs = join_per_key(edges, hubs, ["dst"], "left_semi")
     audiences = _audiences(to_hubs)
     representatives = audiences.where(F.col("src") == F.col("audience"))
-    reach = _path_counts(to_hubs.join(representatives, "src", "left_semi"), edges, "via_hubs").withColumnRenamed("src", "audience")
-    ranked = number_rows(reach, ["audience", F.desc("via_hubs"), "dst"], "position")
-    starts = ranked.groupBy("audience").agg(F.min("position").alias("start"))
-    tiers = join_per_key(ranked, starts, ["audience"]).withColumn("tier", _tier(F.col("position") - F.col("start") + 1))
-    wanted_tiers = F.sequence(F.lit(1), _tier(F.col("degree") + count + 1))
-    heads = audiences.join(degrees, "src").withColumn("tier", F.explode(wanted_tiers)).join(tiers, ["audience", "tier"])
+    reach = _path_counts(to_hubs.join(representatives, "src", "left_semi"), edges, "via_hubs")
+    ranked = number_within_groups(reach, ["src"], [F.desc("via_hubs"), "dst"], "index").select(
+        F.col("src").alias("audience"), "dst", "via_hubs", _tier(F.col("index") + 1).alias("tier")
+    )
+    heads = (
+        audiences.join(degrees, "src")
+        .withColumn("tier", F.explode(F.sequence(F.lit(1), _tier(F.col("degree") + count + 1))))
+        .join(ranked, ["audience", "tier"])
+        .select("src", "dst", F.col("via_hubs").alias("mutual"))
+    )
     ordinary = (
-        _path_counts(edges.join(hubs, "dst", "left_anti"), edges, "via_others")
+        _path_counts(join_per_key(edges, hubs, ["dst"], "left_anti"), edges, "via_others")
         .join(audiences, "src", "left")
         .join(ranked, ["audience", "dst"], "left")
         .select("src", "dst", (F.col("via_others") + F.coalesce("via_hubs", F.lit(0))).alias("mutual"))
     )
-    return ordinary.union(heads.select("src", "dst", "via_hubs")).groupBy("src", "dst").agg(F.max("mutual").alias("mutual"))
+    return ordinary.unionByName(heads).groupBy("src", "dst").agg(F.max("mutual").alias("mutual"))
 
 
 def suggest_links(edges: DataFrame, count: int, hub_degree: int = HUB_DEGREE) -> DataFrame:

@@ -1,7 +1,7 @@
 """API specifications, in which `paths` maps each endpoint to its operations by HTTP method."""
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemill.functions import json_values as js
@@ -103,16 +103,16 @@ def parse_yaml_specifications(files: DataFrame) -> DataFrame:
 
 def numbered_endpoints(specifications: DataFrame) -> DataFrame:
     """Each operation with its `endpoint_no` in its file, and the file's totals for its method and overall."""
-    operations = specifications.select(
-        "file_path", F.size("operations").alias("file_total"), F.posexplode("operations").alias("position", "operation")
-    )
+    methods, file_total = F.col("operations.method"), F.size("operations").cast("bigint")
+    counts = F.transform(F.array_distinct(methods), lambda method: file_total - F.size(F.array_remove(methods, method)))
+    totals = {"file_total": file_total, "by_method": F.map_from_arrays(F.array_distinct(methods), counts)}
+    operations = specifications.withColumns(totals).select("*", F.posexplode("operations").alias("index", "operation"))
     return operations.select(
         "file_path",
-        (F.col("position") + 1).alias("endpoint_no"),
-        "operation.endpoint",
-        "operation.method",
-        F.count("*").over(Window.partitionBy("file_path", "operation.method")).alias("method_total"),
-        F.col("file_total").cast("bigint"),
+        (F.col("index") + 1).alias("endpoint_no"),
+        "operation.*",
+        F.col("by_method")[F.col("operation.method")].alias("method_total"),
+        "file_total",
     )
 
 

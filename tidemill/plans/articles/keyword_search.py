@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemill.functions.text import terms
+from tidemill.operators.distribution import join_per_key
 from tidemill.operators.ranking import top_per_group
 from tidemill.plans.articles.collection import embedding_text, read_articles
 from tidemill.plans.articles.vector_search import read_requests
@@ -15,9 +16,9 @@ def keyword_matches(articles: DataFrame, requests: DataFrame) -> DataFrame:
     wanted = requests.select("request_id", F.array_distinct(terms(F.col("query_text"))).alias("terms")).select(
         "request_id", F.size("terms").alias("wanted"), F.explode("terms").alias("term")
     )
+    occurrences = articles.select("ref_id", F.explode(terms(embedding_text())).alias("term"))
     postings = (
-        articles.select("ref_id", F.explode(terms(embedding_text())).alias("term"))
-        .join(wanted.select("term").distinct(), "term", "left_semi")
+        join_per_key(occurrences, wanted.select("term").distinct(), ["term"], "left_semi")
         .groupBy("ref_id", "term")
         .agg(F.count("*").alias("occurrences"))
     )

@@ -25,6 +25,17 @@ _CENTRE_SCHEMA = "list_no int, list_size bigint, centre array<double>"
 _MEMBER_SCHEMA = "ref_id string, dense_vector array<float>, list_no int"
 
 
+def _learn_lists(vectors: DataFrame, max_lists: int) -> np.ndarray:
+    """The centres of about the square root of n lists for n vectors, and of `max_lists` at most."""
+    total = vectors.count()
+    if total == 0:
+        return np.zeros((1, DIMENSION))
+    list_count = min(max_lists, math.isqrt(total - 1) + 1)
+    share = list_count * TRAINING_VECTORS_PER_LIST / total
+    training = vectors if share >= 1 else materialize(vectors.sample(share, seed=0).hint("rebalance"), "training")
+    return learn_centres(training, "dense_vector", list_count)
+
+
 class VectorIndex:
     """An index in a folder: the table `centres`, and the table `lists` with one partition per list."""
 
@@ -33,30 +44,19 @@ class VectorIndex:
         self._centres_path, self._lists_path = f"{folder}/centres", f"{folder}/lists"
 
     def build(self, articles: DataFrame, max_lists: int = MAX_LISTS) -> "VectorIndex":
-        """Learn about the square root of n lists, at most `max_lists`, and save the n searchable articles in them."""
+        """Learn the lists, save every searchable article in its list, and save the mean of each saved list."""
         vectors = materialize(searchable(articles).select("ref_id", "dense_vector"), "vectors")
-        total = vectors.count()
-        if total == 0:
-            return self._save(self.spark.createDataFrame([], _MEMBER_SCHEMA), self.spark.createDataFrame([], _CENTRE_SCHEMA))
-        list_count = min(max_lists, math.isqrt(total - 1) + 1)
-        share = list_count * TRAINING_VECTORS_PER_LIST / total
-        training = vectors if share >= 1 else materialize(vectors.sample(share, seed=0).hint("rebalance"), "training")
-        learned = learn_centres(training, "dense_vector", list_count)
-        sums = list_sums(vectors, "dense_vector", learned)
-        sizes = sums["list_size"].to_numpy()
-        means = as_vectors(as_matrix(sums["total"]) / sizes[:, None])
-        centres = pa.table({"list_no": np.arange(len(sums), dtype=np.int32), "list_size": sizes, "centre": means})
-        list_no = nearest_centres(self.spark, F.col("dense_vector"), learned[sums["list_no"].to_numpy()], 1)[0]
-        return self._save(vectors.withColumn("list_no", list_no), self.spark.createDataFrame(centres, _CENTRE_SCHEMA))
-
-    def _save(self, members: DataFrame, centres: DataFrame) -> "VectorIndex":
+        nearest_list = nearest_centres(self.spark, F.col("dense_vector"), _learn_lists(vectors, max_lists), 1)[0]
         # Rebalancing gives each list few files, yet still splits a list that holds much of the collection.
-        members.hint("rebalance", "list_no").write.mode("overwrite").partitionBy("list_no").parquet(self._lists_path)
-        centres.write.mode("overwrite").parquet(self._centres_path)
+        members = vectors.withColumn("list_no", nearest_list).hint("rebalance", "list_no")
+        members.write.mode("overwrite").partitionBy("list_no").parquet(self._lists_path)
+        sums = self.spark.createDataFrame(list_sums(self.members(), "dense_vector"))
+        centre = F.transform("total", lambda value: value / F.col("list_size")).alias("centre")
+        sums.select("list_no", "list_size", centre).write.mode("overwrite").parquet(self._centres_path)
         return self
 
     def centres(self) -> DataFrame:
-        """Per `list_no`, from 0 without gaps: its `list_size` and its `centre`, the mean of its unit vectors."""
+        """Per `list_no` in use: its `list_size` and its `centre`, the mean of its unit vectors."""
         return self.spark.read.schema(_CENTRE_SCHEMA).parquet(self._centres_path)
 
     def members(self) -> DataFrame:
@@ -64,8 +64,10 @@ class VectorIndex:
         return self.spark.read.schema(_MEMBER_SCHEMA).parquet(self._lists_path)
 
     def _directions(self) -> np.ndarray:
-        centres = self.centres().toArrow().sort_by("list_no")["centre"]
-        return unit_rows(as_matrix(centres)) if len(centres) else np.zeros((1, DIMENSION))
+        """The unit centres as a matrix with a row per list number; an unused number has a zero row."""
+        centres = {row.list_no: row.centre for row in self.centres().collect()}
+        rows = [centres.get(list_no, np.zeros(DIMENSION)) for list_no in range(max(centres, default=0) + 1)]
+        return unit_rows(np.array(rows))
 
     def assignments(self) -> DataFrame:
         """Each article's list, its `similarity` to that list's centre, and the list's size."""

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemill.functions.arrays import joined, present
+from tidemill.operators.distribution import join_per_key
 from tidemill.operators.ranking import first_per_key, latest_per_key
 from tidemill.plans.uploads.id_lists import ID_LIST_PREFIX
 from tidemill.sources.files import file_lines, stored_files
@@ -79,7 +80,7 @@ def look_up_groups(id_lists: DataFrame, records: DataFrame) -> DataFrame:
     identities = F.arrays_zip(*[F.col(f"patients.{name}").alias(name) for name in ("patient_id", "birth_year", "zip2_cd")])
     occurrences = patient_occurrences(records.withColumn("patients", identities))
     latest = latest_per_key(occurrences.select(*_OCCURRENCE, "encrypted_key", "patient.*"), ["patient_id"], _OCCURRENCE)
-    return listed.join(latest, "patient_id").select(
+    return join_per_key(listed, latest, ["patient_id"], "inner").select(
         "file_path", "patient_id", "listed", "encrypted_key", "birth_year", "zip2_cd"
     )
 

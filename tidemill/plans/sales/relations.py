@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemill.operators.filters import equal_where_given
-from tidemill.operators.nesting import with_child_count, with_children, with_parent
+from tidemill.operators.nesting import child_pages, with_child_count, with_children, with_parent
 from tidemill.sources.tables import read_table
 
 
@@ -25,6 +25,12 @@ def customer_orders_nested(
     return with_children(customers, "c_custkey", orders, "o_custkey", ["o_orderkey", "o_totalprice"], "matching_orders")
 
 
+def customer_order_pages(spark: SparkSession, data_dir: str, page_size: int = 10) -> DataFrame:
+    """Cut each customer's order history into pages, for histories too long to hand out as one list."""
+    orders = read_table(spark, data_dir, "orders").where(F.col("o_custkey").isNotNull())
+    return child_pages(orders, "o_custkey", ["o_orderkey", "o_totalprice"], "page_orders", page_size)
+
+
 def customer_child_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every customer the number of their orders and of those orders' lines, zero if none."""
     customers, orders, lines = (read_table(spark, data_dir, name) for name in ("customer", "orders", "lineitem"))

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tidemill.functions.arrays import sorted_list
 from tidemill.functions.text import matches_whole
 from tidemill.operators.distribution import join_per_key
+from tidemill.operators.numbering import number_within_groups
 from tidemill.plans.stores.writes import WRITE_ORDER, is_after, is_op, keyed, moment, writes_to
 
 _COUNTER_VALUE = "-?[0-9]{1,18}"
@@ -75,6 +76,13 @@ def kv_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     return list_values(writes_to(spark, data_dir, "lists"))
 
 
+def kv_list_elements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every list element its index from 0, so that lists too long for one row can be read by index or range."""
+    elements = list_elements(writes_to(spark, data_dir, "lists"))
+    indexed = number_within_groups(elements, ["item_key"], WRITE_ORDER, "list_index")
+    return indexed.select("item_key", "list_index", F.col("op_value").alias("element"))
+
+
 def kv_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fold add operations into the distinct members of each key."""
     return set_values(writes_to(spark, data_dir, "sets"))

@@ -122,7 +122,7 @@ def hourly_intake(reports: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class StatisticsConfig:
-    """Where a statistics run reads and writes. With a `database`, its tables are appended there too."""
+    """Where a statistics run reads and writes. With a `database`, its tables are copied there too."""
 
     input_path: str
     output_path: str
@@ -159,7 +159,7 @@ def run_statistics(spark: SparkSession, config: StatisticsConfig) -> DataFrame:
         rows.write.mode("overwrite").parquet(folder)
         written = spark.read.schema(rows.schema).parquet(folder)
         if config.database:
-            config.database.append(written, name)
+            config.database.replace(written, name)
         total = F.coalesce(F.sum(STATISTICS_MEASURES[name]).cast("double"), F.lit(0.0))
         totals.append(written.agg(F.lit(name).alias("table_name"), F.count("*").alias("row_count"), total.alias("total")))
     return reduce(DataFrame.unionByName, totals)

@@ -1,41 +1,47 @@
-"""Spark session settings."""
+"""Spark session settings. Each applies only where the session has not made a choice of its own."""
 
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-# Results depend on these. Without the first, a JSON object that repeats a key would count as
-# malformed instead of keeping the key's last value.
-REQUIRED_SETTINGS = {"spark.sql.variant.allowDuplicateKeys": "true"}
+# What the jobs count on, in any session that they are handed.
+JOB_SETTINGS = {
+    # A JSON object that repeats a key keeps the last value instead of counting as malformed.
+    "spark.sql.variant.allowDuplicateKeys": "true",
+    # A hot join key is split even when the next step then needs a shuffle of its own.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # The JVM does not compile longer methods, which the code generated for wide tables easily exceeds.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+}
 
-# Results do not depend on these; they suit large, skewed inputs and large streaming state.
-RECOMMENDED_SETTINGS = {
+# Further choices for sessions that this library starts. RocksDB keeps streaming state off the heap.
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+OWN_SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
+    "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
-# These cannot change once a session runs. Call-site capture would double the time to build wide plans.
+# These cannot change once a session runs. Capturing Python call sites slows the building of wide plans.
 _START_SETTINGS = {"spark.ui.enabled": "false", "spark.python.sql.dataFrameDebugging.enabled": "false"}
 
 
+def _set_where_unset(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    for name, value in settings.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+    return spark
+
+
+def prepare(spark: SparkSession) -> SparkSession:
+    """Give a session the `JOB_SETTINGS`. The table, folder and stream readers call this themselves."""
+    return _set_where_unset(spark, JOB_SETTINGS)
+
+
 def build_session(
     app_name: str = "tidemill", master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Start or reuse a session. Whatever `master`, `settings` or spark-submit set wins over the recommendations."""
+    """Start or reuse a session. Without `master` the choice is left to spark-submit."""
     builder = SparkSession.builder.appName(app_name).config(map={**_START_SETTINGS, **(settings or {})})
     spark = (builder.master(master) if master else builder).getOrCreate()
-    chosen = spark.conf.getAll
-    for name in RECOMMENDED_SETTINGS.keys() - chosen.keys():
-        spark.conf.set(name, RECOMMENDED_SETTINGS[name])
-    return prepare(spark)
-
-
-def prepare(spark: SparkSession) -> SparkSession:
-    """Give a session that was started elsewhere the settings that results depend on."""
-    for name, value in REQUIRED_SETTINGS.items():
-        spark.conf.set(name, value)
-    return spark
+    return _set_where_unset(prepare(spark), OWN_SESSION_SETTINGS)

@@ -53,11 +53,12 @@ class VersionedTable:
         reader = self.spark.read.schema(self._schema) if self._schema else self.spark.read
         return reader.parquet(*folders)
 
-    def _write(self, rows: DataFrame, kind: str, current: list[str]) -> None:
+    def _write(self, rows: DataFrame, kind: str, current: list[str]) -> str:
         version = _version(current[-1]) + 1 if current else 0
         folder = f"{self.path}/{version:010d}-{uuid.uuid4().hex[:8]}-{kind}"
         rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(folder)
         self._schema = rows.schema
+        return folder
 
 
 class KeyedTable(VersionedTable):
@@ -66,12 +67,16 @@ class KeyedTable(VersionedTable):
     `merge` reduces any mix of stored and changed rows to the current ones. It must give the same
     answer when a change arrives twice, which is what makes replaying a batch harmless. Changes are
     merged on reading, and folded into a new full version once `max_pending` of them are waiting.
+
+    So that an endless stream does not fill the storage, a folder that this object wrote is removed
+    one compaction after it was superseded, which gives its readers time to finish.
     """
 
     def __init__(self, spark: SparkSession, path: str, merge: Callable[[DataFrame], DataFrame], max_pending: int = 16):
         super().__init__(spark, path)
         self.merge = merge
         self.max_pending = max_pending
+        self._own_folders: list[str] = []
 
     def read(self) -> DataFrame:
         """The merged rows as of now."""
@@ -83,7 +88,9 @@ class KeyedTable(VersionedTable):
         """Merge `changes` into the table."""
         folders = self._current_folders()
         if sum(folder.endswith(_CHANGES) for folder in folders) < self.max_pending:
-            self._write(changes, _CHANGES, folders)
-        else:
-            rows = self._read(folders).unionByName(changes) if folders else changes
-            self._write(self.merge(rows), _FULL, folders)
+            self._own_folders.append(self._write(changes, _CHANGES, folders))
+            return
+        rows = self._read(folders).unionByName(changes) if folders else changes
+        self._own_folders.append(self._write(self.merge(rows), _FULL, folders))
+        while folders and _version(self._own_folders[0]) < _version(folders[0]):
+            filesystem.remove_own_folder(self.spark, self._own_folders.pop(0))

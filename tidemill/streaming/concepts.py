@@ -4,8 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tidemill.operators.ranking import first_per_key, latest_per_key
-from tidemill.plans.terminology.concepts import CONCEPT_FIELDS, CONCEPT_KEY, concept_records
+from tidemill.plans.terminology.concepts import CONCEPT_ATTRIBUTES, CONCEPT_FIELDS, CONCEPT_KEY, concept_records
 from tidemill.plans.terminology.releases import complete, rejections
 from tidemill.sources.versioned import KeyedTable
 from tidemill.streaming.runner import for_each_batch, write_batch
@@ -14,12 +13,20 @@ from tidemill.streaming.runner import for_each_batch, write_batch
 _PROVENANCE = {"modified_at": "timestamp", "source_file": "string", "row_no": "bigint"}
 
 
+def _newest_versions(versions: DataFrame) -> DataFrame:
+    newest = F.max(F.struct(*_PROVENANCE, *CONCEPT_ATTRIBUTES)).alias("newest")
+    merged = versions.groupBy(CONCEPT_KEY).agg(F.min("concept_row_id").alias("concept_row_id"), newest)
+    return merged.select("concept_row_id", *CONCEPT_KEY, "newest.*")
+
+
 def concept_table(spark: SparkSession, path: str, initial: DataFrame | None = None) -> KeyedTable:
-    """The concept table by natural key. A table that does not exist yet starts as the `initial` concepts."""
-    table = KeyedTable(spark, path, lambda versions: latest_per_key(versions, CONCEPT_KEY, list(_PROVENANCE)))
+    """The concept table by natural key. A table that does not exist yet starts as the `initial` concepts.
+
+    Those keep their `concept_row_id` through updates. Concepts that the stream adds have none.
+    """
+    table = KeyedTable(spark, path, _newest_versions)
     if initial is not None and not table.exists():
-        no_provenance = [F.lit(None).cast(sql_type).alias(name) for name, sql_type in _PROVENANCE.items()]
-        table.replace(first_per_key(initial, CONCEPT_KEY, ["concept_row_id"]).select(*CONCEPT_FIELDS, *no_provenance))
+        table.upsert(initial.withColumns({name: F.lit(None).cast(kind) for name, kind in _PROVENANCE.items()}))
     return table
 
 
@@ -28,6 +35,7 @@ def concept_updater(files: DataFrame, concepts: KeyedTable, rejects: str) -> Dat
 
     def merge(records: DataFrame, batch_no: int) -> None:
         write_batch(rejections(records), rejects, batch_no)
-        concepts.upsert(complete(records).withColumnRenamed("file_path", "source_file").select(*CONCEPT_FIELDS, *_PROVENANCE))
+        origin = {"concept_row_id": F.lit(None).cast("bigint"), "source_file": F.col("file_path")}
+        concepts.upsert(complete(records).withColumns(origin).select("concept_row_id", *CONCEPT_FIELDS, *_PROVENANCE))
 
     return for_each_batch(concept_records(files.select("file_path", "modified_at", "file_bytes")), merge)

@@ -28,7 +28,7 @@ def load_listed_files(entries: DataFrame, records: DataFrame, bucket: str, store
     An entry's `status` is loaded, missing or malformed; neither of the last two affects the others.
     """
     wanted = entries.where(F.col("bucket") == bucket).select(F.col("file_path").alias("source_file")).distinct()
-    found = records.join(wanted, "source_file", "left_semi")
+    found = join_per_key(records, wanted, ["source_file"], "left_semi")
     store.put(found)
     sizes = found.groupBy(F.lit(bucket).alias("bucket"), F.col("source_file").alias("file_path")).agg(
         F.count_if(store.has_key).alias("items_put")
