@@ -40,13 +40,23 @@ def save_tables(folder: Path, **tables: DataFrame) -> str:
 def files_of(spark, contents: Mapping[str, bytes | str], modified_at: datetime = at(0)) -> DataFrame:
     """A file table with the given paths and contents; text is stored as UTF-8."""
     encoded = {path: content.encode() if isinstance(content, str) else content for path, content in contents.items()}
-    return spark.createDataFrame([(path, path, modified_at, len(data), data) for path, data in encoded.items()], FILE_SCHEMA)
+    return spark.createDataFrame(
+        [(path, path, modified_at, len(data), data) for path, data in encoded.items()], FILE_SCHEMA
+    )
+
+
+def documents_of(spark, *texts: str | None) -> DataFrame:
+    """One document per text, numbered from 0."""
+    rows = [(no, text, "test") for no, text in enumerate(texts)]
+    return spark.createDataFrame(rows, "doc_id bigint, text string, source string")
 
 
 def messages_of(spark, exchange: str, bodies: Iterable, first_id: int = 1) -> DataFrame:
     """One message per body, a second apart; bodies other than text and None are sent as JSON."""
     texts = [body if body is None or isinstance(body, str) else json.dumps(body) for body in bodies]
-    return spark.createDataFrame([(no, at(no), exchange, "", text) for no, text in enumerate(texts, first_id)], MESSAGE_SCHEMA)
+    return spark.createDataFrame(
+        [(no, at(no), exchange, "", text) for no, text in enumerate(texts, first_id)], MESSAGE_SCHEMA
+    )
 
 
 def files_under(data_dir, prefix: str, suffix: str = "") -> list[dict]:

@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from tests.support import assert_rows, final_plan, rows_of, table_rows
-from tidemill.operators.nearest import nearest
+from tidemill.operators.nearest import leading_pairs, nearest
 from tidemill.plans.articles import collection, scoring, vector_index, vector_search
 from tidemill.sources.versioned import VersionedTable
 
@@ -19,11 +19,20 @@ def padded(*values) -> list:
 
 
 def is_complete(vector) -> bool:
-    return vector is not None and len(vector) == 1024 and all(value is not None and math.isfinite(value) for value in vector)
+    return vector is not None and len(vector) == 1024 and all(
+        value is not None and math.isfinite(value) for value in vector
+    )
 
 
 def broken_limits(row: dict) -> list[str]:
-    lengths = {"ref_id": 256, "article_title": 512, "summary": 1000, "publisher_name": 128, "authors_list": 100, "mesh_terms": 50}
+    lengths = {
+        "ref_id": 256,
+        "article_title": 512,
+        "summary": 1000,
+        "publisher_name": 128,
+        "authors_list": 100,
+        "mesh_terms": 50,
+    }
     broken = {name for name, limit in lengths.items() if len(row[name] or "") > limit}
     for name, limit in (("authors_list", 256), ("mesh_terms", 128)):
         broken |= {name for entry in row[name] or [] if len(entry or "") > limit}
@@ -34,7 +43,11 @@ def broken_limits(row: dict) -> list[str]:
 def unit_vectors(data_dir) -> dict[str, np.ndarray]:
     rows = sorted(table_rows(data_dir, "articles"), key=lambda row: row["insert_seq"])
     latest = {row["ref_id"]: row["dense_vector"] for row in rows if row["ref_id"] is not None}
-    return {ref: np.array(vector) / np.linalg.norm(vector) for ref, vector in latest.items() if is_complete(vector) and any(vector)}
+    return {
+        ref: np.array(vector) / np.linalg.norm(vector)
+        for ref, vector in latest.items()
+        if is_complete(vector) and any(vector)
+    }
 
 
 def test_article_collection_load(spark, data_dir):
@@ -57,8 +70,8 @@ def test_a_rejected_submission_does_not_replace_a_stored_one(spark, tmp_path):
     assert_rows(rejects.read().select("insert_seq", "violations"), [(no, ["dense_vector"]) for no in range(2, 7)])
 
 
-@pytest.mark.parametrize("broadcast_requests", [0, 100], ids=["tiled", "broadcast"])
-def test_nearest_is_exact_when_a_third_of_the_items_are_copies(spark, broadcast_requests):
+@pytest.mark.parametrize("broadcast_bytes", [0, 10_000], ids=["tiled", "broadcast"])
+def test_nearest_is_exact_when_a_third_of_the_items_are_copies(spark, broadcast_bytes):
     items = np.random.default_rng(1).normal(size=(300, 8)).astype(np.float32).astype(float)
     items[::3] = items[0]
     requests, units = items[:20], items / np.linalg.norm(items, axis=1, keepdims=True)
@@ -73,12 +86,18 @@ def test_nearest_is_exact_when_a_third_of_the_items_are_copies(spark, broadcast_
         "request_id",
         scoring.COSINE,
         5,
-        broadcast_requests=broadcast_requests,
+        broadcast_bytes=broadcast_bytes,
         tile_rows=8,
     )
     assert_rows(hits, expected)
 
 
+def test_a_block_of_copies_yields_no_more_rows_than_are_wanted():
+    scores = np.full((1000, 2), [0.5, -np.inf])
+    scores[700] = 0.9
+    assert sorted(zip(*leading_pairs(scores, 3))) == [(0, 0), (1, 0), (700, 0), (700, 1)]
+
+
 def test_vector_lists_are_coherent(spark, data_dir):
     vectors = unit_vectors(data_dir)
     refs, lists, similarities, sizes = zip(*rows_of(vector_index.article_vector_lists(spark, data_dir)))
@@ -95,15 +114,20 @@ def test_vector_lists_are_coherent(spark, data_dir):
 
 
 def test_probed_search_finds_most_exact_hits(spark, data_dir):
-    exact = {(row.request_id, row.ref_id): row.score for row in vector_search.article_dense_search(spark, data_dir).collect()}
-    found = {(row.request_id, row.ref_id): row.score for row in vector_index.article_probed_search(spark, data_dir).collect()}
+    exact = {
+        (row.request_id, row.ref_id): row.score for row in vector_search.article_dense_search(spark, data_dir).collect()
+    }
+    found = {
+        (row.request_id, row.ref_id): row.score for row in vector_index.article_probed_search(spark, data_dir).collect()
+    }
     shared = exact.keys() & found.keys()
     assert len(shared) >= 0.8 * len(exact)
     assert all(math.isclose(exact[hit], found[hit]) for hit in shared)
 
 
 def test_a_saved_index_reads_only_probed_lists_and_is_exact_with_all(spark, small_data_dir, tmp_path):
-    articles, requests = collection.read_articles(spark, small_data_dir), vector_search.read_requests(spark, small_data_dir)
+    articles = collection.read_articles(spark, small_data_dir)
+    requests = vector_search.read_requests(spark, small_data_dir)
     vector_index.VectorIndex(spark, str(tmp_path)).build(articles)
     hits = vector_index.VectorIndex(spark, str(tmp_path)).search(requests, probes=vector_index.MAX_LISTS)
     assert_rows(hits, rows_of(vector_search.dense_search(articles, requests).select(hits.columns)))

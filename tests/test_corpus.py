@@ -1,23 +1,51 @@
-"""TF-IDF, chunking and embedding on small texts."""
+"""TF-IDF, chunking and retrieval, against plain Python."""
 
 import math
+import random
 import re
-import time
 from collections import Counter
 
 import pytest
-from pyspark.sql.types import DoubleType
 
-from tests.support import assert_rows, rows_of, table_rows
-from tidemill.operators.models import Quota, apply_model
-from tidemill.operators.term_weights import fit_idf, unit_weights
-from tidemill.plans.corpus.chunks import chunk_documents, embed_chunks
+from tests.support import assert_rows, documents_of, rows_of, table_rows
+from tidemill.models import hashed_encoder
+from tidemill.operators.models import AnswerStore, Quota
+from tidemill.operators.term_weights import Vocabulary, fit_idf, most_similar_texts
+from tidemill.plans.corpus.chunks import Corpus, chunk_documents, corpus_chunk_embeddings
 from tidemill.plans.corpus.tfidf import corpus_chunk_search
 from tidemill.sources.tables import read_table
 
+QUERY_SCHEMA = "item_id bigint, text string"
 
-def documents_of(spark, *texts):
-    return spark.createDataFrame([(no, text, "test") for no, text in enumerate(texts)], "doc_id bigint, text string, source string")
+
+class PlainTfIdf:
+    def __init__(self, texts: list):
+        holders = Counter(term for text in texts for term in self.counts(text))
+        self.idf = {term: math.log((1 + len(texts)) / (1 + count)) + 1 for term, count in holders.items()}
+        self.vectors = [self.vector(text) for text in texts]
+
+    @staticmethod
+    def counts(text) -> Counter:
+        return Counter(re.findall(r"\w\w+", (text or "").lower()))
+
+    def vector(self, text) -> dict[str, float]:
+        weights = {term: count * self.idf[term] for term, count in self.counts(text).items() if term in self.idf}
+        length = math.hypot(*weights.values())
+        return {term: weight / length for term, weight in weights.items()}
+
+    def hits(self, query, count: int) -> list[tuple[int, int, float]]:
+        wanted = self.vector(query)
+        scores = [sum(vector.get(term, 0) * wanted[term] for term in wanted) for vector in self.vectors]
+        best = sorted((no for no, score in enumerate(scores) if score), key=lambda no: -round(scores[no], 9))
+        return [(rank, no, scores[no]) for rank, no in enumerate(best[:count], start=1)]
+
+
+@pytest.fixture
+def texts() -> list:
+    """Texts with a few very common and many rare words, of which a third are copies of one."""
+    chance, words = random.Random(4), [f"wé{no}" for no in range(400)]
+    drawn = [" ".join(chance.choices(words, [1 / rank for rank in range(1, 401)], k=12)) for _ in range(80)]
+    return [*drawn, *[drawn[0]] * 40, None, "", "a b"]
 
 
 def test_idf_counts_empty_documents_and_weights_have_length_one(spark):
@@ -26,8 +54,32 @@ def test_idf_counts_empty_documents_and_weights_have_length_one(spark):
     idf = fit_idf(documents)
     assert_rows(idf, [("été", 2, common), ("for", 1, rare), ("r2_j", 1, rare)])
     length = math.hypot(2 * common, rare)
-    expected = [(0, "été", 2, 2 * common / length), (0, "for", 1, rare / length), (1, "été", 1, 1.0), (2, "r2_j", 1, 1.0)]
-    assert_rows(unit_weights(documents, "doc_id", idf), expected)
+    expected = [
+        (0, "été", 2, 2 * common / length),
+        (0, "for", 1, rare / length),
+        (1, "été", 1, 1.0),
+        (2, "r2_j", 1, 1.0),
+    ]
+    assert_rows(Vocabulary(idf).weights(documents, "doc_id"), expected)
+
+
+@pytest.mark.parametrize("broadcast_bytes", [0, 1000, 10**6], ids=["joined", "split", "broadcast"])
+def test_weights_do_not_depend_on_how_many_terms_are_broadcast(spark, texts, broadcast_bytes):
+    documents, plain = documents_of(spark, *texts), PlainTfIdf(texts)
+    expected = [
+        (no, term, plain.counts(texts[no])[term], weight)
+        for no, vector in enumerate(plain.vectors)
+        for term, weight in vector.items()
+    ]
+    assert_rows(Vocabulary(fit_idf(documents), broadcast_bytes).weights(documents, "doc_id"), expected)
+
+
+def test_text_search_is_exact_for_more_queries_than_one_block_holds(spark, texts):
+    queries, plain = list(enumerate([*texts, "unknown words", "WÉ399"] * 20)), PlainTfIdf(texts)
+    hits = most_similar_texts(
+        documents_of(spark, *texts), spark.createDataFrame(queries, QUERY_SCHEMA), "doc_id", "item_id", 5
+    )
+    assert_rows(hits, [(no, *hit) for no, query in queries for hit in plain.hits(query, 5)])
 
 
 def test_chunks_cover_every_token_and_none_is_redundant(spark):
@@ -38,52 +90,34 @@ def test_chunks_cover_every_token_and_none_is_redundant(spark):
         chunk_documents(documents, size=4, overlap=4)
 
 
-def test_only_unseen_chunk_texts_are_embedded(spark, tmp_path):
-    def model_marked(mark: float):
-        # A made-up model whose vectors tell which run made them.
-        return lambda: lambda texts: [[float(len(text)), mark] for text in texts]
+def test_a_corpus_finds_what_was_added_and_forgets_what_was_replaced_or_removed(spark, tmp_path):
+    corpus = Corpus(spark, f"{tmp_path}/corpus")
+    encoder = AnswerStore(hashed_encoder, f"{tmp_path}/vectors", Quota(requests_per_minute=None))
+    corpus.add(documents_of(spark, "old " * 600, "red apple", "blue sea", None, "?"))
+    corpus.add(documents_of(spark, "green pear"))
+    corpus.remove(spark.createDataFrame([(2,), (99,)], "doc_id bigint"))
+    queries = spark.createDataFrame(
+        list(enumerate(["old", "Apple, red", "blue sea", "pear green", None, ""])), QUERY_SCHEMA
+    )
+    expected = [(1, 1, 1, 0, "test", "red apple", 1.0), (3, 1, 0, 0, "test", "green pear", 1.0)]
+    assert_rows(corpus.search(queries, encoder), expected)
 
-    table, quota = f"{tmp_path}/vectors", Quota(requests_per_minute=None)
-    embed_chunks(chunk_documents(documents_of(spark, "a", "a", "bb")), model_marked(1.0), table, quota)
-    embedded = embed_chunks(chunk_documents(documents_of(spark, "a", "ccc", "a")), model_marked(2.0), table, quota)
-    assert_rows(embedded.select("doc_id", "embedding"), [(0, [1.0, 1.0]), (1, [3.0, 2.0]), (2, [1.0, 1.0])])
-    assert spark.read.parquet(table).count() == 3
 
-
-def test_model_calls_keep_to_the_quota_and_survive_a_timeout(spark):
-    def load_model():
-        failures = [TimeoutError()]
-
-        def answer_with_time(texts):
-            if failures:
-                raise failures.pop()
-            return [time.monotonic()] * len(texts)
-
-        return answer_with_time
-
-    quota = Quota(requests_per_minute=600, texts_per_request=2, callers=1)
-    answers = apply_model(documents_of(spark, *"abcdefg"), "text", load_model, "called_at", DoubleType(), quota)
-    times = sorted({called_at for (called_at,) in rows_of(answers.select("called_at"))})
-    assert len(times) == 4 and times[-1] - times[0] >= 0.29
+def test_every_chunk_gets_the_vector_of_its_own_text(spark, data_dir):
+    chunks = rows_of(chunk_documents(read_table(spark, data_dir, "documents")))
+    vectors = hashed_encoder()([chunk[-1] for chunk in chunks]).tolist()
+    expected = [(*chunk[:3], vector) for chunk, vector in zip(chunks, vectors)]
+    assert_rows(corpus_chunk_embeddings(spark, data_dir), expected)
 
 
 def test_corpus_chunk_search(spark, data_dir):
-    def term_counts(text):
-        return Counter(re.findall(r"\w\w+", text.lower()))
-
-    def unit_vector(text):
-        weights = {term: count * idf[term] for term, count in term_counts(text).items() if term in idf}
-        length = math.hypot(*weights.values())
-        return {term: weight / length for term, weight in weights.items()}
-
     chunks = rows_of(chunk_documents(read_table(spark, data_dir, "documents")).drop("start_token", "token_count"))
-    holders = Counter(term for chunk in chunks for term in term_counts(chunk[-1]))
-    idf = {term: math.log((1 + len(chunks)) / (1 + count)) + 1 for term, count in holders.items()}
-    vectors, expected = {chunk: unit_vector(chunk[-1]) for chunk in chunks}, []
-    for query in table_rows(data_dir, "benchmark"):
-        wanted = unit_vector(query["text"])
-        scores = {chunk: sum(vector.get(term, 0) * wanted[term] for term in wanted) for chunk, vector in vectors.items()}
-        best = sorted((chunk for chunk in chunks if scores[chunk] >= 0.5), key=lambda chunk: -round(scores[chunk], 9))
-        expected += [(query["item_id"], rank, *chunk, scores[chunk]) for rank, chunk in enumerate(best[:3], start=1)]
+    plain = PlainTfIdf([chunk[-1] for chunk in chunks])
+    expected = [
+        (query["item_id"], rank, *chunks[no], score)
+        for query in table_rows(data_dir, "benchmark")
+        for rank, no, score in plain.hits(query["text"], 3)
+        if score >= 0.5
+    ]
     assert expected
     assert_rows(corpus_chunk_search(spark, data_dir), expected)

@@ -19,9 +19,11 @@ ELEMENT_SCHEMA = """element_id bigint, element_kind string, element_label string
 def tangled_edges() -> list[tuple[int, int]]:
     """Three hubs, random links, a loop that occurs twice, parallel edges and a long chain."""
     chance = random.Random(2)
-    edges = [(chance.randrange(70), chance.randrange(70)) for _ in range(130)] + [(5, 5), (5, 5), (6, 6), (7, 8), (7, 8)]
+    edges = [(chance.randrange(70), chance.randrange(70)) for _ in range(130)]
+    edges += [(5, 5), (5, 5), (6, 6), (7, 8), (7, 8)]
     for hub in range(3):
-        edges += [(hub, node) for node in chance.sample(range(70), 40)] + [(node, hub) for node in chance.sample(range(70), 40)]
+        edges += [(hub, node) for node in chance.sample(range(70), 40)]
+        edges += [(node, hub) for node in chance.sample(range(70), 40)]
     return edges + [(node, node + 1) for node in range(100, 121)]
 
 
@@ -76,8 +78,12 @@ def replay_changes(data_dir) -> list[tuple]:
 @pytest.mark.parametrize("tile_edges", [7, 1000])
 def test_two_hop_paths_do_not_depend_on_tiling(spark, tangled_edges, tile_edges):
     numbered = list(enumerate(tangled_edges))
-    paths = Counter((first[0], second[1]) for i, first in numbered for j, second in numbered if i != j and first[1] == second[0])
-    assert_rows(two_hop_paths(edge_table(spark, tangled_edges), tile_edges), [(*ends, count) for ends, count in paths.items()])
+    paths = Counter(
+        (first[0], second[1]) for i, first in numbered for j, second in numbered if i != j and first[1] == second[0]
+    )
+    assert_rows(
+        two_hop_paths(edge_table(spark, tangled_edges), tile_edges), [(*ends, count) for ends, count in paths.items()]
+    )
 
 
 @pytest.mark.parametrize("hub_degree", [3, 20, 1000])
@@ -94,14 +100,19 @@ def test_suggestions_do_not_depend_on_who_counts_as_a_hub(spark, tangled_edges,
 def test_components_do_not_depend_on_when_merging_stops(spark, tangled_edges, edges_per_task):
     edges = [*tangled_edges, (-(2**63), 2**63 - 1)]
     following = successors(pair for a, b in edges if a != b for pair in [(a, b), (b, a)])
-    found = successors((leader, node) for node, leader in rows_of(connected_components(edge_table(spark, edges), edges_per_task)))
+    found = successors(
+        (leader, node) for node, leader in rows_of(connected_components(edge_table(spark, edges), edges_per_task))
+    )
     assert set(map(frozenset, found.values())) == {frozenset(distances(following, node)) for node in following}
 
 
-def test_shortest_hops(spark, tangled_edges):
+@pytest.mark.parametrize("cheap_paths", [0, 10**6])
+def test_shortest_hops_do_not_depend_on_the_stride(spark, tangled_edges, cheap_paths):
     following = successors(tangled_edges)
-    expected = [(start, node, hops) for start in following for node, hops in distances(following, start).items() if hops]
-    assert_rows(shortest_hops(edge_table(spark, tangled_edges)), expected)
+    expected = [
+        (start, node, hops) for start in following for node, hops in distances(following, start).items() if hops
+    ]
+    assert_rows(shortest_hops(edge_table(spark, tangled_edges), cheap_paths), expected)
 
 
 def test_graph_friend_circles(spark, data_dir):
@@ -109,7 +120,10 @@ def test_graph_friend_circles(spark, data_dir):
     links = matching(labels, edges, "Person", "FRIEND", "Person")
     following = successors(links + [link[::-1] for link in links])
     circles = {node: distances(following, node) for node in labels if labels[node] == "Person"}
-    assert_rows(friends.graph_friend_circles(spark, data_dir), [(node, min(circle), len(circle)) for node, circle in circles.items()])
+    assert_rows(
+        friends.graph_friend_circles(spark, data_dir),
+        [(node, min(circle), len(circle)) for node, circle in circles.items()],
+    )
 
 
 def test_concept_group_closure(spark, data_dir):
@@ -137,9 +151,14 @@ def test_many_changes_to_few_pairs(spark, tmp_path):
         for no in range(100, 700)
     ]
     ops = chance.choices(["befriend", "unfriend"], k=500) + ["drop", "drop", "poke"]
-    writes = [(no, at(chance.randrange(5)), "graph", op, None, None, None, *chance.choices(ids, k=2)) for no, op in enumerate(ops)]
+    writes = [
+        (no, at(chance.randrange(5)), "graph", op, None, None, None, *chance.choices(ids, k=2))
+        for no, op in enumerate(ops)
+    ]
     writes.append((999, at(0), "graph", "drop", None, None, None, 100, None))
     data_dir = save_tables(
-        tmp_path, graph_elements=spark.createDataFrame(elements, ELEMENT_SCHEMA), store_ops=spark.createDataFrame(writes, WRITE_SCHEMA)
+        tmp_path,
+        graph_elements=spark.createDataFrame(elements, ELEMENT_SCHEMA),
+        store_ops=spark.createDataFrame(writes, WRITE_SCHEMA),
     )
     assert_rows(changes.graph_apply_changes(spark, data_dir), replay_changes(data_dir))

@@ -25,7 +25,10 @@ ODD_REQUESTS = [
     {"reportTypeId": 1, "tables": {"filters": [1]}},
     {"tables": [None, {"filters": [None, [], {}]}, {"filters": "none"}]},
     *[
-        {"reportTypeId": 1, "tables": [{"id": 1, "fields": [], "filters": [{**A_FILTER, "operatorId": operator, "value": value}]}]}
+        {
+            "reportTypeId": 1,
+            "tables": [{"id": 1, "fields": [], "filters": [{**A_FILTER, "operatorId": operator, "value": value}]}],
+        }
         for operator in (1, 2.0, 3, 4, 5, True, "1")
         for value in (True, [], ["a"], ["a", None], 1.5, "1", None)
     ],
@@ -45,13 +48,18 @@ def job_verdict(body) -> tuple:
     if record is None:
         return False, ["$:object"]
     required = ["clientId", "role", "email", "status"]
-    patterns = {"code": r"[A-Z]{3}-\d{3}", "taskId": "[0-9a-f]{8}-[0-9a-f]{4}-[0-5][0-9a-f]{3}-[089ab][0-9a-f]{3}-[0-9a-f]{12}"}
+    patterns = {
+        "code": r"[A-Z]{3}-\d{3}",
+        "taskId": "[0-9a-f]{8}-[0-9a-f]{4}-[0-5][0-9a-f]{3}-[089ab][0-9a-f]{3}-[0-9a-f]{12}",
+    }
     faults = [f"{name}:required" for name in required if name not in record]
     for name, value in record.items():
         is_text = isinstance(value, str)
         broken = {
             "extra": name not in [*required, *patterns],
-            "type": not is_integer(value) if name == "clientId" else name in ["role", "email", *patterns] and not is_text,
+            "type": (
+                not is_integer(value) if name == "clientId" else name in ["role", "email", *patterns] and not is_text
+            ),
             "enum": name == "status" and value not in ("Running", "Failed", "Estimated"),
             "minimum": name == "clientId" and is_number(value) and value < 0,
             "maxLength": name == "role" and is_text and len(value) > 4,
@@ -66,7 +74,8 @@ def is_good_filter(entry) -> bool:
         return False
     value = entry.get("value")
     is_text_list = isinstance(value, list) and all(isinstance(text, str) for text in value)
-    return {1: isinstance(value, bool), 2: is_text_list, 3: is_number(value), 4: isinstance(value, str)}.get(entry["operatorId"], False)
+    fits = {1: isinstance(value, bool), 2: is_text_list, 3: is_number(value), 4: isinstance(value, str)}
+    return fits.get(entry["operatorId"], False)
 
 
 def request_verdict(body) -> tuple:
@@ -107,7 +116,10 @@ def test_odd_report_requests(spark):
 def test_log_search_includes_both_bounds_and_exports_field_records(spark, tmp_path):
     messages = messages_of(spark, "logs", ["[A] early", "[] x] y\nz", "[a]b] ", None, " [A] b", "[A] late"])
     lines = logs.search_log(messages.union(messages), int(at(2).timestamp()), int(at(5).timestamp()))
-    assert_rows(lines.select("message_id", *logs.LINE_FIELDS), [(2, "", "x] y\nz"), (3, "a]b", ""), (4, None, None), (5, None, None)])
+    assert_rows(
+        lines.select("message_id", *logs.LINE_FIELDS),
+        [(2, "", "x] y\nz"), (3, "a]b", ""), (4, None, None), (5, None, None)],
+    )
     logs.export_field_records(lines, f"{tmp_path}/out")
     assert_rows(spark.read.json(f"{tmp_path}/out").select("fields.field"), [(lines.columns,)] * 4)
 
@@ -115,8 +127,15 @@ def test_log_search_includes_both_bounds_and_exports_field_records(spark, tmp_pa
 def test_book_requests_are_upserted_across_runs(spark, tmp_path):
     table, rejects = book_requests.request_table(spark, f"{tmp_path}/table"), f"{tmp_path}/rejects"
     request = {"uuid": "a", "email": "reader@example.org", "title": "First"}
-    book_requests.upsert_requests(messages_of(spark, "book_requests", [request, {**request, "uuid": "b"}]), table, rejects)
-    later = [{**request, "title": "Second"}, {**request, "email": "reader@example.org\n"}, {**request, "title": ""}, "{"]
+    book_requests.upsert_requests(
+        messages_of(spark, "book_requests", [request, {**request, "uuid": "b"}]), table, rejects
+    )
+    later = [
+        {**request, "title": "Second"},
+        {**request, "email": "reader@example.org\n"},
+        {**request, "title": ""},
+        "{",
+    ]
     book_requests.upsert_requests(messages_of(spark, "book_requests", later, first_id=3), table, rejects)
     assert_rows(table.read().select("request_uuid", "title"), [("a", "Second"), ("b", "First")])
     assert_rows(spark.read.parquet(rejects).drop("body"), [(4, "bad_email"), (5, "no_title"), (6, "no_uuid")])

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tests.support import assert_rows, final_plan, rows_of, settings
 from tidemill.operators import changes, paging, profiling
 from tidemill.operators.distribution import TILE, join_per_key, tile
-from tidemill.operators.filters import equal_where_given
+from tidemill.operators.filters import equal_where_given, with_keys
 from tidemill.operators.numbering import number_rows
 from tidemill.operators.ranking import latest_per_key
 from tidemill.operators.sequences import with_previous
@@ -66,7 +66,9 @@ def test_tiles_hold_every_pair_once_and_none_is_large(spark):
 @pytest.mark.parametrize("stretch", [1, 10, 10_000])
 def test_previous_rows_are_found_across_stretches(spark, stretch):
     chance = random.Random(1)
-    points = [(chance.choice(["a", "b", None]), time, chance.choice([1, None])) for time in chance.sample(range(900), 300)]
+    points = [
+        (chance.choice(["a", "b", None]), time, chance.choice([1, None])) for time in chance.sample(range(900), 300)
+    ]
     rows = spark.createDataFrame(points, "key string, time int, value int")
     expected = rows.withColumn("previous", F.lag(F.struct("value")).over(Window.partitionBy("key").orderBy("time")))
     assert_rows(with_previous(rows, ["key"], ["time"], F.floor(F.col("time") / stretch), ["value"]), rows_of(expected))
@@ -96,6 +98,26 @@ def test_zero_is_a_filter_and_none_is_not(stored):
     assert_rows(stored.read().where(equal_where_given(name=None, score=0)).select("id"), [(1,), (3,)])
 
 
+@pytest.mark.parametrize("listed_keys", [1, 10])
+def test_few_wanted_keys_reach_the_scan_and_many_are_joined(spark, stored, listed_keys):
+    wanted = spark.createDataFrame([("a",), ("a",), ("z",), (None,)], "any string")
+    found = with_keys(stored.read(), "name", wanted, listed_keys)
+    assert_rows(found, [(1, "a", 0)])
+    assert ("PushedFilters: [In(name" in final_plan(found)) == (listed_keys == 10)
+
+
+def test_upserting_replaces_whole_rows_and_adds_unknown_keys(spark, stored):
+    changes.upsert_by_key(stored, spark.createDataFrame([(1, None, 7), (9, "x", 9)], stored.read().schema), ["id"])
+    assert_rows(stored.read(), [(1, None, 7), (2, "b", 5), (3, None, 0), (9, "x", 9)])
+
+
+@pytest.mark.parametrize("change", [changes.upsert_by_key, changes.update_by_key])
+def test_changes_that_repeat_a_key_are_refused(stored, change):
+    with pytest.raises(ValueError, match="each key once"):
+        change(stored, stored.read(), ["score"])
+    assert stored.read().count() == 3
+
+
 def test_deleting_keeps_rows_whose_condition_is_null(stored):
     condition = equal_where_given(name="a", score=0)
     assert [changes.delete_where(stored, condition) for _ in range(2)] == [1, 0]
@@ -110,5 +132,7 @@ def test_updating_sets_nulls_and_ignores_unknown_keys(spark, stored):
 
 
 def test_differences_count_copies(spark):
-    before, after = (spark.createDataFrame([(value,) for value in values], "v int") for values in ([1, None], [None] * 3))
+    before, after = (
+        spark.createDataFrame([(value,) for value in values], "v int") for values in ([1, None], [None] * 3)
+    )
     assert_rows(changes.differences(before, after), [(1, "removed", 1), (None, "added", 2)])

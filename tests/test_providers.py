@@ -45,7 +45,9 @@ def test_samples_ignore_order_and_repeats_and_favour_no_range(spark):
 
 
 def test_provider_column_cardinality(spark, data_dir):
-    report, profile = table_rows(data_dir, "provider_report"), rows_of(profiles.provider_column_cardinality(spark, data_dir))
+    report, profile = table_rows(data_dir, "provider_report"), rows_of(
+        profiles.provider_column_cardinality(spark, data_dir)
+    )
     assert [name for name, _, _ in profile] == sorted(report[0])
     for name, filled, estimate in profile:
         values = [repr(row[name]) for row in report if row[name] is not None]
@@ -54,7 +56,9 @@ def test_provider_column_cardinality(spark, data_dir):
 
 
 def test_distinct_estimates_do_not_change_with_repeats(spark):
-    table = spark.range(200_000, numPartitions=1).selectExpr("id", "id % 3000 AS `a.b`", "id % 900 AS c", "CAST(NULL AS string) AS d")
+    table = spark.range(200_000, numPartitions=1).selectExpr(
+        "id", "id % 3000 AS `a.b`", "id % 900 AS c", "CAST(NULL AS string) AS d"
+    )
     estimates = rows_of(column_cardinality(table).drop("filled_count"))
     assert estimates == rows_of(column_cardinality(table.union(table).repartition(7)).drop("filled_count"))
     assert dict(estimates) == pytest.approx({"id": 200_000, "a.b": 3000, "c": 900, "d": 0}, rel=0.05)
@@ -62,10 +66,21 @@ def test_distinct_estimates_do_not_change_with_repeats(spark):
 
 @pytest.mark.parametrize(
     ("operator", "field", "value"),
-    [(1, 48, "true"), (2, 5, ["Nurse", 1]), (2, 5, "Nurse"), (3, 9, True), (4, 25, None), (5, 25, "x"), (3, 25, 1), (4, 0, "x")],
+    [
+        (1, 48, "true"),
+        (2, 5, ["Nurse", 1]),
+        (2, 5, "Nurse"),
+        (3, 9, True),
+        (4, 25, None),
+        (5, 25, "x"),
+        (3, 25, 1),
+        (4, 0, "x"),
+    ],
 )
 def test_unfit_report_filters_are_refused(spark, small_data_dir, operator, field, value):
-    request = {"tables": [{"id": 1, "fields": [1], "filters": [{"operatorId": operator, "fieldId": field, "value": value}]}]}
+    request = {
+        "tables": [{"id": 1, "fields": [1], "filters": [{"operatorId": operator, "fieldId": field, "value": value}]}]
+    }
     with pytest.raises(report_requests.RefusedRequest):
         report_requests.report_request_run(spark, small_data_dir, [json.dumps(request)])
 
@@ -82,7 +97,9 @@ def test_index_batches_hold_every_document_within_the_size_limit(spark, small_da
 def test_patient_items_load(spark, data_dir):
     records = sorted(table_rows(data_dir, "patient_records"), key=lambda row: (row["source_file"], row["row_no"]))
     expected = {
-        row["encrypted_key"]: (row["source_file"], str(row["row_no"]), json.loads(json.dumps(row["patients"], default=str)))
+        row["encrypted_key"]: (
+            row["source_file"], str(row["row_no"]), json.loads(json.dumps(row["patients"], default=str))
+        )
         for row in records
         if row["encrypted_key"]
     }

@@ -10,12 +10,13 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_rows, at, files_of, rows_of, save_tables
+from tests.support import assert_rows, at, files_of, final_plan, rows_of, save_tables
 from tidemill import workspace
 from tidemill.operators.ranking import latest_per_key
 from tidemill.sources import exports, filesystem
 from tidemill.sources.delimited import TextLayout, read_delimited, records_by_position
-from tidemill.sources.files import read_folder
+from tidemill.sources.files import read_folder, stored_files
+from tidemill.sources.kafka import as_deliveries
 from tidemill.sources.tables import run_sql
 from tidemill.sources.versioned import KeyedTable, VersionedTable
 
@@ -48,6 +49,19 @@ def test_json_gives_every_value_back_and_keeps_every_key(spark, tmp_path, awkwar
     assert all(list(json.loads(line, parse_constant=pytest.fail)) == awkward_table.columns for line in lines)
 
 
+@pytest.mark.parametrize("target", ["", "notes.txt"])
+def test_an_export_refuses_to_replace_what_no_job_wrote(spark, tmp_path, target):
+    (tmp_path / "notes.txt").write_text("keep")
+    with pytest.raises(FileExistsError):
+        exports.write_parquet(spark.range(1), str(tmp_path / target))
+    assert (tmp_path / "notes.txt").read_text() == "keep"
+
+
+def test_files_and_records_are_split_once_whatever_filters_follow(spark, small_data_dir):
+    records = records_by_position(stored_files(spark, small_data_dir, "concepts/"), "ab", "\t").dropna()
+    assert final_plan(records).count("regexp_extract_all") == 2
+
+
 def test_records_are_split_as_the_csv_module_splits_them(spark):
     chance = random.Random(2)
     pieces = ["a", "é", " ", '"', '"', "\t", "\t", "\\", "\n", "\r\n"]
@@ -82,10 +96,36 @@ def test_a_folder_reads_as_a_file_table(spark, tmp_path):
 def test_sql_parameters_are_values(spark, tmp_path):
     # The second name is made up to look like an injection.
     names = spark.createDataFrame([("plain",), ("' OR '1'='1",)], "name string")
-    found = run_sql(spark, save_tables(tmp_path, names=names), "SELECT * FROM Names WHERE name = :n", {"n": "' OR '1'='1"})
+    found = run_sql(
+        spark, save_tables(tmp_path, names=names), "SELECT * FROM Names WHERE name = :n", {"n": "' OR '1'='1"}
+    )
     assert_rows(found, [("' OR '1'='1",)])
 
 
+def test_a_catalog_schema_serves_as_a_data_folder(spark):
+    spark.sql("CREATE SCHEMA depot")
+    spark.range(3).write.saveAsTable("depot.crates")
+    assert_rows(run_sql(spark, "catalog:spark_catalog.depot", "SELECT max(id) FROM crates"), [(2,)])
+
+
+def test_kafka_records_become_deliveries(spark):
+    schema = """
+        key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp,
+        headers array<struct<key: string, value: binary>>
+    """
+    records = [
+        (b"kern.info", b"up\xff", "logs", 0, 0, at(1), [("trace", b"9"), ("message_id", b"42")]),
+        (None, None, "logs", 0, 5, at(2), None),
+        (None, b"", "logs", 1, 5, at(3), []),
+    ]
+    expected = [
+        (42, at(1), "logs", "kern.info", "up\ufffd"),
+        (-6, at(2), "logs", "", None),
+        (-6 - 2**48, at(3), "logs", "", ""),
+    ]
+    assert_rows(as_deliveries(spark.createDataFrame(records, schema)), expected)
+
+
 @pytest.mark.parametrize("split_column", [None, '"id"'])
 def test_a_database_gives_back_what_was_appended(spark, database, split_column):
     rows = spark.createDataFrame([(1, "a "), (50, ""), (100, None), (None, "é")], "id bigint, note string")

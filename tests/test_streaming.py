@@ -5,7 +5,7 @@ import json
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.support import assert_rows, at, files_of, messages_of
+from tests.support import assert_rows, at, files_of, final_plan, messages_of
 from tidemill.plans.patients.items import ItemStore
 from tidemill.plans.stores.writes import WRITE_SCHEMA
 from tidemill.plans.terminology.concepts import CONCEPT_SCHEMA
@@ -13,7 +13,7 @@ from tidemill.plans.terminology.vocabularies import VocabularyTable
 from tidemill.plans.transit.positions import POSITION_SCHEMA, read_reports
 from tidemill.sources.messages import MESSAGE_SCHEMA
 from tidemill.streaming import concepts, counters, file_lists, hosts, messaging, tasks, transit
-from tidemill.streaming.runner import catch_up, watch_parquet
+from tidemill.streaming.runner import batch_job_per_batch, catch_up, watch_parquet
 
 
 @pytest.fixture
@@ -54,6 +54,18 @@ def positions_of(spark, *reports: tuple):
     return spark.createDataFrame(rows, POSITION_SCHEMA)
 
 
+def test_jobs_on_the_batches_of_a_stateful_stream_can_split_hot_keys(spark, feed):
+    plans = []
+
+    def job(stream):
+        return batch_job_per_batch(
+            stream.distinct(), lambda batch, _: plans.append(final_plan(batch.join(batch, "id")))
+        )
+
+    feed(job, spark.range(3))
+    assert [plan.split()[0] for plan in plans] == ["AdaptiveSparkPlan"]
+
+
 def test_positions_are_appended_once_with_their_repeats(spark, tmp_path, feed):
     def job(stream):
         return transit.position_loader(stream, f"{tmp_path}/reports")
@@ -127,7 +139,9 @@ def test_a_late_registration_never_undoes_progress(spark, tmp_path, feed):
     events = [{"uuid": "a", "status": status, "type": "x"} for status in ("Running", "Failed", "Pending", "done")]
     feed(job, messages_of(spark, "task_events", events[1:2], first_id=2))
     feed(job, messages_of(spark, "task_events", [*events, {"uuid": "b", "status": "Pending"}]))
-    assert_rows(tasks.current_statuses(table), [("a", "x", "Failed", at(3), at(2)), ("b", None, "Pending", at(5), None)])
+    assert_rows(
+        tasks.current_statuses(table), [("a", "x", "Failed", at(3), at(2)), ("b", None, "Pending", at(5), None)]
+    )
 
 
 def test_a_missing_file_does_not_stop_its_list(spark, tmp_path, feed, feed_until_crash):
@@ -141,7 +155,13 @@ def test_a_missing_file_does_not_stop_its_list(spark, tmp_path, feed, feed_until
     messages = messages_of(spark, "file_lists", ["s3://in/a,,s3://other/a,s3://in/b", None, "s3://in/a"])
     feed_until_crash(job, messages.where("message_id = 1"), store, "put")
     feed(job, messages)
-    expected = [(1, 1, "loaded", 0), (1, 2, "missing", 0), (1, 3, "malformed", 0), (1, 4, "loaded", 2), (3, 1, "loaded", 2)]
+    expected = [
+        (1, 1, "loaded", 0),
+        (1, 2, "missing", 0),
+        (1, 3, "malformed", 0),
+        (1, 4, "loaded", 2),
+        (3, 1, "loaded", 2),
+    ]
     assert_rows(file_lists.read_load_log(spark, f"{tmp_path}/log").drop("bucket", "file_path"), expected)
     assert_rows(store.read(), [("a", "10", "k")])
 
@@ -180,7 +200,9 @@ def test_a_message_reaches_a_queue_once_however_many_bindings_match(spark, tmp_p
     rows = [(no, at(no), "logs", key, None) for no, key in enumerate(["a.b", "a", "c.b"])]
     feed(job, spark.createDataFrame(rows[:2], MESSAGE_SCHEMA))
     feed(job, spark.createDataFrame(rows, MESSAGE_SCHEMA))
-    assert_rows(messaging.read_queues(spark, f"{tmp_path}/queues"), [("both", 0, "a.b", None), ("both", 2, "c.b", None)])
+    assert_rows(
+        messaging.read_queues(spark, f"{tmp_path}/queues"), [("both", 0, "a.b", None), ("both", 2, "c.b", None)]
+    )
 
 
 @pytest.mark.parametrize("redelivery_window", [None, "1 day"])

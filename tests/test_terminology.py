@@ -80,7 +80,9 @@ def test_concept_upsert(spark, data_dir):
                 released[tuple(row[:6])] = row
     first_id = max(row[0] for row in stored.values()) + 1
     merged = [([no, *released[key]], "inserted") for no, key in enumerate(sorted(released.keys() - stored), first_id)]
-    merged += [([row[0], *released[key]], "updated") if key in released else (row, "kept") for key, row in stored.items()]
+    merged += [
+        ([row[0], *released[key]], "updated") if key in released else (row, "kept") for key, row in stored.items()
+    ]
     expected = [(*row, "|".join([*row[1:7], "public", "0"]), action) for row, action in merged]
     assert_rows(concepts.concept_upsert(spark, data_dir), expected)
 
@@ -91,7 +93,10 @@ def test_merging_concepts_again_changes_nothing(spark, tmp_path, one_concept):
     files = files_of(spark, {"release": "header\n" + lines})
     concepts.upsert_concepts(files, one_concept, table, rejects)
     first = table.read()
-    assert_rows(first.select("concept_row_id", "code", "standard_concept", "track"), [(7, "known", "S", None), (8, "new", "Odd", None)])
+    assert_rows(
+        first.select("concept_row_id", "code", "standard_concept", "track"),
+        [(7, "known", "S", None), (8, "new", "Odd", None)],
+    )
     assert_rows(spark.read.parquet(rejects), [("release", 4, "missing:code")])
     concepts.upsert_concepts(files, first, table, rejects)
     assert rows_of(table.read()) == rows_of(first)
@@ -130,7 +135,12 @@ def test_concept_new_dimensions(spark, data_dir):
 
 
 def test_dimensions_come_from_release_names_and_are_registered_once(spark, tmp_path, one_concept):
-    contents = {"MY_CODES_2.tsv": "", "MY_CODES_1.tsv": "", "V_1.tsv": "", "notes.txt": "header\n" + concept_line("a", "Device")}
+    contents = {
+        "MY_CODES_2.tsv": "",
+        "MY_CODES_1.tsv": "",
+        "V_1.tsv": "",
+        "notes.txt": "header\n" + concept_line("a", "Device"),
+    }
     known = spark.createDataFrame([("V",)], "vocabulary_ref string")
     entries = concepts.new_dimensions(files_of(spark, contents), one_concept, known)
     for _ in range(2):
@@ -151,7 +161,11 @@ def test_task_submit(spark, data_dir):
     rows = submitted.collect()
     assert len({row.task_uuid for row in rows if re.fullmatch("[0-9a-f]{32}", row.task_uuid)}) == len(rows)
     for row in rows:
-        assert json.loads(row.message) == {"uuid": row.task_uuid, "file_id": row.file_id, "document_type": row.document_type}
+        assert json.loads(row.message) == {
+            "uuid": row.task_uuid,
+            "file_id": row.file_id,
+            "document_type": row.document_type,
+        }
 
 
 def test_a_repeated_submission_only_redelivers(spark, tmp_path):
@@ -159,4 +173,5 @@ def test_a_repeated_submission_only_redelivers(spark, tmp_path):
     for _ in range(2):
         table = tasks.submit_tasks(files, at(0), f"{tmp_path}/tasks", f"{tmp_path}/queue")
     assert table.count() == 2
-    assert rows_of(spark.read.parquet(f"{tmp_path}/queue").distinct().select("body")) == rows_of(table.select("message"))
+    published = spark.read.parquet(f"{tmp_path}/queue").distinct()
+    assert rows_of(published.select("body")) == rows_of(table.select("message"))

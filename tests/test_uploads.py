@@ -49,12 +49,19 @@ def test_first_records_of_odd_id_lists(spark):
 def test_bad_lines_include_empty_ones_and_invalid_bytes(spark):
     # The last file is corrupted on purpose.
     files = files_of(spark, {"none": "", "one": "\n", "mixed": f"{AN_ID}\r\n\n{AN_ID}\r", "bytes": b"a\xff"})
-    expected = [("one", 1, "", False), ("mixed", 2, "", False), ("mixed", 3, AN_ID + "\r", True), ("bytes", 1, "a�", False)]
+    expected = [
+        ("one", 1, "", False),
+        ("mixed", 2, "", False),
+        ("mixed", 3, AN_ID + "\r", True),
+        ("bytes", 1, "a�", False),
+    ]
     assert_rows(id_lists.bad_lines(files), expected)
 
 
 def test_one_manifest_file_is_written_per_table(spark, tmp_path):
-    listing = files_of(spark, {"in/a/2": "xx", "in/a/1": "x", "in/b/": "", "in/loose": "", "in/a/deep/3": "", "out/c/4": ""})
+    listing = files_of(
+        spark, {"in/a/2": "xx", "in/a/1": "x", "in/b/": "", "in/loose": "", "in/a/deep/3": "", "out/c/4": ""}
+    )
     manifests.write_manifests(listing, "bucket", "in", str(tmp_path / "out"))
     assert sorted(path.parent.name for path in tmp_path.glob("out/*/*.json")) == ["table=a", "table=b"]
     written = spark.read.json(f"{tmp_path}/out/table=a").select("total_bytes", "files.uri")
@@ -65,9 +72,12 @@ def test_trip_popular_routes(spark, data_dir):
     routes = defaultdict(list)
     for file in files_under(data_dir, "analytics/", ".csv"):
         for trip in csv.DictReader(io.StringIO(file["file_bytes"].decode(), newline="")):
-            routes[trip["start_station_name"], trip["end_station_name"]].append((file["file_path"], trip["tripduration"]))
+            route = trip["start_station_name"], trip["end_station_name"]
+            routes[route].append((file["file_path"], trip["tripduration"]))
     expected = []
-    for rank, route in enumerate(sorted(filter(all, routes), key=lambda route: (-len(routes[route]), route))[:10], start=1):
+    for rank, route in enumerate(
+        sorted(filter(all, routes), key=lambda route: (-len(routes[route]), route))[:10], start=1
+    ):
         paths, durations = zip(*routes[route])
         seconds = [int(duration) for duration in durations if re.fullmatch("-?[0-9]+", duration)]
         expected.append((rank, *route, len(paths), len(set(paths)), fmean(seconds)))

@@ -6,8 +6,8 @@ from collections import defaultdict
 from html.parser import HTMLParser
 
 from tests.support import assert_rows, files_of, files_under, table_rows
-from tidemill.operators.models import Quota
-from tidemill.plans.web import scores, sites
+from tidemill.operators.models import AnswerStore, Quota
+from tidemill.plans.web import businesses, scores, sites
 
 ODD_SCORES = """<table><TR CLASS=match><td class='x col-home'><a href="a>b"> A&#39;s </a><td class="col-guest"><a></a>
 <tr class="tournament big"><th><a>Not the nation</a></th></tr><!-- <tr class="tournament"></tr> -->
@@ -93,7 +93,11 @@ def test_site_markdown(spark, data_dir):
             by_site[site[0]].append((page["url"], page["page_id"], page["html"] or ""))
     for site, pages in by_site.items():
         read = [PageReader(html) for _, _, html in sorted(pages)[:20]]
-        sections = [f"## {page.text('title') or 'Sin Título'}\n\n{page.text('body')}\n\n---\n" for page in read if page.text("body")]
+        sections = [
+            f"## {page.text('title') or 'Sin Título'}\n\n{page.text('body')}\n\n---\n"
+            for page in read
+            if page.text("body")
+        ]
         expected += [(site, len(sections), "".join(sections))] if sections else []
     assert_rows(sites.site_markdown(spark, data_dir), expected)
 
@@ -101,26 +105,33 @@ def test_site_markdown(spark, data_dir):
 def test_odd_and_very_long_pages(spark):
     long_text = "word " * 200_000 + "end"
     htmls = [
-        "<TITLE> A<b>&amp;lt;</TITLE><BODY a='>'>x<!-- <script> -->y<script>'<!--'</script> 1 < 2&#10;&nbsp;<style>open",
+        "<TITLE> A<b>&amp;lt;</TITLE><BODY a='>'>x<!-- <script> -->y"
+        "<script>'<!--'</script> 1 < 2&#10;&nbsp;<style>open",
         f"<title> </title><body><p title='{long_text}'>{long_text}",
         "<title>No body</title>text",
         "<body><p> </p>",
         None,
     ]
-    pages = spark.createDataFrame([(no, "http://a?x", html) for no, html in enumerate(htmls)], "page_id bigint, url string, html string")
+    pages = spark.createDataFrame(
+        [(no, "http://a?x", html) for no, html in enumerate(htmls)], "page_id bigint, url string, html string"
+    )
     markdown = f"## A &lt;\n\nxy 1 < 2 \xa0\n\n---\n## Sin Título\n\n{long_text}\n\n---\n"
     assert_rows(sites.site_texts(pages), [("http://a", 2, markdown)])
 
 
-def test_business_profiles_keep_answers_that_cannot_be_read(spark):
+def test_business_profiles_keep_answers_that_cannot_be_read(spark, tmp_path):
     def load_model():
         # A made-up model that knows one kind of business.
         fenced = "```json\n" + json.dumps({"industry": "baking", "audience": 3}) + "\n```"
         return lambda prompts: [fenced if prompt.endswith("bread") else "No idea." for prompt in prompts]
 
     texts = spark.createDataFrame([("a", "bread"), ("b", "other")], "site string, markdown string")
-    profiles = sites.profile_businesses(texts, load_model, Quota(requests_per_minute=None))
-    assert_rows(profiles.selectExpr("site", "industry", "audience", "left(answer, 3)"), [("a", "baking", None, "```"), ("b", None, None, "No ")])
+    analyst = AnswerStore(load_model, f"{tmp_path}/answers", Quota(requests_per_minute=None))
+    profiles = businesses.profile_businesses(texts, analyst)
+    assert_rows(
+        profiles.selectExpr("site", "industry", "audience", "left(answer, 3)"),
+        [("a", "baking", None, "```"), ("b", None, None, "No ")],
+    )
 
 
 def test_score_pages_parse(spark, data_dir):
@@ -133,9 +144,13 @@ def test_score_pages_parse(spark, data_dir):
             if "tournament" in row["classes"]:
                 found.append((row.get(("nation", "a")), []))
             elif "match" in row["classes"]:
-                time, state, home, guest = map(row.get, [("col-time", "datetime"), ("col-state", "span"), ("col-home", "a"), ("col-guest", "a")])
+                time, state, home, guest = map(
+                    row.get, [("col-time", "datetime"), ("col-state", "span"), ("col-home", "a"), ("col-guest", "a")]
+                )
                 found[-1][1].append((time, state, home, goals[0], guest, goals[1]))
-        expected += [(file["file_path"], no, name, matches) for no, (name, matches) in enumerate(found) if no or matches]
+        expected += [
+            (file["file_path"], no, name, matches) for no, (name, matches) in enumerate(found) if no or matches
+        ]
     assert_rows(scores.score_pages_parse(spark, data_dir), expected)
 
 

@@ -1,4 +1,4 @@
-"""The command line. Each public function of `reports`, `loads` and `streams` is a command.
+"""The command line. Each function that a module of this package lists in `COMMANDS` is a command.
 
 A function's required parameters are the command's arguments, and those with a default its options.
 """
@@ -8,7 +8,7 @@ import inspect
 import typing
 from collections.abc import Callable, Sequence
 
-from tidemill.cli import loads, reports, streams
+from tidemill.cli import loads, reports, search, streams, tables
 from tidemill.session import build_session
 from tidemill.workspace import scratch_scope
 
@@ -26,12 +26,8 @@ def _add_parameter(parser: argparse.ArgumentParser, parameter: inspect.Parameter
 
 def commands() -> dict[str, Callable]:
     """The commands by name."""
-    return {
-        name.replace("_", "-"): function
-        for module in (reports, loads, streams)
-        for name, function in vars(module).items()
-        if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
-    }
+    groups = (reports, loads, tables, search, streams)
+    return {function.__name__.replace("_", "-"): function for group in groups for function in group.COMMANDS}
 
 
 def build_parser() -> argparse.ArgumentParser:

@@ -1,27 +1,38 @@
 """Turning command-line text into what the jobs take, and their results into output."""
 
 import json
+import pkgutil
+from functools import partial
 from pathlib import Path
 
 from pyspark.sql import DataFrame
 
+from tidemill.operators.models import AnswerStore, Quota
 from tidemill.sources.database import Database
-from tidemill.sources.exports import write_csv, write_json
+from tidemill.sources.exports import write_csv, write_json, write_parquet
 
-_WRITERS = {
-    "parquet": lambda rows, folder: rows.write.mode("overwrite").parquet(folder),
-    "csv": write_csv,
-    "json": write_json,
-}
+_WRITERS = {"parquet": write_parquet, "csv": write_csv, "json": write_json}
+
+
+def text_of(local_file: str) -> str:
+    """The content of a UTF-8 file on the machine that runs the command."""
+    return Path(local_file).read_text(encoding="utf-8")
 
 
 def database_from(settings_file: str) -> Database:
     """The database described by a JSON file, which keeps passwords off the command line."""
-    return Database(**json.loads(Path(settings_file).read_text(encoding="utf-8")))
+    return Database(**json.loads(text_of(settings_file)))
+
+
+def model_from(settings_file: str, **quota_defaults: object) -> AnswerStore:
+    """The model described by a JSON file: its `loader` and `answers` table, and optionally `arguments` and `quota`."""
+    settings = json.loads(text_of(settings_file))
+    load_model = partial(pkgutil.resolve_name(settings["loader"]), **settings.get("arguments", {}))
+    return AnswerStore(load_model, settings["answers"], Quota(**quota_defaults | settings.get("quota", {})))
 
 
 def deliver(rows: DataFrame, output: str | None, output_format: str = "parquet") -> None:
-    """Replace the folder `output` with the rows, or without one show the first few."""
+    """Replace the output in the folder `output` with the rows, or without one show the first few."""
     if output_format not in _WRITERS:
         raise SystemExit(f"The output format is one of {', '.join(_WRITERS)}.")
     if output:

@@ -1,23 +1,22 @@
 """Commands that load files into tables."""
 
-import pkgutil
 from datetime import UTC, datetime
-from pathlib import Path
 
 from pyspark.sql import SparkSession
 
-from tidemill.cli.arguments import database_from, deliver
-from tidemill.operators.models import Quota
-from tidemill.plans.articles.collection import load_collection
-from tidemill.plans.articles.vector_index import MAX_LISTS, VectorIndex
-from tidemill.plans.corpus import chunks
+from tidemill.cli.arguments import database_from, deliver, text_of
 from tidemill.plans.patients import items
 from tidemill.plans.terminology import concepts, tasks, vocabularies
 from tidemill.plans.transit import positions, statistics
-from tidemill.sources.files import read_folder
+from tidemill.sources.files import archive_folder, read_folder
 from tidemill.sources.versioned import VersionedTable
 
 
+def archive_files(spark: SparkSession, folder: str, data_dir: str) -> None:
+    """Store a folder tree as the table stored_files of a data folder, which the file-parsing queries read."""
+    archive_folder(spark, folder, data_dir)
+
+
 def load_positions(spark: SparkSession, folder: str, target: str, database: str | None = None) -> None:
     """Append position files to the reports table: a Parquet folder, or a table of the database in a JSON file."""
     positions.load_positions(spark, folder, target, database_from(database) if database else None)
@@ -25,7 +24,7 @@ def load_positions(spark: SparkSession, folder: str, target: str, database: str
 
 def transit_statistics(spark: SparkSession, config_file: str) -> None:
     """Write the four transit statistics tables as a JSON configuration says, and show their control totals."""
-    config = statistics.StatisticsConfig.from_json(Path(config_file).read_text(encoding="utf-8"))
+    config = statistics.StatisticsConfig.from_json(text_of(config_file))
     statistics.run_statistics(spark, config).show()
 
 
@@ -39,7 +38,7 @@ def load_vocabularies(spark: SparkSession, folder: str, table: str, logs: str, s
 
 
 def load_concepts(spark: SparkSession, folder: str, table: str, logs: str, initial: str | None = None) -> None:
-    """Merge a folder of concept files into the table and log the load. A new table starts as the Parquet table initial."""
+    """Merge a folder of concept files into the table and log the load. A new table starts as the table initial."""
     files, target = read_folder(spark, folder), VersionedTable(spark, table)
     if target.exists():
         current = target.read()
@@ -49,7 +48,9 @@ def load_concepts(spark: SparkSession, folder: str, table: str, logs: str, initi
     deliver(concepts.account_for_load(files, current, f"{logs}/results", f"{logs}/errors"), f"{logs}/files")
 
 
-def register_dimensions(spark: SparkSession, folder: str, concept_table: str, vocabulary_table: str, registry: str) -> None:
+def register_dimensions(
+    spark: SparkSession, folder: str, concept_table: str, vocabulary_table: str, registry: str
+) -> None:
     """Register the domains and vocabularies that a folder of concept files brings; run it before loading them."""
     known = VersionedTable(spark, concept_table).read(), vocabularies.VocabularyTable(spark, vocabulary_table).read()
     concepts.register_dimensions(concepts.new_dimensions(read_folder(spark, folder), *known), registry)
@@ -66,20 +67,13 @@ def load_items(spark: SparkSession, files: str, store: str, rejects: str, key: s
     items.load_items(items.read_record_files(spark, [files]), items.ItemStore(spark, store, key), rejects)
 
 
-def load_articles(spark: SparkSession, submissions: str, collection: str, rejects: str) -> None:
-    """Recreate the article collection from a Parquet table of submissions, and count the outcomes."""
-    tables = VersionedTable(spark, collection), VersionedTable(spark, rejects)
-    load_collection(spark.read.parquet(submissions), *tables).groupBy("outcome").count().show()
-
-
-def build_index(spark: SparkSession, collection: str, index: str, max_lists: int = MAX_LISTS) -> None:
-    """Build and save a vector index of the article collection."""
-    VectorIndex(spark, index).build(VersionedTable(spark, collection).read(), max_lists)
-
-
-def import_corpus(spark: SparkSession, documents: str, corpus: str, model: str | None = None, requests_per_minute: float = 1000) -> None:
-    """Store a Parquet table of documents as chunks, embedded if a model is named as module:loader."""
-    rows = chunks.chunk_documents(spark.read.parquet(documents))
-    if model:
-        rows = chunks.embed_chunks(rows, pkgutil.resolve_name(model), f"{corpus}/vectors", Quota(requests_per_minute))
-    VersionedTable(spark, f"{corpus}/chunks").replace(rows)
+COMMANDS = (
+    archive_files,
+    load_positions,
+    transit_statistics,
+    load_vocabularies,
+    load_concepts,
+    register_dimensions,
+    submit_tasks,
+    load_items,
+)

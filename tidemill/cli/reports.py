@@ -1,23 +1,19 @@
 """Commands that answer a question or make an export, and change no table."""
 
 import json
-import pkgutil
 from dataclasses import asdict
-from pathlib import Path
 
 from pyspark.sql import SparkSession
 
-from tidemill.cli.arguments import database_from, deliver
+from tidemill.cli.arguments import database_from, deliver, text_of
 from tidemill.operators import profiling
-from tidemill.operators.models import Quota
-from tidemill.plans.articles.vector_index import PROBES, VectorIndex
-from tidemill.plans.articles.vector_search import HITS
+from tidemill.operators.paging import page_after
 from tidemill.plans.catalog import named_queries
+from tidemill.plans.hosts.differentials import log_list_changes
 from tidemill.plans.hosts.snapshots import distinct_snapshots, latest_snapshots, read_snapshots
 from tidemill.plans.hosts.views import query_hosts
-from tidemill.plans.providers import extracts, profiles, report_requests, timing
+from tidemill.plans.providers import extracts, facilities, profiles, report_requests, timing
 from tidemill.plans.uploads.manifests import write_manifests
-from tidemill.plans.web.sites import profile_businesses, site_texts
 from tidemill.sources.exports import write_csv
 from tidemill.sources.files import read_folder
 from tidemill.sources.tables import read_table, run_sql
@@ -30,7 +26,12 @@ def list_queries(spark: SparkSession) -> None:
 
 
 def query(
-    spark: SparkSession, name: str, data_dir: str, parameters: str = "{}", output: str | None = None, output_format: str = "parquet"
+    spark: SparkSession,
+    name: str,
+    data_dir: str,
+    parameters: str = "{}",
+    output: str | None = None,
+    output_format: str = "parquet",
 ) -> None:
     """Run a named query on a data folder. Parameters are a JSON object of its keyword arguments."""
     if name not in named_queries():
@@ -39,31 +40,50 @@ def query(
 
 
 def sql(
-    spark: SparkSession, data_dir: str, statement: str, parameters: str = "{}", output: str | None = None, output_format: str = "csv"
+    spark: SparkSession,
+    data_dir: str,
+    statement: str,
+    parameters: str = "{}",
+    output: str | None = None,
+    output_format: str = "csv",
 ) -> None:
     """Run SQL over the tables of a data folder. Parameters are a JSON object of values for its :name markers."""
     deliver(run_sql(spark, data_dir, statement, json.loads(parameters)), output, output_format)
 
 
 def host_sql(
-    spark: SparkSession, data_dir: str, statement: str, history: bool = False, output: str | None = None, output_format: str = "json"
+    spark: SparkSession,
+    data_dir: str,
+    statement: str,
+    history: bool = False,
+    output: str | None = None,
+    output_format: str = "json",
 ) -> None:
     """Run SQL over the processes, accounts, sockets and other lists of each host's latest snapshot, or of all."""
     choose = distinct_snapshots if history else latest_snapshots
     deliver(query_hosts(choose(read_snapshots(spark, data_dir)), statement), output, output_format)
 
 
+def host_changes(spark: SparkSession, data_dir: str, list_name: str, fields: str, results_log: str) -> None:
+    """Log what each snapshot added to or removed from one of its lists, comparing the comma-separated fields."""
+    log_list_changes(read_snapshots(spark, data_dir), list_name, fields.split(","), results_log)
+
+
 def time_sql(spark: SparkSession, data_dir: str, statement: str) -> None:
     """Print how long each phase of a SQL extract takes and how large its answer is."""
     print(json.dumps(asdict(timing.time_query(spark, data_dir, statement))))
 
 
-def export_csv(spark: SparkSession, data_dir: str, statement: str, output: str, rows_per_file: int | None = None) -> None:
+def export_csv(
+    spark: SparkSession, data_dir: str, statement: str, output: str, rows_per_file: int | None = None
+) -> None:
     """Export the answer to SQL over a data folder as CSV, optionally in files of bounded length."""
     extracts.export_query(spark, data_dir, statement, output, rows_per_file=rows_per_file)
 
 
-def export_from_database(spark: SparkSession, database: str, statement: str, output: str, split_column: str | None = None) -> None:
+def export_from_database(
+    spark: SparkSession, database: str, statement: str, output: str, split_column: str | None = None
+) -> None:
     """Export a database's answer to SQL as CSV. The database is a JSON file with its url and properties."""
     extracts.export_database_query(spark, database_from(database), statement, output, split_column)
 
@@ -73,10 +93,12 @@ def export_page(spark: SparkSession, data_dir: str, output: str, page_no: int =
     extracts.export_page(read_table(spark, data_dir, "provider_report"), output, page_no, page_size)
 
 
-def run_request(spark: SparkSession, data_dir: str, request_file: str, output: str | None = None, output_format: str = "csv") -> None:
+def run_request(
+    spark: SparkSession, data_dir: str, request_file: str, output: str | None = None, output_format: str = "csv"
+) -> None:
     """Run the JSON report request in a file on the provider report."""
-    request = Path(request_file).read_text(encoding="utf-8")
-    deliver(report_requests.report_request_run(spark, data_dir, [request]).drop("request_no"), output, output_format)
+    extract = report_requests.report_request_run(spark, data_dir, [text_of(request_file)])
+    deliver(extract.drop("request_no"), output, output_format)
 
 
 def profile(spark: SparkSession, data_dir: str, table: str, output: str) -> None:
@@ -92,12 +114,31 @@ def manifests(spark: SparkSession, bucket: str, prefix: str, output: str, bucket
     write_manifests(read_folder(spark, bucket_root or f"s3a://{bucket}", prefix), bucket, prefix, output)
 
 
-def search_index(spark: SparkSession, index: str, requests: str, hits: int = HITS, probes: int = PROBES, output: str | None = None) -> None:
-    """Search a saved vector index for a Parquet table of requests."""
-    deliver(VectorIndex(spark, index).search(spark.read.parquet(requests), hits, probes), output)
-
-
-def profile_sites(spark: SparkSession, pages: str, model: str, output: str, requests_per_minute: float = 1000) -> None:
-    """Have a language model describe the business of each site. The model is named as module:loader."""
-    quota = Quota(requests_per_minute, texts_per_request=1)
-    deliver(profile_businesses(site_texts(spark.read.parquet(pages)), pkgutil.resolve_name(model), quota), output)
+def browse(
+    spark: SparkSession, data_dir: str, table: str, key: str, after: str | None = None, page_size: int = 20
+) -> None:
+    """Show the next page of a table in the order of a unique key. A deep page costs no more than the first."""
+    page_after(read_table(spark, data_dir, table), key, after, page_size).show(page_size, truncate=60)
+
+
+def export_facilities(spark: SparkSession, data_dir: str, output: str) -> None:
+    """Write the search-index documents of the provider report's facilities as JSON batches for upload."""
+    facilities.export_index_documents(read_table(spark, data_dir, "provider_report"), output)
+
+
+COMMANDS = (
+    list_queries,
+    query,
+    sql,
+    host_sql,
+    host_changes,
+    time_sql,
+    export_csv,
+    export_from_database,
+    export_page,
+    run_request,
+    profile,
+    manifests,
+    browse,
+    export_facilities,
+)

@@ -1,4 +1,4 @@
-"""Commands that consume an inbox folder.
+"""Commands that consume an inbox: a folder or, for broker messages, also `kafka://HOST:PORT`.
 
 Each keeps its tables and its checkpoint under `home`. It catches up and stops, or with `--every`
 keeps running at that interval. Run it again to resume.
@@ -10,6 +10,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from tidemill.cli.arguments import deliver
 from tidemill.plans.hosts.snapshots import SNAPSHOT_SCHEMA
 from tidemill.plans.messages.routing import LOG_BINDINGS
 from tidemill.plans.patients.items import ItemStore
@@ -17,17 +18,32 @@ from tidemill.plans.stores.writes import WRITE_SCHEMA
 from tidemill.plans.terminology.vocabularies import VocabularyTable
 from tidemill.plans.transit.statistics import SPEED_LIMIT_MPS
 from tidemill.sources.files import read_folder, watch_folder
+from tidemill.sources.kafka import watch_topic
 from tidemill.sources.messages import MESSAGE_SCHEMA, deliveries_of
 from tidemill.streaming import concepts, counters, file_lists, hosts, messaging, tasks, transit
 from tidemill.streaming.runner import start, watch_parquet
 
+_KAFKA = "kafka://"
+
+# How to read each keyed table that the commands keep, by the name of its folder.
+_KEYED_TABLES = {
+    "concepts": lambda spark, path: concepts.concept_table(spark, path).read(),
+    "statuses": lambda spark, path: tasks.current_statuses(tasks.status_table(spark, path)),
+    "hits": lambda spark, path: counters.hit_table(spark, path).read(),
+    "items": lambda spark, path: ItemStore(spark, path).read(),
+    "excesses": lambda spark, path: transit.excess_table(spark, path).read(),
+    "recent": lambda spark, path: hosts.recent_snapshot_table(spark, path).read(),
+}
+
 
 def _run(job: DataStreamWriter, home: str, every: str | None) -> None:
     start(job, f"{home}/checkpoint", every).awaitTermination()
 
 
-def _deliveries(spark: SparkSession, inbox: str) -> DataFrame:
-    return watch_parquet(spark, inbox, MESSAGE_SCHEMA)
+def _deliveries(spark: SparkSession, inbox: str, exchange: str) -> DataFrame:
+    if inbox.startswith(_KAFKA):
+        return watch_topic(spark, inbox.removeprefix(_KAFKA), exchange)
+    return deliveries_of(watch_parquet(spark, inbox, MESSAGE_SCHEMA), exchange)
 
 
 def stream_positions(spark: SparkSession, inbox: str, home: str, every: str | None = None) -> None:
@@ -36,62 +52,92 @@ def stream_positions(spark: SparkSession, inbox: str, home: str, every: str | No
 
 
 def stream_speeds(
-    spark: SparkSession, inbox: str, home: str, limit: float = SPEED_LIMIT_MPS, lateness: str | None = None, every: str | None = None
+    spark: SparkSession,
+    inbox: str,
+    home: str,
+    limit: float = SPEED_LIMIT_MPS,
+    lateness: str | None = None,
+    every: str | None = None,
 ) -> None:
     """Keep the speed excesses in arriving position files in HOME/excesses."""
-    excesses = transit.excess_table(spark, f"{home}/excesses", limit)
-    _run(transit.speed_monitor(transit.watch_position_files(spark, inbox), excesses, lateness), home, every)
+    excesses = transit.excess_table(spark, f"{home}/excesses")
+    _run(transit.speed_monitor(transit.watch_position_files(spark, inbox), excesses, limit, lateness), home, every)
 
 
-def stream_concepts(spark: SparkSession, inbox: str, home: str, initial: str | None = None, every: str | None = None) -> None:
+def stream_concepts(
+    spark: SparkSession, inbox: str, home: str, initial: str | None = None, every: str | None = None
+) -> None:
     """Merge arriving concept files into HOME/concepts, which starts as the Parquet table initial."""
     table = concepts.concept_table(spark, f"{home}/concepts", spark.read.parquet(initial) if initial else None)
     _run(concepts.concept_updater(watch_folder(spark, inbox), table, f"{home}/rejects"), home, every)
 
 
-def stream_tasks(spark: SparkSession, inbox: str, home: str, uploads: str, initial: str | None = None, every: str | None = None) -> None:
+def stream_tasks(
+    spark: SparkSession, inbox: str, home: str, uploads: str, initial: str | None = None, every: str | None = None
+) -> None:
     """Load the uploaded vocabulary file of each task message into HOME/vocabularies."""
     table = VocabularyTable(spark, f"{home}/vocabularies", spark.read.parquet(initial) if initial else None)
     open_files = partial(read_folder, spark, uploads, "vocabularies/")
-    _run(tasks.task_worker(_deliveries(spark, inbox), open_files, table, home), home, every)
+    _run(tasks.task_worker(_deliveries(spark, inbox, "tasks"), open_files, table, home), home, every)
 
 
 def stream_statuses(spark: SparkSession, inbox: str, home: str, every: str | None = None) -> None:
     """Keep the status of every load task in HOME/statuses."""
-    _run(tasks.status_tracker(_deliveries(spark, inbox), tasks.status_table(spark, f"{home}/statuses")), home, every)
+    statuses = tasks.status_table(spark, f"{home}/statuses")
+    _run(tasks.status_tracker(_deliveries(spark, inbox, "task_events"), statuses), home, every)
 
 
-def stream_file_lists(spark: SparkSession, inbox: str, home: str, bucket: str, records: str, every: str | None = None) -> None:
+def stream_file_lists(
+    spark: SparkSession, inbox: str, home: str, bucket: str, records: str, every: str | None = None
+) -> None:
     """Put the listed files of a bucket, whose rows are in the Parquet table records, into HOME/items."""
     store, open_records = ItemStore(spark, f"{home}/items"), partial(spark.read.parquet, records)
-    _run(file_lists.file_list_loader(_deliveries(spark, inbox), open_records, bucket, store, f"{home}/loads"), home, every)
+    deliveries = _deliveries(spark, inbox, "file_lists")
+    _run(file_lists.file_list_loader(deliveries, open_records, bucket, store, f"{home}/loads"), home, every)
 
 
 def stream_publications(
     spark: SparkSession, inbox: str, home: str, redelivery_window: str | None = None, every: str | None = None
 ) -> None:
     """Store publication messages in HOME/documents, and incomplete ones in HOME/rejects."""
-    deliveries = deliveries_of(_deliveries(spark, inbox), "publications")
-    _run(messaging.publication_archiver(deliveries, f"{home}/documents", f"{home}/rejects", redelivery_window), home, every)
+    deliveries = _deliveries(spark, inbox, "publications")
+    _run(
+        messaging.publication_archiver(deliveries, f"{home}/documents", f"{home}/rejects", redelivery_window),
+        home,
+        every,
+    )
 
 
 def stream_fan_out(
-    spark: SparkSession, inbox: str, home: str, exchange: str, subscribers: str, redelivery_window: str | None = None, every: str | None = None
+    spark: SparkSession,
+    inbox: str,
+    home: str,
+    exchange: str,
+    subscribers: str,
+    redelivery_window: str | None = None,
+    every: str | None = None,
 ) -> None:
     """Copy an exchange's messages to HOME/subscribers/NAME for each of the comma-separated subscribers."""
     outputs = [f"{home}/subscribers/{name}" for name in subscribers.split(",")]
-    _run(messaging.fan_out(deliveries_of(_deliveries(spark, inbox), exchange), outputs, redelivery_window), home, every)
+    _run(messaging.fan_out(_deliveries(spark, inbox, exchange), outputs, redelivery_window), home, every)
 
 
 def stream_topics(
-    spark: SparkSession, inbox: str, home: str, bindings: str | None = None, redelivery_window: str | None = None, every: str | None = None
+    spark: SparkSession,
+    inbox: str,
+    home: str,
+    bindings: str | None = None,
+    redelivery_window: str | None = None,
+    every: str | None = None,
 ) -> None:
     """Route log messages to HOME/queues. Bindings are a JSON object of queue names and lists of patterns."""
-    deliveries, bound = deliveries_of(_deliveries(spark, inbox), "logs"), json.loads(bindings) if bindings else LOG_BINDINGS
+    deliveries, bound = _deliveries(spark, inbox, "logs"), json.loads(bindings) if bindings else LOG_BINDINGS
     _run(messaging.topic_router(deliveries, bound, f"{home}/queues", redelivery_window), home, every)
 
 
-def stream_hits(spark: SparkSession, inbox: str, home: str, redelivery_window: str | None = None, every: str | None = None) -> None:
+def stream_hits(
+    spark: SparkSession, inbox: str, home: str, redelivery_window: str | None = None, every: str | None = None
+) -> None:
     """Count the arriving increments of each key in HOME/hits."""
     hits = counters.hit_table(spark, f"{home}/hits")
     _run(counters.hit_counter(watch_parquet(spark, inbox, WRITE_SCHEMA), hits, redelivery_window), home, every)
@@ -103,3 +149,28 @@ def stream_snapshots(
     """Keep each host's recent snapshots in HOME/recent."""
     recent = hosts.recent_snapshot_table(spark, f"{home}/recent", expiry_seconds)
     _run(hosts.snapshot_keeper(watch_parquet(spark, inbox, SNAPSHOT_SCHEMA), recent), home, every)
+
+
+def show_state(
+    spark: SparkSession, home: str, name: str, output: str | None = None, output_format: str = "parquet"
+) -> None:
+    """Show or export the current concepts, statuses, hits, items, excesses or recent snapshots under HOME."""
+    if name not in _KEYED_TABLES:
+        raise SystemExit(f"The name is one of {', '.join(_KEYED_TABLES)}.")
+    deliver(_KEYED_TABLES[name](spark, f"{home}/{name}"), output, output_format)
+
+
+COMMANDS = (
+    stream_positions,
+    stream_speeds,
+    stream_concepts,
+    stream_tasks,
+    stream_statuses,
+    stream_file_lists,
+    stream_publications,
+    stream_fan_out,
+    stream_topics,
+    stream_hits,
+    stream_snapshots,
+    show_state,
+)

@@ -31,10 +31,15 @@ def labels_where(conditions: dict[str, Column]) -> Column:
     return present(F.array(*[F.when(condition, label) for label, condition in conditions.items()]))
 
 
-def unpack(record: Column) -> Column:
-    """The fields of a struct as columns that are computed once.
+def pinned(value: Column) -> Column:
+    """The value as a column that is computed once, whatever later steps do with it.
 
     Spark pushes a later filter through a plain projection by copying the expressions into it, which
     would repeat a costly parse. It does not push filters through a generator, which this is.
     """
+    return F.explode(F.array(value))
+
+
+def unpack(record: Column) -> Column:
+    """The fields of a struct as columns that, like a `pinned` one, are computed once."""
     return F.inline(F.array(record))

@@ -61,7 +61,8 @@ def is_boolean(value: Column) -> Column:
 
 def is_number(value: Column) -> Column:
     """Whether the value is a JSON number."""
-    return F.coalesce(F.substring_index(F.schema_of_variant(value), "(", 1), F.lit("")).isin("BIGINT", "DECIMAL", "DOUBLE")
+    type_name = F.substring_index(F.schema_of_variant(value), "(", 1)
+    return F.coalesce(type_name, F.lit("")).isin("BIGINT", "DECIMAL", "DOUBLE")
 
 
 def is_whole_number(value: Column) -> Column:

@@ -5,7 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidemill.operators.distribution import join_per_key
 from tidemill.sources.versioned import VersionedTable
+from tidemill.workspace import materialize
 
 
 def delete_where(table: VersionedTable, condition: Column) -> int:
@@ -20,12 +22,27 @@ def delete_where(table: VersionedTable, condition: Column) -> int:
     return affected
 
 
+def _require_unique(changes: DataFrame, keys: Sequence[str]) -> None:
+    if repeated := changes.groupBy(*keys).count().where("count > 1").take(1):
+        raise ValueError(f"Changes must hold each key once, but there is {repeated[0].asDict()}.")
+
+
+def upsert_by_key(table: VersionedTable, changes: DataFrame, keys: Sequence[str]) -> None:
+    """Let each row of `changes`, which holds a key at most once, replace the rows with its key or else be added."""
+    _require_unique(changes, keys)
+    if table.exists():
+        changes = join_per_key(table.read(), changes.select(*keys), keys, "left_anti").unionByName(changes)
+    table.replace(changes)
+
+
 def update_by_key(table: VersionedTable, changes: DataFrame, keys: Sequence[str]) -> int:
     """Overwrite the other columns of `changes`, nulls included, in the rows that have their key; return how many.
 
-    `changes` holds one row per key. Keys that the table lacks are ignored, and the table is not
+    `changes` holds a key at most once. Keys that the table lacks are ignored, and the table is not
     rewritten if it lacks them all.
     """
+    changes = materialize(changes, "changes")
+    _require_unique(changes, keys)
     rows, columns = table.read(), changes.drop(*keys).columns
     affected = rows.join(changes, list(keys), "left_semi").count()
     if affected:

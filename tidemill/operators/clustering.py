@@ -10,8 +10,11 @@ from pyspark.sql import functions as F
 
 from tidemill.operators.matrices import as_matrix, as_vectors, unit_rows
 
-# Centres are broadcast. This many, of 1,024 doubles each, are 32 MB.
-MAX_CENTRES = 4096
+# Centres are broadcast. This many, of 1,024 doubles each, are 16 MB.
+MAX_CENTRES = 2048
+
+# Each task of a learning pass returns one sum per centre, so their number is bounded too.
+_LEARNING_TASKS = 16
 
 _SUMS_SCHEMA = "list_no int, list_size bigint, total array<double>"
 
@@ -28,38 +31,44 @@ def _add_up(parts: Iterable[tuple[np.ndarray, np.ndarray, np.ndarray]]) -> Itera
         yield pa.record_batch(columns, ["list_no", "list_size", "total"])
 
 
-def list_sums(vectors: DataFrame, column: str, centres: np.ndarray | None = None) -> pa.Table:
-    """Per list in use: its `list_no`, its `list_size` and the `total` of its unit vectors.
+def _merge_sums(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return _add_up((b["list_no"].to_numpy(), b["list_size"].to_numpy(), as_matrix(b["total"])) for b in batches)
 
-    A vector's list is that of its nearest centre or, without `centres`, its own `list_no`.
-    """
-    shared = vectors.sparkSession.sparkContext.broadcast(centres)
 
-    def placed(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _sums_per_task(vectors: DataFrame, column: str, centres: np.ndarray | None = None) -> DataFrame:
+    """A vector counts for the list of its nearest centre or, without `centres`, for its own `list_no`."""
+
+    def place(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         units = unit_rows(as_matrix(batch[column]))
-        lists = batch["list_no"].to_numpy() if shared.value is None else (units @ shared.value.T).argmax(axis=1)
+        lists = batch["list_no"].to_numpy() if centres is None else (units @ centres.T).argmax(axis=1)
         return lists, np.ones(len(units), dtype=np.int64), units
 
-    def summed(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        return batch["list_no"].to_numpy(), batch["list_size"].to_numpy(), as_matrix(batch["total"])
+    return vectors.mapInArrow(lambda batches: _add_up(map(place, batches)), _SUMS_SCHEMA)
+
 
-    per_task = vectors.mapInArrow(lambda batches: _add_up(map(placed, batches)), _SUMS_SCHEMA)
-    per_list = per_task.repartition("list_no").mapInArrow(lambda batches: _add_up(map(summed, batches)), _SUMS_SCHEMA)
-    return per_list.toArrow()
+def list_means(members: DataFrame, column: str) -> DataFrame:
+    """Per `list_no`: its `list_size` and its `centre`, the mean of its unit vectors."""
+    sums = _sums_per_task(members.select("list_no", column), column)
+    centre = F.transform("total", lambda value: value / F.col("list_size")).alias("centre")
+    return sums.repartition("list_no").mapInArrow(_merge_sums, _SUMS_SCHEMA).select("list_no", "list_size", centre)
 
 
-def learn_centres(vectors: DataFrame, column: str, count: int, max_passes: int = 15, tolerance: float = 0.005) -> np.ndarray:
-    """Up to `count` unit centres for a non-empty table of vectors, as the rows of a matrix.
+def learn_centres(
+    vectors: DataFrame, column: str, count: int, max_passes: int = 15, tolerance: float = 0.005
+) -> np.ndarray:
+    """Up to `count` unit centres for a non-empty training set of vectors, as the rows of a matrix.
 
     The centres start as distinct vectors chosen by hash. Learning stops when a pass raises the
     summed cosine of vectors to their centres by less than the fraction `tolerance`.
     """
     if count > MAX_CENTRES:
         raise ValueError(f"At most {MAX_CENTRES} centres can be learned.")
-    seeds = vectors.select(column).distinct().orderBy(F.xxhash64(column)).limit(count).toArrow()
+    training = vectors.select(column)
+    seeds = training.distinct().withColumn("draw", F.xxhash64(column)).orderBy("draw").limit(count).toArrow()
     centres, fit = unit_rows(as_matrix(seeds[column])), 0.0
     for _ in range(max_passes):
-        sums = list_sums(vectors, column, centres)
+        per_task = _sums_per_task(training.coalesce(_LEARNING_TASKS), column, centres).toArrow()
+        (sums,) = _merge_sums(per_task.to_batches())
         totals = as_matrix(sums["total"])
         centres[sums["list_no"].to_numpy()] = unit_rows(totals)
         earlier, fit = fit, np.linalg.norm(totals, axis=1).sum()
@@ -74,8 +83,9 @@ def nearest_centres(spark: SparkSession, vector: Column, centres: np.ndarray, co
 
     def rank(vectors: pa.Array) -> pa.Array:
         similarities = unit_rows(as_matrix(vectors)) @ shared.value.T
-        best = similarities.argmax(axis=1)[:, None] if count == 1 else np.argsort(-similarities, kind="stable")[:, :count]
-        return as_vectors(best.astype(np.int32))
+        if count == 1:
+            return as_vectors(similarities.argmax(axis=1, keepdims=True).astype(np.int32))
+        return as_vectors(np.argsort(-similarities, kind="stable")[:, :count].astype(np.int32))
 
     return F.arrow_udf(rank, "array<int>")(vector)
 

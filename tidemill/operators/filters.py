@@ -1,13 +1,16 @@
-"""Conditions built from optional arguments and from document selectors."""
+"""Choosing rows by optional arguments, by a table of keys and by document selectors."""
 
 from collections.abc import Iterable, Mapping
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemill.functions import json_values as js
+from tidemill.operators.distribution import join_per_key
+
+LISTED_KEYS = 1000
 
 
 def all_of(conditions: Iterable[Column]) -> Column:
@@ -20,6 +23,19 @@ def equal_where_given(**values: object) -> Column:
     return all_of(F.col(name) == value for name, value in values.items() if value is not None)
 
 
+def with_keys(rows: DataFrame, key: str, wanted: DataFrame, listed_keys: int = LISTED_KEYS) -> DataFrame:
+    """The rows whose `key` is among the non-null values of the one-column table `wanted`.
+
+    Up to `listed_keys` distinct values become a filter, with which the scan skips partitions and
+    row groups. More are joined.
+    """
+    keys = wanted.toDF(key).dropna().distinct()
+    leading = keys.take(listed_keys + 1)
+    if len(leading) <= listed_keys:
+        return rows.where(F.col(key).isin([value for (value,) in leading]))
+    return join_per_key(rows, keys, [key], "left_semi")
+
+
 def matches_selector(document: Column, selector: Mapping) -> Column:
     """Whether a VARIANT document meets `{"field": value}`, `{"field": {"$eq": value}}` or `{"$and": [...]}`.
 

@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemill.operators.distribution import TILE, tile
+from tidemill.operators.distribution import TILE, join_per_key, tile
 from tidemill.workspace import materialize
 
 # The paths through a hub are produced in tiles of about this many incoming by outgoing edges.
@@ -17,15 +17,16 @@ HUB_TILE_EDGES = 2000
 EDGES_PER_TASK = 1_000_000
 
 
-def concatenate(first: DataFrame, second: DataFrame, tile_edges: int = HUB_TILE_EDGES) -> DataFrame:
+def concatenate(first: DataFrame, second: DataFrame, tile_edges: int | None = HUB_TILE_EDGES) -> DataFrame:
     """Each edge of `first` followed by each edge of `second` that starts where it ends.
 
     The result has `src`, `via`, `dst` and the other columns of both. The paths through a hub are
-    shared among many tasks.
+    shared among many tasks, which a caller who knows that they are few can skip with `tile_edges=None`.
     """
-    into, out_of = tile(
-        first.withColumnRenamed("dst", "via"), second.withColumnRenamed("src", "via"), "via", "src", "dst", tile_edges
-    )
+    into, out_of = first.withColumnRenamed("dst", "via"), second.withColumnRenamed("src", "via")
+    if tile_edges is None:
+        return into.join(out_of, "via")
+    into, out_of = tile(into, out_of, "via", "src", "dst", tile_edges)
     return into.join(out_of, ["via", *TILE]).drop(*TILE)
 
 
@@ -100,17 +101,38 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
     return labels.select("node", "leader")
 
 
-def shortest_hops(edges: DataFrame) -> DataFrame:
+def _choose_stride(frontier: DataFrame, known: DataFrame, cheap_paths: int) -> tuple[int, int]:
+    """How many edges to add to the `frontier` pairs at once, and the paths that this lists; zeros if none go on.
+
+    A stride of n does the work of n single steps, so it is taken if it lists not many more paths than they would.
+    """
+    arrivals = frontier.groupBy(F.col("dst").alias("src")).agg(F.count("*").alias("arrivals"))
+    shortest_stride = F.pow(2, F.ceil(F.log2("hops"))).cast("int")
+    costs = sorted(join_per_key(known, arrivals, ["src"], "inner").groupBy(shortest_stride).sum("arrivals").collect())
+    chosen, listed = 0, 0
+    for stride, paths in costs:
+        if listed + paths > max(cheap_paths, 4 * stride * costs[0][1]):
+            break
+        chosen, listed = stride, listed + paths
+    return chosen, listed
+
+
+def shortest_hops(edges: DataFrame, cheap_paths: int = HUB_TILE_EDGES**2) -> DataFrame:
     """The fewest `hops` from each `src` to every other node `dst` that it can reach.
 
-    With all pairs up to a distance known, the pairs at exactly that distance are extended by every
-    known pair. That doubles the distance covered, so a chain of n edges takes about log2(n) passes.
+    With all pairs up to a distance known, the pairs at exactly that distance are extended by known
+    pairs. Using all of them doubles the distance covered, so a chain of n edges takes about log2(n)
+    passes. Around a hub that would find each pair over and over, so every pass first counts the
+    paths that it would list and shortens its stride if they are too many.
     """
     known = materialize(edges.where("src != dst").select("src", "dst", F.lit(1).alias("hops")).distinct(), "hops")
-    covered = 1
-    while not (frontier := known.where(F.col("hops") == covered).drop("hops")).isEmpty():
-        longer = concatenate(frontier, known).where("src != dst")
-        pairs = known.unionByName(longer.select("src", "dst", (F.col("hops") + covered).alias("hops")))
-        known = materialize(pairs.groupBy("src", "dst").agg(F.min("hops").alias("hops")), "hops")
-        covered *= 2
-    return known
+    hops, covered = F.col("hops"), 1
+    while True:
+        frontier = known.where(hops == covered).drop("hops")
+        stride, paths = _choose_stride(frontier, known, cheap_paths)
+        if not stride:
+            return known
+        longer = concatenate(frontier, known.where(hops <= stride), HUB_TILE_EDGES if paths > cheap_paths else None)
+        pairs = known.unionByName(longer.where("src != dst").select("src", "dst", (hops + covered).alias("hops")))
+        known = materialize(pairs.groupBy("src", "dst").agg(F.min(hops).alias("hops")), "hops")
+        covered += min(stride, covered)

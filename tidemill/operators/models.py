@@ -1,4 +1,4 @@
-"""Calling a text model on every row, in batches and within a request quota."""
+"""Calling a text model for the rows of a table: in batches, within a request quota, and once per distinct text."""
 
 import time
 from collections.abc import Callable, Iterator, Sequence
@@ -6,11 +6,19 @@ from dataclasses import dataclass
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
-from pyspark.sql.types import DataType, StructField, StructType
+from pyspark.sql.types import ArrayType, FloatType, StringType, StructField, StructType
 
-# Makes a model inside a task. The model maps a list of texts to one answer per text.
-ModelLoader = Callable[[], Callable[[list[str]], Sequence]]
+from tidemill.sources.tables import read_or_empty
+from tidemill.workspace import materialize
+
+# A model maps a list of texts to one answer per text, or to None for a text that it refuses.
+# A loader makes one inside a task; `tidemill.models` has loaders for common kinds of model.
+Model = Callable[[list[str]], Sequence]
+ModelLoader = Callable[[], Model]
+
+_DIGEST = "text_digest"
 
 
 @dataclass(frozen=True)
@@ -18,48 +26,87 @@ class Quota:
     """What a model service allows the whole job. Without `requests_per_minute` every task calls freely."""
 
     requests_per_minute: float | None = 1000
-    texts_per_request: int = 32
+    texts_per_request: int = 250
     callers: int = 8
-    attempts: int = 4
+    attempts: int = 6
+    first_retry_seconds: float = 1.0
 
 
-def _paced(model: Callable[[list[str]], Sequence], quota: Quota) -> Callable[[list[str]], Sequence]:
+def _paced(model: Model, quota: Quota) -> Model:
     """The model, held to one caller's share of the quota and retried with doubling pauses."""
     pause = 60 * quota.callers / quota.requests_per_minute if quota.requests_per_minute else 0.0
     next_call = time.monotonic()
 
-    def call(texts: list[str]) -> Sequence:
+    def call(texts: list[str], attempt: int = 1) -> Sequence:
         nonlocal next_call
-        for attempt in range(1, quota.attempts + 1):
-            time.sleep(max(0.0, next_call - time.monotonic()))
-            next_call = time.monotonic() + pause
-            try:
-                return model(texts)
-            except OSError:
-                if attempt == quota.attempts:
-                    raise
-                next_call += pause * 2**attempt
+        time.sleep(max(0.0, next_call - time.monotonic()))
+        next_call = time.monotonic() + pause
+        try:
+            return model(texts)
+        except OSError:
+            if attempt == quota.attempts:
+                raise
+        time.sleep(quota.first_retry_seconds * 2 ** (attempt - 1))
+        return call(texts, attempt + 1)
 
     return call
 
 
 def apply_model(
-    rows: DataFrame, text_column: str, load_model: ModelLoader, answer_name: str, answer_type: DataType, quota: Quota = Quota()
+    rows: DataFrame, text_column: str, load_model: ModelLoader, answer: StructField, quota: Quota = Quota()
 ) -> DataFrame:
-    """Add the model's answer for the text of each row. Write the result once, as every evaluation calls the model.
+    """Add the model's `answer` for the text of each row. Write the result once, as every evaluation calls the model.
 
     Each task loads the model once. Under a request limit the rows go to `quota.callers` tasks that
     share it equally. Connection errors and timeouts are retried; any other error fails the task.
     """
-    arrow_type = to_arrow_type(answer_type)
+    arrow_type = to_arrow_type(answer.dataType)
 
-    def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         call = _paced(load_model(), quota)
         for batch in batches:
             for start in range(0, len(batch), quota.texts_per_request):
                 request = batch.slice(start, quota.texts_per_request)
                 answers = pa.array(list(call(request[text_column].to_pylist())), arrow_type)
-                yield request.append_column(answer_name, answers)
+                yield request.append_column(answer.name, answers)
 
     callers = rows.repartition(quota.callers) if quota.requests_per_minute else rows
-    return callers.mapInArrow(answer, StructType([*rows.schema, StructField(answer_name, answer_type)]))
+    return callers.mapInArrow(ask, StructType([*rows.schema, answer]))
+
+
+@dataclass(frozen=True)
+class AnswerStore:
+    """A model together with the Parquet `table` of its answers, by digest of the text. Keep one table per model.
+
+    Only texts that the table lacks are sent, each once, so copies, reruns and later imports cost no
+    quota. Under a request limit answers are saved in waves, so a stop or a lost executor costs one wave at most.
+    """
+
+    load_model: ModelLoader
+    table: str
+    quota: Quota = Quota()
+
+    def with_answers(self, rows: DataFrame, text_column: str, answer: StructField) -> DataFrame:
+        """The rows with the `answer` for their text; it is null if the text is or the model refused it."""
+        stored_answer = StructField("answer", answer.dataType)
+        schema = StructType([StructField(_DIGEST, StringType()), stored_answer])
+        digested = rows.withColumn(_DIGEST, F.sha2(text_column, 256))
+        texts = digested.select(_DIGEST, F.col(text_column).alias("text")).dropna().dropDuplicates([_DIGEST])
+        unanswered = texts.join(read_or_empty(rows.sparkSession, self.table, schema), _DIGEST, "left_anti")
+        for wave in self._waves(unanswered):
+            answered = apply_model(wave, "text", self.load_model, stored_answer, self.quota)
+            answered.drop("text").dropna().write.mode("append").parquet(self.table)
+        answers = read_or_empty(rows.sparkSession, self.table, schema).withColumnRenamed("answer", answer.name)
+        return digested.join(answers, _DIGEST, "left").drop(_DIGEST)
+
+    def with_embeddings(self, rows: DataFrame, text_column: str, name: str = "embedding") -> DataFrame:
+        """The rows with the vector of their text, for a model that answers with vectors."""
+        return self.with_answers(rows, text_column, StructField(name, ArrayType(FloatType())))
+
+    def _waves(self, texts: DataFrame) -> Iterator[DataFrame]:
+        if not self.quota.requests_per_minute:
+            yield texts
+            return
+        files, reader = materialize(texts, "unanswered").inputFiles(), texts.sparkSession.read.schema(texts.schema)
+        for start in range(0, len(files), self.quota.callers):
+            yield reader.parquet(*files[start : start + self.quota.callers])

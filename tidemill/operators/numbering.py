@@ -32,6 +32,7 @@ def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str, start
     partition = F.shiftright("_place", _POSITION_BITS).cast("int")
     sizes = dict(ranges.groupBy(partition).count().collect())
     firsts = accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=start)
+    # One JSON literal reaches the JVM in a single call, however many partitions there are.
     first = F.get(F.from_json(F.lit(str(list(firsts))), "array<bigint>"), partition)
     return ranges.withColumn(name, first + F.col("_place") % (1 << _POSITION_BITS)).drop("_place")
 

@@ -44,7 +44,8 @@ def best_hits(scored: DataFrame, request_id: str, item_id: str, count: int) -> D
     """
     order = [F.round("score", SCORE_DECIMALS).desc(), item_id]
     others = [name for name in scored.columns if name not in (request_id, item_id)]
-    return top_per_group(scored, [request_id], order, count, "hit_rank").select(request_id, "hit_rank", item_id, *others)
+    hits = top_per_group(scored, [request_id], order, count, "hit_rank")
+    return hits.select(request_id, "hit_rank", item_id, *others)
 
 
 def sample_distinct(rows: DataFrame, column: str, count: int, seed: int) -> DataFrame:

@@ -1,13 +1,29 @@
-"""TF-IDF and sparse search on postings: tables with one row per text and term.
+"""TF-IDF vectors and sparse search.
 
 Terms are kept as text rather than hashed or capped, so the vocabulary is a table of any size.
 """
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Iterator, Sequence
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemill.functions.text import terms
 from tidemill.operators.distribution import spread
+from tidemill.operators.nearest import nearest, sparse_product
+from tidemill.workspace import materialize
+
+# The most common terms are broadcast up to this size, which is about two million of them.
+BROADCAST_BYTES = 64 * 2**20
+
+# What a broadcast term holds, and the bytes that it takes besides its text.
+_LOOKUP_COLUMNS = ("term", "term_no", "idf")
+_LOOKUP_BYTES = 20
+
+_ENTRY_TYPES = {"term": "string", "term_no": "bigint", "tf": "bigint", "weight": "double"}
 
 
 def fit_idf(texts: DataFrame) -> DataFrame:
@@ -22,23 +38,85 @@ def fit_idf(texts: DataFrame) -> DataFrame:
     )
 
 
-def unit_weights(texts: DataFrame, text_id: str, idf: DataFrame) -> DataFrame:
-    """Per text and term of `idf`: its count `tf`, and `weight`, which is tf times idf scaled to length 1.
+def _split_by_frequency(idf: DataFrame, common_bytes: int) -> tuple[DataFrame, DataFrame | None]:
+    """As many of the most common terms as fit into `common_bytes`, and the others if there are any."""
+    tier, size = F.floor(F.log2("df")), F.sum(F.octet_length("term") + _LOOKUP_BYTES)
+    for tier_no, tier_bytes in sorted(idf.groupBy(tier).agg(size).collect(), reverse=True):
+        common_bytes -= tier_bytes
+        if common_bytes < 0:
+            return idf.where(tier > tier_no), idf.where(tier <= tier_no)
+    return idf, None
+
 
-    Texts are partitioned by id once. While `idf` is small enough for Spark to broadcast, counting
-    and scaling both reuse that partitioning.
+def _unit_vectors(term_lists: pa.Array, lookup: pa.Table, fields: Sequence[str]) -> pa.Array:
+    """Count the terms of each list that `lookup` has, and weigh them."""
+    found = pc.index_in(pc.list_flatten(term_lists), lookup["term"])
+    owners = np.asarray(pc.list_parent_indices(term_lists).filter(found.is_valid()))
+    pairs, tf = np.unique(owners * len(lookup) + np.asarray(found.drop_null()), return_counts=True)
+    owners, places = np.divmod(pairs, len(lookup))
+    weights = tf * lookup["idf"].to_numpy()[places]
+    counted = {"tf": tf, "weight": weights / np.sqrt(np.bincount(owners, weights**2))[owners]}
+    columns = [counted[name] if name in counted else lookup[name].take(places).combine_chunks() for name in fields]
+    offsets = np.searchsorted(owners, np.arange(len(term_lists) + 1))
+    return pa.ListArray.from_arrays(offsets, pa.StructArray.from_arrays(columns, fields))
+
+
+class Vocabulary:
+    """The terms of a corpus with their idf, for weighing the column `text` of that corpus or of any other table.
+
+    The common terms, which make up nearly all occurrences and would be the hot keys of a join, are
+    broadcast. Only terms too rare to fit into `broadcast_bytes` are looked up through a shuffle.
     """
-    products = (
-        texts.select(text_id, "text")
-        .repartition(text_id)
-        .select(text_id, F.explode(terms(F.col("text"))).alias("term"))
-        .groupBy(text_id, "term")
-        .agg(F.count("*").alias("tf"))
-        .join(idf.select("term", "idf"), "term")
-        .withColumn("product", F.col("tf") * F.col("idf"))
-    )
-    length = F.sqrt(F.sum(F.col("product") * F.col("product")).over(Window.partitionBy(text_id)))
-    return products.select(text_id, "term", "tf", (F.col("product") / length).alias("weight"))
+
+    def __init__(self, idf: DataFrame, broadcast_bytes: int = BROADCAST_BYTES):
+        numbered = materialize(idf.withColumn("term_no", F.monotonically_increasing_id()), "idf")
+        self._common, self._rare = _split_by_frequency(numbered, broadcast_bytes)
+        self._lookup = idf.sparkSession.sparkContext.broadcast(self._common.select(*_LOOKUP_COLUMNS).toArrow())
+
+    def vectors(self, texts: DataFrame, text_id: str, fields: Sequence[str] = ("term_no", "weight")) -> DataFrame:
+        """Each text's `vector`: an entry per known term, whose `weight` is `tf` times idf, scaled to length 1."""
+        common = self._lookup
+
+        def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                lookup = common.value
+                if "rare_terms" in batch.column_names:
+                    rare = pa.Table.from_struct_array(pc.list_flatten(batch["rare_terms"]))
+                    lookup = pa.concat_tables([lookup, rare.cast(lookup.schema)])
+                vectors = _unit_vectors(batch["terms"], lookup, fields)
+                yield pa.record_batch({text_id: batch[text_id], "vector": vectors})
+
+        entry = ", ".join(f"{name}: {_ENTRY_TYPES[name]}" for name in fields)
+        schema = texts.select(text_id, F.lit(None).cast(f"array<struct<{entry}>>").alias("vector")).schema
+        rows = self._with_rare_terms(spread(texts.select(text_id, "text")), text_id)
+        return rows.withColumn("terms", terms(F.col("text"))).drop("text").mapInArrow(weigh, schema)
+
+    def weights(self, texts: DataFrame, text_id: str) -> DataFrame:
+        """The vectors as one row per text and `term`, with its `tf` and `weight`."""
+        return self.vectors(texts, text_id, ["term", "tf", "weight"]).select(text_id, F.inline("vector"))
+
+    def _with_rare_terms(self, texts: DataFrame, text_id: str) -> DataFrame:
+        if self._rare is None:
+            return texts
+        rare_terms = (
+            texts.select(text_id, F.explode(F.array_distinct(terms(F.col("text")))).alias("term"))
+            .join(F.broadcast(self._common.select("term")), "term", "left_anti")
+            .join(self._rare, "term")
+            .groupBy(text_id)
+            .agg(F.collect_list(F.struct(*_LOOKUP_COLUMNS)).alias("rare_terms"))
+        )
+        return texts.join(rare_terms, text_id, "left")
+
+
+def most_similar_texts(texts: DataFrame, queries: DataFrame, text_id: str, query_id: str, count: int) -> DataFrame:
+    """Each query's `count` best texts by cosine `score`, with TF-IDF fitted on the texts alone.
+
+    Nearly every text shares a common word with every query, so joining their postings would list
+    all pairs. The vectors are scored in blocks instead, of which only the leaders become rows.
+    """
+    vocabulary = Vocabulary(fit_idf(texts))
+    requests = materialize(vocabulary.vectors(queries, query_id), "queries")
+    return nearest(vocabulary.vectors(texts, text_id), requests, text_id, query_id, sparse_product("vector"), count)
 
 
 def inner_products(requests: DataFrame, items: DataFrame, request_id: str, item_id: str, term: str) -> DataFrame:

@@ -30,7 +30,11 @@ def _walk(items: list) -> Iterator[dict]:
         for position, entry in enumerate(entries, start=1):
             place = (*path, str(position))
             if isinstance(entry, dict) and "request" in entry:
-                yield {"item_path": ".".join(place), "depth": len(path), "entry": json.dumps([folder, entry["request"]])}
+                yield {
+                    "item_path": ".".join(place),
+                    "depth": len(path),
+                    "entry": json.dumps([folder, entry["request"]]),
+                }
             elif isinstance(entry, dict) and isinstance(entry.get("item"), list):
                 folders.append((entry["item"], place, entry.get("name", UNNAMED_FOLDER)))
 
@@ -80,6 +84,7 @@ def flatten_requests(collections: DataFrame) -> DataFrame:
     body = js.string_field(request, "body", "raw")
     has_body = js.equals(js.field(request, "body", "mode"), "raw") & ~body.isin("", "null")
     endpoint = relative_endpoint(js.string_field(request, "url", "raw"))
+    parameters = F.transform(js.elements(js.field(request, "url", "query")), _query_parameter)
     return (
         collections.select("file_path", F.inline("requests"))
         .withColumn("entry", js.elements(F.try_parse_json("entry")))
@@ -91,7 +96,7 @@ def flatten_requests(collections: DataFrame) -> DataFrame:
             F.get("entry", 0).try_cast("string").alias("folder"),
             F.coalesce(js.string_field(request, "method"), F.lit(NOT_AVAILABLE)).alias("method"),
             F.coalesce(endpoint, F.lit(NOT_AVAILABLE)).alias("endpoint"),
-            present(F.transform(js.elements(js.field(request, "url", "query")), _query_parameter)).alias("query_params"),
+            present(parameters).alias("query_params"),
             F.when(has_body, body).alias("raw_body"),
         )
     )

@@ -5,7 +5,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemill.functions import json_values as js
-from tidemill.functions.arrays import present
+from tidemill.functions.arrays import pinned, present
 from tidemill.functions.text import decode_text
 from tidemill.operators.distribution import spread
 from tidemill.plans.apis.readability import MALFORMED, report_unreadable
@@ -46,7 +46,7 @@ def parse_json_specifications(files: DataFrame) -> DataFrame:
     operations = F.flatten(F.transform(F.map_entries(paths), _operations))
     return (
         with_suffix(files, ".json")
-        .withColumn("document", js.parse(decode_text(F.col("file_bytes"))))
+        .withColumn("document", pinned(js.parse(decode_text(F.col("file_bytes")))))
         .withColumn("paths", js.members(js.field(F.col("document"), "paths")))
         .select(
             "file_path",
@@ -58,7 +58,7 @@ def parse_json_specifications(files: DataFrame) -> DataFrame:
 
 def tagged_endpoints(specifications: DataFrame) -> DataFrame:
     """One row per operation and tag that it lists, repeats included."""
-    operations = specifications.select("file_path", F.inline("operations"))
+    operations = specifications.select("file_path", F.inline_outer("operations"))
     return operations.select("file_path", F.explode("tags").alias("tag"), "method", "endpoint")
 
 
@@ -69,7 +69,9 @@ def method_counts(endpoints: DataFrame) -> DataFrame:
     counts = endpoints.groupingSets([["file_path", "tag"], ["file_path"]], "file_path", "tag").agg(
         scope.alias("scope"), *by_method, F.count("*").alias("total")
     )
-    return counts.fillna({"tag": ""}).select("file_path", "scope", "tag", *[f"{method}s" for method in METHODS], "total")
+    return counts.fillna({"tag": ""}).select(
+        "file_path", "scope", "tag", *[f"{method}s" for method in METHODS], "total"
+    )
 
 
 def _read_yaml(text: str) -> dict:
@@ -97,8 +99,8 @@ def parse_yaml_specifications(files: DataFrame) -> DataFrame:
     def read(texts: pa.Array) -> pa.Array:
         return pa.array([_read_yaml(text) for text in texts.to_pylist()], outcome)
 
-    documents = spread(with_suffix(files, ".yaml"))
-    return documents.select("file_path", read(decode_text(F.col("file_bytes"))).alias("read")).select("file_path", "read.*")
+    documents = spread(with_suffix(files, ".yaml")).withColumn("read", read(decode_text(F.col("file_bytes"))))
+    return documents.select("file_path", "read.*")
 
 
 def numbered_endpoints(specifications: DataFrame) -> DataFrame:

@@ -1,19 +1,20 @@
-"""An inverted-file index: articles are stored in lists of similar vectors, and a search reads only the nearest lists."""
+"""An inverted-file index: articles are stored in lists of similar vectors, of which a search reads the nearest."""
 
 import math
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemill.operators.clustering import cosine_to_centre, learn_centres, list_sums, nearest_centres
-from tidemill.operators.matrices import as_matrix, as_vectors, unit_rows
+from tidemill.operators.clustering import MAX_CENTRES, cosine_to_centre, learn_centres, list_means, nearest_centres
+from tidemill.operators.filters import with_keys
+from tidemill.operators.matrices import unit_rows
 from tidemill.operators.nearest import nearest
 from tidemill.plans.articles.collection import DIMENSION, read_articles
 from tidemill.plans.articles.scoring import COSINE
 from tidemill.plans.articles.vector_search import HITS, read_requests, searchable
-from tidemill.workspace import materialize, new_folder
+from tidemill.sources.exports import replacing, write_parquet
+from tidemill.workspace import cached, materialize, new_folder
 
 MAX_LISTS = 1024
 PROBES = 10
@@ -45,14 +46,12 @@ class VectorIndex:
 
     def build(self, articles: DataFrame, max_lists: int = MAX_LISTS) -> "VectorIndex":
         """Learn the lists, save every searchable article in its list, and save the mean of each saved list."""
-        vectors = materialize(searchable(articles).select("ref_id", "dense_vector"), "vectors")
-        nearest_list = nearest_centres(self.spark, F.col("dense_vector"), _learn_lists(vectors, max_lists), 1)[0]
-        # Rebalancing gives each list few files, yet still splits a list that holds much of the collection.
-        members = vectors.withColumn("list_no", nearest_list).hint("rebalance", "list_no")
-        members.write.mode("overwrite").partitionBy("list_no").parquet(self._lists_path)
-        sums = self.spark.createDataFrame(list_sums(self.members(), "dense_vector"))
-        centre = F.transform("total", lambda value: value / F.col("list_size")).alias("centre")
-        sums.select("list_no", "list_size", centre).write.mode("overwrite").parquet(self._centres_path)
+        with cached(searchable(articles).select("ref_id", "dense_vector")) as vectors:
+            nearest_list = nearest_centres(self.spark, F.col("dense_vector"), _learn_lists(vectors, max_lists), 1)[0]
+            # Rebalancing gives each list few files, yet still splits a list that holds much of the collection.
+            members = vectors.withColumn("list_no", nearest_list).hint("rebalance", "list_no")
+            replacing(members, self._lists_path).partitionBy("list_no").save(format="parquet")
+        write_parquet(list_means(self.members(), "dense_vector"), self._centres_path)
         return self
 
     def centres(self) -> DataFrame:
@@ -80,8 +79,7 @@ class VectorIndex:
         nearest_lists = nearest_centres(self.spark, F.col("dense_vector"), self._directions(), probes)
         routed = searchable(requests).select("request_id", "dense_vector", nearest_lists.alias("lists"))
         visits = materialize(routed, "probes").select("request_id", "dense_vector", F.explode("lists").alias("list_no"))
-        visited = [row.list_no for row in visits.select("list_no").distinct().collect()]
-        candidates = self.members().where(F.col("list_no").isin(visited))
+        candidates = with_keys(self.members(), "list_no", visits.select("list_no"), MAX_CENTRES)
         return nearest(candidates, visits, "ref_id", "request_id", COSINE, count, within="list_no")
 
 

@@ -18,7 +18,9 @@ def _is_named_query(name: str, function: Callable) -> bool:
 
 def named_queries() -> dict[str, Callable[..., DataFrame]]:
     """By name, every public function in this package that needs only `(spark, data_dir)`, table readers apart."""
-    modules = [importlib.import_module(found.name) for found in pkgutil.walk_packages(plans.__path__, f"{plans.__name__}.")]
+    modules = [
+        importlib.import_module(found.name) for found in pkgutil.walk_packages(plans.__path__, f"{plans.__name__}.")
+    ]
     return {
         name: function
         for module in modules

@@ -1,13 +1,14 @@
-"""Cutting documents into overlapping chunks, and embedding those chunks."""
+"""A retrieval corpus: documents cut into overlapping chunks, which are embedded and searched."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, FloatType
 
 from tidemill.functions.text import tokens
+from tidemill.models import hashed_encoder
 from tidemill.operators.distribution import spread
-from tidemill.operators.models import ModelLoader, Quota, apply_model
-from tidemill.sources.tables import read_or_empty, read_table
+from tidemill.operators.models import AnswerStore, ModelLoader, Quota
+from tidemill.operators.nearest import dense_cosine, nearest
+from tidemill.sources.tables import read_table
 from tidemill.sources.versioned import VersionedTable
 from tidemill.workspace import new_folder
 
@@ -15,7 +16,9 @@ from tidemill.workspace import new_folder
 CHUNK_TOKENS = 512
 OVERLAP_TOKENS = 100
 
-_VECTOR_SCHEMA = "text_digest string, embedding array<float>"
+# How many chunks a search returns, and the greatest cosine distance at which one still counts.
+CHUNK_HITS = 3
+MAX_CHUNK_DISTANCE = 0.5
 
 
 def chunk_documents(documents: DataFrame, size: int = CHUNK_TOKENS, overlap: int = OVERLAP_TOKENS) -> DataFrame:
@@ -42,23 +45,69 @@ def chunk_documents(documents: DataFrame, size: int = CHUNK_TOKENS, overlap: int
     )
 
 
-def embed_chunks(chunks: DataFrame, load_model: ModelLoader, vector_table: str, quota: Quota = Quota()) -> DataFrame:
-    """The chunks with their `embedding` from a text model, whose vectors are kept at `vector_table`.
+def with_place(chunks: DataFrame) -> DataFrame:
+    """Add `place`, which identifies a chunk in one column and orders chunks by document and position."""
+    return chunks.withColumn("place", F.struct("doc_id", "chunk_no"))
 
-    Vectors are stored by a digest of the text. Only texts that the table lacks are sent, each once,
-    so copies and repeated imports cost no quota. Keep one table per model.
-    """
-    spark = chunks.sparkSession
-    digested = chunks.withColumn("text_digest", F.sha2("chunk_text", 256))
-    texts = digested.select("text_digest", "chunk_text").distinct()
-    missing = texts.join(read_or_empty(spark, vector_table, _VECTOR_SCHEMA), "text_digest", "left_anti")
-    embedded = apply_model(missing, "chunk_text", load_model, "embedding", ArrayType(FloatType()), quota)
-    embedded.drop("chunk_text").write.mode("append").parquet(vector_table)
-    return digested.join(read_or_empty(spark, vector_table, _VECTOR_SCHEMA), "text_digest").drop("text_digest")
+
+def close_passages(hits: DataFrame, chunks: DataFrame, max_distance: float) -> DataFrame:
+    """The hits, by `item_id` and `place`, that lie within a cosine distance, each with its chunk's source and text."""
+    close = hits.where(1 - F.col("score") <= max_distance).select("*", "place.*")
+    return close.join(chunks, ["doc_id", "chunk_no"]).select(
+        "item_id", "hit_rank", "doc_id", "chunk_no", "source", "chunk_text", "score"
+    )
+
+
+class Corpus(VersionedTable):
+    """The table of a corpus's chunks."""
+
+    def add(self, documents: DataFrame) -> None:
+        """Import documents, which have a `doc_id`, `source` and `text`. One imported before is replaced whole."""
+        chunks = chunk_documents(spread(documents))
+        self.replace(self._without(documents).unionByName(chunks) if self.exists() else chunks)
+
+    def remove(self, documents: DataFrame) -> None:
+        """Drop the chunks of the documents with these values of `doc_id`."""
+        self.replace(self._without(documents))
+
+    def embedded(self, encoder: AnswerStore) -> DataFrame:
+        """The chunks with their `embedding`. The encoder is called for texts that it has not seen."""
+        return encoder.with_embeddings(self.read(), "chunk_text")
+
+    def search(
+        self,
+        queries: DataFrame,
+        encoder: AnswerStore,
+        count: int = CHUNK_HITS,
+        max_distance: float = MAX_CHUNK_DISTANCE,
+    ) -> DataFrame:
+        """For each query, an `item_id` and a `text`, the chunks whose embeddings are nearest to its own."""
+        items = with_place(self.embedded(encoder)).select("place", "embedding").dropna()
+        requests = encoder.with_embeddings(queries, "text").select("item_id", "embedding").dropna()
+        hits = nearest(items, requests, "place", "item_id", dense_cosine("embedding"), count)
+        return close_passages(hits, self.read(), max_distance)
+
+    def _without(self, documents: DataFrame) -> DataFrame:
+        return self.read().join(documents, "doc_id", "left_anti")
+
+
+def _imported(spark: SparkSession, data_dir: str) -> Corpus:
+    corpus = Corpus(spark, new_folder(spark, "corpus"))
+    corpus.add(read_table(spark, data_dir, "documents"))
+    return corpus
 
 
 def corpus_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Import the documents into a corpus table as chunks of 512 tokens that overlap by 100."""
-    corpus = VersionedTable(spark, new_folder(spark, "corpus"))
-    corpus.replace(chunk_documents(spread(read_table(spark, data_dir, "documents"))))
-    return corpus.read()
+    return _imported(spark, data_dir).read()
+
+
+def corpus_chunk_embeddings(
+    spark: SparkSession, data_dir: str, load_model: ModelLoader = hashed_encoder, quota: Quota = Quota()
+) -> DataFrame:
+    """Embed every chunk of the documents within a request quota, and return the stored vectors.
+
+    Pass the loader of a pretrained model. The default is the word-hashing baseline, which needs no weights.
+    """
+    encoder = AnswerStore(load_model, new_folder(spark, "vectors"), quota)
+    return _imported(spark, data_dir).embedded(encoder).select("doc_id", "chunk_no", "source", "embedding")

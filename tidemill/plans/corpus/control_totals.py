@@ -16,7 +16,9 @@ def embedding_control_totals(spark: SparkSession, data_dir: str) -> DataFrame:
         read_table(spark, data_dir, "embeddings")
         .select("label", F.posexplode("embedding").alias("index", "value"))
         .groupBy("label")
-        .agg(F.count("value").alias("value_count"), F.sum(F.col("value").cast("double") + F.col("index")).alias("total"))
+        .agg(
+            F.count("value").alias("value_count"), F.sum(F.col("value").cast("double") + F.col("index")).alias("total")
+        )
         .rollup("label")
         .agg(scope.alias("scope"), F.sum("value_count").alias("value_count"), F.sum("total").alias("total"))
         .select("scope", "label", "value_count", "total")

@@ -50,7 +50,9 @@ def corpus_files(requests: DataFrame, service: DocumentService = DocumentService
     """One row per corpus, by `resource_name`, and distinct `file_id` that was imported into it."""
     path = F.col("path")
     file_id = F.when(path.startswith(_BUCKET_SCHEME), last_component(path)).otherwise(service.file_id(path))
-    named = requests.select(resource_name(F.col("corpus_name")).alias("resource_name"), F.explode("paths").alias("path"))
+    named = requests.select(
+        resource_name(F.col("corpus_name")).alias("resource_name"), F.explode("paths").alias("path")
+    )
     return named.select("resource_name", file_id.alias("file_id")).dropna().distinct()
 
 
@@ -62,7 +64,8 @@ def corpus_import_links(spark: SparkSession, data_dir: str) -> DataFrame:
 def corpus_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the import requests of each corpus and list the distinct files that they brought."""
     requests = import_requests(read_messages(spark, data_dir, "corpus_imports"))
-    imports = requests.groupBy(resource_name(F.col("corpus_name")).alias("resource_name")).agg(F.count("*").alias("imports"))
+    corpus = resource_name(F.col("corpus_name")).alias("resource_name")
+    imports = requests.groupBy(corpus).agg(F.count("*").alias("imports"))
     files = corpus_files(requests).groupBy("resource_name").agg(sorted_list("file_id").alias("file_ids"))
     file_ids = F.coalesce("file_ids", F.array())
     return imports.join(files, "resource_name", "left").select(

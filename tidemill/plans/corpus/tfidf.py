@@ -1,22 +1,11 @@
 """TF-IDF over the `documents` table. No term is dropped for being rare or common."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tidemill.operators.distribution import spread
 from tidemill.operators.numbering import number_rows
-from tidemill.operators.ranking import best_hits
-from tidemill.operators.term_weights import fit_idf, inner_products, unit_weights
-from tidemill.plans.corpus.chunks import chunk_documents
+from tidemill.operators.term_weights import Vocabulary, fit_idf, most_similar_texts
+from tidemill.plans.corpus.chunks import CHUNK_HITS, MAX_CHUNK_DISTANCE, close_passages, corpus_chunks, with_place
 from tidemill.sources.tables import read_table
-from tidemill.workspace import materialize
-
-
-def similarities(texts: DataFrame, text_id: str, queries: DataFrame) -> DataFrame:
-    """The cosine `score` of each query and text that share a term, with TF-IDF fitted on the texts alone."""
-    idf = materialize(fit_idf(texts), "idf")
-    wanted = materialize(unit_weights(queries, "item_id", idf), "queries")
-    return inner_products(wanted, unit_weights(texts, text_id, idf), "item_id", text_id, "term").drop("shared_terms")
 
 
 def tfidf_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,20 +17,19 @@ def tfidf_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
 def tfidf_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn every document into a sparse TF-IDF vector of length one, as a row per term."""
     documents = read_table(spark, data_dir, "documents")
-    return unit_weights(documents, "doc_id", materialize(fit_idf(documents), "idf"))
+    return Vocabulary(fit_idf(documents)).weights(documents, "doc_id")
 
 
 def tfidf_search(spark: SparkSession, data_dir: str, count: int = 5) -> DataFrame:
     """Rank the documents for each query text of the `benchmark` table."""
     documents, queries = read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark")
-    return best_hits(similarities(documents, "doc_id", queries), "item_id", "doc_id", count)
+    return most_similar_texts(documents, queries, "doc_id", "item_id", count)
 
 
-def corpus_chunk_search(spark: SparkSession, data_dir: str, count: int = 3, max_distance: float = 0.5) -> DataFrame:
+def corpus_chunk_search(
+    spark: SparkSession, data_dir: str, count: int = CHUNK_HITS, max_distance: float = MAX_CHUNK_DISTANCE
+) -> DataFrame:
     """Retrieve for each query text the best chunks of the corpus, if they lie within a cosine distance of it."""
-    documents = spread(read_table(spark, data_dir, "documents"))
-    chunks = materialize(chunk_documents(documents).withColumn("chunk_id", F.monotonically_increasing_id()), "chunks")
-    texts = chunks.withColumnRenamed("chunk_text", "text")
-    close = similarities(texts, "chunk_id", read_table(spark, data_dir, "benchmark")).where(1 - F.col("score") <= max_distance)
-    located = close.join(chunks, "chunk_id").withColumn("place", F.struct("doc_id", "chunk_no"))
-    return best_hits(located, "item_id", "place", count).select("item_id", "hit_rank", "place.*", "source", "chunk_text", "score")
+    chunks, queries = corpus_chunks(spark, data_dir), read_table(spark, data_dir, "benchmark")
+    texts = with_place(chunks).withColumnRenamed("chunk_text", "text")
+    return close_passages(most_similar_texts(texts, queries, "place", "item_id", count), chunks, max_distance)

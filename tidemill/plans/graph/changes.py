@@ -19,7 +19,9 @@ _FRIEND = "FRIEND"
 
 def without_dropped_nodes(graph: DataFrame, writes: DataFrame) -> DataFrame:
     """The graph's elements less the nodes that are dropped at any time."""
-    dropped = writes.where(is_op("drop")).select(F.col("node_id").alias("element_id"), F.lit("node").alias("element_kind"))
+    dropped = writes.where(is_op("drop")).select(
+        F.col("node_id").alias("element_id"), F.lit("node").alias("element_kind")
+    )
     return graph.join(dropped.distinct(), ["element_id", "element_kind"], "left_anti")
 
 
@@ -63,7 +65,9 @@ def edges_after(graph: DataFrame, writes: DataFrame) -> DataFrame:
     )
     pairs = initial.join(_pair_histories(graph, writes), ["low", "high", "element_label"], "full")
     directions = [
-        F.struct(F.col(source).alias("src_id"), F.col(target).alias("dst_id"), _final_count(F.col(count)).alias("edge_count"))
+        F.struct(
+            F.col(source).alias("src_id"), F.col(target).alias("dst_id"), _final_count(F.col(count)).alias("edge_count")
+        )
         for source, target, count in (("low", "high", "upward"), ("high", "low", "downward"))
     ]
     return (
@@ -74,7 +78,9 @@ def edges_after(graph: DataFrame, writes: DataFrame) -> DataFrame:
     )
 
 
-def apply_graph_changes(graph: DataFrame, writes: DataFrame, node_table: VersionedTable, edge_table: VersionedTable) -> None:
+def apply_graph_changes(
+    graph: DataFrame, writes: DataFrame, node_table: VersionedTable, edge_table: VersionedTable
+) -> None:
     """Store the edges and nodes that are left. Edges go first, so that no stored edge ever lacks a stored node."""
     remaining = without_dropped_nodes(graph, writes)
     edge_table.replace(edges_after(remaining, writes))

@@ -28,7 +28,9 @@ def all_edges(graph: DataFrame, label: str | None = None) -> DataFrame:
     return found.select(F.col("src_id").alias("src"), F.col("dst_id").alias("dst"), "element_label")
 
 
-def edges(graph: DataFrame, source: str | None = None, label: str | None = None, target: str | None = None) -> DataFrame:
+def edges(
+    graph: DataFrame, source: str | None = None, label: str | None = None, target: str | None = None
+) -> DataFrame:
     """The edges that match (source)-[label]->(target).
 
     None matches any label, but both ends must be nodes of the graph. Parallel edges all stay.

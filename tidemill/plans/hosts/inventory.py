@@ -35,7 +35,9 @@ def trusted_keys(snapshots: DataFrame) -> DataFrame:
 
 
 def _finding(rule: str, holds: Column, item: Column, detail: Column) -> Column:
-    return F.when(holds, F.struct(F.lit(rule).alias("rule"), item["item_name"].alias("item_name"), detail.alias("detail")))
+    return F.when(
+        holds, F.struct(F.lit(rule).alias("rule"), item["item_name"].alias("item_name"), detail.alias("detail"))
+    )
 
 
 def _system_daemon(item: Column) -> Column:
@@ -49,7 +51,9 @@ def _launchport(item: Column) -> Column:
 
 
 def _foreign_extension(item: Column) -> Column:
-    return _finding("foreign_extension", ~like_ignoring_case(item["item_name"], VENDOR_EXTENSION), item, item["item_path"])
+    return _finding(
+        "foreign_extension", ~like_ignoring_case(item["item_name"], VENDOR_EXTENSION), item, item["item_path"]
+    )
 
 
 def startup_findings(snapshots: DataFrame) -> DataFrame:

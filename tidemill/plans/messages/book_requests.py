@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tidemill.functions.text import EMAIL_PATTERN, empty_to_null, matches_whole
 from tidemill.operators.ranking import latest_per_key
+from tidemill.sources.exports import write_parquet
 from tidemill.sources.messages import read_messages, with_string_fields
 from tidemill.sources.versioned import KeyedTable
 from tidemill.workspace import materialize, new_folder
@@ -37,8 +38,8 @@ def upsert_requests(messages: DataFrame, table: KeyedTable, rejects: str) -> Dat
     """
     judged = materialize(judge_requests(messages), "book-requests")
     accepted = F.col("reason").isNull()
-    judged.where(~accepted).select("message_id", "reason", "body").write.mode("overwrite").parquet(rejects)
-    table.upsert(table.merge(judged.where(accepted).drop("reason", "body")))
+    write_parquet(judged.where(~accepted).select("message_id", "reason", "body"), rejects)
+    table.upsert(judged.where(accepted).drop("reason", "body"))
     summary = (
         judged.where(F.col("request_uuid").isNotNull())
         .groupBy("request_uuid")

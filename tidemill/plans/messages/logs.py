@@ -16,7 +16,11 @@ LINE_FIELDS = ("logging_type", "logging_message")
 
 
 def search_log(
-    deliveries: DataFrame, first_second: int, last_second: int, glob: str = LINE_GLOB, names: Sequence[str] = LINE_FIELDS
+    deliveries: DataFrame,
+    first_second: int,
+    last_second: int,
+    glob: str = LINE_GLOB,
+    names: Sequence[str] = LINE_FIELDS,
 ) -> DataFrame:
     """The lines published between two epoch seconds, both included, with a column per `*` of the glob.
 
@@ -26,7 +30,11 @@ def search_log(
     start, end = F.timestamp_seconds(F.lit(first_second)), F.timestamp_seconds(F.lit(last_second + 1))
     fields = [field.alias(name) for field, name in zip(glob_fields(F.col("body"), glob), names, strict=True)]
     return each_once(deliveries.where((published >= start) & (published < end))).select(
-        "message_id", published, F.unix_seconds(published).alias("epoch_seconds"), F.col("body").alias("log_line"), *fields
+        "message_id",
+        published,
+        F.unix_seconds(published).alias("epoch_seconds"),
+        F.col("body").alias("log_line"),
+        *fields,
     )
 
 

@@ -34,8 +34,12 @@ def route_by_topic(messages: DataFrame, bindings: Mapping[str, Sequence[str]]) -
     return messages.select(F.explode(labels_where(matches)).alias("queue_name"), "message_id", "routing_key", "body")
 
 
-def log_queue_loads(spark: SparkSession, data_dir: str, bindings: Mapping[str, Sequence[str]] = LOG_BINDINGS) -> DataFrame:
+def log_queue_loads(
+    spark: SparkSession, data_dir: str, bindings: Mapping[str, Sequence[str]] = LOG_BINDINGS
+) -> DataFrame:
     """Try bindings on the archived log: the messages and body bytes that each queue would get, per routing key."""
     routed = route_by_topic(read_messages(spark, data_dir, "logs"), bindings)
     body_bytes = F.coalesce(F.sum(F.octet_length("body")), F.lit(0))
-    return routed.groupBy("queue_name", "routing_key").agg(F.count("*").alias("messages"), body_bytes.alias("body_bytes"))
+    return routed.groupBy("queue_name", "routing_key").agg(
+        F.count("*").alias("messages"), body_bytes.alias("body_bytes")
+    )

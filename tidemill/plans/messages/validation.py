@@ -49,7 +49,8 @@ def _array_of(entries: Mapping) -> dict:
 FILTER_RULES = {
     **_object_with(id=_INTEGER, operatorId=_INTEGER, dataTypeId=_INTEGER, fieldId=_INTEGER, value={}),
     "anyOf": [
-        {"properties": {"operatorId": {"enum": [operator]}, "value": value}} for operator, value in OPERATOR_VALUES.items()
+        {"properties": {"operatorId": {"enum": [operator]}, "value": value}}
+        for operator, value in OPERATOR_VALUES.items()
     ],
 }
 
@@ -69,7 +70,9 @@ def validate_records(messages: DataFrame, rules: Mapping) -> DataFrame:
 def validate_report_requests(messages: DataFrame) -> DataFrame:
     """Per message: whether it is a valid report request, its number of filters, and how many are bad."""
     content = F.col("content")
-    per_table = F.transform(js.elements(js.field(content, "tables")), lambda table: js.elements(js.field(table, "filters")))
+    per_table = F.transform(
+        js.elements(js.field(content, "tables")), lambda table: js.elements(js.field(table, "filters"))
+    )
     verdicts = F.transform(F.flatten(present(per_table)), lambda entry: conforms(entry, FILTER_RULES))
     checked = with_content(messages).select(
         "message_id", conforms(content, REQUEST_RULES).alias("well_formed"), verdicts.alias("verdicts")

@@ -16,7 +16,9 @@ _OCCURRENCE = ("source_file", "row_no", "patient_no")
 def patient_occurrences(records: DataFrame) -> DataFrame:
     """One row per non-null `patient` of each record, with its position there as `patient_no`, from 1."""
     return (
-        records.select("source_file", "row_no", "encrypted_key", F.posexplode("patients").alias("patient_no", "patient"))
+        records.select(
+            "source_file", "row_no", "encrypted_key", F.posexplode("patients").alias("patient_no", "patient")
+        )
         .where(F.col("patient").isNotNull())
         .withColumn("patient_no", F.col("patient_no") + 1)
     )
@@ -77,7 +79,9 @@ def look_up_groups(id_lists: DataFrame, records: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("listed"))
     )
     # Taking the fields before exploding lets the scan skip the claims, which are most of the bytes.
-    identities = F.arrays_zip(*[F.col(f"patients.{name}").alias(name) for name in ("patient_id", "birth_year", "zip2_cd")])
+    identities = F.arrays_zip(
+        *[F.col(f"patients.{name}").alias(name) for name in ("patient_id", "birth_year", "zip2_cd")]
+    )
     occurrences = patient_occurrences(records.withColumn("patients", identities))
     latest = latest_per_key(occurrences.select(*_OCCURRENCE, "encrypted_key", "patient.*"), ["patient_id"], _OCCURRENCE)
     return join_per_key(listed, latest, ["patient_id"], "inner").select(

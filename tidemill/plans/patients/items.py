@@ -8,7 +8,7 @@ from pyspark.sql.types import ArrayType, BinaryType, MapType, StructField, Struc
 
 from tidemill.operators.profiling import column_named
 from tidemill.operators.ranking import first_per_key
-from tidemill.sources.exports import JSON_OPTIONS
+from tidemill.sources.exports import JSON_OPTIONS, write_parquet
 from tidemill.sources.tables import read_table
 from tidemill.sources.versioned import KeyedTable
 from tidemill.workspace import new_folder
@@ -50,7 +50,7 @@ class ItemStore(KeyedTable):
 
 def load_items(records: DataFrame, store: ItemStore, rejects: str) -> None:
     """Put the records into the store; those without a key replace the table at `rejects`."""
-    records.where(~store.has_key).write.mode("overwrite").parquet(rejects)
+    write_parquet(records.where(~store.has_key), rejects)
     store.put(records)
 
 

@@ -72,7 +72,9 @@ def run_request(tables: Mapping[int, DataFrame], request: str) -> list[DataFrame
     return extracts
 
 
-def report_request_run(spark: SparkSession, data_dir: str, requests: Sequence[str] = MAILING_LIST_REQUESTS) -> DataFrame:
+def report_request_run(
+    spark: SparkSession, data_dir: str, requests: Sequence[str] = MAILING_LIST_REQUESTS
+) -> DataFrame:
     """Run report requests on the provider report, their table 1; `request_no` says which one a row answers."""
     tables = {1: read_table(spark, data_dir, "provider_report")}
     extracts = [

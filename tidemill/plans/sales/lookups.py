@@ -36,5 +36,5 @@ def part_name_page(
     """Return one page, counted from 0, of the parts whose name fits a LIKE pattern, with the number that fit."""
     parts = read_table(spark, data_dir, "part").select("p_partkey", "p_name")
     fitting = parts if pattern is None else parts.where(like_ignoring_case(F.col("p_name"), pattern))
-    total = fitting.agg(F.count("*")).scalar()
-    return page(fitting, ["p_partkey"], page_no, page_size, first_page=0).select(*parts.columns, total.alias("total_matches"))
+    total = fitting.agg(F.count("*")).scalar().alias("total_matches")
+    return page(fitting, ["p_partkey"], page_no, page_size, first_page=0).select(*parts.columns, total)

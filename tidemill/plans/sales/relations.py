@@ -21,7 +21,9 @@ def customer_orders_nested(
 ) -> DataFrame:
     """Give every customer the list of their orders that pass the given filters, empty if none do."""
     customers = read_table(spark, data_dir, "customer").select("c_custkey", "c_name")
-    orders = read_table(spark, data_dir, "orders").where(equal_where_given(o_orderstatus=status, o_orderpriority=priority))
+    orders = read_table(spark, data_dir, "orders").where(
+        equal_where_given(o_orderstatus=status, o_orderpriority=priority)
+    )
     return with_children(customers, "c_custkey", orders, "o_custkey", ["o_orderkey", "o_totalprice"], "matching_orders")
 
 

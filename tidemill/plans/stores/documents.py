@@ -89,11 +89,15 @@ def abilities(documents: DataFrame) -> DataFrame:
     """
     content = F.col("content")
     levels = js.members(js.parse(js.string_field(content, "languages")))
-    languages = F.transform(F.map_entries(levels), lambda pair: _ability("language", pair["key"], js.as_string(pair["value"])))
+    languages = F.transform(
+        F.map_entries(levels), lambda pair: _ability("language", pair["key"], js.as_string(pair["value"]))
+    )
     words = F.array_remove(F.array_distinct(F.split(js.string_field(content, "skills"), " ")), "")
     skills = F.transform(words, lambda word: _ability("skill", word, F.lit(None)))
     is_candidate = js.equals(js.field(content, "type"), "Candidate")
-    return _parsed(documents).select("item_key", F.inline(F.when(is_candidate, F.concat(present(languages), present(skills)))))
+    return _parsed(documents).select(
+        "item_key", F.inline(F.when(is_candidate, F.concat(present(languages), present(skills))))
+    )
 
 
 def documents_merged(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -30,7 +30,10 @@ def counter_values(writes: DataFrame) -> DataFrame:
     return (
         join_per_key(applied.distinct(), last_sets, ["item_key"])
         .groupBy("item_key")
-        .agg(F.sum(F.when(still_counts, F.coalesce("step", "assigned"))).alias("counter_value"), F.count("*").alias("applied"))
+        .agg(
+            F.sum(F.when(still_counts, F.coalesce("step", "assigned"))).alias("counter_value"),
+            F.count("*").alias("applied"),
+        )
     )
 
 

@@ -7,6 +7,7 @@ from tidemill.functions import json_values as js
 from tidemill.operators.changes import differences
 from tidemill.plans.graph.elements import nodes, read_graph
 from tidemill.plans.stores.writes import is_after, is_op, moment, writes_to
+from tidemill.sources.exports import write_json
 from tidemill.sources.versioned import VersionedTable
 from tidemill.workspace import materialize, new_folder
 
@@ -76,7 +77,7 @@ def apply_changes(persons: DataFrame, changes: DataFrame) -> DataFrame:
 def merge_persons(persons: DataFrame, writes: DataFrame, target: VersionedTable, report: str) -> None:
     """Store the changed persons as the next version of `target`, and `rows_affected` per effect at `report`."""
     changed = apply_changes(persons, materialize(net_changes(writes), "person-changes"))
-    changed.groupBy("effect").agg(F.count("*").alias("rows_affected")).write.mode("overwrite").json(report)
+    write_json(changed.groupBy("effect").agg(F.count("*").alias("rows_affected")), report)
     target.replace(changed.where(F.col("effect") != "deleted").drop("effect"))
 
 
@@ -92,5 +93,5 @@ def person_changes_apply(spark: SparkSession, data_dir: str) -> DataFrame:
 def person_table_differences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Preview the logged person changes as the rows that they would add to and remove from the table."""
     before = nodes(read_graph(spark, data_dir), "Person", "person_id").drop("element_label")
-    after = apply_changes(before, net_changes(writes_to(spark, data_dir, "persons"))).where(F.col("effect") != "deleted")
-    return differences(before, after.select(before.columns))
+    changed = apply_changes(before, net_changes(writes_to(spark, data_dir, "persons")))
+    return differences(before, changed.where(F.col("effect") != "deleted").select(before.columns))

@@ -37,7 +37,9 @@ def pending_tasks(files: DataFrame, run_time: datetime) -> DataFrame:
         created_at.alias("created_at"),
         F.lit(None).cast("timestamp").alias("last_update_date"),
     ).where(F.col("document_type").isNotNull())
-    return tasks.withColumn("message", F.to_json(F.struct(F.col("task_uuid").alias("uuid"), "file_id", "document_type")))
+    return tasks.withColumn(
+        "message", F.to_json(F.struct(F.col("task_uuid").alias("uuid"), "file_id", "document_type"))
+    )
 
 
 def submit_tasks(files: DataFrame, run_time: datetime, task_table: str, queue: str) -> DataFrame:

@@ -18,6 +18,7 @@ from tidemill.operators.sequences import with_previous
 from tidemill.plans.transit.positions import POSITION_SCHEMA, valid_reports
 from tidemill.sources.database import Database
 from tidemill.sources.delimited import TextLayout, read_delimited
+from tidemill.sources.exports import write_parquet
 from tidemill.sources.tables import read_table
 from tidemill.workspace import materialize
 
@@ -70,7 +71,9 @@ def day_summary(positions: DataFrame, legs: DataFrame) -> DataFrame:
     activity = (
         positions.where(F.col("time_received").isNotNull())
         .groupBy(utc_date_text(F.col("time_received")).alias("report_date"))
-        .agg(F.count_distinct("vehicle_id").alias("vehicles"), F.count_distinct("next_scheduled_stop_id").alias("stops"))
+        .agg(
+            F.count_distinct("vehicle_id").alias("vehicles"), F.count_distinct("next_scheduled_stop_id").alias("stops")
+        )
     )
     travel = legs.groupBy(utc_date_text(F.col("ended_at")).alias("report_date")).agg(*_travel_measures())
     return activity.join(travel, "report_date", "left").fillna({"distance_m": 0.0})
@@ -156,12 +159,14 @@ def run_statistics(spark: SparkSession, config: StatisticsConfig) -> DataFrame:
     totals = []
     for name, rows in tables.items():
         folder = f"{config.output_path}/{name}"
-        rows.write.mode("overwrite").parquet(folder)
+        write_parquet(rows, folder)
         written = spark.read.schema(rows.schema).parquet(folder)
         if config.database:
             config.database.replace(written, name)
         total = F.coalesce(F.sum(STATISTICS_MEASURES[name]).cast("double"), F.lit(0.0))
-        totals.append(written.agg(F.lit(name).alias("table_name"), F.count("*").alias("row_count"), total.alias("total")))
+        totals.append(
+            written.agg(F.lit(name).alias("table_name"), F.count("*").alias("row_count"), total.alias("total"))
+        )
     return reduce(DataFrame.unionByName, totals)
 
 

@@ -1,13 +1,15 @@
-"""CSV and JSON exports that give every value back unchanged, written in parallel by the executors."""
+"""CSV, JSON and Parquet exports that give every value back unchanged, written in parallel by the executors."""
 
 import uuid
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tidemill.sources import filesystem
+
 _TIME_OPTIONS = {
     "timeZone": "UTC",
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
@@ -27,6 +29,26 @@ CSV_OPTIONS = {
 
 JSON_OPTIONS = {"ignoreNullFields": "false", **_TIME_OPTIONS}
 
+# How the data files, markers and staging folders of a Spark job are named.
+_OUTPUT_PREFIXES = ("part-", "_", ".part-", "._", ".spark-staging")
+
+
+def replacing(rows: DataFrame, folder: str) -> DataFrameWriter:
+    """A writer whose `save` replaces the earlier output in `folder`.
+
+    Spark would empty any folder that it is told to overwrite, so one that holds anything but the
+    files of a Spark job is refused. A mistyped path then costs an error rather than its contents.
+    """
+    for name in filesystem.entry_names(rows.sparkSession, folder):
+        if not (name.startswith(_OUTPUT_PREFIXES) or "=" in name):
+            raise FileExistsError(f"{folder} holds {name}, so it is not an earlier output and will not be replaced.")
+    return rows.write.mode("overwrite").option("path", folder)
+
+
+def write_parquet(rows: DataFrame, folder: str) -> None:
+    """Replace the output in `folder` with Parquet files."""
+    replacing(rows, folder).save(format="parquet")
+
 
 def write_csv(rows: DataFrame, folder: str, rows_per_file: int | None = None) -> None:
     """Replace the export in `folder` with UTF-8 CSV files, each with a header.
@@ -34,8 +56,8 @@ def write_csv(rows: DataFrame, folder: str, rows_per_file: int | None = None) ->
     Null is an empty field and empty text is `""`. In a one-column export a null would be an empty
     line, which CSV readers skip, so there it is written as `\\N`.
     """
-    writer = rows.write.mode("overwrite").options(**CSV_OPTIONS, maxRecordsPerFile=rows_per_file or 0)
-    writer.csv(folder, nullValue="\\N" if len(rows.columns) == 1 else None)
+    writer = replacing(rows, folder).options(**CSV_OPTIONS, maxRecordsPerFile=rows_per_file or 0)
+    writer.save(format="csv", nullValue="\\N" if len(rows.columns) == 1 else "")
 
 
 def read_csv(spark: SparkSession, folder: str, schema: StructType | str) -> DataFrame:
@@ -48,7 +70,7 @@ def read_csv(spark: SparkSession, folder: str, schema: StructType | str) -> Data
 
 def write_json(rows: DataFrame, folder: str) -> None:
     """Replace the export in `folder` with one JSON object per line. Keys holding null are kept."""
-    rows.write.mode("overwrite").options(**JSON_OPTIONS).json(folder)
+    replacing(rows, folder).save(format="json", **JSON_OPTIONS)
 
 
 def read_json(spark: SparkSession, folder: str, schema: StructType | str) -> DataFrame:
@@ -82,7 +104,7 @@ def write_json_batches(documents: DataFrame, folder: str, batch_bytes: int) -> N
         if pending:
             yield as_array(pending)
 
-    documents.mapInArrow(pack, "batch string").write.mode("overwrite").option("maxRecordsPerFile", 1).text(folder)
+    replacing(documents.mapInArrow(pack, "batch string"), folder).save(format="text", maxRecordsPerFile=1)
 
 
 def read_json_batches(spark: SparkSession, folder: str) -> DataFrame:

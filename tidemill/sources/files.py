@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tidemill.functions.text import decode_text
 from tidemill.session import prepare
 from tidemill.sources import filesystem
+from tidemill.sources.exports import write_parquet
 from tidemill.sources.tables import read_table
 
 _LISTING_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
@@ -42,6 +43,11 @@ def watch_folder(spark: SparkSession, root: str, files_per_batch: int = 1000) ->
     return _as_files(reader.options(recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch).load(root), root)
 
 
+def archive_folder(spark: SparkSession, root: str, data_dir: str) -> None:
+    """Replace the `stored_files` table with the files below `root`, ordered so that a prefix reads only its part."""
+    write_parquet(read_folder(spark, root).orderBy("file_path"), f"{data_dir}/stored_files.parquet")
+
+
 def stored_files(spark: SparkSession, data_dir: str, prefix: str) -> DataFrame:
     """The rows of the `stored_files` table whose path starts with `prefix`."""
     return read_table(spark, data_dir, "stored_files").where(F.col("file_path").startswith(prefix))

@@ -20,6 +20,12 @@ def exists(spark: SparkSession, location: str) -> bool:
     return file_system.exists(path)
 
 
+def entry_names(spark: SparkSession, location: str) -> list[str]:
+    """The names in a folder. A file gives its own name, and a location that does not exist gives none."""
+    file_system, path = _resolve(spark, location)
+    return [status.getPath().getName() for status in file_system.listStatus(path)] if file_system.exists(path) else []
+
+
 def qualified(spark: SparkSession, location: str) -> str:
     """`location` as an absolute path with its scheme, the way file listings spell it."""
     file_system, path = _resolve(spark, location)

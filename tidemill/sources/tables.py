@@ -1,4 +1,8 @@
-"""Named Parquet tables in a data folder, and SQL over them."""
+"""Named tables, and SQL over them.
+
+A `data_dir` is either a folder in which each table is a file or folder `NAME.parquet`, or a schema of
+the session's catalog, written like `catalog:main.warehouse`.
+"""
 
 from collections.abc import Mapping
 
@@ -8,11 +12,14 @@ from pyspark.sql.types import StructType
 from tidemill.session import prepare
 from tidemill.sources import filesystem
 
+_CATALOG = "catalog:"
 _SUFFIX = ".parquet"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The table stored as the file or folder `NAME.parquet` in `data_dir`."""
+    """The table of that name in `data_dir`."""
+    if str(data_dir).startswith(_CATALOG):
+        return prepare(spark).table(f"{data_dir.removeprefix(_CATALOG)}.`{name}`")
     return prepare(spark).read.parquet(f"{data_dir}/{name}{_SUFFIX}")
 
 
@@ -25,6 +32,9 @@ def read_or_empty(spark: SparkSession, folder: str, schema: StructType | str) ->
 
 def table_names(spark: SparkSession, data_dir: str) -> list[str]:
     """The names of the tables in `data_dir`."""
+    if str(data_dir).startswith(_CATALOG):
+        tables = spark.catalog.listTables(data_dir.removeprefix(_CATALOG))
+        return [table.name for table in tables if not table.isTemporary]
     paths = filesystem.matching_paths(spark, f"{data_dir}/*{_SUFFIX}")
     return [path.rsplit("/", 1)[-1].removesuffix(_SUFFIX) for path in paths]
 

@@ -87,10 +87,11 @@ class KeyedTable(VersionedTable):
     def upsert(self, changes: DataFrame) -> None:
         """Merge `changes` into the table."""
         folders = self._current_folders()
-        if sum(folder.endswith(_CHANGES) for folder in folders) < self.max_pending:
+        if not folders:
+            self._own_folders.append(self._write(self.merge(changes), _FULL, folders))
+        elif len(folders) <= self.max_pending:
             self._own_folders.append(self._write(changes, _CHANGES, folders))
-            return
-        rows = self._read(folders).unionByName(changes) if folders else changes
-        self._own_folders.append(self._write(self.merge(rows), _FULL, folders))
-        while folders and _version(self._own_folders[0]) < _version(folders[0]):
-            filesystem.remove_own_folder(self.spark, self._own_folders.pop(0))
+        else:
+            self._own_folders.append(self._write(self.merge(self._read(folders).unionByName(changes)), _FULL, folders))
+            while _version(self._own_folders[0]) < _version(folders[0]):
+                filesystem.remove_own_folder(self.spark, self._own_folders.pop(0))

@@ -25,7 +25,8 @@ def hit_counter(writes: DataFrame, hits: KeyedTable, redelivery_window: str | No
     Copies are dropped by id, which spreads evenly, and counts are summed within each task before
     they are shuffled, so a key with most of the hits is no bottleneck.
     """
-    increments = keyed(writes).where((F.col("store_name") == "counters") & is_op("incr")).select("op_id", "op_time", "item_key")
+    is_hit = (F.col("store_name") == "counters") & is_op("incr")
+    increments = keyed(writes).where(is_hit).select("op_id", "op_time", "item_key")
     counts = (
         drop_redeliveries(increments, "op_id", "op_time", redelivery_window)
         .groupBy("item_key")

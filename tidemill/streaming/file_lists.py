@@ -8,9 +8,10 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tidemill.functions.links import bucket_and_path
 from tidemill.operators.distribution import join_per_key
+from tidemill.operators.filters import with_keys
 from tidemill.plans.patients.items import ItemStore
 from tidemill.sources.messages import deliveries_of, each_once
-from tidemill.streaming.runner import for_each_batch, read_batches, write_batch
+from tidemill.streaming.runner import batch_job_per_batch, read_batches, write_batch
 
 _LOG_SCHEMA = "message_id bigint, load_no int, bucket string, file_path string, status string, items_put bigint"
 
@@ -19,7 +20,9 @@ def listed_files(messages: DataFrame) -> DataFrame:
     """One row per comma-separated entry of each body. Lists are stacks: `load_no` 1 is the last entry."""
     entries = messages.select("message_id", F.posexplode(F.reverse(F.split("body", ","))).alias("position", "uri"))
     bucket, path = bucket_and_path(F.col("uri"))
-    return entries.select("message_id", (F.col("position") + 1).alias("load_no"), bucket.alias("bucket"), path.alias("file_path"))
+    return entries.select(
+        "message_id", (F.col("position") + 1).alias("load_no"), bucket.alias("bucket"), path.alias("file_path")
+    )
 
 
 def load_listed_files(entries: DataFrame, records: DataFrame, bucket: str, store: ItemStore) -> DataFrame:
@@ -27,13 +30,14 @@ def load_listed_files(entries: DataFrame, records: DataFrame, bucket: str, store
 
     An entry's `status` is loaded, missing or malformed; neither of the last two affects the others.
     """
-    wanted = entries.where(F.col("bucket") == bucket).select(F.col("file_path").alias("source_file")).distinct()
-    found = join_per_key(records, wanted, ["source_file"], "left_semi")
+    found = with_keys(records, "source_file", entries.where(F.col("bucket") == bucket).select("file_path"))
     store.put(found)
     sizes = found.groupBy(F.lit(bucket).alias("bucket"), F.col("source_file").alias("file_path")).agg(
         F.count_if(store.has_key).alias("items_put")
     )
-    status = F.when(F.col("bucket").isNull(), "malformed").when(F.col("items_put").isNull(), "missing").otherwise("loaded")
+    status = (
+        F.when(F.col("bucket").isNull(), "malformed").when(F.col("items_put").isNull(), "missing").otherwise("loaded")
+    )
     return join_per_key(entries, sizes, ["bucket", "file_path"]).select(
         *entries.columns, status.alias("status"), F.coalesce("items_put", F.lit(0)).alias("items_put")
     )
@@ -51,7 +55,7 @@ def file_list_loader(
     def load(entries: DataFrame, batch_no: int) -> None:
         write_batch(load_listed_files(entries, open_records(), bucket, store), log, batch_no)
 
-    return for_each_batch(listed_files(each_once(deliveries_of(deliveries, "file_lists"))), load)
+    return batch_job_per_batch(listed_files(each_once(deliveries_of(deliveries, "file_lists"))), load)
 
 
 def read_load_log(spark: SparkSession, log: str) -> DataFrame:

@@ -28,7 +28,9 @@ def judge_publications(messages: DataFrame) -> DataFrame:
     lacks_field = reduce(or_, [js.field(content, name).isNull() for name in PUBLICATION_FIELDS])
     outcome = F.when(~js.is_object(content), "malformed").when(lacks_field, "missing_field").otherwise("stored")
     fields = [F.when(~lacks_field, js.string_field(content, name)).alias(name) for name in PUBLICATION_FIELDS]
-    return with_content(messages).select("message_id", outcome.alias("outcome"), *fields, F.col("body").alias("document"))
+    return with_content(messages).select(
+        "message_id", outcome.alias("outcome"), *fields, F.col("body").alias("document")
+    )
 
 
 def publication_archiver(
@@ -56,7 +58,9 @@ def fan_out(deliveries: DataFrame, outputs: Sequence[str], redelivery_window: st
         for output in outputs:
             write_batch(messages, output, batch_no)
 
-    return for_each_batch(each_once(deliveries.select("message_id", "published_at", "body"), redelivery_window), deliver)
+    return for_each_batch(
+        each_once(deliveries.select("message_id", "published_at", "body"), redelivery_window), deliver
+    )
 
 
 def read_subscription(spark: SparkSession, output: str) -> DataFrame:

@@ -7,14 +7,17 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from tidemill.session import prepare
+from tidemill.sources.exports import write_parquet
 from tidemill.sources.tables import read_or_empty
 from tidemill.sources.versioned import KeyedTable
-from tidemill.workspace import scratch_scope
+from tidemill.workspace import cached, materialize, scratch_scope
 
 FILES_PER_BATCH = 1000
 
 
-def watch_parquet(spark: SparkSession, folder: str, schema: StructType | str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+def watch_parquet(
+    spark: SparkSession, folder: str, schema: StructType | str, files_per_batch: int = FILES_PER_BATCH
+) -> DataFrame:
     """The rows of the Parquet files that arrive in a folder, as a stream."""
     return prepare(spark).readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
 
@@ -31,15 +34,26 @@ def catch_up(job: DataStreamWriter, checkpoint: str) -> None:
 
 
 def for_each_batch(rows: DataFrame, handle: Callable[[DataFrame, int], None]) -> DataStreamWriter:
-    """A job that hands each batch, computed once, and its number to `handle`, and then clears its scratch tables."""
+    """A job that hands each batch, computed once, and its number to `handle`, which writes it to several places."""
 
     def run(batch: DataFrame, batch_no: int) -> None:
-        batch.persist()
-        try:
-            with scratch_scope(batch.sparkSession):
-                handle(batch, batch_no)
-        finally:
-            batch.unpersist()
+        with cached(batch):
+            handle(batch, batch_no)
+
+    return rows.writeStream.foreachBatch(run)
+
+
+def batch_job_per_batch(rows: DataFrame, job: Callable[[DataFrame, int], None]) -> DataStreamWriter:
+    """Like `for_each_batch`, for a `job` that joins the batch with large tables or needs scratch tables.
+
+    Spark turns adaptive execution off within a stream that keeps state, and with it the splitting
+    of hot join keys. The batch is therefore stored and opened again in the session that defined the stream.
+    """
+    spark = rows.sparkSession
+
+    def run(batch: DataFrame, batch_no: int) -> None:
+        with scratch_scope(spark):
+            job(materialize(batch, "batch", spark), batch_no)
 
     return rows.writeStream.foreachBatch(run)
 
@@ -51,7 +65,7 @@ def upsert_into(changes: DataFrame, table: KeyedTable) -> DataStreamWriter:
 
 def write_batch(rows: DataFrame, folder: str, batch_no: int) -> None:
     """Add a batch's rows to a table as a partition of their own, which a replay replaces."""
-    rows.write.mode("overwrite").parquet(f"{folder}/batch_no={batch_no}")
+    write_parquet(rows, f"{folder}/batch_no={batch_no}")
 
 
 def read_batches(spark: SparkSession, folder: str, schema: StructType | str) -> DataFrame:

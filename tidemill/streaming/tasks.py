@@ -7,13 +7,31 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tidemill.operators.distribution import join_per_key
+from tidemill.operators.filters import with_keys
 from tidemill.plans.terminology.tasks import TASK_STATUSES
-from tidemill.plans.terminology.vocabularies import VocabularyTable, file_verdicts, from_faultless_files, vocabulary_records
+from tidemill.plans.terminology.vocabularies import VocabularyTable, from_faultless_files, vocabulary_records
 from tidemill.sources.messages import deliveries_of, each_once, with_string_fields
 from tidemill.sources.versioned import KeyedTable
-from tidemill.streaming.runner import for_each_batch, read_batches, upsert_into, write_batch
-
-_RESULT_SCHEMA = "message_id bigint, task_uuid string, file_id string, status string, new_refs bigint, last_update_date timestamp"
+from tidemill.streaming.runner import batch_job_per_batch, read_batches, upsert_into, write_batch
+
+_RESULT_SCHEMA = """
+    message_id bigint, task_uuid string, file_id string, status string, new_refs bigint, last_update_date timestamp
+"""
+
+
+def _loadable_files(files: DataFrame, records: DataFrame, initial: DataFrame | None) -> DataFrame:
+    """The files without a bad record, each with `new_refs`: its distinct refs that `initial` lacks."""
+    known = (records.limit(0) if initial is None else initial).select("vocabulary_ref", F.lit(True).alias("known"))
+    return (
+        join_per_key(records, known.distinct(), ["vocabulary_ref"])
+        .unionByName(files.select("file_id"), allowMissingColumns=True)
+        .groupBy("file_id")
+        .agg(
+            F.count("missing_field").alias("bad_records"),
+            F.count_distinct(F.when(F.col("known").isNull(), F.col("vocabulary_ref"))).alias("new_refs"),
+        )
+        .where("bad_records = 0")
+    )
 
 
 def run_load_tasks(tasks: DataFrame, files: DataFrame, vocabularies: VocabularyTable) -> DataFrame:
@@ -22,19 +40,14 @@ def run_load_tasks(tasks: DataFrame, files: DataFrame, vocabularies: VocabularyT
     `new_refs` counts a file's refs that the table's initial rows lack. Unlike the number of rows
     that this one task inserted, that does not depend on the order in which tasks arrive.
     """
-    named = files.join(tasks.select("file_id").distinct(), "file_id", "left_semi")
+    named = with_keys(files, "file_id", tasks.select("file_id"))
     records = vocabulary_records(named)
-    loadable = from_faultless_files(records)
-    vocabularies.insert_unknown(loadable)
-    if vocabularies.initial is not None:
-        loadable = loadable.join(vocabularies.initial.select("vocabulary_ref").distinct(), "vocabulary_ref", "left_anti")
-    new_refs = loadable.groupBy("file_id").agg(F.count_distinct("vocabulary_ref").alias("new_refs"))
-    outcomes = file_verdicts(named, records).join(new_refs, "file_id", "left")
-    return join_per_key(tasks, outcomes, ["file_id"]).select(
+    vocabularies.insert_unknown(from_faultless_files(records))
+    return join_per_key(tasks, _loadable_files(named, records, vocabularies.initial), ["file_id"]).select(
         "message_id",
         "task_uuid",
         "file_id",
-        F.coalesce("status", F.lit("Failed")).alias("status"),
+        F.when(F.col("new_refs").isNull(), "Failed").otherwise("Succeeded").alias("status"),
         F.coalesce("new_refs", F.lit(0)).alias("new_refs"),
         F.current_timestamp().alias("last_update_date"),
     )
@@ -54,7 +67,7 @@ def task_worker(
         write_batch(run_load_tasks(messages.where(is_task), open_files(), vocabularies), f"{output}/results", batch_no)
 
     messages = each_once(deliveries_of(deliveries, "tasks"))
-    return for_each_batch(with_string_fields(messages, task_uuid="uuid", file_id="file_id"), work)
+    return batch_job_per_batch(with_string_fields(messages, task_uuid="uuid", file_id="file_id"), work)
 
 
 def task_results(spark: SparkSession, output: str) -> DataFrame:
@@ -69,7 +82,9 @@ def status_table(spark: SparkSession, path: str) -> KeyedTable:
     """Per task, its first `registration` and its latest `progress` event."""
 
     def merge(events: DataFrame) -> DataFrame:
-        return events.groupBy("task_uuid").agg(F.min("registration").alias("registration"), F.max("progress").alias("progress"))
+        return events.groupBy("task_uuid").agg(
+            F.min("registration").alias("registration"), F.max("progress").alias("progress")
+        )
 
     return KeyedTable(spark, path, merge)
 
@@ -80,7 +95,9 @@ def status_tracker(deliveries: DataFrame, statuses: KeyedTable) -> DataStreamWri
     The table itself is the state: a copy changes no minimum or maximum, and as registration and
     progress are kept apart, a late Pending never undoes progress.
     """
-    events = with_string_fields(deliveries_of(deliveries, "task_events"), task_uuid="uuid", status="status", task_type="type")
+    events = with_string_fields(
+        deliveries_of(deliveries, "task_events"), task_uuid="uuid", status="status", task_type="type"
+    )
     is_pending = F.col("status") == "Pending"
     changes = events.where(F.col("task_uuid").isNotNull() & F.col("status").isin(*TASK_STATUSES)).select(
         "task_uuid",

@@ -28,14 +28,18 @@ def position_loader(positions: DataFrame, target: str) -> DataStreamWriter:
     return valid_reports(positions).writeStream.format("parquet").partitionBy("report_date").option("path", target)
 
 
-def excess_table(spark: SparkSession, path: str, limit_mps: float = SPEED_LIMIT_MPS) -> KeyedTable:
-    """The windows whose best informed reading, the one from the most `reports`, is above the limit."""
-    return KeyedTable(
-        spark, path, lambda readings: latest_per_key(readings, _TRIP_WINDOW, ["reports"]).where(F.col("speed_mps") > limit_mps)
-    )
+def excess_table(spark: SparkSession, path: str) -> KeyedTable:
+    """Each window's best informed reading, the one from the most `reports`. A reading without a speed withdraws it."""
+
+    def merge(readings: DataFrame) -> DataFrame:
+        return latest_per_key(readings, _TRIP_WINDOW, ["reports"]).where(F.col("speed_mps").isNotNull())
+
+    return KeyedTable(spark, path, merge)
 
 
-def speed_monitor(positions: DataFrame, excesses: KeyedTable, lateness: str | None = None) -> DataStreamWriter:
+def speed_monitor(
+    positions: DataFrame, excesses: KeyedTable, limit_mps: float = SPEED_LIMIT_MPS, lateness: str | None = None
+) -> DataStreamWriter:
     """Keep `excesses` current with each trip's speed from its first to its last report of a five-minute window.
 
     A late report can add, change or withdraw an excess. A window's state is two points. All windows
@@ -50,5 +54,6 @@ def speed_monitor(positions: DataFrame, excesses: KeyedTable, lateness: str | No
     )
     metres = F.col("last.distance") + F.col("first.negated_distance")
     speed = F.try_divide(metres, seconds_between(F.col("first.time"), F.col("last.time")))
-    readings = windows.select(*TRIP, F.col("window.start").alias("window_start"), speed.alias("speed_mps"), "reports")
+    excess = F.when(speed > limit_mps, speed).alias("speed_mps")
+    readings = windows.select(*TRIP, F.col("window.start").alias("window_start"), excess, "reports")
     return upsert_into(readings, excesses)

@@ -30,15 +30,25 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{parent}/{label}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame, label: str) -> DataFrame:
-    """Compute `rows` once into a Parquet table and return that table.
+def materialize(rows: DataFrame, label: str, session: SparkSession | None = None) -> DataFrame:
+    """Compute `rows` once into a Parquet table and return that table, opened in `session` if one is given.
 
     This cuts lineage, lets later steps read only the columns they need, and gives the optimizer
     the real size of the data.
     """
-    folder = new_folder(rows.sparkSession, label)
+    spark = session or rows.sparkSession
+    folder = new_folder(spark, label)
     rows.write.parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder)
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep `rows` on the executors for the length of a block. What a lost executor held is computed again."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
 
 
 @contextmanager
