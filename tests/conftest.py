@@ -7,6 +7,7 @@ from pathlib import Path
 
 import pytest
 
+from tests.odd_tables import build_odd_tables
 from tidemill.session import build_session
 from tidemill.sources.database import Database
 from tidemill.workspace import scratch_scope
@@ -42,9 +43,13 @@ def data_root() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
 
 
-@pytest.fixture(scope="session", params=os.environ.get("TEST_DATA_SETS", "sf0.01,odd").split(","))
-def data_dir(request, data_root) -> str:
-    """A regular sample data set and one that is riddled with nulls and repeats, or those in `TEST_DATA_SETS`."""
+@pytest.fixture(scope="session", params=os.environ.get("TEST_DATA_SETS", "sf0.01,odd,built-1").split(","))
+def data_dir(request, data_root, tmp_path_factory) -> str:
+    """Each data set in `TEST_DATA_SETS`: a sample folder, or with `built-SEED` a small one of awkward rows."""
+    if request.param.startswith("built-"):
+        folder = tmp_path_factory.mktemp("built")
+        build_odd_tables(folder, data_root / "sf0.001", seed=int(request.param.removeprefix("built-")))
+        return str(folder)
     if request.param == "odd" and not (data_root / "odd").is_dir():
         pytest.skip("The optional odd data set is not installed.")
     return str(data_root / request.param)

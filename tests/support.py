@@ -78,6 +78,12 @@ def writes_in(data_dir, store: str) -> list[dict]:
     return sorted(writes.values(), key=lambda row: (row["op_time"], row["op_id"]))
 
 
+def stored_concepts(data_dir) -> dict[tuple, list]:
+    """By key, the values of the concept row that has the lowest id."""
+    rows = sorted(table_rows(data_dir, "concepts"), key=lambda row: -row["concept_row_id"])
+    return {tuple(row.values())[1:7]: list(row.values()) for row in rows}
+
+
 def release_rows(file: dict, width: int) -> list[list]:
     """The trimmed records of a release file, as Python's csv module reads them."""
     reader = csv.reader(io.StringIO(file["file_bytes"].decode("latin-1"), newline=""), delimiter="\t")

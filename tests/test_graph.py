@@ -96,12 +96,12 @@ def test_suggestions_do_not_depend_on_who_counts_as_a_hub(spark, tangled_edges,
     assert_rows(suggest_links(edge_table(spark, tangled_edges), 3, hub_degree), expected)
 
 
-@pytest.mark.parametrize("edges_per_task", [0, 10_000])
-def test_components_do_not_depend_on_when_merging_stops(spark, tangled_edges, edges_per_task):
+@pytest.mark.parametrize("block_edges", [1, 10_000])
+def test_components_do_not_depend_on_how_many_edges_a_task_sees(spark, tangled_edges, block_edges):
     edges = [*tangled_edges, (-(2**63), 2**63 - 1)]
     following = successors(pair for a, b in edges if a != b for pair in [(a, b), (b, a)])
     found = successors(
-        (leader, node) for node, leader in rows_of(connected_components(edge_table(spark, edges), edges_per_task))
+        (leader, node) for node, leader in rows_of(connected_components(edge_table(spark, edges), block_edges))
     )
     assert set(map(frozenset, found.values())) == {frozenset(distances(following, node)) for node in following}
 

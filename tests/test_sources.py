@@ -14,6 +14,7 @@ from tests.support import assert_rows, at, files_of, final_plan, rows_of, save_t
 from tidemill import workspace
 from tidemill.operators.ranking import latest_per_key
 from tidemill.sources import exports, filesystem
+from tidemill.sources.database import Database
 from tidemill.sources.delimited import TextLayout, read_delimited, records_by_position
 from tidemill.sources.files import read_folder, stored_files
 from tidemill.sources.kafka import as_deliveries
@@ -137,6 +138,29 @@ def test_a_database_gives_back_what_was_appended(spark, database, split_column):
     assert database.query(spark, "SELECT * FROM notes WHERE 1 = 0", split_column).isEmpty()
 
 
+def test_rows_that_a_repeated_task_sent_twice_reach_the_database_table_once(spark, database, monkeypatch):
+    write, repeated = Database._write, []
+
+    def write_and_repeat_a_task(self, rows, table, mode):
+        write(self, rows, table, mode)
+        if mode == "overwrite" and not repeated:
+            repeated.append(write(self, rows.limit(2), table, "append"))
+
+    monkeypatch.setattr(Database, "_write", write_and_repeat_a_task)
+    database.append(spark.range(3), "numbers")
+    assert repeated
+    assert_rows(database.query(spark, "SELECT * FROM numbers"), [(0,), (1,), (2,)])
+
+
+def test_a_failed_replacement_leaves_the_database_as_it_was(spark, database):
+    for size in (3, 1):
+        database.replace(spark.range(size), "numbers")
+    with pytest.raises(Exception, match="unknown"):
+        database.replace(spark.range(2).toDF("unknown"), "numbers")
+    assert_rows(database.query(spark, "SELECT * FROM numbers"), [(0,)])
+    assert_rows(database.query(spark, "SELECT tablename FROM sys.systables WHERE tabletype = 'T'"), [("NUMBERS",)])
+
+
 def test_a_failed_write_leaves_a_versioned_table_as_it_was(spark, tmp_path):
     table = VersionedTable(spark, f"{tmp_path}/table")
     assert not table.exists()

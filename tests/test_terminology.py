@@ -6,7 +6,7 @@ from collections import Counter
 
 import pytest
 
-from tests.support import assert_rows, at, files_of, files_under, release_rows, rows_of, table_rows
+from tests.support import assert_rows, at, files_of, files_under, release_rows, rows_of, stored_concepts, table_rows
 from tidemill.plans.terminology import concepts, tasks, vocabularies
 from tidemill.sources.versioned import VersionedTable
 
@@ -21,10 +21,6 @@ def concept_line(code: str, domain: str = "Drug", standard: str = "Standard") ->
     return f"DX\tT1\t{code}\t1\tV\t{domain}\t\t\t\t{standard}\n"
 
 
-def stored_concepts(data_dir) -> dict[tuple, list]:
-    return {tuple(row.values())[1:7]: list(row.values()) for row in table_rows(data_dir, "concepts")}
-
-
 @pytest.fixture
 def one_concept(spark):
     return spark.createDataFrame([(7, "DX", "T1", "known", "1", "V", "Drug", *["old"] * 28)], concepts.CONCEPT_SCHEMA)
@@ -78,7 +74,7 @@ def test_concept_upsert(spark, data_dir):
             row[33] = {"Valid": "V", "Invalid": "I"}.get(row[33], row[33])
             if all(row[:6]):
                 released[tuple(row[:6])] = row
-    first_id = max(row[0] for row in stored.values()) + 1
+    first_id = max(row["concept_row_id"] for row in table_rows(data_dir, "concepts")) + 1
     merged = [([no, *released[key]], "inserted") for no, key in enumerate(sorted(released.keys() - stored), first_id)]
     merged += [
         ([row[0], *released[key]], "updated") if key in released else (row, "kept") for key, row in stored.items()

@@ -119,6 +119,12 @@ def test_odd_and_very_long_pages(spark):
     assert_rows(sites.site_texts(pages), [("http://a", 2, markdown)])
 
 
+def test_a_page_of_tags_that_never_end_is_text(spark):
+    text = "if a<b then " * 100_000 + "stop"
+    page = spark.createDataFrame([(f"<body><p>{text}",)], "html string")
+    assert_rows(sites.with_page_text(page), [(None, text)])
+
+
 def test_business_profiles_keep_answers_that_cannot_be_read(spark, tmp_path):
     def load_model():
         # A made-up model that knows one kind of business.

@@ -1,5 +1,6 @@
 """Commands that answer a question or make an export, and change no table."""
 
+import inspect
 import json
 from dataclasses import asdict
 
@@ -30,13 +31,22 @@ def query(
     name: str,
     data_dir: str,
     parameters: str = "{}",
+    folder: str | None = None,
     output: str | None = None,
     output_format: str = "parquet",
 ) -> None:
-    """Run a named query on a data folder. Parameters are a JSON object of its keyword arguments."""
-    if name not in named_queries():
+    """Run a named query on a data folder.
+
+    Parameters are a JSON object of its keyword arguments. Its result goes to output, and any tables,
+    exports or logs that it writes on the way are kept in folder.
+    """
+    function = named_queries().get(name)
+    if function is None:
         raise SystemExit(f"There is no query {name}; list-queries shows them all.")
-    deliver(named_queries()[name](spark, data_dir, **json.loads(parameters)), output, output_format)
+    arguments = json.loads(parameters) | ({"folder": folder} if folder else {})
+    if unknown := arguments.keys() - inspect.signature(function).parameters.keys():
+        raise SystemExit(f"The query {name} does not take {', '.join(sorted(unknown))}.")
+    deliver(function(spark, data_dir, **arguments), output, output_format)
 
 
 def sql(

@@ -75,10 +75,16 @@ def stream_concepts(
 def stream_tasks(
     spark: SparkSession, inbox: str, home: str, uploads: str, initial: str | None = None, every: str | None = None
 ) -> None:
-    """Load the uploaded vocabulary file of each task message into HOME/vocabularies."""
+    """Load the uploaded vocabulary file of each task message into HOME/vocabularies. Concept tasks are left alone."""
     table = VocabularyTable(spark, f"{home}/vocabularies", spark.read.parquet(initial) if initial else None)
     open_files = partial(read_folder, spark, uploads, "vocabularies/")
-    _run(tasks.task_worker(_deliveries(spark, inbox, "tasks"), open_files, table, home), home, every)
+    deliveries = _deliveries(spark, inbox, "tasks").where("routing_key != 'concepts'")
+    _run(tasks.task_worker(deliveries, open_files, table, home), home, every)
+
+
+def show_tasks(spark: SparkSession, task_table: str, home: str, output: str | None = None) -> None:
+    """Show or export the submitted tasks with the status that the worker at HOME has given them."""
+    deliver(tasks.with_outcomes(spark.read.parquet(task_table), tasks.task_results(spark, home)), output)
 
 
 def stream_statuses(spark: SparkSession, inbox: str, home: str, every: str | None = None) -> None:
@@ -172,5 +178,6 @@ COMMANDS = (
     stream_topics,
     stream_hits,
     stream_snapshots,
+    show_tasks,
     show_state,
 )

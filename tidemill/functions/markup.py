@@ -17,7 +17,7 @@ from tidemill.functions.text import collapse_spaces, first_group
 _TAG_REST = r"""(?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+>"""
 _NAME_END = r"(?=[\s/>])"
 _ANY_NAME = "[a-z][a-z0-9]*+"
-_ANY_TAG = rf"<[A-Za-z/!?]{_TAG_REST}"
+_TAG_START = "[A-Za-z/!?]"
 _CONTAINERS = "body|main|article|section|nav|header|footer|ul|ol|table"
 _HIDDEN = rf"(?is)<(?:!--.*?(?:-->|\z)|(script|style){_NAME_END}.*?(?:</\1\s*>|\z))"
 
@@ -69,8 +69,9 @@ def attribute(markup: Column, name: str) -> Column:
 
 
 def without_tags(markup: Column, replacement: str = "") -> Column:
-    """The markup with each tag replaced. A `<` that starts no tag is text."""
-    return F.regexp_replace(markup, _ANY_TAG, replacement)
+    """The markup with each tag replaced. A `<` that starts no tag, or one that never ends, is text."""
+    # Each match must start where the last ended, so the search for an end that never comes is made once.
+    return F.regexp_replace(markup, rf"\G((?:[^<]++|<(?!{_TAG_START}))*+)<{_TAG_START}{_TAG_REST}", f"$1{replacement}")
 
 
 def _unescape(value):

@@ -3,18 +3,22 @@
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemill.operators.distribution import TILE, join_per_key, tile
-from tidemill.workspace import materialize
+from tidemill.workspace import materialize, new_folder
 
 # The paths through a hub are produced in tiles of about this many incoming by outgoing edges.
 HUB_TILE_EDGES = 2000
 
-# A task can label this many edges, 16 MB of ids, in about a second.
-EDGES_PER_TASK = 1_000_000
+# Listing this many paths takes less time than spreading them would.
+CHEAP_PATHS = 1_000_000
+
+# A task finds what this many edges, 16 MB of ids, connect in about a second.
+BLOCK_EDGES = 1_000_000
 
 
 def concatenate(first: DataFrame, second: DataFrame, tile_edges: int | None = HUB_TILE_EDGES) -> DataFrame:
@@ -42,32 +46,41 @@ def two_hop_paths(edges: DataFrame, tile_edges: int = HUB_TILE_EDGES) -> DataFra
     return steps.groupBy("src", "dst").agg(F.sum(paths).alias("paths")).where("paths > 0")
 
 
-def _label_remainder(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Give each node of one partition's edges the smallest node that those edges connect it to."""
-    pairs = [np.stack([batch["src"].to_numpy(), batch["dst"].to_numpy()]) for batch in batches]
-    if not pairs:
-        return
-    nodes, ends = np.unique(np.hstack(pairs), return_inverse=True)
-    ends = ends.reshape(2, -1)
-    leader = np.arange(len(nodes))
+def _smallest_connected(ends: np.ndarray, node_count: int) -> np.ndarray:
+    """For each of the nodes 0, 1, 2 and so on, the smallest node that the columns of `ends` connect it to."""
+    leader = np.arange(node_count)
     while ends.size:
         np.minimum.at(leader, ends.max(axis=0), ends.min(axis=0))
         while not np.array_equal(leader, leader[leader]):
             leader = leader[leader]
         ends = leader[ends]
         ends = ends[:, ends[0] != ends[1]]
-    yield pa.record_batch({"node": nodes, "leader": nodes[leader]})
+    return leader
+
+
+def _edge_blocks(batches: Iterator[pa.RecordBatch], block_edges: int) -> Iterator[np.ndarray]:
+    pending = np.empty((2, 0), dtype=np.int64)
+    for batch in batches:
+        pending = np.hstack([pending, [batch["src"].to_numpy(), batch["dst"].to_numpy()]])
+        while pending.shape[1] > block_edges:
+            block, pending = np.hsplit(pending, [block_edges])
+            yield block
+    yield pending
+
+
+def _choose_leaders(edges: DataFrame, seed: int, block_edges: int) -> DataFrame:
+    """Point each node at the node with the smallest seeded hash that any one block of edges connects it to."""
 
+    def offers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in _edge_blocks(batches, block_edges):
+            ends, nodes = pd.factorize(block.ravel())
+            priorities = pd.util.hash_array(nodes + seed).view(np.int64)
+            ranked = np.argsort(priorities)
+            leaders = ranked[_smallest_connected(np.argsort(ranked)[ends].reshape(2, -1), len(nodes))]
+            yield pa.record_batch({"node": nodes[ranked], "leader": nodes[leaders], "priority": priorities[leaders]})
 
-def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
-    """Point each node at whichever of itself and its neighbours has the smallest seeded hash."""
-    source_hash, target_hash = F.xxhash64(F.lit(seed), "src"), F.xxhash64(F.lit(seed), "dst")
-    offers = edges.select(
-        F.explode(F.array("src", "dst")).alias("node"),
-        F.when(source_hash < target_hash, F.col("src")).otherwise(F.col("dst")).alias("leader"),
-        F.least(source_hash, target_hash).alias("priority"),
-    )
-    return offers.groupBy("node").agg(F.min_by("leader", "priority").alias("leader"))
+    offered = edges.mapInArrow(offers, "node bigint, leader bigint, priority bigint")
+    return offered.groupBy("node").agg(F.min_by("leader", "priority").alias("leader"))
 
 
 def _follow(rows: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
@@ -81,21 +94,20 @@ def _undirected(edges: DataFrame) -> DataFrame:
     return ordered.where("src != dst").distinct()
 
 
-def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
+def connected_components(edges: DataFrame, block_edges: int = BLOCK_EDGES) -> DataFrame:
     """A `leader` for each `node` that has a neighbour, shared by exactly the nodes connected to it.
 
-    Each pass merges every node into a randomly ranked neighbour, which shrinks the graph by a
-    constant factor whatever its shape, so even long chains need few passes (Bögeholz, Brand and
-    Todor, "In-database connected component analysis", 2020). Once the merged graph has at most
-    `edges_per_task` edges, one task labels what is left.
+    Each pass ranks the nodes at random and merges every node into the best one near it. With
+    neighbours alone, that shrinks any graph by a constant factor, so even long chains need few passes
+    (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020). Tasks look further,
+    through whatever their own edges connect, which saves passes as the graph gets smaller.
     """
-    remaining = materialize(_undirected(edges), "edges")
-    passes = []
-    while not passes or remaining.count() > edges_per_task:
-        leaders = materialize(_choose_leaders(remaining, seed=len(passes)), "leaders")
+    remaining, passes = materialize(_undirected(edges), "edges"), []
+    while not passes or not remaining.isEmpty():
+        leaders = materialize(_choose_leaders(remaining, len(passes), block_edges), "leaders")
         remaining = materialize(_undirected(_follow(_follow(remaining, "src", leaders), "dst", leaders)), "edges")
         passes.append(leaders)
-    labels = remaining.coalesce(1).mapInArrow(_label_remainder, "node bigint, leader bigint")
+    labels = passes.pop()
     for leaders in reversed(passes):
         labels = materialize(_follow(leaders, "leader", labels), "labels")
     return labels.select("node", "leader")
@@ -117,22 +129,25 @@ def _choose_stride(frontier: DataFrame, known: DataFrame, cheap_paths: int) -> t
     return chosen, listed
 
 
-def shortest_hops(edges: DataFrame, cheap_paths: int = HUB_TILE_EDGES**2) -> DataFrame:
+def shortest_hops(edges: DataFrame, cheap_paths: int = CHEAP_PATHS) -> DataFrame:
     """The fewest `hops` from each `src` to every other node `dst` that it can reach.
 
     With all pairs up to a distance known, the pairs at exactly that distance are extended by known
     pairs. Using all of them doubles the distance covered, so a chain of n edges takes about log2(n)
     passes. Around a hub that would find each pair over and over, so every pass first counts the
-    paths that it would list and shortens its stride if they are too many.
+    paths that it would list and shortens its stride if they are too many. Each pair is stored once.
     """
-    known = materialize(edges.where("src != dst").select("src", "dst", F.lit(1).alias("hops")).distinct(), "hops")
+    reader, folders = edges.sparkSession.read.schema("src bigint, dst bigint, hops int"), []
+    found = edges.where("src != dst").select("src", "dst", F.lit(1).alias("hops")).distinct()
     hops, covered = F.col("hops"), 1
     while True:
-        frontier = known.where(hops == covered).drop("hops")
+        folders.append(new_folder(edges.sparkSession, "hops"))
+        found.write.parquet(folders[-1])
+        known, frontier = reader.parquet(*folders), reader.parquet(folders[-1]).where(hops == covered).drop("hops")
         stride, paths = _choose_stride(frontier, known, cheap_paths)
         if not stride:
             return known
         longer = concatenate(frontier, known.where(hops <= stride), HUB_TILE_EDGES if paths > cheap_paths else None)
-        pairs = known.unionByName(longer.where("src != dst").select("src", "dst", (hops + covered).alias("hops")))
-        known = materialize(pairs.groupBy("src", "dst").agg(F.min(hops).alias("hops")), "hops")
-        covered += min(stride, covered)
+        reached = longer.where("src != dst").groupBy("src", "dst").agg((F.min(hops) + covered).alias("hops"))
+        nearer = join_per_key(known, frontier.select("src").distinct(), ["src"], "left_semi")
+        found, covered = reached.join(nearer, ["src", "dst"], "left_anti"), covered + min(stride, covered)

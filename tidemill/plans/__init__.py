@@ -3,4 +3,7 @@
 Each module has functions over DataFrames and paths, which do the work, and named queries of
 `(spark, data_dir)`, which run them on the tables of a data folder. A `.sql` file beside a module
 states the result of the query of the same name in DuckDB SQL, for the tests to compare.
+
+A named query that writes tables, exports or logs puts them in its `folder`. Without one they go to
+a new scratch folder under `spark.checkpoint.dir`.
 """

@@ -102,7 +102,8 @@ def flatten_requests(collections: DataFrame) -> DataFrame:
     )
 
 
-def request_collection_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
+def request_collection_flatten(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Flatten the request collections under `collections/` into one row per request."""
+    folder = folder or new_folder(spark, "unreadable")
     parsed = parse_collections(stored_files(spark, data_dir, "collections/"))
-    return flatten_requests(report_unreadable(parsed, new_folder(spark, "unreadable")))
+    return flatten_requests(report_unreadable(parsed, folder))

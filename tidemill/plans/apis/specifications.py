@@ -125,9 +125,10 @@ def export_endpoints(files: DataFrame, folder: str) -> DataFrame:
     return endpoints
 
 
-def api_endpoints_by_tag(spark: SparkSession, data_dir: str) -> DataFrame:
+def api_endpoints_by_tag(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Flatten the JSON specifications under `specs/` into endpoints by tag and method."""
-    return export_endpoints(stored_files(spark, data_dir, _PREFIX), new_folder(spark, "api-endpoints"))
+    folder = folder or new_folder(spark, "api-endpoints")
+    return export_endpoints(stored_files(spark, data_dir, _PREFIX), folder)
 
 
 def api_method_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -135,7 +136,8 @@ def api_method_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return method_counts(tagged_endpoints(parse_json_specifications(stored_files(spark, data_dir, _PREFIX))))
 
 
-def api_yaml_endpoints(spark: SparkSession, data_dir: str) -> DataFrame:
+def api_yaml_endpoints(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """List the endpoints of the YAML specifications under `specs/` in path order, with totals per method."""
+    folder = folder or new_folder(spark, "unreadable")
     parsed = parse_yaml_specifications(stored_files(spark, data_dir, _PREFIX))
-    return numbered_endpoints(report_unreadable(parsed, new_folder(spark, "unreadable")))
+    return numbered_endpoints(report_unreadable(parsed, folder))

@@ -83,15 +83,16 @@ class VectorIndex:
         return nearest(candidates, visits, "ref_id", "request_id", COSINE, count, within="list_no")
 
 
-def _new_index(spark: SparkSession, data_dir: str) -> VectorIndex:
-    return VectorIndex(spark, new_folder(spark, "vector-index")).build(read_articles(spark, data_dir))
-
-
-def article_vector_lists(spark: SparkSession, data_dir: str) -> DataFrame:
+def article_vector_lists(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Learn the lists of a vector index and assign every searchable article to one."""
-    return _new_index(spark, data_dir).assignments()
+    folder = folder or new_folder(spark, "vector-index")
+    return VectorIndex(spark, folder).build(read_articles(spark, data_dir)).assignments()
 
 
-def article_probed_search(spark: SparkSession, data_dir: str, probes: int = PROBES) -> DataFrame:
+def article_probed_search(
+    spark: SparkSession, data_dir: str, probes: int = PROBES, folder: str | None = None
+) -> DataFrame:
     """Build and save a vector index, then search it, looking only into the lists nearest to each request."""
-    return _new_index(spark, data_dir).search(read_requests(spark, data_dir), probes=probes)
+    folder = folder or new_folder(spark, "vector-index")
+    index = VectorIndex(spark, folder).build(read_articles(spark, data_dir))
+    return index.search(read_requests(spark, data_dir), probes=probes)

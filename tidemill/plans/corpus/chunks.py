@@ -1,6 +1,6 @@
 """A retrieval corpus: documents cut into overlapping chunks, which are embedded and searched."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemill.functions.text import tokens
@@ -30,19 +30,18 @@ def chunk_documents(documents: DataFrame, size: int = CHUNK_TOKENS, overlap: int
         raise ValueError("The overlap must be smaller than the chunk size, and not negative.")
     total = F.size("tokens")
     starts = F.sequence(F.lit(0), F.greatest(total - overlap - 1, F.lit(0)), F.lit(size - overlap))
-    start = F.col("start_token")
-    return (
-        documents.select("doc_id", "source", tokens(F.col("text")).alias("tokens"))
-        .select("*", F.posexplode(F.when(total > 0, starts)).alias("chunk_no", "start_token"))
-        .select(
-            "doc_id",
-            "chunk_no",
+
+    def chunk(start: Column, number: Column) -> Column:
+        return F.struct(
+            number.alias("chunk_no"),
             "source",
-            start,
+            start.alias("start_token"),
             F.least(total - start, F.lit(size)).alias("token_count"),
             F.concat_ws(" ", F.slice("tokens", start + 1, size)).alias("chunk_text"),
         )
-    )
+
+    tokenised = documents.withColumn("tokens", tokens(F.col("text")))
+    return tokenised.select("doc_id", F.inline(F.transform(F.when(total > 0, starts), chunk)))
 
 
 def with_place(chunks: DataFrame) -> DataFrame:
@@ -91,23 +90,29 @@ class Corpus(VersionedTable):
         return self.read().join(documents, "doc_id", "left_anti")
 
 
-def _imported(spark: SparkSession, data_dir: str) -> Corpus:
-    corpus = Corpus(spark, new_folder(spark, "corpus"))
+def _imported(spark: SparkSession, data_dir: str, folder: str) -> Corpus:
+    corpus = Corpus(spark, f"{folder}/chunks")
     corpus.add(read_table(spark, data_dir, "documents"))
     return corpus
 
 
-def corpus_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
+def corpus_chunks(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Import the documents into a corpus table as chunks of 512 tokens that overlap by 100."""
-    return _imported(spark, data_dir).read()
+    folder = folder or new_folder(spark, "corpus")
+    return _imported(spark, data_dir, folder).read()
 
 
 def corpus_chunk_embeddings(
-    spark: SparkSession, data_dir: str, load_model: ModelLoader = hashed_encoder, quota: Quota = Quota()
+    spark: SparkSession,
+    data_dir: str,
+    load_model: ModelLoader = hashed_encoder,
+    quota: Quota = Quota(texts_per_request=2000),
+    folder: str | None = None,
 ) -> DataFrame:
     """Embed every chunk of the documents within a request quota, and return the stored vectors.
 
-    Pass the loader of a pretrained model. The default is the word-hashing baseline, which needs no weights.
+    Pass the loader and quota of a pretrained model. The default is the word-hashing baseline, which has no weights.
     """
-    encoder = AnswerStore(load_model, new_folder(spark, "vectors"), quota)
-    return _imported(spark, data_dir).embedded(encoder).select("doc_id", "chunk_no", "source", "embedding")
+    folder = folder or new_folder(spark, "corpus")
+    encoder = AnswerStore(load_model, f"{folder}/vectors", quota)
+    return _imported(spark, data_dir, folder).embedded(encoder).select("doc_id", "chunk_no", "source", "embedding")

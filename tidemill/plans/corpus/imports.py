@@ -56,6 +56,17 @@ def corpus_files(requests: DataFrame, service: DocumentService = DocumentService
     return named.select("resource_name", file_id.alias("file_id")).dropna().distinct()
 
 
+def corpus_contents(requests: DataFrame, service: DocumentService = DocumentService()) -> DataFrame:
+    """Per corpus: its number of `imports`, and its distinct files as the sorted list `file_ids`."""
+    corpus = resource_name(F.col("corpus_name")).alias("resource_name")
+    imports = requests.groupBy(corpus).agg(F.count("*").alias("imports"))
+    listed = corpus_files(requests, service).groupBy("resource_name").agg(sorted_list("file_id").alias("file_ids"))
+    file_ids = F.coalesce("file_ids", F.array())
+    return imports.join(listed, "resource_name", "left").select(
+        "resource_name", "imports", F.size(file_ids).cast("bigint").alias("file_count"), file_ids.alias("file_ids")
+    )
+
+
 def corpus_import_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate the sources of corpus import requests and convert document links to one canonical form."""
     return check_sources(import_requests(read_messages(spark, data_dir, "corpus_imports")))
@@ -63,11 +74,4 @@ def corpus_import_links(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def corpus_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the import requests of each corpus and list the distinct files that they brought."""
-    requests = import_requests(read_messages(spark, data_dir, "corpus_imports"))
-    corpus = resource_name(F.col("corpus_name")).alias("resource_name")
-    imports = requests.groupBy(corpus).agg(F.count("*").alias("imports"))
-    files = corpus_files(requests).groupBy("resource_name").agg(sorted_list("file_id").alias("file_ids"))
-    file_ids = F.coalesce("file_ids", F.array())
-    return imports.join(files, "resource_name", "left").select(
-        "resource_name", "imports", F.size(file_ids).cast("bigint").alias("file_count"), file_ids.alias("file_ids")
-    )
+    return corpus_contents(import_requests(read_messages(spark, data_dir, "corpus_imports")))

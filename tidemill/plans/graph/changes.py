@@ -87,9 +87,9 @@ def apply_graph_changes(
     node_table.replace(nodes(remaining))
 
 
-def graph_apply_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+def graph_apply_changes(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Apply the logged friendship changes and node deletions, and return the edges that remain."""
-    folder = new_folder(spark, "graph")
+    folder = folder or new_folder(spark, "graph")
     node_table, edge_table = VersionedTable(spark, f"{folder}/nodes"), VersionedTable(spark, f"{folder}/edges")
     apply_graph_changes(read_graph(spark, data_dir), writes_to(spark, data_dir, "graph"), node_table, edge_table)
     return edge_table.read()

@@ -21,9 +21,8 @@ def associations(graph: DataFrame) -> DataFrame:
     return edges(graph, _GROUP, "ASSOCIATED_WITH", _GROUP).where("src != dst").select("src", "dst").distinct()
 
 
-def concept_group_members(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the concepts of each group and the groups that it is associated with."""
-    graph = read_graph(spark, data_dir)
+def group_members(graph: DataFrame) -> DataFrame:
+    """Each group with its concepts as `members`, and the groups that its associations lead to as `associated`."""
     groups = nodes(graph, _GROUP, "group_id").select("group_id", F.col("node_name").alias("group_name"))
     for name, links, label in (("members", memberships(graph), _CONCEPT), ("associated", associations(graph), _GROUP)):
         targets = links.withColumnRenamed("dst", "id").join(nodes(graph, label, "id"), "id")
@@ -31,9 +30,8 @@ def concept_group_members(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups
 
 
-def concept_group_closure(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Expand each group to every concept that chains of associations reach, with the fewest `hops` needed."""
-    graph = read_graph(spark, data_dir)
+def reachable_concepts(graph: DataFrame) -> DataFrame:
+    """Each group and concept that it contains or reaches, with the fewest associations between them as `hops`."""
     own = materialize(memberships(graph), "memberships")
     inherited = concatenate(shortest_hops(associations(graph)), own).drop("via")
     return (
@@ -41,3 +39,13 @@ def concept_group_closure(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy(F.col("src").alias("group_id"), F.col("dst").alias("concept_node_id"))
         .agg(F.min("hops").alias("hops"))
     )
+
+
+def concept_group_members(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the concepts of each group and the groups that it is associated with."""
+    return group_members(read_graph(spark, data_dir))
+
+
+def concept_group_closure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Expand each group to every concept that chains of associations reach, with the fewest `hops` needed."""
+    return reachable_concepts(read_graph(spark, data_dir))

@@ -7,9 +7,8 @@ from tidemill.operators.distribution import join_per_key
 from tidemill.plans.graph.elements import all_edges, nodes, read_graph
 
 
-def graph_drink_matches(spark: SparkSession, data_dir: str, min_age: int = 18) -> DataFrame:
-    """Match adults with the drinks that they have any edge to, and count the adults who like each drink."""
-    graph = read_graph(spark, data_dir)
+def drink_matches(graph: DataFrame, min_age: int) -> DataFrame:
+    """Each person of at least that age and drink that they have edges to, with how many such persons like it."""
     adults = nodes(graph, "Person", "person_id").where(F.col("age") >= min_age)
     opinions = (
         all_edges(graph)
@@ -21,3 +20,8 @@ def graph_drink_matches(spark: SparkSession, data_dir: str, min_age: int = 18) -
     )
     fans = opinions.groupBy("drink_id").agg(F.count_if("likes").alias("liked_by"))
     return join_per_key(opinions, fans, ["drink_id"])
+
+
+def graph_drink_matches(spark: SparkSession, data_dir: str, min_age: int = 18) -> DataFrame:
+    """Match adults with the drinks that they have any edge to, and count the adults who like each drink."""
+    return drink_matches(read_graph(spark, data_dir), min_age)

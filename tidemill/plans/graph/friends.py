@@ -19,9 +19,8 @@ def _named_persons(graph: DataFrame, id_name: str, name: str) -> DataFrame:
     return nodes(graph, "Person", id_name).select(id_name, F.col("node_name").alias(name))
 
 
-def graph_friend_lists(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the friends of every person, one entry per edge, and count the edges that arrive at them."""
-    graph = read_graph(spark, data_dir)
+def friend_lists(graph: DataFrame) -> DataFrame:
+    """Per person: `friends`, with an entry per edge that leaves them, and the number of `incoming` edges."""
     links = friend_edges(graph).withColumnRenamed("dst", "friend_id")
     named_links = links.join(_named_persons(graph, "friend_id", "friend_name"), "friend_id")
     persons = _named_persons(graph, "person_id", "node_name")
@@ -29,17 +28,16 @@ def graph_friend_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_child_count(listed, "person_id", links, "friend_id", "incoming")
 
 
-def graph_friends_of_friends(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find everyone two friend edges away from each person, themselves and direct friends included."""
-    graph = read_graph(spark, data_dir)
+def friends_of_friends(graph: DataFrame) -> DataFrame:
+    """Each person and whoever two different friend edges lead to from them, with the number of such `paths`."""
     reached = two_hop_paths(friend_edges(graph)).withColumnsRenamed({"src": "person_id", "dst": "reached_id"})
     names = _named_persons(graph, "reached_id", "reached_name")
     return reached.join(names, "reached_id").select("person_id", "reached_id", "reached_name", "paths")
 
 
-def graph_friend_suggestions(spark: SparkSession, data_dir: str, count: int = 10) -> DataFrame:
-    """Suggest to each person the friends of friends who are not friends yet, most mutual friends first."""
-    return suggest_links(friend_edges(read_graph(spark, data_dir)), count).select(
+def friend_suggestions(graph: DataFrame, count: int) -> DataFrame:
+    """Each person's `count` friends of friends with the most mutual friends, leaving out those they have."""
+    return suggest_links(friend_edges(graph), count).select(
         F.col("src").alias("person_id"),
         F.col("rank").alias("suggestion_rank"),
         F.col("dst").alias("candidate_id"),
@@ -47,9 +45,8 @@ def graph_friend_suggestions(spark: SparkSession, data_dir: str, count: int = 10
     )
 
 
-def graph_friend_circles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Label each person with the smallest id among those linked to them by any chain of friendships."""
-    graph = read_graph(spark, data_dir)
+def friend_circles(graph: DataFrame) -> DataFrame:
+    """Each person's `circle_id` and `circle_size`. A person without friends is a circle of one."""
     members = (
         nodes(graph, "Person", "node")
         .join(connected_components(friend_edges(graph)), "node", "left")
@@ -57,3 +54,23 @@ def graph_friend_circles(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     circles = members.groupBy("leader").agg(F.min("person_id").alias("circle_id"), F.count("*").alias("circle_size"))
     return join_per_key(members, circles, ["leader"]).drop("leader")
+
+
+def graph_friend_lists(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the friends of every person, one entry per edge, and count the edges that arrive at them."""
+    return friend_lists(read_graph(spark, data_dir))
+
+
+def graph_friends_of_friends(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find everyone two friend edges away from each person, themselves and direct friends included."""
+    return friends_of_friends(read_graph(spark, data_dir))
+
+
+def graph_friend_suggestions(spark: SparkSession, data_dir: str, count: int = 10) -> DataFrame:
+    """Suggest to each person the friends of friends who are not friends yet, most mutual friends first."""
+    return friend_suggestions(read_graph(spark, data_dir), count)
+
+
+def graph_friend_circles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Label each person with the smallest id among those linked to them by any chain of friendships."""
+    return friend_circles(read_graph(spark, data_dir))

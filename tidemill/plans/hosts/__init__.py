@@ -1,5 +1,5 @@
 """Fleet-wide questions about the snapshots that a monitoring agent takes of each host.
 
-A snapshot is one row that holds the host's accounts, processes, sockets and so on as lists. Lists
-of one snapshot are matched within its row, so those joins need no shuffle.
+A snapshot is one row that holds the host's accounts, processes, sockets and so on as lists. Their
+ids mean something only within that snapshot.
 """

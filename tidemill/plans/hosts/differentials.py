@@ -56,10 +56,10 @@ def log_list_changes(snapshots: DataFrame, list_name: str, fields: Sequence[str]
     return read_or_empty(snapshots.sparkSession, results_log, changes.schema)
 
 
-def host_process_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+def host_process_changes(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Log the processes that appeared and disappeared on every host."""
-    results_log = new_folder(spark, "process-changes")
-    return log_list_changes(read_snapshots(spark, data_dir), "processes", PROCESS_FIELDS, results_log)
+    folder = folder or new_folder(spark, "process-changes")
+    return log_list_changes(read_snapshots(spark, data_dir), "processes", PROCESS_FIELDS, folder)
 
 
 def host_port_changes(spark: SparkSession, data_dir: str) -> DataFrame:

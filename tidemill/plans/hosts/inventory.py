@@ -22,13 +22,13 @@ def system_facts(snapshots: DataFrame) -> DataFrame:
 
 def primary_groups(snapshots: DataFrame) -> DataFrame:
     """Each account with the groups of its own snapshot that have its group id."""
-    pairs = matching_entries(snapshots, ["host_uuid"], "user_accounts", "user_groups", "gid")
+    pairs = matching_entries(snapshots, "user_accounts", "user_groups", "gid")
     return pairs.select("host_uuid", "entry.uid", "entry.username", "entry.gid", "match.groupname")
 
 
 def trusted_keys(snapshots: DataFrame) -> DataFrame:
     """Per host and user name: how many remote host keys the user trusts, and the smallest of them."""
-    pairs = matching_entries(snapshots, ["host_uuid"], "user_accounts", "known_hosts", "uid")
+    pairs = matching_entries(snapshots, "user_accounts", "known_hosts", "uid")
     return pairs.groupBy("host_uuid", "entry.username").agg(
         F.count("*").alias("key_count"), F.min("match.host_key").alias("host_key")
     )

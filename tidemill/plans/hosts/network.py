@@ -19,9 +19,9 @@ _SOCKET_FIELDS = (
 
 def port_owners(snapshots: DataFrame) -> DataFrame:
     """Each listening port with the processes of its own snapshot that have its process id."""
-    kept = ["snapshot_id", "host_uuid"]
-    pairs = matching_entries(snapshots, kept, "listening_ports", "processes", "pid")
-    return pairs.select(*kept, "entry.pid", "entry.port", "entry.protocol", "match.uid", "match.process_name")
+    return matching_entries(snapshots, "listening_ports", "processes", "pid").select(
+        "snapshot_id", "host_uuid", "entry.pid", "entry.port", "entry.protocol", "match.uid", "match.process_name"
+    )
 
 
 def hardware_address_counts(snapshots: DataFrame, more_than: int) -> DataFrame:

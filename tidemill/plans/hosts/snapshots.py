@@ -1,7 +1,5 @@
 """Choosing snapshots and unpacking their lists."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -44,11 +42,14 @@ def latest_snapshots(snapshots: DataFrame) -> DataFrame:
     return latest_per_key(snapshots, ["host_uuid"], SNAPSHOT_ORDER)
 
 
-def matching_entries(snapshots: DataFrame, kept: Sequence[str], first: str, second: str, field: str) -> DataFrame:
+def matching_entries(snapshots: DataFrame, first: str, second: str, field: str) -> DataFrame:
     """The entries of two lists of one snapshot that agree in `field`, as the structs `entry` and `match`."""
-    entries = snapshots.select(*kept, second, F.explode(first).alias("entry"))
-    matches = F.filter(second, lambda other: other[field] == F.col("entry")[field])
-    return entries.select(*kept, "entry", F.explode(matches).alias("match"))
+
+    def unpacked(list_name: str, name: str) -> DataFrame:
+        entries = snapshots.select("snapshot_id", "host_uuid", F.explode(list_name).alias(name))
+        return entries.withColumn("_key", F.col(name)[field])
+
+    return unpacked(first, "entry").join(unpacked(second, "match").drop("host_uuid"), ["snapshot_id", "_key"])
 
 
 def latest_user() -> Column:

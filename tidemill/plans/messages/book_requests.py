@@ -52,8 +52,8 @@ def upsert_requests(messages: DataFrame, table: KeyedTable, rejects: str) -> Dat
     return summary.select("request_uuid", "last.title", "last.email", "last.updated_at", "accepted", "rejected")
 
 
-def book_request_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+def book_request_upsert(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Insert or replace book requests by id, but only those with a valid e-mail address and a title."""
-    folder = new_folder(spark, "book-requests")
+    folder = folder or new_folder(spark, "book-requests")
     messages = read_messages(spark, data_dir, "book_requests")
     return upsert_requests(messages, request_table(spark, f"{folder}/table"), f"{folder}/rejects")

@@ -45,9 +45,14 @@ def export_field_records(lines: DataFrame, folder: str) -> None:
 
 
 def log_window_parse(
-    spark: SparkSession, data_dir: str, first_second: int = 1_740_981_600, last_second: int = 1_741_197_600
+    spark: SparkSession,
+    data_dir: str,
+    first_second: int = 1_740_981_600,
+    last_second: int = 1_741_197_600,
+    folder: str | None = None,
 ) -> DataFrame:
     """Query the log between two times, split each line into type and text, and export the result."""
+    folder = folder or new_folder(spark, "log-results")
     lines = search_log(read_deliveries(spark, data_dir, "logs"), first_second, last_second)
-    export_field_records(lines, new_folder(spark, "log-results"))
+    export_field_records(lines, folder)
     return lines

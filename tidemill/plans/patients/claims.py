@@ -24,6 +24,11 @@ def patient_occurrences(records: DataFrame) -> DataFrame:
     )
 
 
+def _patients_with(*fields: str) -> Column:
+    """The patients reduced to some fields. Taking those before exploding lets the scan skip the others."""
+    return F.arrays_zip(*[F.col(f"patients.{name}").alias(name) for name in fields])
+
+
 def _numbered_claims(kind: str) -> Column:
     def number(entry: Column, index: Column) -> Column:
         claim = F.struct(F.lit(kind).alias("kind"), (index + 1).alias("entry_no"), entry.alias("entry"))
@@ -56,7 +61,7 @@ def diagnosis_counts(records: DataFrame, concepts: DataFrame) -> DataFrame:
     """Per diagnosis code: its distinct patients, its span of dates, and its name from the lowest matching concept."""
     code = ["vocabulary_ref", "code"]
     counts = (
-        records.select(F.inline("patients"))
+        records.select(F.inline(_patients_with("patient_id", "dx")))
         .select("patient_id", F.inline("dx"))
         .dropna(subset=["patient_id", *code])
         .groupBy(code)
@@ -78,10 +83,7 @@ def look_up_groups(id_lists: DataFrame, records: DataFrame) -> DataFrame:
         .groupBy("file_path", F.col("line_text").alias("patient_id"))
         .agg(F.count("*").alias("listed"))
     )
-    # Taking the fields before exploding lets the scan skip the claims, which are most of the bytes.
-    identities = F.arrays_zip(
-        *[F.col(f"patients.{name}").alias(name) for name in ("patient_id", "birth_year", "zip2_cd")]
-    )
+    identities = _patients_with("patient_id", "birth_year", "zip2_cd")
     occurrences = patient_occurrences(records.withColumn("patients", identities))
     latest = latest_per_key(occurrences.select(*_OCCURRENCE, "encrypted_key", "patient.*"), ["patient_id"], _OCCURRENCE)
     return join_per_key(listed, latest, ["patient_id"], "inner").select(

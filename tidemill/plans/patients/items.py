@@ -54,9 +54,9 @@ def load_items(records: DataFrame, store: ItemStore, rejects: str) -> None:
     store.put(records)
 
 
-def patient_items_load(spark: SparkSession, data_dir: str) -> DataFrame:
+def patient_items_load(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Load `patient_records` into an item store and return the items that it then holds."""
-    folder = new_folder(spark, "patient-items")
+    folder = folder or new_folder(spark, "patient-items")
     store = ItemStore(spark, f"{folder}/items")
     load_items(read_table(spark, data_dir, "patient_records"), store, f"{folder}/rejects")
     return store.read().select(ITEM_KEY, "source_file", "row_no", "patients")

@@ -35,6 +35,7 @@ def export_index_documents(report: DataFrame, folder: str, batch_bytes: int = UP
     return documents
 
 
-def facility_index_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+def facility_index_documents(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Build the search-index document of every facility in the provider report."""
-    return export_index_documents(read_table(spark, data_dir, "provider_report"), new_folder(spark, "index-batches"))
+    folder = folder or new_folder(spark, "index-batches")
+    return export_index_documents(read_table(spark, data_dir, "provider_report"), folder)

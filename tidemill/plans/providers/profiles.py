@@ -45,14 +45,16 @@ def export_row_null_counts(table: DataFrame, folder: str) -> DataFrame:
     return _exported(spread(table).withColumn("null_fields", missing), folder)
 
 
-def provider_null_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+def provider_null_columns(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """List the columns of the provider report that hold nulls, most nulls first."""
-    return export_null_columns(read_table(spark, data_dir, "provider_report"), new_folder(spark, "null-columns"))
+    folder = folder or new_folder(spark, "null-columns")
+    return export_null_columns(read_table(spark, data_dir, "provider_report"), folder)
 
 
-def provider_row_null_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def provider_row_null_counts(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Add to every provider row the number of its missing fields."""
-    return export_row_null_counts(read_table(spark, data_dir, "provider_report"), new_folder(spark, "null-rows"))
+    folder = folder or new_folder(spark, "null-rows")
+    return export_row_null_counts(read_table(spark, data_dir, "provider_report"), folder)
 
 
 def provider_duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:

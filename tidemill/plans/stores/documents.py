@@ -100,9 +100,10 @@ def abilities(documents: DataFrame) -> DataFrame:
     )
 
 
-def documents_merged(spark: SparkSession, data_dir: str) -> DataFrame:
+def documents_merged(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Store the current documents whole, and present their differing fields as one relation."""
-    table = VersionedTable(spark, new_folder(spark, "documents"))
+    folder = folder or new_folder(spark, "documents")
+    table = VersionedTable(spark, folder)
     table.replace(current_documents(writes_to(spark, data_dir, "docs")))
     return merged_view(table.read())
 

@@ -81,10 +81,10 @@ def merge_persons(persons: DataFrame, writes: DataFrame, target: VersionedTable,
     target.replace(changed.where(F.col("effect") != "deleted").drop("effect"))
 
 
-def person_changes_apply(spark: SparkSession, data_dir: str) -> DataFrame:
+def person_changes_apply(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Apply the logged person changes to the Person nodes of the graph and return the merged table."""
+    folder = folder or new_folder(spark, "persons")
     persons = nodes(read_graph(spark, data_dir), "Person", "person_id")
-    folder = new_folder(spark, "persons")
     table = VersionedTable(spark, f"{folder}/table")
     merge_persons(persons, writes_to(spark, data_dir, "persons"), table, f"{folder}/report")
     return table.read()

@@ -28,8 +28,9 @@ def store_rows(writes: DataFrame, table: VersionedTable) -> None:
     table.replace(current_cells(writes).groupBy("item_key").agg(cells.alias("cells")).orderBy("item_key"))
 
 
-def wide_row_scan(spark: SparkSession, data_dir: str, prefix: str = "row") -> DataFrame:
+def wide_row_scan(spark: SparkSession, data_dir: str, prefix: str = "row", folder: str | None = None) -> DataFrame:
     """Build the wide-column table from cell writes and row deletes, and scan it by key prefix."""
-    table = VersionedTable(spark, new_folder(spark, "wide-rows"))
+    folder = folder or new_folder(spark, "wide-rows")
+    table = VersionedTable(spark, folder)
     store_rows(writes_to(spark, data_dir, "cells"), table)
     return table.read().where(F.col("item_key").startswith(prefix))

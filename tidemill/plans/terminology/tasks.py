@@ -62,7 +62,9 @@ def submit_tasks(files: DataFrame, run_time: datetime, task_table: str, queue: s
     return read_or_empty(spark, task_table, TASK_SCHEMA)
 
 
-def task_submit(spark: SparkSession, data_dir: str, run_time: datetime = datetime(2025, 3, 6, tzinfo=UTC)) -> DataFrame:
+def task_submit(
+    spark: SparkSession, data_dir: str, run_time: datetime = datetime(2025, 3, 6, tzinfo=UTC), folder: str | None = None
+) -> DataFrame:
     """Create and announce one load task per stored vocabulary or concept file."""
-    folder = new_folder(spark, "tasks")
+    folder = folder or new_folder(spark, "tasks")
     return submit_tasks(read_table(spark, data_dir, "stored_files"), run_time, f"{folder}/table", f"{folder}/queue")

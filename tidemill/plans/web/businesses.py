@@ -41,8 +41,13 @@ def profile_businesses(sites: DataFrame, analyst: AnswerStore) -> DataFrame:
 
 
 def site_business_analysis(
-    spark: SparkSession, data_dir: str, load_model: ModelLoader, quota: Quota = Quota(texts_per_request=1)
+    spark: SparkSession,
+    data_dir: str,
+    load_model: ModelLoader,
+    quota: Quota = Quota(texts_per_request=1),
+    folder: str | None = None,
 ) -> DataFrame:
     """Describe the industry, business model, audience and main products of every site in `pages`."""
-    analyst = AnswerStore(load_model, new_folder(spark, "answers"), quota)
+    folder = folder or new_folder(spark, "answers")
+    analyst = AnswerStore(load_model, folder, quota)
     return profile_businesses(site_markdown(spark, data_dir), analyst)

@@ -38,7 +38,7 @@ def tournaments(pages: DataFrame) -> DataFrame:
     """One row per page and tournament, numbered from 1, with its `matches` in page order.
 
     Matches above the first header form the nameless tournament 0. A page is cut at its header rows,
-    so matches find their tournament without a window or a shuffle.
+    so matches find their tournament without a window, and the sections can be parsed anywhere.
     """
     page = markup.without_hidden(decode_text(F.col("file_bytes")))
     sections = F.split(page, markup.opening_tag("tr", "tournament"))
@@ -47,7 +47,7 @@ def tournaments(pages: DataFrame) -> DataFrame:
     name = F.when(is_named, _cell_text(header, "nation", "a"))
     matches = F.transform(markup.repeated_contents(section, "tr", "match"), _match)
     return (
-        pages.select("file_path", F.posexplode(sections).alias("tournament_no", "section"))
+        spread(pages.select("file_path", F.posexplode(sections).alias("tournament_no", "section")))
         .select("file_path", "tournament_no", unpack(F.struct(name.alias("name"), matches.alias("matches"))))
         .where(is_named | (F.size("matches") > 0))
         .select(
@@ -61,11 +61,12 @@ def tournaments(pages: DataFrame) -> DataFrame:
 
 def export_tournaments(pages: DataFrame, folder: str) -> DataFrame:
     """Write the tournaments as nested JSON records, and return that export."""
-    records = tournaments(spread(pages))
+    records = tournaments(pages)
     write_json(records, folder)
     return read_json(pages.sparkSession, folder, records.schema)
 
 
-def score_pages_parse(spark: SparkSession, data_dir: str) -> DataFrame:
+def score_pages_parse(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Parse the result pages under `scores/` into tournaments with their matches."""
-    return export_tournaments(stored_files(spark, data_dir, "scores/"), new_folder(spark, "tournaments"))
+    folder = folder or new_folder(spark, "tournaments")
+    return export_tournaments(stored_files(spark, data_dir, "scores/"), folder)

@@ -59,6 +59,19 @@ def site_texts(pages: DataFrame, limit: int = PAGES_PER_SITE) -> DataFrame:
     )
 
 
+def text_blocks(pages: DataFrame, elements: Sequence[str]) -> DataFrame:
+    """The readable `text` of each `element` of those kinds, with its `element_no` among its kind on its page."""
+    contents = [F.struct(F.lit(name), markup.repeated_contents(F.col("visible"), name)) for name in elements]
+    text = markup.plain_text(F.col("content"))
+    return (
+        spread(pages.select("page_id", "html"))
+        .select("page_id", markup.without_hidden(F.col("html")).alias("visible"))
+        .select("page_id", F.inline(F.array(*contents)).alias("element", "contents"))
+        .select("page_id", "element", F.posexplode("contents").alias("position", "content"))
+        .select("page_id", "element", (F.col("position") + 1).alias("element_no"), text.alias("text"))
+    )
+
+
 def crawl_scope(spark: SparkSession, data_dir: str, start_path: str = "/en/") -> DataFrame:
     """For every site, choose at most 20 stored pages below its start address."""
     return pages_in_scope(read_table(spark, data_dir, "pages"), start_path)
@@ -71,16 +84,4 @@ def site_markdown(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def page_text_blocks(spark: SparkSession, data_dir: str, elements: Sequence[str] = ("h1", "li", "p")) -> DataFrame:
     """Turn the headings, list items and paragraphs of every page into rows, numbered per kind of element."""
-    contents = [F.struct(F.lit(name), markup.repeated_contents(F.col("visible"), name)) for name in elements]
-    return (
-        spread(read_table(spark, data_dir, "pages").select("page_id", "html"))
-        .select("page_id", markup.without_hidden(F.col("html")).alias("visible"))
-        .select("page_id", F.inline(F.array(*contents)).alias("element", "contents"))
-        .select("page_id", "element", F.posexplode("contents").alias("position", "content"))
-        .select(
-            "page_id",
-            "element",
-            (F.col("position") + 1).alias("element_no"),
-            markup.plain_text(F.col("content")).alias("text"),
-        )
-    )
+    return text_blocks(read_table(spark, data_dir, "pages"), elements)

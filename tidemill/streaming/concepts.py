@@ -4,7 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tidemill.plans.terminology.concepts import CONCEPT_ATTRIBUTES, CONCEPT_FIELDS, CONCEPT_KEY, concept_records
+from tidemill.plans.terminology.concepts import (
+    CONCEPT_ATTRIBUTES,
+    CONCEPT_FIELDS,
+    CONCEPT_KEY,
+    concept_records,
+    distinct_concepts,
+)
 from tidemill.plans.terminology.releases import complete, rejections
 from tidemill.sources.versioned import KeyedTable
 from tidemill.streaming.runner import for_each_batch, write_batch
@@ -26,7 +32,8 @@ def concept_table(spark: SparkSession, path: str, initial: DataFrame | None = No
     """
     table = KeyedTable(spark, path, _newest_versions)
     if initial is not None and not table.exists():
-        table.upsert(initial.withColumns({name: F.lit(None).cast(kind) for name, kind in _PROVENANCE.items()}))
+        no_provenance = {name: F.lit(None).cast(kind) for name, kind in _PROVENANCE.items()}
+        table.replace(distinct_concepts(initial).withColumns(no_provenance))
     return table
 
 

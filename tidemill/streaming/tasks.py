@@ -8,6 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tidemill.operators.distribution import join_per_key
 from tidemill.operators.filters import with_keys
+from tidemill.operators.ranking import latest_per_key
 from tidemill.plans.terminology.tasks import TASK_STATUSES
 from tidemill.plans.terminology.vocabularies import VocabularyTable, from_faultless_files, vocabulary_records
 from tidemill.sources.messages import deliveries_of, each_once, with_string_fields
@@ -78,6 +79,14 @@ def task_results(spark: SparkSession, output: str) -> DataFrame:
     return read_batches(spark, f"{output}/results", _RESULT_SCHEMA).unionByName(rejected, allowMissingColumns=True)
 
 
+def with_outcomes(registered: DataFrame, results: DataFrame) -> DataFrame:
+    """The registered tasks with the status and time of their latest result; those without one stay Pending."""
+    latest = latest_per_key(results.dropna(subset="task_uuid"), ["task_uuid"], ["last_update_date", "message_id"])
+    outcomes = latest.select("task_uuid", "status", "last_update_date")
+    tasks = registered.select("task_uuid", "file_id", "document_type", "created_at")
+    return tasks.join(outcomes, "task_uuid", "left").fillna({"status": "Pending"})
+
+
 def status_table(spark: SparkSession, path: str) -> KeyedTable:
     """Per task, its first `registration` and its latest `progress` event."""
 
