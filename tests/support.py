@@ -6,7 +6,6 @@ import json
 import math
 import string
 from collections.abc import Iterable, Mapping
-from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
@@ -158,16 +157,3 @@ def final_plan(result: DataFrame) -> str:
     """The physical plan that adaptive execution settles on when the result is computed."""
     result.collect()
     return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
-
-
-@contextmanager
-def settings(spark, values: Mapping[str, object]):
-    """Change session settings for the length of a block."""
-    before = {name: spark.conf.get(name) for name in values}
-    for name, value in values.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            spark.conf.set(name, value)

@@ -9,6 +9,7 @@ import pytest
 from tests.support import assert_rows, final_plan, rows_of, table_rows
 from tidemill.operators.nearest import leading_pairs, nearest
 from tidemill.plans.articles import collection, scoring, vector_index, vector_search
+from tidemill.sources.tables import read_table
 from tidemill.sources.versioned import VersionedTable
 
 VECTOR_SCHEMA = "ref_id string, dense_vector array<float>"
@@ -61,6 +62,13 @@ def test_article_collection_load(spark, data_dir):
     assert_rows(collection.article_collection_load(spark, data_dir), expected)
 
 
+def test_replaced_submissions_are_dropped_without_a_shuffle(spark, data_dir):
+    submissions = read_table(spark, data_dir, "articles").dropna(subset="ref_id")
+    remaining = collection.without_replaced(submissions).select("ref_id", "insert_seq")
+    assert_rows(remaining, dict(rows_of(submissions.select("ref_id", "insert_seq"))).items())
+    assert "hashpartitioning" not in final_plan(remaining)
+
+
 def test_a_rejected_submission_does_not_replace_a_stored_one(spark, tmp_path):
     vectors = [padded(1.0), padded(), padded(None), padded(math.nan), padded(-math.inf), [1.0], None]
     rows = [{"insert_seq": no, "ref_id": "a", "dense_vector": vector} for no, vector in enumerate(vectors)]

@@ -11,9 +11,10 @@ import numpy as np
 import pytest
 from pyspark.sql.types import DoubleType, StructField
 
-from tests.support import assert_rows, documents_of, rows_of, settings
+from tests.support import assert_rows, documents_of, rows_of
 from tidemill import models
 from tidemill.operators.models import AnswerStore, Quota, apply_model
+from tidemill.session import temporary_settings
 
 WORDS = ["[UNK]", "[CLS]", "red", "blue"]
 
@@ -86,7 +87,7 @@ def test_answers_saved_before_a_stop_are_not_asked_for_again(spark, tmp_path):
             raise RuntimeError("A stop made up for the test.")
         return lambda texts: [[1.0, 1.0]] * len(texts)
 
-    several_waves = settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False})
+    several_waves = temporary_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False})
     with several_waves, pytest.raises(Exception, match="made up for the test"):
         AnswerStore(load_until_something_is_saved, str(table), quota).with_embeddings(documents, "text")
     embedded = AnswerStore(model_marked(2.0), str(table), quota).with_embeddings(documents, "text")

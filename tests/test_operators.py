@@ -8,13 +8,14 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tests.support import assert_rows, final_plan, rows_of, settings
+from tests.support import assert_rows, final_plan, rows_of
 from tidemill.operators import changes, paging, profiling
 from tidemill.operators.distribution import TILE, join_per_key, tile
 from tidemill.operators.filters import equal_where_given, with_keys
 from tidemill.operators.numbering import number_rows
 from tidemill.operators.ranking import latest_per_key
 from tidemill.operators.sequences import with_previous
+from tidemill.session import temporary_settings
 from tidemill.sources.versioned import VersionedTable
 
 
@@ -31,7 +32,7 @@ def stored(spark, tmp_path):
 
 
 def test_row_numbers_have_no_gaps_and_copies_span_partitions(spark, skewed):
-    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
+    with temporary_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
         numbered = number_rows(skewed.select("key"), ["key"], "no", start=0)
     assert_rows(numbered, [(key, no) for no, (key,) in enumerate(rows_of(skewed.select("key")))])
     assert max(Counter(rows_of(numbered.select(F.input_file_name()))).values()) < 7000
@@ -48,7 +49,7 @@ def test_a_hot_key_is_split_when_its_aggregate_is_joined_back(spark, skewed):
         "spark.sql.adaptive.skewJoin.skewedPartitionFactor": 2,
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": 1000,
     }
-    with settings(spark, small_thresholds):
+    with temporary_settings(spark, small_thresholds):
         joined = join_per_key(skewed, skewed.groupBy("key").count(), ["key"])
         assert "skew=true" in final_plan(joined)
     assert_rows(joined.groupBy("count").agg(F.count("*")), [(10_000, 10_000), (1, 20_000)])

@@ -5,15 +5,15 @@ import re
 
 import pytest
 
-from tests.support import settings
 from tidemill.plans.catalog import named_queries
+from tidemill.session import temporary_settings
 
 QUERIES = named_queries()
 READ_ONLY = [name for name, query in QUERIES.items() if "folder" not in inspect.signature(query).parameters]
 
 
 def initial_plan(spark, data_dir: str, name: str) -> str:
-    with settings(spark, {"spark.sql.maxMetadataStringLength": 10_000}):
+    with temporary_settings(spark, {"spark.sql.maxMetadataStringLength": 10_000}):
         return QUERIES[name](spark, data_dir)._jdf.queryExecution().executedPlan().toString()
 
 

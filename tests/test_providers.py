@@ -3,6 +3,8 @@
 import json
 from collections import Counter
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from tests.support import assert_rows, rows_of, table_rows
@@ -44,6 +46,17 @@ def test_samples_ignore_order_and_repeats_and_favour_no_range(spark):
     assert all(200 <= count <= 300 for count in Counter(value // 2500 for _, value in drawn).values())
 
 
+@pytest.mark.parametrize("has_statistics", [True, False])
+def test_null_counts_need_only_the_footer_where_it_has_statistics(spark, tmp_path, has_statistics):
+    table, file = pa.table({"a": [1, None, None], "b": ["", None, "x"], "c": [1.0] * 3}), tmp_path / "wide.parquet"
+    pq.write_table(table, file, row_group_size=2, write_statistics=has_statistics)
+    if has_statistics:
+        # Damage made up for the test: any reading of the first data page fails.
+        file.write_bytes(b"PAR1" + b"\xff" * 20 + file.read_bytes()[24:])
+    counts = profiles.export_null_columns(spark, str(tmp_path), "wide", f"{tmp_path}/out")
+    assert_rows(counts, [("a", 2, 1), ("b", 1, 2)])
+
+
 def test_provider_column_cardinality(spark, data_dir):
     report, profile = table_rows(data_dir, "provider_report"), rows_of(
         profiles.provider_column_cardinality(spark, data_dir)

@@ -16,15 +16,18 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
+def is_small(rows: DataFrame) -> bool:
+    """Whether the rows are so few for this cluster that shuffling them costs next to nothing."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return not rows.isStreaming and estimated_bytes(rows) <= cores * _SMALL_BYTES_PER_CORE
+
+
 def spread(rows: DataFrame) -> DataFrame:
     """Share a small input among all cores, ahead of costly work on each row.
 
     Large inputs already have many splits and are returned as they are, without a shuffle.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    if rows.isStreaming or estimated_bytes(rows) > cores * _SMALL_BYTES_PER_CORE:
-        return rows
-    return rows.repartition(cores)
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism) if is_small(rows) else rows
 
 
 def join_per_key(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:

@@ -1,6 +1,9 @@
-"""Completeness and uniqueness profiles of wide tables, each in a single scan."""
+"""Completeness and uniqueness profiles of wide tables, each in a single scan.
 
-from collections.abc import Callable, Sequence
+Expressions over all columns are written as SQL text, which reaches the JVM in one call however wide the table is.
+"""
+
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,47 +12,52 @@ from pyspark.sql.types import DoubleType, FloatType
 from tidemill.operators.ranking import top_overall
 
 # 2^14 registers give distinct estimates a standard error of about 0.8%.
-_SKETCH_BITS = 14
+_SKETCH = "hll_sketch_agg(CASE WHEN {0} IS NOT NULL THEN xxhash64({0}) END, 14)"
+
+# A merged sketch is estimated from its registers alone, so row order cannot change the answer.
+_DISTINCT_ESTIMATE = f"hll_sketch_estimate(hll_union({_SKETCH}, {_SKETCH}))"
+
+
+def _quoted(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
 
 
 def column_named(name: str) -> Column:
     """The column of exactly this name, even if it holds dots or backquotes."""
-    return F.col("`" + name.replace("`", "``") + "`")
+    return F.col(_quoted(name))
 
 
-def _sum_of(addends: Sequence[Column]) -> Column:
+def _sum_of(addends: Sequence[str]) -> str:
     """Add pairwise, so that thousands of columns still make a shallow expression."""
     if len(addends) == 1:
         return addends[0]
     middle = len(addends) // 2
-    return _sum_of(addends[:middle]) + _sum_of(addends[middle:])
+    return f"({_sum_of(addends[:middle])} + {_sum_of(addends[middle:])})"
 
 
 def missing_count(table: DataFrame, nan_is_missing: bool = False) -> Column:
     """The number of a row's columns that are null, or also NaN if asked."""
     flags = []
     for field in table.schema:
-        value = column_named(field.name)
+        value = _quoted(field.name)
         counts_nan = nan_is_missing and isinstance(field.dataType, (DoubleType, FloatType))
-        flags.append((value.isNull() | F.isnan(value) if counts_nan else value.isNull()).cast("int"))
-    return _sum_of(flags)
-
-
-def _per_column(table: DataFrame, **measures: Callable[[Column], Column]) -> DataFrame:
-    """Aggregate all columns at once and turn the one result row into a row per column."""
-    profiles = [
-        F.struct(
-            F.lit(name).alias("column_name"),
-            *[measure(column_named(name)).alias(label) for label, measure in measures.items()],
-        )
-        for name in table.columns
+        flags.append(f"int(isnull({value}) OR isnan({value}))" if counts_nan else f"int(isnull({value}))")
+    return F.expr(_sum_of(flags))
+
+
+def _per_column(table: DataFrame, **measures: str) -> DataFrame:
+    """A row per column with its `measures`, SQL aggregates in which `{0}` stands for the column."""
+    lists = [
+        F.expr(f"array({', '.join(measure.format(_quoted(name)) for name in table.columns)})").alias(label)
+        for label, measure in measures.items()
     ]
-    return table.agg(F.array(*profiles).alias("profiles")).select(F.inline("profiles"))
+    names = F.lit(table.columns).alias("column_name")
+    return table.agg(names, *lists).select(F.inline(F.arrays_zip("column_name", *measures)))
 
 
 def null_columns(table: DataFrame) -> DataFrame:
     """The columns that hold nulls, with `null_count` and `null_rank`, most nulls first."""
-    counts = _per_column(table, null_count=lambda value: F.count("*") - F.count(value)).where("null_count > 0")
+    counts = _per_column(table, null_count="count(*) - count({0})").where("null_count > 0")
     ranked = top_overall(counts, [F.desc("null_count"), "column_name"], len(table.columns), "null_rank")
     return ranked.select("column_name", "null_count", "null_rank")
 
@@ -60,15 +68,9 @@ def null_histogram(table: DataFrame) -> DataFrame:
     return counts.withColumn("field_count", F.lit(len(table.columns)))
 
 
-def _distinct_estimate(value: Column) -> Column:
-    sketch = F.hll_sketch_agg(F.when(value.isNotNull(), F.xxhash64(value)), _SKETCH_BITS)
-    # A merged sketch is estimated from its registers alone, so row order cannot change the answer.
-    return F.hll_sketch_estimate(F.hll_union(sketch, sketch))
-
-
 def column_cardinality(table: DataFrame) -> DataFrame:
     """Each column's exact `filled_count` and approximate number of distinct values."""
-    return _per_column(table, filled_count=F.count, distinct_estimate=_distinct_estimate)
+    return _per_column(table, filled_count="count({0})", distinct_estimate=_DISTINCT_ESTIMATE)
 
 
 def row_counts(table: DataFrame, column: str) -> DataFrame:

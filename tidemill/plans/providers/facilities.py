@@ -10,27 +10,39 @@ from tidemill.workspace import new_folder
 
 UPLOAD_BATCH_BYTES = 5_000_000
 
-
-def facility_members(report: DataFrame) -> DataFrame:
-    """The distinct `facility_id` and `npi` pairs; `npi` is null for providers without a registry number."""
-    pairs = report.select(F.col("hcp_overview_loc_pl_id").alias("facility_id"), F.col("hcp_overview_npi").alias("npi"))
-    return pairs.where(F.col("facility_id").isNotNull()).distinct()
-
-
-def index_documents(members: DataFrame) -> DataFrame:
-    """One `add` document per facility, with all its registry numbers in ascending order in one text field."""
-    numbers = members.groupBy("facility_id").agg(sorted_list("npi").alias("numbers"))
-    npis = F.array_join(F.col("numbers").cast("array<string>"), " ")
+# A range holds at most 2^20 registry numbers.
+_RANGE_BITS = 20
+
+
+def facility_numbers(report: DataFrame) -> DataFrame:
+    """Per `facility_id`: `npi_count` distinct registry numbers, ascending and separated by spaces, as `npis`.
+
+    Each range of numbers is sorted and spelled out on its own, so the task that finishes a huge
+    facility only joins the pieces of its text.
+    """
+    npi, numbers = F.col("hcp_overview_npi"), F.col("numbers")
+    text = F.when(F.size(numbers) > 0, F.array_join(numbers.cast("array<string>"), " "))
+    pieces = sorted_list(F.struct("range_no", text.alias("text")))["text"]
+    return (
+        report.withColumnRenamed("hcp_overview_loc_pl_id", "facility_id")
+        .groupBy("facility_id", F.shiftright(npi, _RANGE_BITS).alias("range_no"))
+        .agg(F.sort_array(F.collect_set(npi)).alias("numbers"))
+        .where(F.col("facility_id").isNotNull())
+        .groupBy("facility_id")
+        .agg(F.sum(F.size(numbers)).alias("npi_count"), F.concat_ws(" ", pieces).alias("npis"))
+    )
+
+
+def index_documents(facilities: DataFrame) -> DataFrame:
+    """Add each facility's `document`: the JSON request that adds it to the index."""
     fields = F.struct(F.col("facility_id").cast("string").alias("hcoplid"), F.col("npis").alias("npis1"))
     document = F.struct(F.lit("add").alias("type"), F.col("facility_id").alias("id"), fields.alias("fields"))
-    return numbers.select(
-        "facility_id", F.size("numbers").cast("bigint").alias("npi_count"), npis.alias("npis")
-    ).withColumn("document", F.to_json(document))
+    return facilities.withColumn("document", F.to_json(document))
 
 
 def export_index_documents(report: DataFrame, folder: str, batch_bytes: int = UPLOAD_BATCH_BYTES) -> DataFrame:
     """Write the facility documents as JSON arrays sized for one upload each, and return the documents."""
-    documents = index_documents(facility_members(report))
+    documents = index_documents(facility_numbers(report))
     write_json_batches(documents.select("document"), folder, batch_bytes)
     return documents
 

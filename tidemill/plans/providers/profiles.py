@@ -10,7 +10,7 @@ from tidemill.operators import profiling
 from tidemill.operators.distribution import spread
 from tidemill.plans.providers.extracts import PROVIDER_KEY
 from tidemill.sources.exports import read_csv, write_csv
-from tidemill.sources.tables import read_table
+from tidemill.sources.tables import read_table, with_footer_counts
 from tidemill.workspace import new_folder
 
 WIDE_TABLES = ("provider_report", "concepts", "vehicle_positions")
@@ -29,26 +29,23 @@ def _by_table(profiles: Mapping[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, named)
 
 
-def _exported(rows: DataFrame, folder: str) -> DataFrame:
-    write_csv(rows, folder)
-    return read_csv(rows.sparkSession, folder, rows.schema)
-
-
-def export_null_columns(table: DataFrame, folder: str) -> DataFrame:
+def export_null_columns(spark: SparkSession, data_dir: str, table: str, folder: str) -> DataFrame:
     """Write the null count of each column that has nulls as CSV, and return that export."""
-    return _exported(profiling.null_columns(table), folder)
+    with_footer_counts(spark, lambda: write_csv(profiling.null_columns(read_table(spark, data_dir, table)), folder))
+    return read_csv(spark, folder, "column_name string, null_count bigint, null_rank int")
 
 
 def export_row_null_counts(table: DataFrame, folder: str) -> DataFrame:
     """Write every row with `null_fields`, its number of null or NaN values, as CSV, and return that export."""
-    missing = profiling.missing_count(table, nan_is_missing=True)
-    return _exported(spread(table).withColumn("null_fields", missing), folder)
+    rows = spread(table).withColumn("null_fields", profiling.missing_count(table, nan_is_missing=True))
+    write_csv(rows, folder)
+    return read_csv(table.sparkSession, folder, rows.schema)
 
 
 def provider_null_columns(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """List the columns of the provider report that hold nulls, most nulls first."""
     folder = folder or new_folder(spark, "null-columns")
-    return export_null_columns(read_table(spark, data_dir, "provider_report"), folder)
+    return export_null_columns(spark, data_dir, "provider_report", folder)
 
 
 def provider_row_null_counts(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:

@@ -1,6 +1,7 @@
-"""Spark session settings. Each applies only where the session has not made a choice of its own."""
+"""Spark session settings. A lasting one applies only where the session has not made a choice of its own."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -22,8 +23,14 @@ OWN_SESSION_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
-# These cannot change once a session runs. Capturing Python call sites slows the building of wide plans.
-_START_SETTINGS = {"spark.ui.enabled": "false", "spark.python.sql.dataFrameDebugging.enabled": "false"}
+# These cannot change once a session runs.
+_START_SETTINGS = {
+    "spark.ui.enabled": "false",
+    # Capturing Python call sites slows the building of wide plans.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # One batch of a loading stream generates more classes than Spark keeps by default.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
 
 
 def _set_where_unset(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
@@ -38,6 +45,22 @@ def prepare(spark: SparkSession) -> SparkSession:
     return _set_where_unset(spark, JOB_SETTINGS)
 
 
+@contextmanager
+def temporary_settings(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[None]:
+    """Change session settings for the length of a block."""
+    before = {name: spark.conf.get(name, None) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
 def build_session(
     app_name: str = "tidemill", master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:

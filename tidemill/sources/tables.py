@@ -4,17 +4,23 @@ A `data_dir` is either a folder in which each table is a file or folder `NAME.pa
 the session's catalog, written like `catalog:main.warehouse`.
 """
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tidemill.session import prepare
+from tidemill.session import prepare, temporary_settings
 from tidemill.sources import filesystem
 
 _CATALOG = "catalog:"
 _SUFFIX = ".parquet"
 
+# Only the newer of Spark's two Parquet readers can count from footers.
+_FOOTER_COUNTS = "spark.sql.parquet.aggregatePushdown"
+_OLDER_READERS = "spark.sql.sources.useV1SourceList"
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table of that name in `data_dir`."""
@@ -23,6 +29,21 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return prepare(spark).read.parquet(f"{data_dir}/{name}{_SUFFIX}")
 
 
+def with_footer_counts(spark: SparkSession, job: Callable[[], None]) -> None:
+    """Run a job that opens Parquet tables and counts their rows or values, letting Spark answer from file footers.
+
+    No data is read then. If some file was written without statistics, the job is run again with a scan.
+    """
+    older_readers = [name for name in spark.conf.get(_OLDER_READERS).split(",") if name != "parquet"]
+    try:
+        with temporary_settings(spark, {_FOOTER_COUNTS: True, _OLDER_READERS: ",".join(older_readers)}):
+            job()
+    except (Py4JJavaError, PySparkException) as error:
+        if _FOOTER_COUNTS not in str(error):
+            raise
+        job()
+
+
 def read_or_empty(spark: SparkSession, folder: str, schema: StructType | str) -> DataFrame:
     """A Parquet table, or no rows if nothing has been written to it yet."""
     if filesystem.exists(spark, folder):
