@@ -127,6 +127,6 @@ def test_items_of_any_schema_load_the_same_twice(spark, tmp_path):
     records.coalesce(1).write.parquet(f"{tmp_path}/in")
     store = items.ItemStore(spark, f"{tmp_path}/store")
     for _ in range(2):
-        items.load_items(items.read_record_files(spark, [f"{tmp_path}/in"]), store, f"{tmp_path}/rejects")
+        items.load_items(items.read_record_files(spark, f"{tmp_path}/in"), store, f"{tmp_path}/rejects")
         assert_rows(store.read().drop("source_file"), [("k", "10", '{"a":10}', "/w==", "11")])
     assert spark.read.parquet(f"{tmp_path}/rejects").count() == 2

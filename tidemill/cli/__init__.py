@@ -38,8 +38,9 @@ def build_parser() -> argparse.ArgumentParser:
         about = inspect.getdoc(function)
         subparser = subparsers.add_parser(name, help=about.splitlines()[0], description=about)
         subparser.set_defaults(command=function)
-        for parameter in list(inspect.signature(function).parameters.values())[1:]:
-            _add_parameter(subparser, parameter)
+        for parameter in inspect.signature(function).parameters.values():
+            if parameter.name != "spark":
+                _add_parameter(subparser, parameter)
     return parser
 
 
@@ -47,6 +48,9 @@ def main(argv: Sequence[str] | None = None) -> None:
     """Run one command, and remove its intermediate tables afterwards."""
     arguments = vars(build_parser().parse_args(argv))
     command = arguments.pop("command")
+    if "spark" not in inspect.signature(command).parameters:
+        command(**arguments)
+        return
     spark = build_session(f"tidemill {command.__name__}")
     with scratch_scope(spark):
         command(spark, **arguments)

@@ -8,6 +8,7 @@ from tidemill.cli.arguments import database_from, deliver, text_of
 from tidemill.plans.patients import items
 from tidemill.plans.terminology import concepts, tasks, vocabularies
 from tidemill.plans.transit import positions, statistics
+from tidemill.sources.delimited import TextLayout
 from tidemill.sources.files import archive_folder, read_folder
 from tidemill.sources.versioned import VersionedTable
 
@@ -17,9 +18,15 @@ def archive_files(spark: SparkSession, folder: str, data_dir: str) -> None:
     archive_folder(spark, folder, data_dir)
 
 
-def load_positions(spark: SparkSession, folder: str, target: str, database: str | None = None) -> None:
-    """Append position files to the reports table: a Parquet folder, or a table of the database in a JSON file."""
-    positions.load_positions(spark, folder, target, database_from(database) if database else None)
+def load_positions(
+    spark: SparkSession, folder: str, target: str, database: str | None = None, single_line: bool = False
+) -> None:
+    """Append position files to the reports table: a Parquet folder, or a table of the database in a JSON file.
+
+    Saying that every record is a single line lets many tasks share one large file.
+    """
+    layout = TextLayout(quoted_line_breaks=not single_line)
+    positions.load_positions(spark, folder, target, database_from(database) if database else None, layout)
 
 
 def transit_statistics(spark: SparkSession, config_file: str) -> None:
@@ -64,7 +71,7 @@ def submit_tasks(spark: SparkSession, uploads: str, task_table: str, queue: str,
 
 def load_items(spark: SparkSession, files: str, store: str, rejects: str, key: str = items.ITEM_KEY) -> None:
     """Put the rows of Parquet files into a keyed store as text."""
-    items.load_items(items.read_record_files(spark, [files]), items.ItemStore(spark, store, key), rejects)
+    items.load_items(items.read_record_files(spark, files), items.ItemStore(spark, store, key), rejects)
 
 
 COMMANDS = (

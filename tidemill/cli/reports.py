@@ -20,7 +20,7 @@ from tidemill.sources.files import read_folder
 from tidemill.sources.tables import read_table, run_sql
 
 
-def list_queries(spark: SparkSession) -> None:
+def list_queries() -> None:
     """List the named queries and what each does."""
     for name, function in sorted(named_queries().items()):
         print(f"{name}: {function.__doc__.splitlines()[0]}")

@@ -13,7 +13,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from tidemill.cli.arguments import deliver
 from tidemill.plans.hosts.snapshots import SNAPSHOT_SCHEMA
 from tidemill.plans.messages.routing import LOG_BINDINGS
-from tidemill.plans.patients.items import ItemStore
+from tidemill.plans.patients.items import ItemStore, read_record_files
 from tidemill.plans.stores.writes import WRITE_SCHEMA
 from tidemill.plans.terminology.vocabularies import VocabularyTable
 from tidemill.plans.transit.statistics import SPEED_LIMIT_MPS
@@ -94,10 +94,11 @@ def stream_statuses(spark: SparkSession, inbox: str, home: str, every: str | Non
 
 
 def stream_file_lists(
-    spark: SparkSession, inbox: str, home: str, bucket: str, records: str, every: str | None = None
+    spark: SparkSession, inbox: str, home: str, bucket: str, bucket_root: str, every: str | None = None
 ) -> None:
-    """Put the listed files of a bucket, whose rows are in the Parquet table records, into HOME/items."""
-    store, open_records = ItemStore(spark, f"{home}/items"), partial(spark.read.parquet, records)
+    """Put the rows of the listed Parquet files of a bucket, which is read at its root folder, into HOME/items."""
+    store = ItemStore(spark, f"{home}/items")
+    open_records = partial(read_record_files, spark, bucket_root, relative=True)
     deliveries = _deliveries(spark, inbox, "file_lists")
     _run(file_lists.file_list_loader(deliveries, open_records, bucket, store, f"{home}/loads"), home, every)
 

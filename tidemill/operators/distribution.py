@@ -10,6 +10,9 @@ TILE = ("tile_row", "tile_column")
 # Below this size per core, an input has too few Parquet row groups to keep every core busy.
 _SMALL_BYTES_PER_CORE = 32 * 2**20
 
+# Starting a task takes longer than working through fewer compressed bytes than this.
+_LEAST_BYTES_PER_TASK = 2**17
+
 
 def estimated_bytes(rows: DataFrame) -> int:
     """The optimizer's estimate of the size of `rows`, which for a scan is the size of its files. Runs no job."""
@@ -23,11 +26,14 @@ def is_small(rows: DataFrame) -> bool:
 
 
 def spread(rows: DataFrame) -> DataFrame:
-    """Share a small input among all cores, ahead of costly work on each row.
+    """Share a small input among as many cores as it can keep busy, ahead of costly work on each row.
 
     Large inputs already have many splits and are returned as they are, without a shuffle.
     """
-    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism) if is_small(rows) else rows
+    if not is_small(rows):
+        return rows
+    tasks = min(rows.sparkSession.sparkContext.defaultParallelism, estimated_bytes(rows) // _LEAST_BYTES_PER_TASK)
+    return rows.repartition(tasks) if tasks > 1 else rows
 
 
 def join_per_key(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:

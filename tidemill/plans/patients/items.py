@@ -1,13 +1,12 @@
 """A keyed store of all-text items, filled from Parquet files of any schema."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, StructField, StructType, VariantType
 
 from tidemill.operators.profiling import column_named
 from tidemill.operators.ranking import first_per_key
+from tidemill.sources import filesystem
 from tidemill.sources.exports import JSON_OPTIONS, write_parquet
 from tidemill.sources.tables import read_table
 from tidemill.sources.versioned import KeyedTable
@@ -28,10 +27,15 @@ def as_text(rows: DataFrame) -> DataFrame:
     return rows.select([_text_of(field).alias(field.name) for field in rows.schema])
 
 
-def read_record_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """The rows of Parquet files, each with its `source_file` and its `row_no` there, from 1."""
-    origin = {"source_file": F.col("_metadata.file_path"), "row_no": F.col("_metadata.row_index") + 1}
-    rows = spark.read.parquet(*paths)
+def read_record_files(spark: SparkSession, location: str, relative: bool = False) -> DataFrame:
+    """The rows of a Parquet file or folder tree. Unless they have them already, they gain `source_file` and `row_no`.
+
+    `source_file` is the whole path, or if `relative` the path from `location`. `row_no` counts from 1.
+    """
+    path = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
+    skipped = len(filesystem.qualified(spark, location).rstrip("/") + "/") if relative else 0
+    origin = {"source_file": F.substr(path, F.lit(skipped + 1)), "row_no": F.col("_metadata.row_index") + 1}
+    rows = spark.read.parquet(location, recursiveFileLookup=True)
     return rows.withColumns({name: value for name, value in origin.items() if name not in rows.columns})
 
 
