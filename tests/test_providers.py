@@ -46,15 +46,22 @@ def test_samples_ignore_order_and_repeats_and_favour_no_range(spark):
     assert all(200 <= count <= 300 for count in Counter(value // 2500 for _, value in drawn).values())
 
 
-@pytest.mark.parametrize("has_statistics", [True, False])
-def test_null_counts_need_only_the_footer_where_it_has_statistics(spark, tmp_path, has_statistics):
-    table, file = pa.table({"a": [1, None, None], "b": ["", None, "x"], "c": [1.0] * 3}), tmp_path / "wide.parquet"
-    pq.write_table(table, file, row_group_size=2, write_statistics=has_statistics)
-    if has_statistics:
-        # Damage made up for the test: any reading of the first data page fails.
-        file.write_bytes(b"PAR1" + b"\xff" * 20 + file.read_bytes()[24:])
-    counts = profiles.export_null_columns(spark, str(tmp_path), "wide", f"{tmp_path}/out")
-    assert_rows(counts, [("a", 2, 1), ("b", 1, 2)])
+def test_null_counts_are_right_when_files_order_their_columns_differently(spark, tmp_path):
+    table = pa.table({"a": [None, None, 1], "b": [1, 2, 3]})
+    (tmp_path / "wide.parquet").mkdir()
+    for order in ("ab", "ba"):
+        pq.write_table(table.select(list(order)), tmp_path / "wide.parquet" / f"{order}.parquet")
+    counts = profiles.export_null_columns(read_table(spark, str(tmp_path), "wide"), f"{tmp_path}/out")
+    assert_rows(counts, [("a", 4, 1)])
+
+
+@pytest.mark.parametrize("leading", ["id % 2", "struct(id, 1)"], ids=["flat", "nested"])
+@pytest.mark.parametrize("partitions", [[], ["day"]], ids=["whole", "partitioned"])
+def test_null_counts_of_a_table_that_spark_wrote(spark, tmp_path, leading, partitions):
+    columns = [f"{leading} AS first", "nullif(id % 5, 0) AS day", "nullif(id % 4, 0) AS a", "nullif(id, 7) AS b"]
+    spark.range(100, numPartitions=3).selectExpr(columns).write.partitionBy(partitions).save(f"{tmp_path}/wide.parquet")
+    counts = profiles.export_null_columns(read_table(spark, str(tmp_path), "wide"), f"{tmp_path}/out")
+    assert_rows(counts, [("a", 25, 1), ("day", 20, 2), ("b", 1, 3)])
 
 
 def test_provider_column_cardinality(spark, data_dir):

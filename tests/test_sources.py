@@ -182,6 +182,15 @@ def test_a_keyed_table_is_right_before_and_after_compaction(spark, tmp_path):
         assert len({file.rsplit("/", 1)[0] for file in table.read().inputFiles()}) <= 3
 
 
+@pytest.mark.parametrize(("size", "full_versions"), [(10, 2), (100_000, 1)])
+def test_small_changes_do_not_rewrite_a_large_keyed_table(spark, tmp_path, size, full_versions):
+    table = KeyedTable(spark, str(tmp_path), lambda rows: rows.distinct())
+    for rows in (spark.range(size), *[spark.range(-1, 1, numPartitions=1)] * 9):
+        table.upsert(rows)
+    assert table.read().count() == size + 1
+    assert len(list(tmp_path.glob("*-full"))) == full_versions
+
+
 def test_a_keyed_table_clears_away_only_versions_that_it_wrote(spark, tmp_path):
     VersionedTable(spark, str(tmp_path)).replace(spark.range(1))
     table = KeyedTable(spark, str(tmp_path), lambda rows: rows.distinct(), max_pending=0)

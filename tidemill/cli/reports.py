@@ -115,7 +115,7 @@ def profile(spark: SparkSession, data_dir: str, table: str, output: str) -> None
     """Write any table's null histogram, null columns and column cardinalities as CSV."""
     rows = read_table(spark, data_dir, table)
     write_csv(profiles.null_histograms(spark, data_dir, [table]), f"{output}/null_histogram")
-    profiles.export_null_columns(spark, data_dir, table, f"{output}/null_columns")
+    profiles.export_null_columns(rows, f"{output}/null_columns")
     write_csv(profiling.column_cardinality(rows), f"{output}/cardinality")
 
 

@@ -41,7 +41,6 @@ def onnx_encoder(folder: str, window: int = 512) -> Model:
     options = onnxruntime.SessionOptions()
     options.intra_op_num_threads = 1
     session = onnxruntime.InferenceSession(f"{folder}/model.onnx", options)
-    width = session.get_outputs()[0].shape[-1]
 
     def token_sum(token_ids: list[int]) -> np.ndarray:
         ids = np.array([token_ids], dtype=np.int64)
@@ -49,6 +48,8 @@ def onnx_encoder(folder: str, window: int = 512) -> Model:
         token_vectors = session.run(None, {wanted.name: offered[wanted.name] for wanted in session.get_inputs()})[0]
         return token_vectors[0].sum(axis=0)
 
+    width = len(token_sum([0]))
+
     def encode(text: str) -> np.ndarray:
         tokens = tokenizer.encode(text, add_special_tokens=False)
         tokens.truncate(room)

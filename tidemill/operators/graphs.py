@@ -37,13 +37,14 @@ def concatenate(first: DataFrame, second: DataFrame, tile_edges: int | None = HU
 def two_hop_paths(edges: DataFrame, tile_edges: int = HUB_TILE_EDGES) -> DataFrame:
     """The number of `paths` of two different edges between each `src` and `dst` that have one.
 
-    Parallel edges are counted first and multiplied, not joined one by one.
+    Parallel edges are counted first and multiplied, not joined one by one. Any further columns
+    describe `dst` and are kept, which saves joining them to the far more numerous paths.
     """
-    counted = materialize(edges.groupBy("src", "dst").agg(F.count("*").alias("_first")), "edges")
-    steps = concatenate(counted, counted.withColumnRenamed("_first", "_second"), tile_edges)
+    counted = materialize(edges.groupBy(edges.columns).agg(F.count("*").alias("_second")), "edges")
+    steps = concatenate(counted.select("src", "dst", F.col("_second").alias("_first")), counted, tile_edges)
     same_loop = (F.col("src") == F.col("via")) & (F.col("via") == F.col("dst"))
     paths = F.col("_first") * (F.col("_second") - same_loop.cast("int"))
-    return steps.groupBy("src", "dst").agg(F.sum(paths).alias("paths")).where("paths > 0")
+    return steps.groupBy(edges.columns).agg(F.sum(paths).alias("paths")).where("paths > 0")
 
 
 def _smallest_connected(ends: np.ndarray, node_count: int) -> np.ndarray:
@@ -120,6 +121,7 @@ def _choose_stride(frontier: DataFrame, known: DataFrame, cheap_paths: int) -> t
     """
     arrivals = frontier.groupBy(F.col("dst").alias("src")).agg(F.count("*").alias("arrivals"))
     shortest_stride = F.pow(2, F.ceil(F.log2("hops"))).cast("int")
+    # Strides are powers of two, so this collects at most 32 rows.
     costs = sorted(join_per_key(known, arrivals, ["src"], "inner").groupBy(shortest_stride).sum("arrivals").collect())
     chosen, listed = 0, 0
     for stride, paths in costs:

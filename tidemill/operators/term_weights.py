@@ -40,6 +40,7 @@ def fit_idf(texts: DataFrame) -> DataFrame:
 
 def _split_by_frequency(idf: DataFrame, common_bytes: int) -> tuple[DataFrame, DataFrame | None]:
     """As many of the most common terms as fit into `common_bytes`, and the others if there are any."""
+    # Terms are sized in tiers of doubling frequency, of which there are at most 64.
     tier, size = F.floor(F.log2("df")), F.sum(F.octet_length("term") + _LOOKUP_BYTES)
     for tier_no, tier_bytes in sorted(idf.groupBy(tier).agg(size).collect(), reverse=True):
         common_bytes -= tier_bytes

@@ -30,9 +30,8 @@ def friend_lists(graph: DataFrame) -> DataFrame:
 
 def friends_of_friends(graph: DataFrame) -> DataFrame:
     """Each person and whoever two different friend edges lead to from them, with the number of such `paths`."""
-    reached = two_hop_paths(friend_edges(graph)).withColumnsRenamed({"src": "person_id", "dst": "reached_id"})
-    names = _named_persons(graph, "reached_id", "reached_name")
-    return reached.join(names, "reached_id").select("person_id", "reached_id", "reached_name", "paths")
+    reached = two_hop_paths(friend_edges(graph).join(_named_persons(graph, "dst", "reached_name"), "dst"))
+    return reached.select(F.col("src").alias("person_id"), F.col("dst").alias("reached_id"), "reached_name", "paths")
 
 
 def friend_suggestions(graph: DataFrame, count: int) -> DataFrame:

@@ -6,15 +6,19 @@ was. A table has one writer at a time.
 """
 
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from tidemill.operators.distribution import estimated_bytes
 from tidemill.sources import filesystem
 
 _FULL, _CHANGES = "full", "changes"
 
+_FOLDING_SHARE = 0.25
+_UPSERTS_PER_SIZE_CHECK = 8
+
 
 def _version(folder: str) -> int:
     return int(folder.rsplit("/", 1)[-1].split("-")[0])
@@ -47,7 +51,7 @@ class VersionedTable:
         start = max((index for index, folder in enumerate(folders) if folder.endswith(_FULL)), default=0)
         return folders[start:]
 
-    def _read(self, folders: list[str]) -> DataFrame:
+    def _read(self, folders: Sequence[str]) -> DataFrame:
         if not folders:
             raise FileNotFoundError(f"No version of the table {self.path} has been written.")
         reader = self.spark.read.schema(self._schema) if self._schema else self.spark.read
@@ -66,13 +70,16 @@ class KeyedTable(VersionedTable):
 
     `merge` reduces any mix of stored and changed rows to the current ones. It must give the same
     answer when a change arrives twice, which is what makes replaying a batch harmless. Changes are
-    merged on reading, and folded into a new full version once `max_pending` of them are waiting.
+    merged on reading. They are folded into a new full version once they have grown to a fair share of
+    the table, which keeps rewriting in proportion to what arrives, or once `max_pending` are waiting.
 
     So that an endless stream does not fill the storage, a folder that this object wrote is removed
-    one compaction after it was superseded, which gives its readers time to finish.
+    one folding after it was superseded, which gives its readers time to finish.
     """
 
-    def __init__(self, spark: SparkSession, path: str, merge: Callable[[DataFrame], DataFrame], max_pending: int = 16):
+    def __init__(
+        self, spark: SparkSession, path: str, merge: Callable[[DataFrame], DataFrame], max_pending: int = 1000
+    ):
         super().__init__(spark, path)
         self.merge = merge
         self.max_pending = max_pending
@@ -89,9 +96,16 @@ class KeyedTable(VersionedTable):
         folders = self._current_folders()
         if not folders:
             self._own_folders.append(self._write(self.merge(changes), _FULL, folders))
-        elif len(folders) <= self.max_pending:
+        elif not self._is_due_for_folding(*folders):
             self._own_folders.append(self._write(changes, _CHANGES, folders))
         else:
             self._own_folders.append(self._write(self.merge(self._read(folders).unionByName(changes)), _FULL, folders))
             while _version(self._own_folders[0]) < _version(folders[0]):
                 filesystem.remove_own_folder(self.spark, self._own_folders.pop(0))
+
+    def _is_due_for_folding(self, full: str, *pending: str) -> bool:
+        if len(pending) >= self.max_pending:
+            return True
+        if not pending or len(pending) % _UPSERTS_PER_SIZE_CHECK:
+            return False
+        return estimated_bytes(self._read(pending)) >= _FOLDING_SHARE * estimated_bytes(self._read([full]))
