@@ -75,12 +75,11 @@ def test_trip_popular_routes(spark, data_dir):
             route = trip["start_station_name"], trip["end_station_name"]
             routes[route].append((file["file_path"], trip["tripduration"]))
     expected = []
-    for rank, route in enumerate(
-        sorted(filter(all, routes), key=lambda route: (-len(routes[route]), route))[:10], start=1
-    ):
+    busiest = sorted(filter(all, routes), key=lambda route: (-len(routes[route]), route))
+    for rank, route in enumerate(busiest[:10], start=1):
         paths, durations = zip(*routes[route])
         seconds = [int(duration) for duration in durations if re.fullmatch("-?[0-9]+", duration)]
-        expected.append((rank, *route, len(paths), len(set(paths)), fmean(seconds)))
+        expected.append((rank, *route, len(paths), len(set(paths)), fmean(seconds) if seconds else None))
     assert_rows(bicycle_trips.trip_popular_routes(spark, data_dir), expected)
 
 
