@@ -47,7 +47,7 @@ def two_hop_paths(edges: DataFrame, tile_edges: int = HUB_TILE_EDGES) -> DataFra
     return steps.groupBy(edges.columns).agg(F.sum(paths).alias("paths")).where("paths > 0")
 
 
-def _smallest_connected(ends: np.ndarray, node_count: int) -> np.ndarray:
+def smallest_connected(ends: np.ndarray, node_count: int) -> np.ndarray:
     """For each of the nodes 0, 1, 2 and so on, the smallest node that the columns of `ends` connect it to."""
     leader = np.arange(node_count)
     while ends.size:
@@ -69,7 +69,7 @@ def _edge_blocks(batches: Iterator[pa.RecordBatch], block_edges: int) -> Iterato
     yield pending
 
 
-def _choose_leaders(edges: DataFrame, seed: int, block_edges: int) -> DataFrame:
+def _choose_leaders(edges: DataFrame, seed: int, blocks: int, block_edges: int) -> DataFrame:
     """Point each node at the node with the smallest seeded hash that any one block of edges connects it to."""
 
     def offers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -77,10 +77,12 @@ def _choose_leaders(edges: DataFrame, seed: int, block_edges: int) -> DataFrame:
             ends, nodes = pd.factorize(block.ravel())
             priorities = pd.util.hash_array(nodes + seed).view(np.int64)
             ranked = np.argsort(priorities)
-            leaders = ranked[_smallest_connected(np.argsort(ranked)[ends].reshape(2, -1), len(nodes))]
+            leaders = ranked[smallest_connected(np.argsort(ranked)[ends].reshape(2, -1), len(nodes))]
             yield pa.record_batch({"node": nodes[ranked], "leader": nodes[leaders], "priority": priorities[leaders]})
 
-    offered = edges.mapInArrow(offers, "node bigint, leader bigint, priority bigint")
+    offered = edges.coalesce(blocks).mapInArrow(offers, "node bigint, leader bigint, priority bigint")
+    if blocks == 1:
+        return offered.drop("priority")
     return offered.groupBy("node").agg(F.min_by("leader", "priority").alias("leader"))
 
 
@@ -101,14 +103,17 @@ def connected_components(edges: DataFrame, block_edges: int = BLOCK_EDGES) -> Da
     Each pass ranks the nodes at random and merges every node into the best one near it. With
     neighbours alone, that shrinks any graph by a constant factor, so even long chains need few passes
     (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020). Tasks look further,
-    through whatever their own edges connect, which saves passes as the graph gets smaller.
+    through whatever a block of `block_edges` connects, so the pass whose edges fit one block is the last.
     """
-    remaining, passes = materialize(_undirected(edges), "edges"), []
-    while not passes or not remaining.isEmpty():
-        leaders = materialize(_choose_leaders(remaining, len(passes), block_edges), "leaders")
-        remaining = materialize(_undirected(_follow(_follow(remaining, "src", leaders), "dst", leaders)), "edges")
-        passes.append(leaders)
-    labels = passes.pop()
+    passes = []
+    while True:
+        remaining = materialize(_undirected(edges), "edges")
+        blocks = max(1, -(-remaining.count() // block_edges))
+        labels = materialize(_choose_leaders(remaining, len(passes), blocks, block_edges), "leaders")
+        if blocks == 1:
+            break
+        edges = _follow(_follow(remaining, "src", labels), "dst", labels)
+        passes.append(labels)
     for leaders in reversed(passes):
         labels = materialize(_follow(leaders, "leader", labels), "labels")
     return labels.select("node", "leader")
