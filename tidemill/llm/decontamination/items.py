@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from tidemill.llm.arrays import nested
 from tidemill.llm.documents import described
-from tidemill.llm.words import Words
+from tidemill.llm.words import plain_words
 from tidemill.operators.distribution import join_per_key
 
 # Items are indexed in parts of at most this many words, so that a passage can hold any part whole.
@@ -22,11 +22,6 @@ _K1, _B = 1.2, 0.75
 _QUESTION_PATTERNS = (r"(?is)\A(.+?)\s+answer\s*:(.*)", r"(?s)\A(.+\?)(.*)", r"(?s)\A(.+[.!])\s++(\S.*)")
 
 
-def plain_words(texts: list[str]) -> Words:
-    """Runs of letters and digits in lower case, so that neither punctuation nor layout hides a copy."""
-    return Words(texts, str.isalnum, str.lower)
-
-
 def split_items(benchmark: DataFrame) -> DataFrame:
     """Turn rows of `item_id` and `text` into `item_id`, `question` and `answer`.
 

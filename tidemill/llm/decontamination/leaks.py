@@ -9,9 +9,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemill.llm.arrays import distinct, owners_of, ranges, unnested, window_hashes
-from tidemill.llm.decontamination.items import PART_WORDS, TELLING_WORDS, bm25_postings, hashed_items, plain_words
+from tidemill.llm.decontamination.items import PART_WORDS, TELLING_WORDS, bm25_postings, hashed_items
 from tidemill.llm.decontamination.wand import BlockMaxIndex
 from tidemill.llm.documents import described, scratch_name
+from tidemill.llm.words import plain_words
 from tidemill.workspace import materialize
 
 # A passage starts every so many words, and reaches far enough into the next to hold any part that starts in it.

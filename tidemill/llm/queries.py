@@ -1,22 +1,43 @@
 """The operators as reports on a data folder with the tables `documents`, `labels`, `pages` and `benchmark`."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemill.llm.decontamination import find_leaks, split_items
+from tidemill.llm.languages import train_language_identifier
 from tidemill.llm.near_duplicates import near_duplicate_components
 from tidemill.llm.packing import cut_into_pieces, pack_pieces
 from tidemill.llm.personal_data import RECOGNIZERS, find_personal_data
+from tidemill.llm.quality_model import train_quality_classifier
 from tidemill.llm.quality_rules import CompressionBands, QualityRules
+from tidemill.llm.secret_scan import PATTERNS, planted_examples, train_secret_scanner
+from tidemill.llm.toxicity import train_toxicity_classifier
+from tidemill.llm.url_rules import ALLOW, BLOCK, judge_urls, site_rules, unwanted_pages
 from tidemill.sources.tables import read_table
 
+# The crawl policy: verdict, host, path.
+SITE_POLICY = ((BLOCK, "net", "/"), (ALLOW, "example.net", "/en/"), (BLOCK, "example.com", "/de/"), (ALLOW, "org", "/fr/"))
+
 
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "documents").select("doc_id", "text")
 
 
+def _in_fold(fold: int, folds: int) -> Column:
+    """Whether the row's id falls into that fold, the same in every run and engine."""
+    return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)
+
+
+def _classifier_report(spark: SparkSession, data_dir: str, train: Callable, label: str, threshold: float) -> DataFrame:
+    """Every document's score from a classifier that has not seen the labels of one fifth, the `held_out`."""
+    texts, held_out = _texts(spark, data_dir), _in_fold(0, 5)
+    labels = read_table(spark, data_dir, "labels").where(~held_out).select("doc_id", F.col(label).alias("label"))
+    scored = train(texts, labels).score(texts, threshold)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
 def _span_report(found: DataFrame, base_kinds: Sequence[str]) -> DataFrame:
     """Per document, the number of spans of each base kind, a digest of these, and all spans as text."""
 
@@ -63,3 +84,34 @@ def quality_rule_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's word, repetition and compression measures, and whether the rules keep it."""
     texts = _texts(spark, data_dir)
     return QualityRules(CompressionBands.measure(texts)).judge(texts).drop("text")
+
+
+def language_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's language and language spans, by a model that has not seen one quarter, the `held_out`."""
+    docs, held_out = read_table(spark, data_dir, "documents"), _in_fold(2, 4)
+    identified = train_language_identifier(docs.where(~held_out)).identify(docs.select("doc_id", "text"))
+    return identified.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "lang_spans")
+
+
+def secret_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The passwords, keys and tokens of each document."""
+    texts = _texts(spark, data_dir)
+    return _span_report(train_secret_scanner(planted_examples(texts)).scan(texts), list(PATTERNS))
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each page is allowed, by the `SITE_POLICY` and then by the patterns of unwanted pages."""
+    policy = spark.range(1).select(F.explode(F.lit([list(rule) for rule in SITE_POLICY])).alias("rule"))
+    sites = site_rules(policy.select(*(policy.rule[no].alias(name) for no, name in enumerate(("verdict", "host", "path")))))
+    pages = read_table(spark, data_dir, "pages").select("page_id", "url")
+    return judge_urls(pages, sites.unionByName(unwanted_pages(spark))).drop("url")
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is toxic; from 0.5 on it is predicted to be."""
+    return _classifier_report(spark, data_dir, train_toxicity_classifier, "toxic", threshold=0.5)
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is of good quality; from 0.3 on it is predicted to be."""
+    return _classifier_report(spark, data_dir, train_quality_classifier, "quality", threshold=0.3)

@@ -106,3 +106,8 @@ class Words:
         """The `start` of each `first` word and the `end` of each `last` one, in code points within their text."""
         origins = self.text_starts[self.owners[first]]
         return {"start": self.starts[first] - origins, "end": self.ends[last] - origins}
+
+
+def plain_words(texts: list[str]) -> Words:
+    """Runs of letters and digits in lower case, so that neither punctuation nor layout matters."""
+    return Words(texts, str.isalnum, str.lower)
