@@ -104,7 +104,7 @@ class _Shard:
         overlaps = [count / len(field) if len(field) else None for count, field in zip(found, fields)]
         either = any(count >= TELLING_WORDS and share >= rules.min_overlap for count, share in zip(found, overlaps))
         if either or sum(found) >= rules.min_overlap * length:
-            return _Leak(self._item_ids[item], min(score, 1.0), *overlaps)
+            return _Leak(self._item_ids[item], round(score, 6), *overlaps)
         return None
 
 

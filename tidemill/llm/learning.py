@@ -10,6 +10,7 @@ from tidemill.operators.ranking import first_per_key
 from tidemill.workspace import materialize
 
 _DRAW_RANGE = 2**62
+_MOMENTUM = 0.9
 
 
 def hash_sample(rows: DataFrame, key: str, max_rows: int) -> DataFrame:
@@ -37,17 +38,21 @@ def sigmoid(logits: np.ndarray) -> np.ndarray:
 
 
 class Adam:
-    """Updates arrays in place by the Adam rule (Kingma and Ba, 2015), at a rate that falls to zero over `steps`."""
+    """Updates arrays in place by the Adam rule (Kingma and Ba, 2015), at a rate that falls to zero over `steps`.
 
-    def __init__(self, parameters: Sequence[np.ndarray], rate: float, steps: int):
+    The size of past gradients fades by the factor `memory` per step.
+    """
+
+    def __init__(self, parameters: Sequence[np.ndarray], rate: float, steps: int, memory: float = 0.99):
         self._states = [(parameter, np.zeros_like(parameter), np.zeros_like(parameter)) for parameter in parameters]
-        self._rate, self._steps, self._done = rate, steps, 0
+        self._rate, self._steps, self._memory, self._done = rate, steps, memory, 0
 
     def step(self, *gradients: np.ndarray) -> None:
         """Move each parameter against its gradient."""
         rate = self._rate * (1 - self._done / self._steps)
         self._done += 1
         for (parameter, mean, square), gradient in zip(self._states, gradients, strict=True):
-            mean += 0.1 * (gradient - mean)
-            square += 0.01 * (gradient**2 - square)
-            parameter -= rate * mean / (1 - 0.9**self._done) / (np.sqrt(square / (1 - 0.99**self._done)) + 1e-8)
+            mean += (1 - _MOMENTUM) * (gradient - mean)
+            square += (1 - self._memory) * (gradient**2 - square)
+            size = np.sqrt(square / (1 - self._memory**self._done)) + 1e-8
+            parameter -= rate * mean / (1 - _MOMENTUM**self._done) / size

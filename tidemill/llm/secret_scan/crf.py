@@ -62,7 +62,8 @@ class ChainModel:
         numbers, truth = numbers.reshape(len(features), -1), np.eye(TAGS)[:, tags]
 
         weights, transitions = np.zeros((TAGS, len(used))), np.zeros((TAGS, TAGS))
-        descent = Adam([weights, transitions], 0.3, steps)
+        # The first gradients are far larger than those that matter later, so they must soon be forgotten.
+        descent = Adam([weights, transitions], 0.2, steps, memory=0.85)
         for _ in range(steps):
             chances, expected = expectations(sum(weights.take(each, axis=1) for each in numbers), transitions, layout)
             excess = [sum(np.bincount(each, errors, len(used)) for each in numbers) for errors in chances - truth]
