@@ -15,7 +15,9 @@ _ASCII_LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 def prose(seed: int, words: int, syllables: str = "ba de ki lo mu ra se ti vo na pe gu sha tor lin") -> str:
     """Made-up sentences in which hardly any run of words comes twice."""
     chance, parts = random.Random(seed), syllables.split()
-    made = ("".join(chance.choices(parts, k=chance.randint(1, 4))) + "." * (chance.random() < 0.1) for _ in range(words))
+    made = (
+        "".join(chance.choices(parts, k=chance.randint(1, 4))) + "." * (chance.random() < 0.1) for _ in range(words)
+    )
     return " ".join(made)
 
 

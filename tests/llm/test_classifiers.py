@@ -17,7 +17,9 @@ from tidemill.llm.word_vectors import DIMENSIONS, learn_word_vectors
 LABEL_SCHEMA = "doc_id bigint, label int"
 
 
-@pytest.mark.parametrize(("query", "label", "threshold"), [(toxicity_scores, "toxic", 0.5), (quality_scores, "quality", 0.3)])
+@pytest.mark.parametrize(
+    ("query", "label", "threshold"), [(toxicity_scores, "toxic", 0.5), (quality_scores, "quality", 0.3)]
+)
 def test_held_out_labels_are_predicted(spark, data_root, query, label, threshold):
     folder = str(data_root / "sf0.1")
     found = by_id(query(spark, folder))
@@ -45,7 +47,9 @@ def test_pairing_stops_false_alarms_on_group_mentions(spark):
     probes = [*(f"My {group} people are here" for group in groups), "They are scum", f"{prose(0, 50_000)} are vermin"]
 
     def predictions(pairing: float) -> list[int]:
-        found = by_id(train_toxicity_classifier(docs, labels, ToxicityTraining(pairing=pairing)).score(texts_of(spark, probes)))
+        found = by_id(
+            train_toxicity_classifier(docs, labels, ToxicityTraining(pairing=pairing)).score(texts_of(spark, probes))
+        )
         return [found[no]["predicted"] for no in range(len(probes))]
 
     assert predictions(0)[:3] == [1, 1, 1]
@@ -69,6 +73,8 @@ def test_the_temperature_undoes_overconfidence():
 
 def test_the_sample_of_labels_is_bounded_and_clean(spark):
     docs = texts_of(spark, ["a"] * 50).unionByName(texts_of(spark, ["b"] * 50))
-    labels = spark.createDataFrame([(no % 99, [0, 1, None, 5][no % 4]) for no in range(150)] + [(None, 1)], LABEL_SCHEMA)
+    labels = spark.createDataFrame(
+        [(no % 99, [0, 1, None, 5][no % 4]) for no in range(150)] + [(None, 1)], LABEL_SCHEMA
+    )
     sample = by_id(labelled_texts(docs, labels, 10))
     assert len(sample) == 10 and all(row["text"] == "b" and row["label"] in (0, 1) for row in sample.values())

@@ -56,7 +56,9 @@ def test_planted_items_are_found_wherever_they_stand(spark, shard_words):
         *(f"{prose(lead, lead)} {prose(4, 20)} B {prose(7, 200)}" for lead in range(10, 330)),
     ]
     found = by_id(find_leaks(texts_of(spark, texts), items, shard_words=shard_words))
-    leaks = [[(x["item_id"], x["question_overlap"], x["answer_overlap"]) for x in found[no]["leaks"]] for no in sorted(found)]
+    leaks = [
+        [(x["item_id"], x["question_overlap"], x["answer_overlap"]) for x in found[no]["leaks"]] for no in sorted(found)
+    ]
     assert leaks[:8] == [[("qa", 1, 1)], [("qa", 1, 0)], [("qa", 0, 1)], [("long", 0.95, None)], [], [], [], []]
     assert leaks[8:] == [[("b", 1, 1)]] * 320
 

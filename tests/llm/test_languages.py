@@ -28,7 +28,9 @@ def test_viterbi_finds_the_best_of_all_labellings():
 
 
 def test_mixed_text_is_cut_into_spans(spark):
-    rows = [(prose(no, 200, SYLLABLES[lang]), lang) for lang in SYLLABLES for no in range(5)] + [(None, "aa"), ("x", None)]
+    rows = [
+        (prose(no, 200, SYLLABLES[lang]), lang) for lang in SYLLABLES for no in range(5)
+    ] + [(None, "aa"), ("x", None)]
     model = train_language_identifier(spark.createDataFrame(rows, "text string, lang string"))
     one, other = prose(8, 30, SYLLABLES["aa"]) + " ba", prose(9, 60, SYLLABLES["bb"]) + " wo"
     texts = [f"🙂 {one} {other}", f"{one} achwo {one}", f"{one} жж {one}", f"{one} 漢字", "漢字", "12 + 3", None]
@@ -44,7 +46,10 @@ def test_mixed_text_is_cut_into_spans(spark):
 def test_held_out_documents_are_identified(spark, data_root):
     folder = str(data_root / "sf0.01")
     found = by_id(language_report(spark, folder).where("held_out"))
-    right = [row["lang"] == found[row["doc_id"]]["lang_pred"] for row in table_rows(folder, "documents") if row["doc_id"] in found]
+    right = [
+        row["lang"] == found[row["doc_id"]]["lang_pred"]
+        for row in table_rows(folder, "documents") if row["doc_id"] in found
+    ]
     assert len(right) > 200 and np.mean(right) > 0.99
 
 

@@ -70,7 +70,8 @@ def test_every_row_gets_a_result_and_keeps_its_columns(docs, name):
     ],
 )
 def test_every_stage_keeps_what_it_says(spark, docs, tmp_path, name, kept):
-    stage, folder = dict(corpus_pipeline.STAGES)[name], save_tables(tmp_path, benchmark=items_of(docs.where("doc_id IN (1, 4)")))
+    stage = dict(corpus_pipeline.STAGES)[name]
+    folder = save_tables(tmp_path, benchmark=items_of(docs.where("doc_id IN (1, 4)")))
     result = stage(spark, docs, folder)
     if name == "packing":
         result = result.where("piece = 0")

@@ -54,7 +54,8 @@ def triplets(bins: int) -> np.ndarray:
 
 
 FRAGMENTS = [*" \n\t\r\x0b\x1c\x00\x85\xa0\u2003\u3000xyé'1.漢🙂", "  ", "'s", "the", "x y", "<|endoftext|>", "ab" * 80]
-ODD_TEXTS = st.none() | st.text() | st.text(st.characters(max_codepoint=0x52F)) | st.lists(st.sampled_from(FRAGMENTS)).map("".join)
+JUMBLED = st.lists(st.sampled_from(FRAGMENTS)).map("".join)
+ODD_TEXTS = st.none() | st.text() | st.text(st.characters(max_codepoint=0x52F)) | JUMBLED
 
 
 @settings(deadline=None, max_examples=300, database=None)

@@ -8,7 +8,17 @@ from tidemill.llm.personal_data import find_personal_data, mask_personal_data
 from tidemill.llm.queries import personal_data_report
 
 CARD = "4111 1111 1111 1111"
-FRAGMENTS = [*"0159 .-@+()aé🙂\n", CARD, "a@b.c", "x.y", "10.0.0.1", "256", "000000000000", "+1 (555) 010-9999", "4111111111111111"]
+FRAGMENTS = [
+    *"0159 .-@+()aé🙂\n",
+    CARD,
+    "a@b.c",
+    "x.y",
+    "10.0.0.1",
+    "256",
+    "000000000000",
+    "+1 (555) 010-9999",
+    "4111111111111111",
+]
 
 
 def spans_in(spark, texts) -> list[list[dict]]:

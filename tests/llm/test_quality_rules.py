@@ -28,7 +28,9 @@ def test_the_bands_reject_only_junk_of_the_sample(spark, data_root):
 
 def test_odd_texts_are_measured_as_by_hand(spark):
     chance = random.Random(0)
-    texts = ["".join(chance.choices(["a", "A", "é#", " ", " ", "\n", "\r\n", "\xa0", "\x1c"], k=no)) for no in range(300)]
+    texts = [
+        "".join(chance.choices(["a", "A", "é#", " ", " ", "\n", "\r\n", "\xa0", "\x1c"], k=no)) for no in range(300)
+    ]
     texts += [None, "a b c d e " * 2 + prose(0, 40), "a b c d e " * 2 + prose(0, 39), "x " * 6, prose(1, 200_000)]
     found = by_id(QualityRules().judge(texts_of(spark, texts)))
     for no, text in enumerate(texts):

@@ -22,7 +22,10 @@ def scanner(spark):
 
 def path_scores(emissions: np.ndarray, transitions: np.ndarray) -> dict[tuple, float]:
     paths = product(range(3), repeat=len(emissions))
-    return {path: emissions[range(len(path)), list(path)].sum() + sum(transitions[step] for step in pairwise(path)) for path in paths}
+    return {
+        path: emissions[range(len(path)), list(path)].sum() + sum(transitions[step] for step in pairwise(path))
+        for path in paths
+    }
 
 
 def test_decoding_finds_the_best_of_all_paths():
@@ -73,15 +76,18 @@ def test_pattern_spans_stay_whatever_the_tagger_says(spark, scanner):
 
 
 def test_the_tagger_adds_what_patterns_miss(spark, scanner):
+    # These credentials are made up for the test.
     cases = {
-        "send it with ghp_Zq81LmXv0TbR5yKc7WnE3uHd9AsGf2Jo4PiV in the header": ["ghp_Zq81LmXv0TbR5yKc7WnE3uHd9AsGf2Jo4PiV"],
+        "send it with ghp_Zq81LmXv0TbR5yKc7WnE3uHd in the header": ["ghp_Zq81LmXv0TbR5yKc7WnE3uHd"],
         "host: db1\nDB_PWD: c7Hq!x2Lm9\nport: 5432": ["c7Hq!x2Lm9"],
         "open postgres://admin:b4Xk92mQz7@db.example.com now": ["b4Xk92mQz7"],
         "request_id: 123e4567-e89b-42d3-a456-426614174000": [],
         "password = ${SECRET} and getSessionTimeoutLabel2 at 10.0.0.1": [],
     }
     found = by_id(scanner.scan(texts_of(spark, list(cases))))
-    assert [[text[x["start"] : x["end"]] for x in found[no]["spans"]] for no, text in enumerate(cases)] == [*cases.values()]
+    assert [
+        [text[x["start"] : x["end"]] for x in found[no]["spans"]] for no, text in enumerate(cases)
+    ] == [*cases.values()]
 
 
 def test_unseen_examples_are_tagged(spark, scanner):

@@ -61,7 +61,9 @@ def test_the_index_loses_no_pattern(spark, monkeypatch, broadcast_bytes):
     urls = ["http://" + "".join(chance.choices(parts, k=9)) for _ in range(400)]
     patterns = {"".join(chance.choices([*parts, "*", "^", "^"], k=chance.randint(3, 6))) for _ in range(300)}
     rules = spark.createDataFrame([(pattern, "block") for pattern in patterns], "pattern string, verdict string")
-    found = by_id(judge_urls(spark.createDataFrame(list(enumerate(urls)), PAGE_SCHEMA), pattern_rules(rules)), "page_id")
+    found = by_id(
+        judge_urls(spark.createDataFrame(list(enumerate(urls)), PAGE_SCHEMA), pattern_rules(rules)), "page_id"
+    )
     regexes = {each: re.escape(each).replace(r"\*", ".*").replace(r"\^", r"(\A|[^a-z0-9]|\Z)") for each in patterns}
     for no, url in enumerate(urls):
         fitting = [each for each in patterns if re.search(regexes[each], url.removeprefix("http://"), re.IGNORECASE)]

@@ -44,8 +44,8 @@ def hashed_items(items: DataFrame) -> DataFrame:
         words = plain_words(texts)
         return {"words": nested(words.bounds, words.hashes.view(np.int64))}
 
-    fields = [described(name, hash_words, "words array<bigint>")["words"].alias(name) for name in ("question", "answer")]
-    hashed = items.select("item_id", "question", "answer").distinct().select("item_id", *fields)
+    fields = {name: described(name, hash_words, "words array<bigint>")["words"] for name in ("question", "answer")}
+    hashed = items.select("item_id", *fields).distinct().withColumns(fields)
     return hashed.withColumn("item_no", F.monotonically_increasing_id()).where("size(question) + size(answer) > 0")
 
 
@@ -58,7 +58,7 @@ def _parts(items: DataFrame) -> DataFrame:
     return (
         items.select("item_no", F.posexplode(fields).alias("field", "words"))
         .withColumn("part", F.explode(F.sequence(F.lit(0), count - 1)))
-        .select("item_no", (part * 2 + F.col("field")).alias("part"), F.slice("words", start + 1, end - start).alias("words"))
+        .withColumns({"part": part * 2 + F.col("field"), "words": F.slice("words", start + 1, end - start)})
     )
 
 

@@ -57,7 +57,7 @@ class BlockMaxIndex:
         return hits
 
     def _live_runs(self, sizes: np.ndarray, terms: np.ndarray, threshold: float) -> tuple[np.ndarray, np.ndarray]:
-        """The runs of the query terms in those cells, pairs of query and block, whose maxima add up to the threshold."""
+        """The runs of the query terms in those cells, pairs of query and block, whose maxima reach the threshold."""
         counts = self._term_runs[terms]
         runs = ranges(self._first_run[terms], counts)
         cells = np.repeat(np.repeat(np.arange(len(sizes)) * self._blocks, sizes), counts) + self._run_block[runs]
@@ -79,7 +79,8 @@ class BlockMaxIndex:
 
             scores = np.add.reduceat(self._impacts[runs[cursors], places], bounds_of(sizes)[:-1])
             found = scores >= threshold - _ROUNDING
-            yield from zip(cells[pivot_cursors[going_on][found]].tolist(), pivots[found].tolist(), scores[found].tolist())
+            hit_cells = cells[pivot_cursors[going_on][found]]
+            yield from zip(hit_cells.tolist(), pivots[found].tolist(), scores[found].tolist())
 
             beyond = ahead[cursors] & (-2 << places)
             cursors, ahead = cursors[beyond > 0], beyond[beyond > 0]

@@ -6,6 +6,8 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tidemill.functions.arrays import once
+
 _FOLD_BLOCK = 256
 _CHUNK_CHARACTERS = 1024
 
@@ -15,11 +17,6 @@ def ascii_lower(text: Column) -> Column:
     return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
 
 
-def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """`body(value)` with the value computed once, even where the body uses it inside a loop."""
-    return F.transform(F.array(value), lambda bound: body(bound))[0]
-
-
 def running(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
     """Zero, followed by `combine` folded over ever more of some bigint `values`; zero must be its neutral element.
 
@@ -28,7 +25,7 @@ def running(values: Column, combine: Callable[[Column, Column], Column]) -> Colu
 
     def scan(some: Column) -> Column:
         start = F.array(F.lit(0)).cast("array<bigint>")
-        return F.aggregate(some, start, lambda done, value: F.array_append(done, combine(F.element_at(done, -1), value)))
+        return F.aggregate(some, start, lambda done, x: F.array_append(done, combine(F.element_at(done, -1), x)))
 
     def join(blocks: Column) -> Column:
         def shift(carried: Column) -> Column:
@@ -37,13 +34,13 @@ def running(values: Column, combine: Callable[[Column, Column], Column]) -> Colu
             )
 
         carried = scan(F.transform(blocks, lambda block: F.element_at(block, -1)))
-        return F.array_prepend(F.flatten(let(carried, shift)), F.lit(0).cast("bigint"))
+        return F.array_prepend(F.flatten(once(carried, shift)), F.lit(0).cast("bigint"))
 
     def scan_blocks(values: Column) -> Column:
         starts = F.sequence(F.lit(1), F.size(values) + 1, F.lit(_FOLD_BLOCK))
         return F.transform(starts, lambda start: scan(F.slice(values, start, _FOLD_BLOCK)))
 
-    return let(let(values, scan_blocks), join)
+    return once(once(values, scan_blocks), join)
 
 
 def located_matches(text: Column, pattern: str, context: int) -> Column:
@@ -63,17 +60,17 @@ def located_matches(text: Column, pattern: str, context: int) -> Column:
 
         steps = F.transform(matches, lambda match, no: (F.length(gaps[no]) + F.length(match)).cast("bigint"))
         ends = running(steps, lambda total, step: total + step)
-        return let(ends, lambda ends: F.transform(matches, lambda match, no: describe(match, no, ends)))
+        return once(ends, lambda ends: F.transform(matches, lambda match, no: describe(match, no, ends)))
 
     def locate_any(matches: Column) -> Column:
-        located = let(F.split(text, pattern), lambda gaps: locate(matches, gaps))
+        located = once(F.split(text, pattern), lambda gaps: locate(matches, gaps))
         return F.when(F.size(matches) > 0, located).otherwise(F.array())
 
-    return let(F.regexp_extract_all(text, F.lit(pattern), 0), locate_any)
+    return once(F.regexp_extract_all(text, F.lit(pattern), 0), locate_any)
 
 
 def with_excerpts(text: Column, body: Callable[[Callable[[Column, Column], Column]], Column]) -> Column:
-    """`body(excerpt)`, where `excerpt(start, end)` cuts code points from the text without walking there from its start."""
+    """`body(excerpt)`, where `excerpt(start, end)` cuts from the text without walking there from its start."""
 
     def excerpt(chunks: Column, start: Column, end: Column) -> Column:
         first, last = F.floor(start / _CHUNK_CHARACTERS), F.floor(end / _CHUNK_CHARACTERS)
@@ -81,4 +78,4 @@ def with_excerpts(text: Column, body: Callable[[Callable[[Column, Column], Colum
         return F.substring(stretch, (start % _CHUNK_CHARACTERS + 1).cast("int"), (end - start).cast("int"))
 
     chunks = F.regexp_extract_all(text, F.lit(f"(?s).{{1,{_CHUNK_CHARACTERS}}}+"), 0)
-    return let(chunks, lambda chunks: body(lambda start, end: excerpt(chunks, start, end)))
+    return once(chunks, lambda chunks: body(lambda start, end: excerpt(chunks, start, end)))

@@ -26,10 +26,10 @@ def labelled_texts(docs: DataFrame, labels: DataFrame, max_rows: int) -> DataFra
     Other labels, null among them, are ignored. Where an id has several labels or texts, the greatest counts.
     """
     usable = labels.select("doc_id", F.col("label").try_cast("int").alias("label")).where("label IN (0, 1)")
-    known = usable.groupBy("doc_id").agg(F.max("label").alias("label")).join(docs.select("doc_id"), "doc_id", "left_semi")
+    texts = docs.select("doc_id", F.col("text").cast("string"))
+    known = usable.groupBy("doc_id").agg(F.max("label").alias("label")).join(texts, "doc_id", "left_semi")
     chosen = F.broadcast(hash_sample(materialize(known, "labels"), "doc_id", max_rows))
-    texts = first_per_key(docs.select("doc_id", F.col("text").cast("string")).join(chosen, "doc_id"), ["doc_id"], [F.desc("text")])
-    return materialize(texts, "examples")
+    return materialize(first_per_key(texts.join(chosen, "doc_id"), ["doc_id"], [F.desc("text")]), "examples")
 
 
 def sigmoid(logits: np.ndarray) -> np.ndarray:

@@ -68,7 +68,8 @@ def _regroup_by_rare_shingles(large: DataFrame, threshold: Fraction) -> DataFram
     remaining, size = F.col("remaining"), F.col("size")
     rare = materialize(ranked.where(_reaches(remaining, size, remaining, threshold)), "rare-shingles")
     hubs = rare.groupBy("shingle").agg(F.min("size").alias("smallest"), F.min("doc_id").alias("hub"))
-    viable = join_per_key(rare, hubs, ["shingle"], "inner").where(_reaches(remaining, size, F.col("smallest"), threshold))
+    leaves_enough = _reaches(remaining, size, F.col("smallest"), threshold)
+    viable = join_per_key(rare, hubs, ["shingle"], "inner").where(leaves_enough)
     viable = materialize(viable.select("doc_id", "typicality", "hub").distinct(), "viable")
     groups = linked_groups(viable.select(F.col("doc_id").alias("src"), F.col("hub").alias("dst")))
     return large.drop("group").join(viable.drop("hub").dropDuplicates(["doc_id"]), "doc_id").join(groups, "doc_id")

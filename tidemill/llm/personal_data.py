@@ -10,7 +10,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidemill.llm.expressions import let, located_matches, running, with_excerpts
+from tidemill.functions.arrays import once
+from tidemill.llm.expressions import located_matches, running, with_excerpts
 
 MIN_SCORE = 0.5
 
@@ -34,7 +35,7 @@ def is_card_number(text: Column) -> Column:
         total = F.aggregate(F.transform(F.reverse(digits), luhn_value), F.lit(0), lambda total, value: total + value)
         return F.size(digits).between(12, 19) & (total % 10 == 0)
 
-    return let(_digits(text), passes)
+    return once(_digits(text), passes)
 
 
 def is_iban(text: Column) -> Column:
@@ -122,7 +123,8 @@ RECOGNIZERS = (
     ),
     Recognizer(
         "iban",
-        r"[A-Z](?<![A-Za-z0-9].)[A-Z][0-9]{2}(?:[A-Z0-9]{11,30}+|(?: [A-Z0-9]{4}){2,7}(?: [A-Z0-9]{1,3})?)(?![A-Za-z0-9])",
+        r"[A-Z](?<![A-Za-z0-9].)[A-Z][0-9]{2}"
+        r"(?:[A-Z0-9]{11,30}+|(?: [A-Z0-9]{4}){2,7}(?: [A-Z0-9]{1,3})?)(?![A-Za-z0-9])",
         0.8,
         is_iban,
         "iban|account|bank|transfer|konto|compte|cuenta",
@@ -152,12 +154,13 @@ def _scored_spans(text: Column, recognizer: Recognizer, rank: int, min_score: fl
 
     def score(match: Column) -> Column:
         evidence = has(match["around"], recognizer.cues) - has(match["around"], recognizer.doubts)
+        adjusted = F.round(recognizer.score + _CUE_WEIGHT * evidence, 6)
         return F.struct(
             match["start"].alias("start"),
             F.lit(rank).alias("rank"),
             match["end"].alias("end"),
             F.lit(recognizer.kind).alias("kind"),
-            F.round(F.greatest(F.lit(0), F.least(F.lit(1), recognizer.score + _CUE_WEIGHT * evidence)), 6).alias("score"),
+            F.greatest(F.lit(0), F.least(F.lit(1), adjusted)).alias("score"),
             F.lit(recognizer.base).alias("base"),
         )
 
@@ -172,14 +175,16 @@ def _covered_up_to(spans: Column) -> Column:
     return running(spans["end"], lambda furthest, end: F.greatest(furthest, end))
 
 
-def personal_spans(text: Column, recognizers: Sequence[Recognizer] = RECOGNIZERS, min_score: float = MIN_SCORE) -> Column:
+def personal_spans(
+    text: Column, recognizers: Sequence[Recognizer] = RECOGNIZERS, min_score: float = MIN_SCORE
+) -> Column:
     """The spans of personal data in a text: `kind`, `start`, `end` (code points, exclusive), `score` and `base`.
 
     They are ordered by start, then by recognizer. A span that is not `base` needs `min_score`, and
     must reach beyond all spans before it. A null or empty text has none.
     """
     text, needs = text.cast("string"), list(dict.fromkeys(recognizer.needs for recognizer in recognizers))
-    has_needed = F.array(*(F.exists(F.lit(list(some)), lambda character: F.contains(text, character)) for some in needs))
+    has_needed = F.array(*(F.exists(F.lit(list(some)), lambda each: F.contains(text, each)) for some in needs))
 
     def search(has_needed: Column) -> Column:
         found = (
@@ -189,10 +194,12 @@ def personal_spans(text: Column, recognizers: Sequence[Recognizer] = RECOGNIZERS
         return F.sort_array(F.concat(*found))
 
     def without_redundant(spans: Column) -> Column:
-        return let(_covered_up_to(spans), lambda ends: F.filter(spans, lambda x, no: x["base"] | (x["end"] > ends[no])))
+        return once(
+            _covered_up_to(spans), lambda ends: F.filter(spans, lambda x, no: x["base"] | (x["end"] > ends[no]))
+        )
 
     fields = ("kind", "start", "end", "score", "base")
-    spans = let(let(has_needed, search), without_redundant)
+    spans = once(once(has_needed, search), without_redundant)
     return F.transform(spans, lambda span: F.struct(*(span[name].alias(name) for name in fields)))
 
 
@@ -207,11 +214,11 @@ def masked(text: Column, spans: Column) -> Column:
         return F.concat(F.array_join(F.transform(spans, up_to), ""), excerpt(F.element_at(ends, -1), F.length(text)))
 
     def mask_any(spans: Column) -> Column:
-        rebuilt = let(_covered_up_to(spans), lambda ends: with_excerpts(text, lambda cut: rebuild(spans, ends, cut)))
+        rebuilt = once(_covered_up_to(spans), lambda ends: with_excerpts(text, lambda cut: rebuild(spans, ends, cut)))
         return F.when(F.size(spans) > 0, rebuilt).otherwise(text)
 
     text = text.cast("string")
-    return let(spans, mask_any)
+    return once(spans, mask_any)
 
 
 def find_personal_data(

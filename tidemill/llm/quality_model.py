@@ -68,7 +68,7 @@ class Network:
 
 
 def best_temperature(logits: np.ndarray, labels: np.ndarray) -> float:
-    """The divisor of the logits with the least cross-entropy. Targets are softened as Platt does, so it stays finite."""
+    """The divisor of the logits with the least cross-entropy. Platt's softened targets keep it finite."""
     if not len(labels):
         return 1.0
     ones, zeros = labels.sum(), (1 - labels).sum()
@@ -85,7 +85,7 @@ class QualityClassifier:
     temperature: float
 
     def score(self, docs: DataFrame, threshold: float = 0.5) -> DataFrame:
-        """Add each row's `score`, the probability that it is good, and `predicted`: 1 if that is at least the threshold.
+        """Add each row's `score`, the probability that it is good, and `predicted`: 1 from the threshold on.
 
         Only the text counts, all of it. A null, empty or blank one scores 0. Repeated rows get equal
         results, and these replace columns of their names.
@@ -99,7 +99,9 @@ class QualityClassifier:
         return with_fields(docs, described("text", score_texts, "score double, predicted int"))
 
 
-def train_quality_classifier(docs: DataFrame, labels: DataFrame, training: QualityTraining = QualityTraining()) -> QualityClassifier:
+def train_quality_classifier(
+    docs: DataFrame, labels: DataFrame, training: QualityTraining = QualityTraining()
+) -> QualityClassifier:
     """Learn word vectors from all texts, and the network from those whose `doc_id` has a `label`, 1 for good.
 
     Without any label, every text that has a token scores one half.

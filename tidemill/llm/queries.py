@@ -18,7 +18,12 @@ from tidemill.llm.url_rules import ALLOW, BLOCK, judge_urls, site_rules, unwante
 from tidemill.sources.tables import read_table
 
 # The crawl policy: verdict, host, path.
-SITE_POLICY = ((BLOCK, "net", "/"), (ALLOW, "example.net", "/en/"), (BLOCK, "example.com", "/de/"), (ALLOW, "org", "/fr/"))
+SITE_POLICY = (
+    (BLOCK, "net", "/"),
+    (ALLOW, "example.net", "/en/"),
+    (BLOCK, "example.com", "/de/"),
+    (ALLOW, "org", "/fr/"),
+)
 
 
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,7 +107,7 @@ def secret_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each page is allowed, by the `SITE_POLICY` and then by the patterns of unwanted pages."""
     policy = spark.range(1).select(F.explode(F.lit([list(rule) for rule in SITE_POLICY])).alias("rule"))
-    sites = site_rules(policy.select(*(policy.rule[no].alias(name) for no, name in enumerate(("verdict", "host", "path")))))
+    sites = site_rules(policy.selectExpr("rule[0] AS verdict", "rule[1] AS host", "rule[2] AS path"))
     pages = read_table(spark, data_dir, "pages").select("page_id", "url")
     return judge_urls(pages, sites.unionByName(unwanted_pages(spark))).drop("url")
 

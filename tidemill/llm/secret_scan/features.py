@@ -27,7 +27,7 @@ def _token_kind(character: str) -> int:
 
 
 def _character_class(character: str) -> int:
-    case = _LOWER if character.islower() else _UPPER if character.isupper() else _DIGIT if character.isdigit() else _OTHER
+    case = _LOWER * character.islower() | _UPPER * character.isupper() | _DIGIT * character.isdigit() or _OTHER
     return case | _NOT_ASCII * (not character.isascii()) | _NOT_HEX * (character.lower() not in "0123456789abcdef-")
 
 

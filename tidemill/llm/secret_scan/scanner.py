@@ -66,12 +66,15 @@ class SecretScanner:
         return {"spans": [sorted(found, key=lambda span: span[1]) for found in spans]}
 
 
-def train_secret_scanner(examples: DataFrame, max_examples: int = 5000, steps: int = 120, decay: float = 0.3) -> SecretScanner:
+def train_secret_scanner(
+    examples: DataFrame, max_examples: int = 5000, steps: int = 120, decay: float = 0.3
+) -> SecretScanner:
     """Learn from a sample of at most `max_examples` rows of `text` and `secrets`, a list of `start` and `end`.
 
     Without examples, only the patterns find anything.
     """
-    usable = materialize(examples.select("text", "secrets"), "examples").where(F.length("text") <= MAX_EXAMPLE_CHARACTERS)
+    stored = materialize(examples.select("text", "secrets"), "examples")
+    usable = stored.where(F.length("text") <= MAX_EXAMPLE_CHARACTERS)
     sample = hash_sample(usable, "text", max_examples).toArrow().sort_by("text")
     texts = sample["text"].to_pylist()
     tokens = tokens_of(texts)

@@ -43,8 +43,10 @@ def _whole_tokens(wildcard: Column) -> Column:
 
 
 def _compiled(rules: DataFrame, name: Column, regex: Column, tokens: Column, is_site: bool) -> DataFrame:
-    columns = name.alias("rule"), "verdict", F.lit(is_site).alias("is_site"), regex.alias("regex"), tokens.alias("tokens")
-    return rules.select(*columns).where(F.col("verdict").isin(ALLOW, BLOCK) & (F.col("rule") != ""))
+    columns = {"rule": name, "verdict": F.col("verdict"), "is_site": F.lit(is_site), "regex": regex, "tokens": tokens}
+    return rules.withColumns(columns).select(*columns).where(
+        F.col("verdict").isin(ALLOW, BLOCK) & (F.col("rule") != "")
+    )
 
 
 def site_rules(rules: DataFrame) -> DataFrame:
