@@ -4,11 +4,15 @@ import math
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import assert_rows, final_plan, rows_of, table_rows
-from tidemill.operators.nearest import leading_pairs, nearest
-from tidemill.plans.articles import collection, scoring, vector_index, vector_search
+from tidemill.operators import clustering
+from tidemill.operators.distribution import tiled_join
+from tidemill.operators.nearest import leading_pairs, nearest, running_best
+from tidemill.plans.articles import collection, keyword_search, scoring, vector_index, vector_search
 from tidemill.sources.tables import read_table
 from tidemill.sources.versioned import VersionedTable
 
@@ -140,3 +144,39 @@ def test_a_saved_index_reads_only_probed_lists_and_is_exact_with_all(spark, smal
     hits = vector_index.VectorIndex(spark, str(tmp_path)).search(requests, probes=vector_index.MAX_LISTS)
     assert_rows(hits, rows_of(vector_search.dense_search(articles, requests).select(hits.columns)))
     assert "PartitionFilters: [list_no" in final_plan(hits)
+
+
+def test_every_learning_pass_counts_every_vector(spark, monkeypatch):
+    list_sums, counted = clustering.list_sums, []
+
+    def count_and_sum(*arguments):
+        counted.append(list_sums(*arguments).agg(F.sum("list_size")).first()[0])
+        return list_sums(*arguments)
+
+    monkeypatch.setattr(clustering, "list_sums", count_and_sum)
+    vectors = spark.range(70_000, numPartitions=20).select(F.array(F.sin("id"), F.cos("id")).alias("dense_vector"))
+    assert len(vector_index._learn_lists(vectors, 8)) == 8
+    assert len(counted) > 1 and set(counted) == {70_000}
+
+
+def test_a_task_passes_on_only_the_best_of_all_its_blocks():
+    blocks = [pa.record_batch({"request": [1, 2], "item": [-no, no], "score": [0.5, no / 9999]}) for no in range(3000)]
+    best = running_best(blocks, 2, blocks[0].schema)
+    assert list(
+        zip(best["request"].to_pylist(), best["item"].to_pylist())
+    ) == [(1, -2999), (1, -2998), (2, 2999), (2, 2998)]
+
+
+def test_a_term_in_a_third_of_articles_and_requests_is_shared_among_tasks(spark):
+    term = F.when(F.col("id") % 3 == 0, "common").otherwise(F.concat(F.lit("t"), "id"))
+    articles = spark.range(900).select(F.col("id").alias("ref_id"), term.alias("term"))
+    requests = articles.withColumnRenamed("ref_id", "request_id")
+    pairs = tiled_join(articles, requests, "term", "ref_id", "request_id", 30)
+    per_task = [count for _, count in pairs.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 300**2 + 600 and max(per_task) < sum(per_task) / 4
+
+    texts = articles.selectExpr("ref_id", "term AS article_title", "'every every' AS summary")
+    matches = keyword_search.keyword_matches(
+        texts, requests.selectExpr("request_id", "term || ' every' AS query_text"), 30
+    )
+    assert_rows(matches.groupBy("score").count(), [(3, 300**2 + 600)])

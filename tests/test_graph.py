@@ -106,13 +106,18 @@ def test_components_do_not_depend_on_how_many_edges_a_task_sees(spark, tangled_e
     assert set(map(frozenset, found.values())) == {frozenset(distances(following, node)) for node in following}
 
 
-@pytest.mark.parametrize("cheap_paths", [0, 10**6])
-def test_shortest_hops_do_not_depend_on_the_stride(spark, tangled_edges, cheap_paths):
-    following = successors(tangled_edges)
-    expected = [
-        (start, node, hops) for start in following for node, hops in distances(following, start).items() if hops
-    ]
-    assert_rows(shortest_hops(edge_table(spark, tangled_edges), cheap_paths), expected)
+@pytest.mark.parametrize(("cheap_paths", "one_target_in"), [(0, 1), (10**6, 1), (0, 7), (10**6, 7)])
+def test_shortest_hops_do_not_depend_on_the_stride(spark, tangled_edges, cheap_paths, one_target_in):
+    following, edges = successors(tangled_edges), edge_table(spark, tangled_edges)
+    reached = [(start, *pair) for start in list(following) for pair in distances(following, start).items()]
+    expected = [(start, node, hops) for start, node, hops in reached if hops and node % one_target_in == 0]
+    assert_rows(shortest_hops(edges, edges.select("dst").where(f"dst % {one_target_in} = 0"), cheap_paths), expected)
+
+
+def test_a_chain_with_one_target_stores_few_pairs(spark):
+    hops = shortest_hops(edge_table(spark, [(no + 1, no) for no in range(200)]), spark.range(1))
+    assert_rows(hops, [(no, 0, no) for no in range(1, 201)])
+    assert spark.read.parquet(*hops.inputFiles()).count() < 200 * 9
 
 
 def test_graph_friend_circles(spark, data_dir):

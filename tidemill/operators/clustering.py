@@ -13,9 +13,6 @@ from tidemill.operators.matrices import as_matrix, as_vectors, unit_rows
 # Centres are broadcast. This many, of 1,024 doubles each, are 16 MB.
 MAX_CENTRES = 2048
 
-# Each task of a learning pass returns one sum per centre, so their number is bounded too.
-_LEARNING_TASKS = 16
-
 _SUMS_SCHEMA = "list_no int, list_size bigint, total array<double>"
 
 
@@ -35,40 +32,49 @@ def _merge_sums(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     return _add_up((b["list_no"].to_numpy(), b["list_size"].to_numpy(), as_matrix(b["total"])) for b in batches)
 
 
-def _sums_per_task(vectors: DataFrame, column: str, centres: np.ndarray | None = None) -> DataFrame:
-    """A vector counts for the list of its nearest centre or, without `centres`, for its own `list_no`."""
+def list_sums(vectors: DataFrame, column: str, centres: np.ndarray | None = None) -> DataFrame:
+    """Per `list_no`: its `list_size` and the `total` of its unit vectors, summed per task and merged on the executors.
+
+    A vector counts for the list of its nearest centre or, without `centres`, for its own `list_no`.
+    """
 
     def place(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         units = unit_rows(as_matrix(batch[column]))
         lists = batch["list_no"].to_numpy() if centres is None else (units @ centres.T).argmax(axis=1)
         return lists, np.ones(len(units), dtype=np.int64), units
 
-    return vectors.mapInArrow(lambda batches: _add_up(map(place, batches)), _SUMS_SCHEMA)
+    per_task = vectors.mapInArrow(lambda batches: _add_up(map(place, batches)), _SUMS_SCHEMA)
+    return per_task.repartition("list_no").mapInArrow(_merge_sums, _SUMS_SCHEMA)
 
 
 def list_means(members: DataFrame, column: str) -> DataFrame:
     """Per `list_no`: its `list_size` and its `centre`, the mean of its unit vectors."""
-    sums = _sums_per_task(members.select("list_no", column), column)
     centre = F.transform("total", lambda value: value / F.col("list_size")).alias("centre")
-    return sums.repartition("list_no").mapInArrow(_merge_sums, _SUMS_SCHEMA).select("list_no", "list_size", centre)
+    return list_sums(members.select("list_no", column), column).select("list_no", "list_size", centre)
+
+
+def _seeds(vectors: DataFrame, column: str, count: int) -> np.ndarray:
+    """The `count` different vectors with the smallest hashes. Only hashes are shuffled to find them."""
+    drawn = vectors.withColumn("draw", F.xxhash64(column))
+    last_draw = drawn.select("draw").distinct().orderBy("draw").take(count)[-1].draw
+    chosen = drawn.where(F.col("draw") <= last_draw).dropDuplicates(["draw"]).toArrow()
+    return unit_rows(as_matrix(chosen.sort_by("draw")[column]))
 
 
 def learn_centres(
     vectors: DataFrame, column: str, count: int, max_passes: int = 15, tolerance: float = 0.005
 ) -> np.ndarray:
-    """Up to `count` unit centres for a non-empty training set of vectors, as the rows of a matrix.
+    """Up to `count` unit centres for a non-empty table of vectors, as the rows of a matrix.
 
-    The centres start as distinct vectors chosen by hash. Learning stops when a pass raises the
-    summed cosine of vectors to their centres by less than the fraction `tolerance`.
+    Every pass reads every vector and collects one sum per centre. Learning stops when a pass raises
+    the summed cosine of vectors to their centres by less than the fraction `tolerance`.
     """
     if count > MAX_CENTRES:
         raise ValueError(f"At most {MAX_CENTRES} centres can be learned.")
-    training = vectors.select(column)
-    seeds = training.distinct().withColumn("draw", F.xxhash64(column)).orderBy("draw").limit(count).toArrow()
-    centres, fit = unit_rows(as_matrix(seeds[column])), 0.0
+    vectors = vectors.select(column)
+    centres, fit = _seeds(vectors, column, count), 0.0
     for _ in range(max_passes):
-        per_task = _sums_per_task(training.coalesce(_LEARNING_TASKS), column, centres).toArrow()
-        (sums,) = _merge_sums(per_task.to_batches())
+        sums = list_sums(vectors, column, centres).toArrow()
         totals = as_matrix(sums["total"])
         centres[sums["list_no"].to_numpy()] = unit_rows(totals)
         earlier, fit = fit, np.linalg.norm(totals, axis=1).sum()

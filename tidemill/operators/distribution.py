@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 TILE = ("tile_row", "tile_column")
 
+# A tile of this many rows a side lists its four million pairs in a few seconds.
+TILE_ROWS = 2000
+
 # Below this size per core, an input has too few Parquet row groups to keep every core busy.
 _SMALL_BYTES_PER_CORE = 32 * 2**20
 
@@ -83,3 +86,9 @@ def tile(
 
     rows, columns = (TILE[0], "_rows"), (TILE[1], "_columns")
     return place(left, left_id, rows, columns), place(right, right_id, columns, rows)
+
+
+def tiled_join(left: DataFrame, right: DataFrame, key: str, left_id: str, right_id: str, side_rows: int) -> DataFrame:
+    """The inner join on `key`, formed `tile` by tile."""
+    left, right = tile(left, right, key, left_id, right_id, side_rows)
+    return left.join(right, [key, *TILE]).drop(*TILE)

@@ -5,10 +5,10 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidemill.operators.distribution import TILE, join_per_key, tile
+from tidemill.operators.distribution import join_per_key, tiled_join
 from tidemill.workspace import materialize, new_folder
 
 # The paths through a hub are produced in tiles of about this many incoming by outgoing edges.
@@ -30,8 +30,7 @@ def concatenate(first: DataFrame, second: DataFrame, tile_edges: int | None = HU
     into, out_of = first.withColumnRenamed("dst", "via"), second.withColumnRenamed("src", "via")
     if tile_edges is None:
         return into.join(out_of, "via")
-    into, out_of = tile(into, out_of, "via", "src", "dst", tile_edges)
-    return into.join(out_of, ["via", *TILE]).drop(*TILE)
+    return tiled_join(into, out_of, "via", "src", "dst", tile_edges)
 
 
 def two_hop_paths(edges: DataFrame, tile_edges: int = HUB_TILE_EDGES) -> DataFrame:
@@ -119,42 +118,50 @@ def connected_components(edges: DataFrame, block_edges: int = BLOCK_EDGES) -> Da
     return labels.select("node", "leader")
 
 
-def _choose_stride(frontier: DataFrame, known: DataFrame, cheap_paths: int) -> tuple[int, int]:
-    """How many edges to add to the `frontier` pairs at once, and the paths that this lists; zeros if none go on.
+def _choose_stride(frontier: DataFrame, known: DataFrame, strides: list[int], cheap_paths: int) -> tuple[int, int]:
+    """Which of the `strides` to add to the `frontier` pairs, and the paths that this lists; zeros if none go on.
 
     A stride of n does the work of n single steps, so it is taken if it lists not many more paths than they would.
     """
     arrivals = frontier.groupBy(F.col("dst").alias("src")).agg(F.count("*").alias("arrivals"))
-    shortest_stride = F.pow(2, F.ceil(F.log2("hops"))).cast("int")
-    # Strides are powers of two, so this collects at most 32 rows.
-    costs = sorted(join_per_key(known, arrivals, ["src"], "inner").groupBy(shortest_stride).sum("arrivals").collect())
-    chosen, listed = 0, 0
-    for stride, paths in costs:
-        if listed + paths > max(cheap_paths, 4 * stride * costs[0][1]):
-            break
-        chosen, listed = stride, listed + paths
-    return chosen, listed
+    paths = [F.coalesce(F.sum(F.when(_is_step(stride), F.col("arrivals"))), F.lit(0)) for stride in strides]
+    costs = join_per_key(known, arrivals, ["src"], "inner").agg(*paths).first()
+    affordable = (pair for pair in zip(strides, costs) if pair[1] <= max(cheap_paths, 4 * pair[0] * costs[0]))
+    return max(affordable) if costs[0] else (0, 0)
+
+
+def _is_step(stride: int) -> Column:
+    """Whether a known pair helps to go `stride` edges further: it is that long, or it ends at a target sooner."""
+    return (F.col("hops") == stride) | (F.col("at_target") & (F.col("hops") < stride))
 
 
-def shortest_hops(edges: DataFrame, cheap_paths: int = CHEAP_PATHS) -> DataFrame:
-    """The fewest `hops` from each `src` to every other node `dst` that it can reach.
+def shortest_hops(edges: DataFrame, targets: DataFrame, cheap_paths: int = CHEAP_PATHS) -> DataFrame:
+    """The fewest `hops` from each `src` to every other node `dst` that it can reach among the one column of `targets`.
 
     With all pairs up to a distance known, the pairs at exactly that distance are extended by known
-    pairs. Using all of them doubles the distance covered, so a chain of n edges takes about log2(n)
-    passes. Around a hub that would find each pair over and over, so every pass first counts the
-    paths that it would list and shortens its stride if they are too many. Each pair is stored once.
+    pairs. That can double the distance covered, so a chain of n edges takes about log2(n) passes.
+    Around a hub it would find each pair over and over, so every pass first counts the paths that it
+    would list and shortens its stride if they are too many. No pair is stored twice, and pairs that
+    end elsewhere than at a target only at the distances from which passes set out.
     """
-    reader, folders = edges.sparkSession.read.schema("src bigint, dst bigint, hops int"), []
-    found = edges.where("src != dst").select("src", "dst", F.lit(1).alias("hops")).distinct()
-    hops, covered = F.col("hops"), 1
+    reader, folders = edges.sparkSession.read.schema("src bigint, dst bigint, at_target boolean, hops int"), []
+    marks = targets.toDF("dst").distinct().withColumn("at_target", F.lit(True))
+    links = edges.where("src != dst").select("src", "dst", F.lit(1).alias("hops")).distinct()
+    found, hops = join_per_key(links, marks, ["dst"]).fillna({"at_target": False}), F.col("hops")
+    covered, strides = 1, [1]
     while True:
         folders.append(new_folder(edges.sparkSession, "hops"))
         found.write.parquet(folders[-1])
-        known, frontier = reader.parquet(*folders), reader.parquet(folders[-1]).where(hops == covered).drop("hops")
-        stride, paths = _choose_stride(frontier, known, cheap_paths)
+        known, frontier = reader.parquet(*folders), reader.parquet(folders[-1]).where(hops == covered)
+        # Any longer shortest path to a target would end in one of this length.
+        finished = frontier.where("at_target").isEmpty()
+        stride, paths = (0, 0) if finished else _choose_stride(frontier, known, strides, cheap_paths)
         if not stride:
-            return known
-        longer = concatenate(frontier, known.where(hops <= stride), HUB_TILE_EDGES if paths > cheap_paths else None)
-        reached = longer.where("src != dst").groupBy("src", "dst").agg((F.min(hops) + covered).alias("hops"))
+            return known.where("at_target").drop("at_target")
+        tile_edges = HUB_TILE_EDGES if paths > cheap_paths else None
+        longer = concatenate(frontier.select("src", "dst"), known.where(_is_step(stride)), tile_edges)
+        by_ends = longer.where("src != dst").groupBy("src", "dst", "at_target")
+        reached = by_ends.agg((F.min(hops) + covered).alias("hops"))
         nearer = join_per_key(known, frontier.select("src").distinct(), ["src"], "left_semi")
-        found, covered = reached.join(nearer, ["src", "dst"], "left_anti"), covered + min(stride, covered)
+        found, covered = reached.join(nearer, ["src", "dst"], "left_anti"), covered + stride
+        strides += [covered] * (covered >= 2 * strides[-1])

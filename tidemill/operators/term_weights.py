@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemill.functions.text import terms
-from tidemill.operators.distribution import spread
+from tidemill.operators.distribution import TILE_ROWS, join_per_key, spread, tiled_join
 from tidemill.operators.nearest import nearest, sparse_product
 from tidemill.workspace import materialize
 
@@ -120,15 +120,18 @@ def most_similar_texts(texts: DataFrame, queries: DataFrame, text_id: str, query
     return nearest(vocabulary.vectors(texts, text_id), requests, text_id, query_id, sparse_product("vector"), count)
 
 
-def inner_products(requests: DataFrame, items: DataFrame, request_id: str, item_id: str, term: str) -> DataFrame:
+def inner_products(
+    requests: DataFrame, items: DataFrame, request_id: str, item_id: str, term: str, tile_rows: int = TILE_ROWS
+) -> DataFrame:
     """The `score` and number of `shared_terms` of each request and item that have a term in common.
 
-    Both sides are postings with a `weight` and at most one row per id and term.
+    Both sides are postings with a `weight` and at most one row per id and term. The pairs of a common
+    term are formed in tiles of about `tile_rows` requests by items.
     """
-    wanted = requests.select(request_id, term, F.col("weight").alias("request_weight"))
+    wanted = materialize(requests.select(request_id, term, F.col("weight").alias("request_weight")), "request-terms")
+    held = join_per_key(items.select(item_id, term, "weight"), wanted.select(term).distinct(), [term], "left_semi")
     return (
-        items.select(item_id, term, "weight")
-        .join(wanted, term)
+        tiled_join(held, wanted, term, item_id, request_id, tile_rows)
         .groupBy(request_id, item_id)
         .agg(F.sum(F.col("weight") * F.col("request_weight")).alias("score"), F.count("*").alias("shared_terms"))
     )

@@ -4,31 +4,37 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemill.functions.text import terms
-from tidemill.operators.distribution import join_per_key
-from tidemill.operators.ranking import top_per_group
+from tidemill.operators.distribution import TILE_ROWS, join_per_key, tiled_join
+from tidemill.operators.ranking import first_per_key, top_per_group
 from tidemill.plans.articles.collection import embedding_text, read_articles
 from tidemill.plans.articles.vector_search import read_requests
 from tidemill.workspace import materialize
 
 
-def keyword_matches(articles: DataFrame, requests: DataFrame) -> DataFrame:
-    """Each request and article that holds all its terms; `score` is how often they occur there."""
-    wanted = requests.select("request_id", F.array_distinct(terms(F.col("query_text"))).alias("terms")).select(
-        "request_id", F.size("terms").alias("wanted"), F.explode("terms").alias("term")
-    )
+def keyword_matches(articles: DataFrame, requests: DataFrame, tile_rows: int = TILE_ROWS) -> DataFrame:
+    """Each request and article that holds all its terms; `score` is how often they occur there.
+
+    A request meets only the articles with its rarest term, in tiles should even that be common.
+    """
+    asked = requests.select("request_id", F.array_distinct(terms(F.col("query_text"))).alias("terms"))
+    wanted = asked.withColumn("term", F.explode("terms"))
     occurrences = articles.select("ref_id", F.explode(terms(embedding_text())).alias("term"))
-    postings = (
+    counted = materialize(
         join_per_key(occurrences, wanted.select("term").distinct(), ["term"], "left_semi")
         .groupBy("ref_id", "term")
-        .agg(F.count("*").alias("occurrences"))
-    )
-    return (
-        postings.join(wanted, "term")
-        .groupBy("request_id", "ref_id", "wanted")
-        .agg(F.sum("occurrences").alias("score"), F.count("*").alias("found"))
-        .where("found = wanted")
-        .select("request_id", "ref_id", "score")
+        .count()
+        .groupBy("ref_id")
+        .agg(F.map_from_entries(F.collect_list(F.struct("term", "count"))).alias("counts")),
+        "term-counts",
     )
+    postings = counted.withColumn("term", F.explode(F.map_keys("counts")))
+    rated = join_per_key(wanted, postings.groupBy("term").agg(F.count("*").alias("holders")), ["term"])
+    rarest = materialize(first_per_key(rated, ["request_id"], ["holders", "term"]), "rarest-terms")
+    holding = join_per_key(postings, rarest.select("term").distinct(), ["term"], "left_semi")
+    # A term that the article lacks makes the sum null.
+    score = F.aggregate("terms", F.lit(0).cast("bigint"), lambda total, term: total + F.col("counts")[term])
+    pairs = tiled_join(holding, rarest, "term", "ref_id", "request_id", tile_rows)
+    return pairs.select("request_id", "ref_id", score.alias("score")).dropna(subset="score")
 
 
 def keyword_search(articles: DataFrame, requests: DataFrame, page_size: int) -> DataFrame:

@@ -19,9 +19,6 @@ from tidemill.workspace import cached, materialize, new_folder
 MAX_LISTS = 1024
 PROBES = 10
 
-# Centres settle on far fewer vectors than a large collection has. Every article is still indexed.
-TRAINING_VECTORS_PER_LIST = 256
-
 _CENTRE_SCHEMA = "list_no int, list_size bigint, centre array<double>"
 _MEMBER_SCHEMA = "ref_id string, dense_vector array<float>, list_no int"
 
@@ -31,10 +28,7 @@ def _learn_lists(vectors: DataFrame, max_lists: int) -> np.ndarray:
     total = vectors.count()
     if total == 0:
         return np.zeros((1, DIMENSION))
-    list_count = min(max_lists, math.isqrt(total - 1) + 1)
-    share = list_count * TRAINING_VECTORS_PER_LIST / total
-    training = vectors if share >= 1 else materialize(vectors.sample(share, seed=0).hint("rebalance"), "training")
-    return learn_centres(training, "dense_vector", list_count)
+    return learn_centres(vectors, "dense_vector", min(max_lists, math.isqrt(total - 1) + 1))
 
 
 class VectorIndex:

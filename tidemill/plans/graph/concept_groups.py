@@ -33,7 +33,7 @@ def group_members(graph: DataFrame) -> DataFrame:
 def reachable_concepts(graph: DataFrame) -> DataFrame:
     """Each group and concept that it contains or reaches, with the fewest associations between them as `hops`."""
     own = materialize(memberships(graph), "memberships")
-    inherited = concatenate(shortest_hops(associations(graph)), own).drop("via")
+    inherited = concatenate(shortest_hops(associations(graph), own.select("src")), own).drop("via")
     return (
         inherited.unionByName(own.withColumn("hops", F.lit(0)))
         .groupBy(F.col("src").alias("group_id"), F.col("dst").alias("concept_node_id"))
