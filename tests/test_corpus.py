@@ -107,7 +107,7 @@ def test_every_chunk_gets_the_vector_of_its_own_text(spark, data_dir):
     chunks = rows_of(chunk_documents(read_table(spark, data_dir, "documents")))
     vectors = hashed_encoder()([chunk[-1] for chunk in chunks]).tolist()
     expected = [(*chunk[:3], vector) for chunk, vector in zip(chunks, vectors)]
-    assert_rows(corpus_chunk_embeddings(spark, data_dir), expected)
+    assert_rows(corpus_chunk_embeddings(spark, data_dir, hashed_encoder), expected)
 
 
 def test_corpus_chunk_search(spark, data_dir):

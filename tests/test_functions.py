@@ -39,6 +39,7 @@ def test_json_must_be_one_whole_value(spark):
     # The texts that give None are malformed on purpose.
     cases = {' {"a": 1, "a": 2}\n': '{"a":2}', "null": "null", "7": "7"}
     cases |= dict.fromkeys(["", None, "{} x", "{}}", "{}]", "{}{}", "{}, {}", "{'a': 1}", "[1,]", "NaN"])
+    cases['{},"end of document"'] = None
     assert_maps(spark, lambda value: F.to_json(js.parse(value)), cases)
 
 

@@ -13,7 +13,7 @@ from pyspark.sql.types import DoubleType, StructField
 
 from tests.support import assert_rows, documents_of, rows_of
 from tidemill import models
-from tidemill.operators.models import AnswerStore, Quota, apply_model
+from tidemill.operators.models import AnswerStore, Quota, Refusal, apply_model
 from tidemill.session import temporary_settings
 
 WORDS = ["[UNK]", "[CLS]", "red", "blue"]
@@ -67,7 +67,7 @@ def service(monkeypatch):
 
 def model_marked(mark: float):
     """A loader of a model whose vectors tell which run made them."""
-    return lambda: lambda texts: [None if text == "refused" else [float(len(text)), mark] for text in texts]
+    return lambda: lambda texts: [Refusal("no") if text == "refused" else [float(len(text)), mark] for text in texts]
 
 
 def test_only_unseen_texts_are_sent_to_the_model(spark, tmp_path):
@@ -76,11 +76,12 @@ def test_only_unseen_texts_are_sent_to_the_model(spark, tmp_path):
     documents = documents_of(spark, "a", "ccc", "a", None, "refused")
     embedded = AnswerStore(model_marked(2.0), table, quota).with_embeddings(documents, "text")
     assert_rows(embedded.select("doc_id", "embedding"), enumerate([[1.0, 1.0], [3.0, 2.0], [1.0, 1.0], None, None]))
-    assert spark.read.parquet(table).count() == 3
+    assert_rows(spark.read.parquet(table).select("refusal"), [(None,)] * 3 + [("no",)])
 
 
 def test_answers_saved_before_a_stop_are_not_asked_for_again(spark, tmp_path):
-    table, documents, quota = tmp_path / "vectors", documents_of(spark, *"abcdefghijkl"), Quota(60_000, callers=4)
+    table, documents = tmp_path / "vectors", documents_of(spark, *"abcdefghijkl")
+    quota = Quota(60_000, seconds_per_request=0.002)
 
     def load_until_something_is_saved():
         if list(table.glob("part-*")):
@@ -106,7 +107,7 @@ def test_model_calls_keep_to_the_quota_and_survive_a_timeout(spark):
 
         return answer_with_time
 
-    quota = Quota(requests_per_minute=600, texts_per_request=2, callers=1)
+    quota = Quota(requests_per_minute=600, texts_per_request=2, seconds_per_request=0.1)
     answer = StructField("called_at", DoubleType())
     answers = apply_model(documents_of(spark, *"abcdefg"), "text", load_model, answer, quota)
     times = sorted({called_at for (called_at,) in rows_of(answers.select("called_at"))})
@@ -141,7 +142,8 @@ def test_a_hosted_encoder_orders_its_answers_and_takes_its_key_from_the_environm
 def test_a_hosted_writer_tells_refusals_from_passing_and_lasting_failures(service):
     service({"choices": [{"message": {"content": "yes"}}]}, 400, 429, 503, 401)
     write = models.hosted_writer("https://models.example.com/chat/completions", "m")
-    assert write(["short", "too long"]) == ["yes", None]
+    answer, refusal = write(["short", "too long"])
+    assert answer == "yes" and isinstance(refusal, Refusal) and "400" in str(refusal)
     for failure in (OSError, OSError, RuntimeError):
         with pytest.raises(failure):
             write(["any"])

@@ -6,7 +6,7 @@ from collections import defaultdict
 from html.parser import HTMLParser
 
 from tests.support import assert_rows, files_of, files_under, table_rows
-from tidemill.operators.models import AnswerStore, Quota
+from tidemill.operators.models import AnswerStore, Quota, Refusal
 from tidemill.plans.web import businesses, scores, sites
 
 ODD_SCORES = """<table><TR CLASS=match><td class='x col-home'><a href="a>b"> A&#39;s </a><td class="col-guest"><a></a>
@@ -131,7 +131,7 @@ def test_business_profiles_keep_answers_that_cannot_be_read(spark, tmp_path):
         fenced = "```json\n" + json.dumps({"industry": "baking", "audience": 3}) + "\n```"
         return lambda prompts: [fenced if prompt.endswith("bread") else "No idea." for prompt in prompts]
 
-    texts = spark.createDataFrame([("a", "bread"), ("b", "other")], "site string, markdown string")
+    texts = spark.createDataFrame([("a", 0, "bread"), ("b", 0, "other")], "site string, part int, markdown string")
     analyst = AnswerStore(load_model, f"{tmp_path}/answers", Quota(requests_per_minute=None))
     profiles = businesses.profile_businesses(texts, analyst)
     assert_rows(
@@ -177,3 +177,35 @@ def test_page_text_blocks(spark, data_dir):
         for no, text in enumerate(texts, start=1)
     ]
     assert_rows(sites.page_text_blocks(spark, data_dir), expected)
+
+
+def test_nested_elements_keep_all_their_text(spark):
+    nested = """<![odd[ x ]]><table><tr class="tournament">
+    <td><div class="nation"><div class="flag"></div><a>Cup</a></div>
+    <tr class="match"><td class="col-state"><span><span></span>FT</span>
+    <td class="col-home"><table><tr><td><a>A</a></table>"""
+    assert_rows(
+        scores.tournaments(files_of(spark, {"page": nested})), [("page", 1, "Cup", [(None, "FT", "A", *[None] * 3)])]
+    )
+    html = "<ul><li>before<ul><li>inner</ul>after<li>open<script>hidden</script></ul>outside"
+    blocks = sites.text_blocks(spark.createDataFrame([(1, html), (2, None)], "page_id bigint, html string"), ["li"])
+    assert_rows(blocks, [(1, "li", 1, "before inner after"), (1, "li", 2, "inner"), (1, "li", 3, "open")])
+
+
+def test_a_long_site_is_read_whole_and_a_refusal_is_explained(spark, tmp_path):
+    instruction = businesses.INSTRUCTION
+
+    def answer(prompt: str):
+        # A made-up model that counts the letter Z, and adds up such counts when it merges.
+        if "forbidden" in prompt:
+            return Refusal("too rude")
+        count = prompt.count("Z") if prompt.startswith(instruction) else sum(map(int, re.findall(r"\d+", prompt)))
+        return json.dumps({"company": str(count)})
+
+    rows = [(no, "http://long/", "<body>ZZ") for no in range(1200)] + [(-1, "http://rude/", "<body>forbidden")]
+    parts = sites.site_parts(
+        spark.createDataFrame(rows, "page_id bigint, url string, html string"), part_characters=500
+    )
+    analyst = AnswerStore(lambda: lambda prompts: list(map(answer, prompts)), f"{tmp_path}/answers", Quota(None))
+    profiles = businesses.profile_businesses(parts, analyst).select("site", "company", "refusal")
+    assert_rows(profiles, [("http://long", "2400", None), ("http://rude", None, "too rude")])

@@ -7,8 +7,8 @@ from tidemill.plans.articles.collection import embed_articles, load_collection
 from tidemill.plans.articles.vector_index import MAX_LISTS, PROBES, VectorIndex
 from tidemill.plans.articles.vector_search import HITS
 from tidemill.plans.corpus.chunks import CHUNK_HITS, MAX_CHUNK_DISTANCE, Corpus
-from tidemill.plans.web.businesses import profile_businesses
-from tidemill.plans.web.sites import site_texts
+from tidemill.plans.web.businesses import PART_CHARACTERS, profile_businesses
+from tidemill.plans.web.sites import site_parts
 from tidemill.sources.versioned import VersionedTable
 
 
@@ -70,9 +70,17 @@ def search_corpus(
     deliver(Corpus(spark, corpus).search(spark.read.parquet(queries), model_from(model), hits, max_distance), output)
 
 
-def profile_sites(spark: SparkSession, pages: str, model: str, output: str) -> None:
+def profile_sites(
+    spark: SparkSession,
+    pages: str,
+    model: str,
+    output: str,
+    part_characters: int = PART_CHARACTERS,
+    pages_per_site: int | None = None,
+) -> None:
     """Have a language model describe the business of each site in a Parquet table of pages."""
-    deliver(profile_businesses(site_texts(spark.read.parquet(pages)), model_from(model, texts_per_request=1)), output)
+    parts = site_parts(spark.read.parquet(pages), part_characters, pages_per_site)
+    deliver(profile_businesses(parts, model_from(model, texts_per_request=1)), output)
 
 
 COMMANDS = (load_articles, build_index, search_index, import_corpus, remove_from_corpus, search_corpus, profile_sites)

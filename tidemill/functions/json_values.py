@@ -5,12 +5,15 @@ value only if the JSON has the asked type. An absent field is SQL null; a field
 present.
 """
 
+import uuid
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tidemill.functions.arrays import once
 
-_END_MARK = "end of document"
+# Drawn at random in each run, so that no text can bring an end mark of its own.
+_END_MARK = uuid.uuid4().hex
 _ANY_OBJECT = "struct<_:boolean>"
 
 

@@ -1,11 +1,10 @@
 """Picking text out of HTML that need not be well formed.
 
 Matching runs in the JVM. Only the decoding of character references, which needs the HTML5 table of
-names, goes through Python.
+names, goes through Python. Where nesting matters, use `elements.Page`.
 """
 
 import html
-import re
 
 import pyarrow as pa
 from pyspark.sql import Column
@@ -16,19 +15,13 @@ from tidemill.functions.text import collapse_spaces, first_group
 # What follows a tag's name up to its end; a quoted attribute value may hold ">".
 _TAG_REST = r"""(?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+>"""
 _NAME_END = r"(?=[\s/>])"
-_ANY_NAME = "[a-z][a-z0-9]*+"
 _TAG_START = "[A-Za-z/!?]"
-_CONTAINERS = "body|main|article|section|nav|header|footer|ul|ol|table"
 _HIDDEN = rf"(?is)<(?:!--.*?(?:-->|\z)|(script|style){_NAME_END}.*?(?:</\1\s*>|\z))"
 
 
-def opening_tag(name: str = _ANY_NAME, css_class: str | None = None) -> str:
-    """A pattern for the opening tags of an element, optionally only those that have a class."""
-    if css_class is None:
-        return rf"<(?i:{name}){_NAME_END}{_TAG_REST}"
-    word = re.escape(css_class)
-    value = rf"""(?:"(?:[^"]*\s)?{word}[\s"]|'(?:[^']*\s)?{word}[\s']|{word}[\s>])"""
-    return rf"<(?i:{name}){_NAME_END}(?=[^>]*?\s(?i:class)\s*=\s*{value}){_TAG_REST}"
+def opening_tag(name: str) -> str:
+    """A pattern for the opening tags of an element."""
+    return rf"<(?i:{name}){_NAME_END}{_TAG_REST}"
 
 
 def without_hidden(page: Column) -> Column:
@@ -41,54 +34,24 @@ def element_content(markup: Column, name: str) -> Column:
     return first_group(markup, rf"(?s){opening_tag(name)}(.*?)(?:</(?i:{name})\s*>|\z)")
 
 
-def class_content(markup: Column, css_class: str) -> Column:
-    """The markup inside the first element of that class, up to the end of its table cell at most."""
-    pattern = rf"(?s)(?=<((?i:{_ANY_NAME}))){opening_tag(css_class=css_class)}(.*?)(?i:</\1\s*>|<t[dh][\s>]|\z)"
-    return F.get(F.regexp_extract_all(markup, F.lit(pattern), 2), 0)
-
-
-def repeated_contents(markup: Column, name: str, css_class: str | None = None) -> Column:
-    """The markup inside each element of a repeating kind, such as `tr`, `li` or `p`, in page order.
-
-    As in a browser, one that was left open ends with the next of its kind or with its container.
-    """
-    end = rf"(?i:/?{name}|/(?:{_CONTAINERS})){_NAME_END}"
-    pattern = rf"{opening_tag(name, css_class)}((?:[^<]++|<(?!{end}))*+)"
-    return F.regexp_extract_all(markup, F.lit(pattern), 1)
-
-
 def content_after(markup: Column, name: str) -> Column:
     """Everything after the first opening tag of that name, or null if there is none."""
     return first_group(markup, rf"(?s){opening_tag(name)}(.*+)")
 
 
-def attribute(markup: Column, name: str) -> Column:
-    """The first value of an attribute, still encoded, or null if no tag has it."""
-    value = r"""["']?((?<=")[^"]*+|(?<=')[^']*+|[^\s>]*+)"""
-    return first_group(markup, rf"<[A-Za-z][^>]*?\s(?i:{re.escape(name)})\s*=\s*{value}")
-
-
 def without_tags(markup: Column, replacement: str = "") -> Column:
     """The markup with each tag replaced. A `<` that starts no tag, or one that never ends, is text."""
     # Each match must start where the last ended, so the search for an end that never comes is made once.
     return F.regexp_replace(markup, rf"\G((?:[^<]++|<(?!{_TAG_START}))*+)<{_TAG_START}{_TAG_REST}", f"$1{replacement}")
 
 
-def _unescape(value):
-    if isinstance(value, list):
-        return [_unescape(entry) for entry in value]
-    if isinstance(value, dict):
-        return {name: _unescape(entry) for name, entry in value.items()}
-    return html.unescape(value) if isinstance(value, str) else value
-
-
-def decode_entities(value: Column, sql_type: str = "string") -> Column:
-    """Decode character references in a text, or in all texts of an array or struct of type `sql_type`."""
+def decode_entities(text: Column) -> Column:
+    """The text with its character references decoded."""
 
-    def decode(values: pa.Array) -> pa.Array:
-        return pa.array(_unescape(values.to_pylist()), values.type)
+    def decode(texts: pa.Array) -> pa.Array:
+        return pa.array([each and html.unescape(each) for each in texts.to_pylist()], texts.type)
 
-    return F.arrow_udf(decode, sql_type)(value)
+    return F.arrow_udf(decode, "string")(text)
 
 
 def plain_text(markup: Column) -> Column:

@@ -7,8 +7,6 @@ from collections.abc import Mapping
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tidemill.functions.arrays import once
-
 # A lower-case UUID, an e-mail address, and a search term: two or more letters, numbers or underscores.
 UUID_PATTERN = "[0-9a-f]{8}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{12}"
 EMAIL_PATTERN = "[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:[.][A-Za-z0-9-]++)++"
@@ -78,8 +76,3 @@ def terms(text: Column) -> Column:
 def tokens(text: Column) -> Column:
     """The runs of characters between ASCII white space, unchanged."""
     return F.regexp_extract_all(text, F.lit(r"\S++"), 0)
-
-
-def split_pair(text: Column, separator: str) -> Column:
-    """The pieces of a text such as `2:1`, or null if it lacks the separator."""
-    return once(F.split(text, re.escape(separator)), lambda pieces: F.when(F.size(pieces) > 1, pieces))

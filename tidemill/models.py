@@ -15,16 +15,12 @@ from http import HTTPStatus
 import numpy as np
 
 from tidemill.operators.matrices import unit_rows
-from tidemill.operators.models import Model
+from tidemill.operators.models import Model, Refusal
 
 _WORTH_RETRYING = (HTTPStatus.REQUEST_TIMEOUT, HTTPStatus.TOO_MANY_REQUESTS)
 _CONTENT_REFUSED = (HTTPStatus.BAD_REQUEST, HTTPStatus.REQUEST_ENTITY_TOO_LARGE)
 
 
-class RefusedContent(ValueError):
-    """A model service will not take these texts, for instance because they are too long."""
-
-
 def onnx_encoder(folder: str, window: int = 512) -> Model:
     """A pretrained encoder from `model.onnx` and `tokenizer.json` in a folder that every executor has.
 
@@ -86,7 +82,7 @@ def _post(url: str, key_variable: str | None, payload: dict, timeout: float) ->
     except urllib.error.HTTPError as error:
         if error.code in _WORTH_RETRYING or error.code >= HTTPStatus.INTERNAL_SERVER_ERROR:
             raise
-        failure = RefusedContent if error.code in _CONTENT_REFUSED else RuntimeError
+        failure = Refusal if error.code in _CONTENT_REFUSED else RuntimeError
         raise failure(f"{url} answered {error.code} {error.reason}") from error
 
 
@@ -104,13 +100,13 @@ def hosted_encoder(url: str, model: str, key_variable: str | None = None, timeou
 
 
 def hosted_writer(url: str, model: str, key_variable: str | None = None, timeout: float = 300) -> Model:
-    """A language model behind a `/chat/completions` endpoint. A prompt that it refuses gets no answer."""
+    """A language model behind a `/chat/completions` endpoint. A prompt that it refuses gets the reason."""
 
-    def write(prompt: str) -> str | None:
+    def write(prompt: str) -> str | Refusal:
         payload = {"model": model, "temperature": 0, "messages": [{"role": "user", "content": prompt}]}
         try:
             return _post(url, key_variable, payload, timeout)["choices"][0]["message"]["content"]
-        except RefusedContent:
-            return None
+        except Refusal as refusal:
+            return refusal
 
     return lambda prompts: [write(prompt) for prompt in prompts]

@@ -1,11 +1,12 @@
 """Calling a text model for the rows of a table: in batches, within a request quota, and once per distinct text."""
 
+import math
 import time
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import ArrayType, FloatType, StringType, StructField, StructType
@@ -13,28 +14,40 @@ from pyspark.sql.types import ArrayType, FloatType, StringType, StructField, Str
 from tidemill.sources.tables import read_or_empty
 from tidemill.workspace import materialize
 
-# A model maps a list of texts to one answer per text, or to None for a text that it refuses.
+# A model maps a list of texts to one answer per text, or to a `Refusal` for a text that it will not take.
 # A loader makes one inside a task; `tidemill.models` has loaders for common kinds of model.
 Model = Callable[[list[str]], Sequence]
 ModelLoader = Callable[[], Model]
 
 _DIGEST = "text_digest"
+_REFUSAL = StructField("refusal", StringType())
+
+
+class Refusal(ValueError):
+    """Why a model will not take a text, for instance because it is too long."""
 
 
 @dataclass(frozen=True)
 class Quota:
-    """What a model service allows the whole job. Without `requests_per_minute` every task calls freely."""
+    """What a model service allows the whole job. Without `requests_per_minute` every task calls freely.
+
+    `seconds_per_request` is how long a slow call takes, from which follows how many must run at once.
+    """
 
     requests_per_minute: float | None = 1000
     texts_per_request: int = 250
-    callers: int = 8
+    seconds_per_request: float = 10.0
     attempts: int = 6
     first_retry_seconds: float = 1.0
 
+    def callers(self, spark: SparkSession) -> int:
+        """The tasks that it takes to use the request limit up, as far as the cluster can run them together."""
+        needed = math.ceil(self.requests_per_minute * self.seconds_per_request / 60)
+        return max(1, min(needed, spark.sparkContext.defaultParallelism))
+
 
-def _paced(model: Model, quota: Quota) -> Model:
-    """The model, held to one caller's share of the quota and retried with doubling pauses."""
-    pause = 60 * quota.callers / quota.requests_per_minute if quota.requests_per_minute else 0.0
+def _paced(model: Model, quota: Quota, pause: float) -> Model:
+    """The model, held to one call per `pause` seconds and retried with doubling pauses."""
     next_call = time.monotonic()
 
     def call(texts: list[str], attempt: int = 1) -> Sequence:
@@ -55,28 +68,32 @@ def _paced(model: Model, quota: Quota) -> Model:
 def apply_model(
     rows: DataFrame, text_column: str, load_model: ModelLoader, answer: StructField, quota: Quota = Quota()
 ) -> DataFrame:
-    """Add the model's `answer` for the text of each row. Write the result once, as every evaluation calls the model.
+    """Add the model's `answer` or its `refusal` to each row. Every evaluation of the result calls the model.
 
     Each task loads the model once. Under a request limit the rows go to `quota.callers` tasks that
     share it equally. Connection errors and timeouts are retried; any other error fails the task.
     """
-    arrow_type = to_arrow_type(answer.dataType)
+    arrow_type, pause = to_arrow_type(answer.dataType), 0.0
+    if quota.requests_per_minute:
+        callers = quota.callers(rows.sparkSession)
+        rows, pause = rows.repartition(callers), 60 * callers / quota.requests_per_minute
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        call = _paced(load_model(), quota)
+        call = _paced(load_model(), quota, pause)
         for batch in batches:
             for start in range(0, len(batch), quota.texts_per_request):
                 request = batch.slice(start, quota.texts_per_request)
-                answers = pa.array(list(call(request[text_column].to_pylist())), arrow_type)
-                yield request.append_column(answer.name, answers)
+                replies = list(call(request[text_column].to_pylist()))
+                answers = pa.array([None if isinstance(reply, Refusal) else reply for reply in replies], arrow_type)
+                refusals = pa.array([str(reply) if isinstance(reply, Refusal) else None for reply in replies], "string")
+                yield request.append_column(answer.name, answers).append_column(_REFUSAL.name, refusals)
 
-    callers = rows.repartition(quota.callers) if quota.requests_per_minute else rows
-    return callers.mapInArrow(ask, StructType([*rows.schema, answer]))
+    return rows.mapInArrow(ask, StructType([*rows.schema, answer, _REFUSAL]))
 
 
 @dataclass(frozen=True)
 class AnswerStore:
-    """A model together with the Parquet `table` of its answers, by digest of the text. Keep one table per model.
+    """A model and the Parquet `table` of its answers and refusals, by digest of the text. Keep one table per model.
 
     Only texts that the table lacks are sent, each once, so copies, reruns and later imports cost no
     quota. Under a request limit answers are saved in waves, so a stop or a lost executor costs one wave at most.
@@ -87,26 +104,27 @@ class AnswerStore:
     quota: Quota = Quota()
 
     def with_answers(self, rows: DataFrame, text_column: str, answer: StructField) -> DataFrame:
-        """The rows with the `answer` for their text; it is null if the text is or the model refused it."""
+        """The rows with the `answer` for their text or else the model's `refusal`; both are null if the text is."""
         stored_answer = StructField("answer", answer.dataType)
-        schema = StructType([StructField(_DIGEST, StringType()), stored_answer])
+        schema = StructType([StructField(_DIGEST, StringType()), stored_answer, _REFUSAL])
         digested = rows.withColumn(_DIGEST, F.sha2(text_column, 256))
         texts = digested.select(_DIGEST, F.col(text_column).alias("text")).dropna().dropDuplicates([_DIGEST])
         unanswered = texts.join(read_or_empty(rows.sparkSession, self.table, schema), _DIGEST, "left_anti")
         for wave in self._waves(unanswered):
             answered = apply_model(wave, "text", self.load_model, stored_answer, self.quota)
-            answered.drop("text").dropna().write.mode("append").parquet(self.table)
+            answered.drop("text").write.mode("append").parquet(self.table)
         answers = read_or_empty(rows.sparkSession, self.table, schema).withColumnRenamed("answer", answer.name)
         return digested.join(answers, _DIGEST, "left").drop(_DIGEST)
 
     def with_embeddings(self, rows: DataFrame, text_column: str, name: str = "embedding") -> DataFrame:
         """The rows with the vector of their text, for a model that answers with vectors."""
-        return self.with_answers(rows, text_column, StructField(name, ArrayType(FloatType())))
+        return self.with_answers(rows, text_column, StructField(name, ArrayType(FloatType()))).drop(_REFUSAL.name)
 
     def _waves(self, texts: DataFrame) -> Iterator[DataFrame]:
         if not self.quota.requests_per_minute:
             yield texts
             return
         files, reader = materialize(texts, "unanswered").inputFiles(), texts.sparkSession.read.schema(texts.schema)
-        for start in range(0, len(files), self.quota.callers):
-            yield reader.parquet(*files[start : start + self.quota.callers])
+        callers = self.quota.callers(texts.sparkSession)
+        for start in range(0, len(files), callers):
+            yield reader.parquet(*files[start : start + callers])

@@ -1,14 +1,35 @@
 """Keeping a broken document from stopping a job, while still telling someone about it."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidemill.functions.documents import read_each
+from tidemill.functions.text import decode_text
+from tidemill.operators.distribution import spread
 from tidemill.sources.exports import write_csv
 from tidemill.workspace import materialize
 
 MALFORMED = "malformed"
 
 
+def parse_files(
+    files: DataFrame, load: Callable[[str], object], extract: Callable[[object], dict], fields: str
+) -> DataFrame:
+    """Per file: the `fields` or the `problem` that `extract` finds in its document; malformed if `load` refuses it."""
+
+    def read(text: str) -> dict:
+        try:
+            document = load(text)
+        except ValueError:
+            return {"problem": MALFORMED}
+        return extract(document)
+
+    outcome = read_each(decode_text(F.col("file_bytes")), read, f"problem string, {fields}")
+    return spread(files).select("file_path", outcome.alias("read")).select("file_path", "read.*")
+
+
 def report_unreadable(parsed: DataFrame, report: str) -> DataFrame:
     """Write the `file_path` and `problem` of the rows that have one as CSV, and return the other rows."""
     stored = materialize(parsed, "parsed-files")

@@ -3,14 +3,11 @@
 import json
 from collections.abc import Iterator
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemill.functions import json_values as js
-from tidemill.functions.arrays import present
-from tidemill.functions.text import decode_text
-from tidemill.plans.apis.readability import MALFORMED, report_unreadable
+from tidemill.functions.documents import load_json, value_at
+from tidemill.plans.apis.readability import parse_files, report_unreadable
 from tidemill.sources.files import stored_files
 from tidemill.workspace import new_folder
 
@@ -20,34 +17,46 @@ UNNAMED_FOLDER = "Unnamed Folder"
 NOT_AVAILABLE = "N/A"
 
 _NO_ITEMS = "no_items"
+_REQUESTS = """requests array<struct<
+    item_path: string, depth: int, folder: string, method: string, endpoint: string,
+    query_params: array<struct<key: string, value: string>>, raw_body: string>>"""
+
+
+def _scalar_text(value: object) -> str | None:
+    """A string, number or boolean as text, else None."""
+    if isinstance(value, bool):
+        return json.dumps(value)
+    return value_at(str(value), str) if isinstance(value, str) else None
+
+
+def _describe(request: object) -> dict:
+    entries = value_at(request, list, "url", "query") or []
+    pairs = [entry for entry in entries if isinstance(entry, dict) and {"key", "value"} <= entry.keys()]
+    body, is_raw = value_at(request, str, "body", "raw"), value_at(request, str, "body", "mode") == "raw"
+    return {
+        "method": value_at(request, str, "method"),
+        "endpoint": value_at(request, str, "url", "raw"),
+        "query_params": [(_scalar_text(pair["key"]), _scalar_text(pair["value"])) for pair in pairs],
+        "raw_body": body if is_raw and body not in ("", "null") else None,
+    }
 
 
 def _walk(items: list) -> Iterator[dict]:
-    """Each request below a list of entries: where it sits, and its own JSON for Spark to take apart."""
-    folders = [(items, (), None)]
+    """Each request below a list of entries, and where it sits."""
+    folders = [(items, "", 0, None)]
     while folders:
-        entries, path, folder = folders.pop()
+        entries, path, depth, folder = folders.pop()
         for position, entry in enumerate(entries, start=1):
-            place = (*path, str(position))
+            place = f"{path}{position}"
             if isinstance(entry, dict) and "request" in entry:
-                yield {
-                    "item_path": ".".join(place),
-                    "depth": len(path),
-                    "entry": json.dumps([folder, entry["request"]]),
-                }
-            elif isinstance(entry, dict) and isinstance(entry.get("item"), list):
-                folders.append((entry["item"], place, entry.get("name", UNNAMED_FOLDER)))
-
-
-def _read_collection(text: str) -> dict:
-    try:
-        # int refuses NaN and Infinity, which Python would otherwise accept although JSON has neither.
-        document = json.loads(text, parse_constant=int)
-    except (ValueError, RecursionError):
-        return {"problem": MALFORMED}
-    if isinstance(document, dict) and isinstance(document.get("item"), list):
-        return {"requests": list(_walk(document["item"]))}
-    return {"problem": _NO_ITEMS}
+                yield {"item_path": place, "depth": depth, "folder": folder, **_describe(entry["request"])}
+            elif inner := value_at(entry, list, "item"):
+                folders.append((inner, f"{place}.", depth + 1, _scalar_text(entry.get("name", UNNAMED_FOLDER))))
+
+
+def _requests(document: object) -> dict:
+    items = value_at(document, list, "item")
+    return {"problem": _NO_ITEMS} if items is None else {"requests": list(_walk(items))}
 
 
 def parse_collections(files: DataFrame) -> DataFrame:
@@ -55,14 +64,7 @@ def parse_collections(files: DataFrame) -> DataFrame:
 
     Column expressions cannot recurse, so the folders are walked in Python: one pass, however deep.
     """
-    request = pa.struct({"item_path": pa.string(), "depth": pa.int32(), "entry": pa.string()})
-    outcome = pa.struct({"problem": pa.string(), "requests": pa.list_(request)})
-
-    @F.arrow_udf("problem string, requests array<struct<item_path: string, depth: int, entry: string>>")
-    def read(texts: pa.Array) -> pa.Array:
-        return pa.array([_read_collection(text) for text in texts.to_pylist()], outcome)
-
-    return files.select("file_path", read(decode_text(F.col("file_bytes"))).alias("read")).select("file_path", "read.*")
+    return parse_files(files, load_json, _requests, _REQUESTS)
 
 
 def relative_endpoint(address: Column) -> Column:
@@ -72,33 +74,12 @@ def relative_endpoint(address: Column) -> Column:
     return address
 
 
-def _query_parameter(entry: Column) -> Column:
-    key, value = js.field(entry, "key"), js.field(entry, "value")
-    pair = F.struct(key.try_cast("string").alias("key"), value.try_cast("string").alias("value"))
-    return F.when(key.isNotNull() & value.isNotNull(), pair)
-
-
 def flatten_requests(collections: DataFrame) -> DataFrame:
     """One row per request: its folder, method, endpoint, query parameters and raw body."""
-    request = F.col("request")
-    body = js.string_field(request, "body", "raw")
-    has_body = js.equals(js.field(request, "body", "mode"), "raw") & ~body.isin("", "null")
-    endpoint = relative_endpoint(js.string_field(request, "url", "raw"))
-    parameters = F.transform(js.elements(js.field(request, "url", "query")), _query_parameter)
     return (
         collections.select("file_path", F.inline("requests"))
-        .withColumn("entry", js.elements(F.try_parse_json("entry")))
-        .withColumn("request", F.get("entry", 1))
-        .select(
-            "file_path",
-            "item_path",
-            "depth",
-            F.get("entry", 0).try_cast("string").alias("folder"),
-            F.coalesce(js.string_field(request, "method"), F.lit(NOT_AVAILABLE)).alias("method"),
-            F.coalesce(endpoint, F.lit(NOT_AVAILABLE)).alias("endpoint"),
-            present(parameters).alias("query_params"),
-            F.when(has_body, body).alias("raw_body"),
-        )
+        .withColumn("endpoint", relative_endpoint(F.col("endpoint")))
+        .fillna(NOT_AVAILABLE, ["method", "endpoint"])
     )
 
 

@@ -1,14 +1,10 @@
 """API specifications, in which `paths` maps each endpoint to its operations by HTTP method."""
 
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemill.functions import json_values as js
-from tidemill.functions.arrays import pinned, present
-from tidemill.functions.text import decode_text
-from tidemill.operators.distribution import spread
-from tidemill.plans.apis.readability import MALFORMED, report_unreadable
+from tidemill.functions.documents import load_json, load_yaml_outline, value_at
+from tidemill.plans.apis.readability import parse_files, report_unreadable
 from tidemill.sources.exports import write_csv
 from tidemill.sources.files import stored_files, with_suffix
 from tidemill.workspace import new_folder
@@ -21,39 +17,30 @@ _NO_PATHS = "no_paths"
 _PREFIX = "specs/"
 
 
-def _tags(operation: Column) -> Column:
-    tags = js.field(operation, "tags")
-    named = present(F.transform(js.elements(tags), js.as_string))
-    return F.when(tags.isNotNull(), named).when(js.is_object(operation), F.array(F.lit(DEFAULT_TAG)))
+def _tags(operation: dict) -> list[str] | None:
+    listed = value_at({"tags": [DEFAULT_TAG]} | operation, list, "tags")
+    return None if listed is None else [value_at(tag, str) for tag in listed if type(tag) is str]
 
 
-def _operations(path: Column) -> Column:
-    return F.array(
-        *[
-            F.struct(
-                path["key"].alias("endpoint"),
-                F.lit(method.upper()).alias("method"),
-                _tags(js.field(path["value"], method)).alias("tags"),
-            )
-            for method in METHODS
-        ]
-    )
+def _json_operations(document: object) -> dict:
+    if (paths := value_at(document, dict, "paths")) is None:
+        return {"problem": _NO_PATHS}
+    operations = [
+        (value_at(endpoint, str), method.upper(), tags)
+        for endpoint, entry in paths.items()
+        for method in METHODS
+        if (operation := value_at(entry, dict, method)) is not None and (tags := _tags(operation)) is not None
+    ]
+    return {"operations": operations}
 
 
 def parse_json_specifications(files: DataFrame) -> DataFrame:
-    """Per JSON file: its `operations`, each with `endpoint`, `method` and `tags`, or its `problem`."""
-    paths = F.col("paths")
-    operations = F.flatten(F.transform(F.map_entries(paths), _operations))
-    return (
-        with_suffix(files, ".json")
-        .withColumn("document", pinned(js.parse(decode_text(F.col("file_bytes")))))
-        .withColumn("paths", js.members(js.field(F.col("document"), "paths")))
-        .select(
-            "file_path",
-            F.when(F.col("document").isNull(), MALFORMED).when(paths.isNull(), _NO_PATHS).alias("problem"),
-            F.filter(operations, lambda operation: operation["tags"].isNotNull()).alias("operations"),
-        )
-    )
+    """Per JSON file: its `operations`, each with `endpoint`, `method` and `tags`, or its `problem`.
+
+    Spark's own JSON parser is not used, as it takes a document with a very long string for malformed.
+    """
+    fields = "operations array<struct<endpoint: string, method: string, tags: array<string>>>"
+    return parse_files(with_suffix(files, ".json"), load_json, _json_operations, fields)
 
 
 def tagged_endpoints(specifications: DataFrame) -> DataFrame:
@@ -74,33 +61,17 @@ def method_counts(endpoints: DataFrame) -> DataFrame:
     )
 
 
-def _read_yaml(text: str) -> dict:
-    """The operations of one YAML specification. PyYAML is imported here as only this job needs it."""
-    import yaml
-
-    try:
-        document = yaml.load(text, Loader=getattr(yaml, "CSafeLoader", yaml.SafeLoader))
-    except (yaml.YAMLError, ValueError, RecursionError):
-        return {"problem": MALFORMED}
-    paths = document.get("paths") if isinstance(document, dict) else None
-    if not isinstance(paths, dict):
+def _yaml_operations(document: object) -> dict:
+    if (paths := value_at(document, dict, "paths")) is None:
         return {"problem": _NO_PATHS}
-    mappings = {str(endpoint): entry for endpoint, entry in paths.items() if isinstance(entry, dict)}
-    found = [(endpoint, method) for endpoint in sorted(mappings) for method in METHODS if method in mappings[endpoint]]
-    return {"operations": [{"endpoint": endpoint, "method": method.upper()} for endpoint, method in found]}
+    mappings = sorted(endpoint for endpoint, entry in paths.items() if isinstance(entry, dict))
+    return {"operations": [(path, method.upper()) for path in mappings for method in METHODS if method in paths[path]]}
 
 
 def parse_yaml_specifications(files: DataFrame) -> DataFrame:
     """Per YAML file: its `operations` in order of `endpoint` and `method`, or its `problem`."""
-    operation = pa.struct({"endpoint": pa.string(), "method": pa.string()})
-    outcome = pa.struct({"problem": pa.string(), "operations": pa.list_(operation)})
-
-    @F.arrow_udf("problem string, operations array<struct<endpoint: string, method: string>>")
-    def read(texts: pa.Array) -> pa.Array:
-        return pa.array([_read_yaml(text) for text in texts.to_pylist()], outcome)
-
-    documents = spread(with_suffix(files, ".yaml")).withColumn("read", read(decode_text(F.col("file_bytes"))))
-    return documents.select("file_path", "read.*")
+    fields = "operations array<struct<endpoint: string, method: string>>"
+    return parse_files(with_suffix(files, ".yaml"), load_yaml_outline, _yaml_operations, fields)
 
 
 def numbered_endpoints(specifications: DataFrame) -> DataFrame:

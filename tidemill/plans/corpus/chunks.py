@@ -4,7 +4,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemill.functions.text import tokens
-from tidemill.models import hashed_encoder
 from tidemill.operators.distribution import spread
 from tidemill.operators.models import AnswerStore, ModelLoader, Quota
 from tidemill.operators.nearest import dense_cosine, nearest
@@ -105,14 +104,11 @@ def corpus_chunks(spark: SparkSession, data_dir: str, folder: str | None = None)
 def corpus_chunk_embeddings(
     spark: SparkSession,
     data_dir: str,
-    load_model: ModelLoader = hashed_encoder,
-    quota: Quota = Quota(texts_per_request=2000),
+    load_model: ModelLoader,
+    quota: Quota = Quota(),
     folder: str | None = None,
 ) -> DataFrame:
-    """Embed every chunk of the documents within a request quota, and return the stored vectors.
-
-    Pass the loader and quota of a pretrained model. The default is the word-hashing baseline, which has no weights.
-    """
+    """Embed every chunk of the documents with a pretrained model, within its quota, and return the stored vectors."""
     folder = folder or new_folder(spark, "corpus")
     encoder = AnswerStore(load_model, f"{folder}/vectors", quota)
     return _imported(spark, data_dir, folder).embedded(encoder).select("doc_id", "chunk_no", "source", "embedding")

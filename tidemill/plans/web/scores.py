@@ -1,62 +1,63 @@
 """Result pages: one table in which each tournament's header row is followed by its match rows."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from collections.abc import Iterable
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemill.functions import markup
-from tidemill.functions.arrays import once, unpack
-from tidemill.functions.text import decode_text, split_pair
+from tidemill.functions.documents import read_each
+from tidemill.functions.elements import Element, Page
+from tidemill.functions.text import decode_text
 from tidemill.operators.distribution import spread
 from tidemill.sources.exports import read_json, write_json
 from tidemill.sources.files import stored_files
 from tidemill.workspace import new_folder
 
-_MATCHES_TYPE = """array<struct<
+_TOURNAMENTS_TYPE = """array<struct<tournament_no: int, tournament_name: string, matches: array<struct<
     match_time: string, state: string,
-    team_1_name: string, team_1_score: string, team_2_name: string, team_2_score: string>>"""
+    team_1_name: string, team_1_score: string, team_2_name: string, team_2_score: string>>>>"""
+
+
+def _in_cell(page: Page, row: Element, css_class: str) -> Iterable[Element]:
+    return next((page.elements(cell) for cell in page.elements(row) if cell.has_class(css_class)), ())
+
+
+def _cell_text(page: Page, row: Element, css_class: str, name: str) -> str | None:
+    return next((page.text(element) for element in _in_cell(page, row, css_class) if element.name == name), None)
 
 
-def _cell_text(row: Column, css_class: str, element: str) -> Column:
-    return markup.without_tags(markup.element_content(markup.class_content(row, css_class), element))
+def _match(page: Page, row: Element) -> dict:
+    times = (element.attributes.get("datetime") for element in _in_cell(page, row, "col-time"))
+    score = _cell_text(page, row, "col-score", "strong") or ""
+    goals = score.split(":") if ":" in score else [None, None]
+    return {
+        "match_time": next((time for time in times if time is not None), None),
+        "state": _cell_text(page, row, "col-state", "span"),
+        "team_1_name": _cell_text(page, row, "col-home", "a"),
+        "team_1_score": goals[0],
+        "team_2_name": _cell_text(page, row, "col-guest", "a"),
+        "team_2_score": goals[1],
+    }
 
 
-def _match(row: Column) -> Column:
-    return once(
-        split_pair(_cell_text(row, "col-score", "strong"), ":"),
-        lambda goals: F.struct(
-            markup.attribute(markup.class_content(row, "col-time"), "datetime").alias("match_time"),
-            _cell_text(row, "col-state", "span").alias("state"),
-            _cell_text(row, "col-home", "a").alias("team_1_name"),
-            F.get(goals, 0).alias("team_1_score"),
-            _cell_text(row, "col-guest", "a").alias("team_2_name"),
-            F.get(goals, 1).alias("team_2_score"),
-        ),
-    )
+def _read_page(markup: str) -> list[tuple]:
+    page, found = Page(markup), [(0, None, [])]
+    for row in (element for element in page.elements() if element.name == "tr"):
+        if row.has_class("tournament"):
+            found.append((len(found), _cell_text(page, row, "nation", "a"), []))
+        elif row.has_class("match"):
+            found[-1][2].append(_match(page, row))
+    return found
 
 
 def tournaments(pages: DataFrame) -> DataFrame:
     """One row per page and tournament, numbered from 1, with its `matches` in page order.
 
-    Matches above the first header form the nameless tournament 0. A page is cut at its header rows,
-    so matches find their tournament without a window, and the sections can be parsed anywhere.
+    Matches above the first header form the nameless tournament 0.
     """
-    page = markup.without_hidden(decode_text(F.col("file_bytes")))
-    sections = F.split(page, markup.opening_tag("tr", "tournament"))
-    section, is_named = F.col("section"), F.col("tournament_no") > 0
-    header = F.get(F.split(section, r"(?i)</?tr[\s/>]", 2), 0)
-    name = F.when(is_named, _cell_text(header, "nation", "a"))
-    matches = F.transform(markup.repeated_contents(section, "tr", "match"), _match)
-    return (
-        spread(pages.select("file_path", F.posexplode(sections).alias("tournament_no", "section")))
-        .select("file_path", "tournament_no", unpack(F.struct(name.alias("name"), matches.alias("matches"))))
-        .where(is_named | (F.size("matches") > 0))
-        .select(
-            "file_path",
-            "tournament_no",
-            markup.decode_entities(F.col("name")).alias("tournament_name"),
-            markup.decode_entities(F.col("matches"), _MATCHES_TYPE).alias("matches"),
-        )
-    )
+    found = read_each(decode_text(F.col("file_bytes")), _read_page, _TOURNAMENTS_TYPE)
+    rows = spread(pages.select("file_path", "file_bytes")).select("file_path", F.inline(found))
+    return rows.where((F.col("tournament_no") > 0) | (F.size("matches") > 0))
 
 
 def export_tournaments(pages: DataFrame, folder: str) -> DataFrame:

@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 from tidemill.functions import markup
 from tidemill.functions.arrays import sorted_list, unpack
+from tidemill.functions.documents import read_each
+from tidemill.functions.elements import Page
 from tidemill.functions.links import site_of
-from tidemill.functions.text import empty_to_null
-from tidemill.operators.distribution import spread
+from tidemill.functions.text import collapse_spaces, empty_to_null
+from tidemill.operators.distribution import join_per_key, spread
 from tidemill.operators.ranking import top_per_group
 from tidemill.sources.tables import read_table
 
@@ -18,6 +20,7 @@ PAGES_PER_SITE = 20
 UNTITLED = "Sin Título"
 
 _PAGE_ORDER = ("url", "page_id")
+_PAGES_PER_BUNDLE = 500
 
 
 def pages_in_scope(pages: DataFrame, start_path: str, limit: int = PAGES_PER_SITE) -> DataFrame:
@@ -41,35 +44,57 @@ def with_page_text(pages: DataFrame) -> DataFrame:
     return pages.withColumn("visible", markup.without_hidden(F.col("html"))).select(*kept, unpack(readable))
 
 
-def site_texts(pages: DataFrame, limit: int = PAGES_PER_SITE) -> DataFrame:
-    """Per site, one `markdown` text with a section for each of its first pages that has any text.
-
-    Pages are chosen before they are parsed, so a huge site costs no more parsing than a small one.
-    """
+def site_pages(pages: DataFrame, limit: int | None) -> DataFrame:
+    """The pages with their `site`: the first `limit` of each, or all. Choosing comes before any parsing."""
     located = pages.withColumn("site", site_of(F.col("url"))).where(F.col("site").isNotNull())
-    chosen = top_per_group(located, ["site"], _PAGE_ORDER, limit, "page_no")
+    return top_per_group(located, ["site"], _PAGE_ORDER, limit, "page_no") if limit else located
+
+
+def as_markdown(pages: DataFrame, *keys: str) -> DataFrame:
+    """Per value of the keys, one `markdown` text with a section for each page that has any text."""
     title = F.coalesce(empty_to_null(F.col("title")), F.lit(UNTITLED))
     section = F.concat(F.lit("## "), title, F.lit("\n\n"), "text", F.lit("\n\n---\n"))
-    sections = sorted_list(F.struct("page_no", section.alias("section")))["section"]
+    sections = sorted_list(F.struct(*_PAGE_ORDER, section.alias("section")))["section"]
     return (
-        with_page_text(chosen)
+        with_page_text(pages)
         .where(F.col("text") != "")
-        .groupBy("site")
+        .groupBy(*keys)
         .agg(F.count("*").cast("int").alias("page_count"), F.concat_ws("", sections).alias("markdown"))
     )
 
 
+def site_texts(pages: DataFrame, limit: int = PAGES_PER_SITE) -> DataFrame:
+    """Per site, one `markdown` text of its first pages."""
+    return as_markdown(site_pages(pages, limit), "site")
+
+
+def site_parts(pages: DataFrame, part_characters: int, limit: int | None = None) -> DataFrame:
+    """Each site's whole text as `markdown` parts of bounded length, ordered by `part`.
+
+    The pages of a large site are dealt into bundles first, so that no task holds all of it.
+    """
+    chosen = site_pages(pages, limit)
+    sizes = chosen.groupBy("site").agg(F.ceil(F.count("*") / _PAGES_PER_BUNDLE).alias("bundles"))
+    bundled = join_per_key(chosen, sizes, ["site"]).withColumn("bundle", F.pmod(F.xxhash64("page_id"), "bundles"))
+    cut = F.regexp_extract_all("markdown", F.lit(f"(?s).{{1,{part_characters}}}+"), 0)
+    parts = as_markdown(bundled, "site", "bundle").select("site", "bundle", F.posexplode(cut).alias("no", "markdown"))
+    return parts.select("site", F.struct("bundle", "no").alias("part"), "markdown")
+
+
 def text_blocks(pages: DataFrame, elements: Sequence[str]) -> DataFrame:
-    """The readable `text` of each `element` of those kinds, with its `element_no` among its kind on its page."""
-    contents = [F.struct(F.lit(name), markup.repeated_contents(F.col("visible"), name)) for name in elements]
-    text = markup.plain_text(F.col("content"))
-    return (
-        spread(pages.select("page_id", "html"))
-        .select("page_id", markup.without_hidden(F.col("html")).alias("visible"))
-        .select("page_id", F.inline(F.array(*contents)).alias("element", "contents"))
-        .select("page_id", "element", F.posexplode("contents").alias("position", "content"))
-        .select("page_id", "element", (F.col("position") + 1).alias("element_no"), text.alias("text"))
-    )
+    """The readable `text` of each `element` of those kinds, with its `element_no` among its kind on its page.
+
+    The text of an element includes that of the elements nested in it, which also get rows of their own.
+    """
+
+    def read(html: str) -> list[tuple]:
+        page = Page(html)
+        kinds = ([element for element in page.elements() if element.name == name] for name in elements)
+        return [(each.name, no, page.text(each, " ")) for kind in kinds for no, each in enumerate(kind, start=1)]
+
+    blocks = read_each(F.col("html"), read, "array<struct<element: string, element_no: int, text: string>>")
+    rows = spread(pages.select("page_id", "html")).select("page_id", F.inline(blocks))
+    return rows.withColumn("text", collapse_spaces(F.col("text")))
 
 
 def crawl_scope(spark: SparkSession, data_dir: str, start_path: str = "/en/") -> DataFrame:
