@@ -4,9 +4,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemill.functions import json_values as js
-from tidemill.functions.arrays import sorted_list, unpack
+from tidemill.functions.arrays import unpack
 from tidemill.functions.links import DocumentService, last_component
 from tidemill.functions.text import matches_whole
+from tidemill.operators.nesting import sorted_lists
 from tidemill.sources.messages import read_messages, with_content
 
 # Where corpora live unless a request gives a full resource name, and the form of such a name.
@@ -60,7 +61,7 @@ def corpus_contents(requests: DataFrame, service: DocumentService = DocumentServ
     """Per corpus: its number of `imports`, and its distinct files as the sorted list `file_ids`."""
     corpus = resource_name(F.col("corpus_name")).alias("resource_name")
     imports = requests.groupBy(corpus).agg(F.count("*").alias("imports"))
-    listed = corpus_files(requests, service).groupBy("resource_name").agg(sorted_list("file_id").alias("file_ids"))
+    listed = sorted_lists(corpus_files(requests, service), "resource_name", F.col("file_id"), "file_ids")
     file_ids = F.coalesce("file_ids", F.array())
     return imports.join(listed, "resource_name", "left").select(
         "resource_name", "imports", F.size(file_ids).cast("bigint").alias("file_count"), file_ids.alias("file_ids")

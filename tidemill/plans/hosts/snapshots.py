@@ -43,13 +43,27 @@ def latest_snapshots(snapshots: DataFrame) -> DataFrame:
 
 
 def matching_entries(snapshots: DataFrame, first: str, second: str, field: str) -> DataFrame:
-    """The entries of two lists of one snapshot that agree in `field`, as the structs `entry` and `match`."""
+    """The entries of two lists of one snapshot that agree in `field`, as the structs `entry` and `match`.
 
-    def unpacked(list_name: str, name: str) -> DataFrame:
-        entries = snapshots.select("snapshot_id", "host_uuid", F.explode(list_name).alias(name))
-        return entries.withColumn("_key", F.col(name)[field])
+    Both lists are unpacked from one reading of the snapshots, and gathered by snapshot and value.
+    """
 
-    return unpacked(first, "entry").join(unpacked(second, "match").drop("host_uuid"), ["snapshot_id", "_key"])
+    def unpacked(list_name: str, name: str, other: str) -> Column:
+        def keyed(entry: Column) -> Column:
+            sides = {name: entry, other: F.lit(None)}
+            return F.struct(entry[field].alias("_key"), sides["entry"].alias("entry"), sides["match"].alias("match"))
+
+        return F.transform(list_name, keyed)
+
+    both = F.concat(unpacked(first, "entry", "match"), unpacked(second, "match", "entry"))
+    return (
+        snapshots.select("snapshot_id", "host_uuid", F.inline(both))
+        .dropna(subset="_key")
+        .groupBy("snapshot_id", "host_uuid", "_key")
+        .agg(F.collect_list("entry").alias("entry"), F.collect_list("match").alias("match"))
+        .withColumn("entry", F.explode("entry"))
+        .withColumn("match", F.explode("match"))
+    )
 
 
 def latest_user() -> Column:

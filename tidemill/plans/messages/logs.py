@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tidemill.functions.text import glob_fields
 from tidemill.sources.exports import write_json
 from tidemill.sources.messages import each_once, read_deliveries
-from tidemill.workspace import new_folder
+from tidemill.workspace import materialize, new_folder
 
 # Lines read "[TYPE] text".
 LINE_GLOB = "[*] *"
@@ -53,6 +53,6 @@ def log_window_parse(
 ) -> DataFrame:
     """Query the log between two times, split each line into type and text, and export the result."""
     folder = folder or new_folder(spark, "log-results")
-    lines = search_log(read_deliveries(spark, data_dir, "logs"), first_second, last_second)
+    lines = materialize(search_log(read_deliveries(spark, data_dir, "logs"), first_second, last_second), "log-lines")
     export_field_records(lines, folder)
     return lines

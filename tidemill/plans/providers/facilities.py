@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tidemill.functions.arrays import sorted_list
 from tidemill.sources.exports import write_json_batches
 from tidemill.sources.tables import read_table
-from tidemill.workspace import new_folder
+from tidemill.workspace import materialize, new_folder
 
 UPLOAD_BATCH_BYTES = 5_000_000
 
@@ -42,7 +42,7 @@ def index_documents(facilities: DataFrame) -> DataFrame:
 
 def export_index_documents(report: DataFrame, folder: str, batch_bytes: int = UPLOAD_BATCH_BYTES) -> DataFrame:
     """Write the facility documents as JSON arrays sized for one upload each, and return the documents."""
-    documents = index_documents(facility_numbers(report))
+    documents = materialize(index_documents(facility_numbers(report)), "index-documents")
     write_json_batches(documents.select("document"), folder, batch_bytes)
     return documents
 

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemill.functions.arrays import sorted_list
 from tidemill.functions.text import matches_whole
 from tidemill.operators.distribution import join_per_key
+from tidemill.operators.nesting import sorted_lists
 from tidemill.operators.numbering import number_within_groups
 from tidemill.plans.stores.writes import WRITE_ORDER, is_after, is_op, keyed, moment, writes_to
 
@@ -45,12 +45,9 @@ def list_elements(writes: DataFrame) -> DataFrame:
 
 def list_values(writes: DataFrame) -> DataFrame:
     """Each list as one array of `elements`, with its length and its element at index 1."""
-    elements = sorted_list(F.struct(*WRITE_ORDER, "op_value"))["op_value"]
-    return (
-        list_elements(writes)
-        .groupBy("item_key")
-        .agg(elements.alias("elements"), F.count("*").alias("list_length"))
-        .withColumn("second_element", F.get("elements", 1))
+    appends = sorted_lists(list_elements(writes), "item_key", F.struct(*WRITE_ORDER, "op_value"), "appends")
+    return appends.select("item_key", F.col("appends.op_value").alias("elements")).withColumns(
+        {"list_length": F.size("elements").cast("bigint"), "second_element": F.get("elements", 1)}
     )
 
 
@@ -62,11 +59,8 @@ def set_members(writes: DataFrame) -> DataFrame:
 
 def set_values(writes: DataFrame) -> DataFrame:
     """Each set as one sorted array of `members`, with their number."""
-    return (
-        set_members(writes)
-        .groupBy("item_key")
-        .agg(sorted_list("member").alias("members"), F.count("*").alias("member_count"))
-    )
+    sets = sorted_lists(set_members(writes), "item_key", F.col("member"), "members")
+    return sets.withColumn("member_count", F.size("members").cast("bigint"))
 
 
 def kv_counters(spark: SparkSession, data_dir: str) -> DataFrame:

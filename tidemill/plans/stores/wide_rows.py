@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemill.functions.arrays import sorted_list
 from tidemill.operators.distribution import join_per_key
+from tidemill.operators.nesting import sorted_lists
 from tidemill.operators.ranking import latest_per_key
 from tidemill.plans.stores.writes import WRITE_ORDER, is_after, is_op, keyed, moment, writes_to
 from tidemill.sources.versioned import VersionedTable
@@ -23,9 +23,14 @@ def current_cells(writes: DataFrame) -> DataFrame:
 
 
 def store_rows(writes: DataFrame, table: VersionedTable) -> None:
-    """Store every row with its `cells` in key order, so that key and prefix scans skip most of the table."""
-    cells = sorted_list(F.struct("field_name", "cell_value"))
-    table.replace(current_cells(writes).groupBy("item_key").agg(cells.alias("cells")).orderBy("item_key"))
+    """Store every row cell by cell in key order, so that none is too wide and scans skip most of the table."""
+    table.replace(current_cells(writes).orderBy("item_key", "field_name"))
+
+
+def scan_rows(table: VersionedTable, prefix: str) -> DataFrame:
+    """The stored rows whose key starts with the prefix, each with its `cells` by name."""
+    matching = table.read().where(F.col("item_key").startswith(prefix))
+    return sorted_lists(matching, "item_key", F.struct("field_name", "cell_value"), "cells")
 
 
 def wide_row_scan(spark: SparkSession, data_dir: str, prefix: str = "row", folder: str | None = None) -> DataFrame:
@@ -33,4 +38,4 @@ def wide_row_scan(spark: SparkSession, data_dir: str, prefix: str = "row", folde
     folder = folder or new_folder(spark, "wide-rows")
     table = VersionedTable(spark, folder)
     store_rows(writes_to(spark, data_dir, "cells"), table)
-    return table.read().where(F.col("item_key").startswith(prefix))
+    return scan_rows(table, prefix)
