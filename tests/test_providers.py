@@ -135,5 +135,20 @@ def test_items_of_any_schema_load_the_same_twice(spark, tmp_path):
     store = items.ItemStore(spark, f"{tmp_path}/store")
     for _ in range(2):
         items.load_items(items.read_record_files(spark, f"{tmp_path}/in"), store, f"{tmp_path}/rejects")
-        assert_rows(store.read().drop("source_file"), [("k", "10", '{"a":10}', "/w==", "11")])
+        item = {"encrypted_key": "k", "n": "10", "tags": '{"a":10}', "raw": "/w=="}
+        assert_rows(store.read().select("row_no", "item"), [(11, list(item.items()))])
     assert spark.read.parquet(f"{tmp_path}/rejects").count() == 2
+
+
+def test_each_file_keeps_its_own_columns_and_a_corrected_one_wins(spark, tmp_path):
+    store, folder = items.ItemStore(spark, f"{tmp_path}/store", "key"), tmp_path / "in"
+    folder.mkdir()
+    pq.write_table(pa.table({"key": ["b"], "x": ["text"], "y": [1.5]}), folder / "b[1]*.parquet")
+    for value in (2, 1):
+        pq.write_table(pa.table({"key": ["a"], "x": [value]}), folder / "a.parquet")
+        store.put(items.read_record_files(spark, str(folder)))
+        stored = {row.item_key: row.item for row in store.read().collect()}
+        assert stored == {"a": {"key": "a", "x": str(value)}, "b": {"key": "b", "x": "text", "y": "1.5"}}
+    (folder / "notes.txt").write_text("no table")
+    with pytest.raises(ValueError, match="notes.txt is not a Parquet file"):
+        items.read_record_files(spark, str(folder))

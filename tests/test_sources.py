@@ -13,11 +13,13 @@ from pyspark.sql import functions as F
 from tests.support import assert_rows, at, files_of, final_plan, rows_of, save_tables
 from tidemill import workspace
 from tidemill.operators.ranking import latest_per_key
+from tidemill.session import temporary_settings
 from tidemill.sources import exports, filesystem
 from tidemill.sources.database import Database
 from tidemill.sources.delimited import TextLayout, read_delimited, records_by_position
 from tidemill.sources.files import read_folder, stored_files
 from tidemill.sources.kafka import as_deliveries
+from tidemill.sources.objects import list_objects
 from tidemill.sources.tables import run_sql
 from tidemill.sources.versioned import KeyedTable, VersionedTable
 
@@ -94,6 +96,48 @@ def test_a_folder_reads_as_a_file_table(spark, tmp_path):
     assert_rows(read_folder(spark, f"{tmp_path}/in put", "sub/").select("file_path"), [("sub/a b%20.txt",)])
 
 
+@pytest.mark.parametrize("folders_per_task", [0, 16])
+def test_a_listing_omits_nothing(spark, tmp_path, folders_per_task):
+    (tmp_path / "a" / "_b" / "empty").mkdir(parents=True)
+    for name, content in {"a/_b/.c": b"1", "a/zero.csv": b"", "ab é.gz": b"22"}.items():
+        (tmp_path / name).write_bytes(content)
+    below_a = [
+        ("a/", True, 0),
+        ("a/_b/", True, 0),
+        ("a/_b/empty/", True, 0),
+        ("a/_b/.c", False, 1),
+        ("a/zero.csv", False, 0),
+    ]
+    for prefix, expected in {
+        "": [*below_a, ("ab é.gz", False, 2)],
+        "a/": below_a,
+        "a/z": below_a[-1:],
+        "no/x": [],
+    }.items():
+        assert_rows(list_objects(spark, str(tmp_path), prefix, folders_per_task).drop("modified_at"), expected)
+    files = read_folder(spark, str(tmp_path), folder_markers=True).select("file_path", "file_bytes")
+    assert_rows(files, [("a/_b/.c", b"1"), ("a/_b/empty/", b""), ("a/zero.csv", b""), ("ab é.gz", b"22")])
+
+
+def test_a_feed_is_never_misread_in_silence(spark, tmp_path):
+    # These files are corrupted on purpose.
+    (tmp_path / "swapped").write_text("b\ta\n1\t2\n")
+    (tmp_path / "corrupt").write_text('a\tb\n1\t2\nx\t3\n"4\n')
+    for name in ("swapped", "corrupt"):
+        with pytest.raises(Exception, match=name):
+            read_delimited(spark, f"{tmp_path}/{name}", "a int, b int").collect()
+    assert_rows(read_delimited(spark, f"{tmp_path}/corrupt", "a int, b int", rejects=f"{tmp_path}/rejects"), [(1, 2)])
+    assert_rows(spark.read.parquet(f"{tmp_path}/rejects"), [("x\t3",), ('"4',)])
+
+
+def test_one_large_feed_file_is_read_by_several_tasks(spark, tmp_path):
+    (tmp_path / "feed").write_text("a\tb\n" + "".join(f'{no}\t" ""é\t"\n' for no in range(5000)))
+    with temporary_settings(spark, {"spark.sql.files.maxPartitionBytes": 10_000}):
+        feed = read_delimited(spark, str(tmp_path), "a int, b string")
+        assert feed.select(F.spark_partition_id()).distinct().count() > 4
+        assert_rows(feed, [(no, ' "é\t') for no in range(5000)])
+
+
 def test_sql_parameters_are_values(spark, tmp_path):
     # The second name is made up to look like an injection.
     names = spark.createDataFrame([("plain",), ("' OR '1'='1",)], "name string")
@@ -198,6 +242,7 @@ def test_a_keyed_table_clears_away_only_versions_that_it_wrote(spark, tmp_path):
         table.upsert(spark.range(size))
     assert table.read().count() == 4
     assert sorted(int(folder.name.split("-")[0]) for folder in tmp_path.iterdir()) == [0, 3, 4]
+    assert table.superseded_folders() == [f"file:{folder}" for folder in sorted(tmp_path.iterdir())[:2]]
 
 
 def test_a_scratch_scope_removes_only_its_own_tables(spark):

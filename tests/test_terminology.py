@@ -7,7 +7,7 @@ from collections import Counter
 import pytest
 
 from tests.support import assert_rows, at, files_of, files_under, release_rows, rows_of, stored_concepts, table_rows
-from tidemill.plans.terminology import concepts, tasks, vocabularies
+from tidemill.plans.terminology import concepts, database_load, task_runs, tasks, vocabularies
 from tidemill.sources.versioned import VersionedTable
 
 FIELD_NAMES = ["ref", "name", "url", "version", "description", "status"]
@@ -166,8 +166,42 @@ def test_task_submit(spark, data_dir):
 
 def test_a_repeated_submission_only_redelivers(spark, tmp_path):
     files = files_of(spark, {"vocabularies/a": "", "concepts/b": "", "other/c": ""})
+    registered = tasks.task_table(spark, f"{tmp_path}/tasks")
     for _ in range(2):
-        table = tasks.submit_tasks(files, at(0), f"{tmp_path}/tasks", f"{tmp_path}/queue")
+        tasks.submit_tasks(files, at(0), registered, f"{tmp_path}/queue")
+    table = registered.read()
     assert table.count() == 2
     published = spark.read.parquet(f"{tmp_path}/queue").distinct()
     assert rows_of(published.select("body")) == rows_of(table.select("message"))
+
+
+def test_every_submitted_task_gets_its_outcome_in_its_own_row(spark, data_dir, tmp_path):
+    records = {file["file_id"]: release_rows(file, 6) for file in files_under(data_dir, "vocabularies/")}
+    sound = {file_id for file_id, rows in records.items() if all(map(all, rows))}
+    known = [row["vocabulary_ref"] for row in table_rows(data_dir, "vocabularies")]
+    total = len(known) + len({row[0] for file_id in sound for row in records[file_id]} - set(known))
+    result = task_runs.task_queue_run(spark, data_dir, folder=str(tmp_path))
+    assert_rows(
+        result.selectExpr("file_id", "status", "last_update_date >= created_at", "vocabulary_rows"),
+        [(file_id, "Succeeded" if file_id in sound else "Failed", True, total) for file_id in records],
+    )
+    assert_rows(task_runs.task_queue_run(spark, data_dir, folder=str(tmp_path)), rows_of(result))
+
+
+def test_a_database_is_loaded_by_key_and_a_second_load_changes_nothing(spark, tmp_path, database, one_concept):
+    database.append(spark.createDataFrame([(3, "A", *"nuvds")], vocabularies.VOCABULARY_SCHEMA), "vocabularies")
+    database.append(one_concept.union(one_concept.replace("known", "known ").replace(7, 2)), "concepts")
+    vocabulary_files = files_of(
+        spark, {"v": "header\nA\tn\tu\tv\tignored\ts\na\tn\tu\tv\tfirst\ts\na\tn\tu\tv\tlast\ts\nB"}
+    )
+    concept_files = files_of(spark, {"c": "header\n" + concept_line("known") + concept_line("new")})
+    for counts in ([("vocabularies", 1, 0), ("concepts", 1, 1)], [("vocabularies", 0, 0), ("concepts", 0, 2)]):
+        assert_rows(database_load.load_terminology(database, vocabulary_files, concept_files, str(tmp_path)), counts)
+        stored = database.read(spark, "vocabularies", "vocabulary_row_id").select("vocabulary_row_id", "description")
+        assert_rows(stored, [(3, "d"), (4, "first")])
+        stored = database.read(spark, "concepts", "concept_row_id")
+        assert_rows(
+            stored.selectExpr("concept_row_id", "code", "standard_concept <=> 'S'", "track IS NULL"),
+            [(2, "known ", False, False), (7, "known", True, True), (8, "new", True, True)],
+        )
+    assert_rows(spark.read.parquet(f"{tmp_path}/vocabularies"), [("v", 5, "missing:name")])

@@ -6,27 +6,44 @@ from pyspark.sql import SparkSession
 
 from tidemill.cli.arguments import database_from, deliver, text_of
 from tidemill.plans.patients import items
-from tidemill.plans.terminology import concepts, tasks, vocabularies
+from tidemill.plans.terminology import concepts, database_load, tasks, vocabularies
 from tidemill.plans.transit import positions, statistics
+from tidemill.sources import objects
 from tidemill.sources.delimited import TextLayout
-from tidemill.sources.files import archive_folder, read_folder
+from tidemill.sources.files import archive, read_folder, read_visible_files
 from tidemill.sources.versioned import VersionedTable
 
 
-def archive_files(spark: SparkSession, folder: str, data_dir: str) -> None:
-    """Store a folder tree as the table stored_files of a data folder, which the file-parsing queries read."""
-    archive_folder(spark, folder, data_dir)
+def list_objects(spark: SparkSession, root: str, prefix: str = "", output: str | None = None) -> None:
+    """Show or export every file and folder below a root, hidden and empty ones too, and print the number of files."""
+    listing = objects.list_objects(spark, root, prefix)
+    deliver(listing, output)
+    print(f"{listing.where('NOT is_folder').count()} files")
+
+
+def archive_files(spark: SparkSession, folder: str, data_dir: str, visible_only: bool = False) -> None:
+    """Store a folder tree as the table stored_files of a data folder, which the file-parsing queries read.
+
+    Empty files, empty folders and hidden names are kept, unless only visible files are asked for.
+    """
+    found = read_visible_files(spark, folder) if visible_only else read_folder(spark, folder, folder_markers=True)
+    archive(found, data_dir)
 
 
 def load_positions(
-    spark: SparkSession, folder: str, target: str, database: str | None = None, single_line: bool = False
+    spark: SparkSession,
+    folder: str,
+    target: str,
+    database: str | None = None,
+    quoted_line_breaks: bool = False,
+    rejects: str | None = None,
 ) -> None:
     """Append position files to the reports table: a Parquet folder, or a table of the database in a JSON file.
 
-    Saying that every record is a single line lets many tasks share one large file.
+    A corrupt record fails the load, unless a table of rejects is named.
     """
-    layout = TextLayout(quoted_line_breaks=not single_line)
-    positions.load_positions(spark, folder, target, database_from(database) if database else None, layout)
+    layout = TextLayout(quoted_line_breaks=quoted_line_breaks)
+    positions.load_positions(spark, folder, target, database_from(database) if database else None, layout, rejects)
 
 
 def transit_statistics(spark: SparkSession, config_file: str) -> None:
@@ -55,6 +72,14 @@ def load_concepts(spark: SparkSession, folder: str, table: str, logs: str, initi
     deliver(concepts.account_for_load(files, current, f"{logs}/results", f"{logs}/errors"), f"{logs}/files")
 
 
+def load_terminology(
+    spark: SparkSession, database: str, vocabulary_folder: str, concept_folder: str, rejects: str
+) -> None:
+    """Load two folders of release files into the tables vocabularies and concepts of the database in a JSON file."""
+    releases = read_folder(spark, vocabulary_folder), read_folder(spark, concept_folder)
+    database_load.load_terminology(database_from(database), *releases, rejects).show()
+
+
 def register_dimensions(
     spark: SparkSession, folder: str, concept_table: str, vocabulary_table: str, registry: str
 ) -> None:
@@ -66,7 +91,7 @@ def register_dimensions(
 def submit_tasks(spark: SparkSession, uploads: str, task_table: str, queue: str, run_time: str | None = None) -> None:
     """Register and publish a load task per uploaded release file. Give a run's ISO time again to repeat it safely."""
     moment = datetime.fromisoformat(run_time) if run_time else datetime.now(UTC)
-    tasks.submit_tasks(read_folder(spark, uploads), moment, task_table, queue)
+    tasks.submit_tasks(read_folder(spark, uploads), moment, tasks.task_table(spark, task_table), queue)
 
 
 def load_items(spark: SparkSession, files: str, store: str, rejects: str, key: str = items.ITEM_KEY) -> None:
@@ -75,11 +100,13 @@ def load_items(spark: SparkSession, files: str, store: str, rejects: str, key: s
 
 
 COMMANDS = (
+    list_objects,
     archive_files,
     load_positions,
     transit_statistics,
     load_vocabularies,
     load_concepts,
+    load_terminology,
     register_dimensions,
     submit_tasks,
     load_items,

@@ -121,7 +121,8 @@ def profile(spark: SparkSession, data_dir: str, table: str, output: str) -> None
 
 def manifests(spark: SparkSession, bucket: str, prefix: str, output: str, bucket_root: str | None = None) -> None:
     """Write a load manifest for each table delivered under a prefix. The bucket is read at s3a://BUCKET by default."""
-    write_manifests(read_folder(spark, bucket_root or f"s3a://{bucket}", prefix), bucket, prefix, output)
+    listing = read_folder(spark, bucket_root or f"s3a://{bucket}", prefix, folder_markers=True)
+    write_manifests(listing, bucket, prefix, output)
 
 
 def browse(

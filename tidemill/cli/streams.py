@@ -13,10 +13,11 @@ from pyspark.sql.streaming import DataStreamWriter
 from tidemill.cli.arguments import deliver
 from tidemill.plans.hosts.snapshots import SNAPSHOT_SCHEMA
 from tidemill.plans.messages.routing import LOG_BINDINGS
-from tidemill.plans.patients.items import ItemStore, read_record_files
+from tidemill.plans.patients.items import ItemStore, read_listed_files
 from tidemill.plans.stores.writes import WRITE_SCHEMA
 from tidemill.plans.terminology.vocabularies import VocabularyTable
 from tidemill.plans.transit.statistics import SPEED_LIMIT_MPS
+from tidemill.sources.delimited import TextLayout
 from tidemill.sources.files import read_folder, watch_folder
 from tidemill.sources.kafka import watch_topic
 from tidemill.sources.messages import MESSAGE_SCHEMA, deliveries_of
@@ -46,9 +47,19 @@ def _deliveries(spark: SparkSession, inbox: str, exchange: str) -> DataFrame:
     return deliveries_of(watch_parquet(spark, inbox, MESSAGE_SCHEMA), exchange)
 
 
-def stream_positions(spark: SparkSession, inbox: str, home: str, every: str | None = None) -> None:
+def _positions(spark: SparkSession, inbox: str, quoted_line_breaks: bool) -> DataFrame:
+    return transit.watch_position_files(spark, inbox, TextLayout(quoted_line_breaks=quoted_line_breaks))
+
+
+def _optional_table(spark: SparkSession, folder: str | None) -> DataFrame | None:
+    return spark.read.parquet(folder) if folder else None
+
+
+def stream_positions(
+    spark: SparkSession, inbox: str, home: str, quoted_line_breaks: bool = False, every: str | None = None
+) -> None:
     """Append the valid reports of arriving position files to HOME/reports."""
-    _run(transit.position_loader(transit.watch_position_files(spark, inbox), f"{home}/reports"), home, every)
+    _run(transit.position_loader(_positions(spark, inbox, quoted_line_breaks), f"{home}/reports"), home, every)
 
 
 def stream_speeds(
@@ -57,34 +68,57 @@ def stream_speeds(
     home: str,
     limit: float = SPEED_LIMIT_MPS,
     lateness: str | None = None,
+    quoted_line_breaks: bool = False,
     every: str | None = None,
 ) -> None:
     """Keep the speed excesses in arriving position files in HOME/excesses."""
     excesses = transit.excess_table(spark, f"{home}/excesses")
-    _run(transit.speed_monitor(transit.watch_position_files(spark, inbox), excesses, limit, lateness), home, every)
+    _run(transit.speed_monitor(_positions(spark, inbox, quoted_line_breaks), excesses, limit, lateness), home, every)
 
 
 def stream_concepts(
-    spark: SparkSession, inbox: str, home: str, initial: str | None = None, every: str | None = None
+    spark: SparkSession,
+    inbox: str,
+    home: str,
+    initial: str | None = None,
+    initial_vocabularies: str | None = None,
+    every: str | None = None,
 ) -> None:
-    """Merge arriving concept files into HOME/concepts, which starts as the Parquet table initial."""
-    table = concepts.concept_table(spark, f"{home}/concepts", spark.read.parquet(initial) if initial else None)
-    _run(concepts.concept_updater(watch_folder(spark, inbox), table, f"{home}/rejects"), home, every)
+    """Merge arriving concept files into HOME/concepts, HOME/domains and HOME/vocabularies.
+
+    These start as the initial Parquet tables, if any are given.
+    """
+    table = concepts.concept_table(spark, f"{home}/concepts", _optional_table(spark, initial))
+    vocabularies = VocabularyTable(spark, f"{home}/vocabularies", _optional_table(spark, initial_vocabularies))
+    dimensions = concepts.Dimensions(f"{home}/domains", vocabularies)
+    if initial:
+        dimensions.register_domains(spark.read.parquet(initial))
+    _run(concepts.concept_updater(watch_folder(spark, inbox), table, f"{home}/rejects", dimensions), home, every)
 
 
 def stream_tasks(
-    spark: SparkSession, inbox: str, home: str, uploads: str, initial: str | None = None, every: str | None = None
+    spark: SparkSession,
+    inbox: str,
+    home: str,
+    uploads: str,
+    task_table: str | None = None,
+    initial: str | None = None,
+    every: str | None = None,
 ) -> None:
-    """Load the uploaded vocabulary file of each task message into HOME/vocabularies. Concept tasks are left alone."""
-    table = VocabularyTable(spark, f"{home}/vocabularies", spark.read.parquet(initial) if initial else None)
+    """Load the uploaded vocabulary file of each task message into HOME/vocabularies, and update the task's row.
+
+    Concept tasks are left alone.
+    """
+    table = VocabularyTable(spark, f"{home}/vocabularies", _optional_table(spark, initial))
     open_files = partial(read_folder, spark, uploads, "vocabularies/")
     deliveries = _deliveries(spark, inbox, "tasks").where("routing_key != 'concepts'")
-    _run(tasks.task_worker(deliveries, open_files, table, home), home, every)
+    registered = tasks.task_table(spark, task_table) if task_table else None
+    _run(tasks.task_worker(deliveries, open_files, table, home, registered), home, every)
 
 
-def show_tasks(spark: SparkSession, task_table: str, home: str, output: str | None = None) -> None:
-    """Show or export the submitted tasks with the status that the worker at HOME has given them."""
-    deliver(tasks.with_outcomes(spark.read.parquet(task_table), tasks.task_results(spark, home)), output)
+def show_tasks(spark: SparkSession, task_table: str, output: str | None = None) -> None:
+    """Show or export the submitted tasks with their current status."""
+    deliver(tasks.task_table(spark, task_table).read(), output)
 
 
 def stream_statuses(spark: SparkSession, inbox: str, home: str, every: str | None = None) -> None:
@@ -98,9 +132,9 @@ def stream_file_lists(
 ) -> None:
     """Put the rows of the listed Parquet files of a bucket, which is read at its root folder, into HOME/items."""
     store = ItemStore(spark, f"{home}/items")
-    open_records = partial(read_record_files, spark, bucket_root, relative=True)
+    open_files = partial(read_listed_files, bucket_root)
     deliveries = _deliveries(spark, inbox, "file_lists")
-    _run(file_lists.file_list_loader(deliveries, open_records, bucket, store, f"{home}/loads"), home, every)
+    _run(file_lists.file_list_loader(deliveries, open_files, bucket, store, home), home, every)
 
 
 def stream_publications(

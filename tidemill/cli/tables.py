@@ -29,4 +29,10 @@ def show_table(spark: SparkSession, table: str, output: str | None = None, outpu
     deliver(VersionedTable(spark, table).read(), output, output_format)
 
 
-COMMANDS = (upsert_rows, update_rows, delete_rows, show_table)
+def list_superseded(spark: SparkSession, table: str) -> None:
+    """Print the folders of a table that hold only replaced or expired rows and can be removed."""
+    for folder in VersionedTable(spark, table).superseded_folders():
+        print(folder)
+
+
+COMMANDS = (upsert_rows, update_rows, delete_rows, show_table, list_superseded)

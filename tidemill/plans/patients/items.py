@@ -1,19 +1,35 @@
-"""A keyed store of all-text items, filled from Parquet files of any schema."""
+"""A keyed store of all-text items, filled from Parquet files of any schemas.
 
+A table of items has `source_file`, `row_no` and the `item`: a map from the columns of its own file to their texts.
+"""
+
+import re
+import time
+from itertools import groupby, islice
+
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, StructField, StructType, VariantType
 
 from tidemill.operators.profiling import column_named
-from tidemill.operators.ranking import first_per_key
+from tidemill.operators.ranking import latest_per_key
 from tidemill.sources import filesystem
 from tidemill.sources.exports import JSON_OPTIONS, write_parquet
-from tidemill.sources.tables import read_table
+from tidemill.sources.objects import is_plain_path, list_objects, open_storage
+from tidemill.sources.tables import read_or_empty, read_table
 from tidemill.sources.versioned import KeyedTable
-from tidemill.workspace import new_folder
+from tidemill.workspace import materialize, new_folder
 
 ITEM_KEY = "encrypted_key"
 
+_ITEM_SCHEMA = "source_file string, row_no bigint, item map<string, string>"
+_PUT_ORDER = ("put_order", "source_file", "row_no")
+
+# Spark is given at most this many paths at a time.
+_FILES_PER_READ = 10_000
+
 
 def _text_of(field: StructField) -> Column:
     value = column_named(field.name)
@@ -22,45 +38,99 @@ def _text_of(field: StructField) -> Column:
     return F.base64(value) if isinstance(field.dataType, BinaryType) else value.cast("string")
 
 
-def as_text(rows: DataFrame) -> DataFrame:
-    """Every column as text: nested values as JSON and bytes as Base64. Null stays null."""
-    return rows.select([_text_of(field).alias(field.name) for field in rows.schema])
+def as_items(rows: DataFrame, source_file: Column | None = None) -> DataFrame:
+    """Rows as items, with nested values as JSON and bytes as Base64. Null stays null.
+
+    `source_file` defaults to the column of that name. Rows without a column `row_no` are counted from 1 in their file.
+    """
+    row_no = F.col("row_no").try_cast("bigint") if "row_no" in rows.columns else F.col("_metadata.row_index") + 1
+    return rows.select(
+        (F.col("source_file") if source_file is None else source_file).alias("source_file"),
+        row_no.alias("row_no"),
+        F.map_from_arrays(F.lit(rows.columns), F.array(*map(_text_of, rows.schema))).alias("item"),
+    )
+
+
+def _with_schemas(paths: DataFrame, root: str) -> DataFrame:
+    """Add the `schema` in the footer of each `file_path`, which is null where there is no readable Parquet file."""
+
+    def describe(paths: pa.Array) -> pa.Array:
+        storage, base = open_storage(root)
 
+        def schema_of(path: str) -> str | None:
+            try:
+                is_file = storage.get_file_info(path).is_file
+                return str(pa.struct(pq.read_schema(path, filesystem=storage))) if is_file else None
+            except pa.ArrowInvalid:
+                return None
 
-def read_record_files(spark: SparkSession, location: str, relative: bool = False) -> DataFrame:
-    """The rows of a Parquet file or folder tree. Unless they have them already, they gain `source_file` and `row_no`.
+        return pa.array([schema_of(f"{base}/{path}") for path in paths.to_pylist()], pa.string())
 
-    `source_file` is the whole path, or if `relative` the path from `location`. `row_no` counts from 1.
+    usable = paths.where(is_plain_path(F.col("file_path"))).distinct()
+    spread = usable.repartition(paths.sparkSession.sparkContext.defaultParallelism)
+    return materialize(spread.withColumn("schema", F.arrow_udf(describe, "string")("file_path")), "schemas")
+
+
+def _read_by_schema(files: DataFrame, root: str) -> DataFrame:
+    """Files of one schema are read together, and each such group is turned into text on its own."""
+    spark, folder = files.sparkSession, new_folder(files.sparkSession, "items")
+    whole_path = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
+    for _, group in groupby(files.dropna().orderBy("schema", "file_path").toLocalIterator(), lambda file: file.schema):
+        while some := list(islice(group, _FILES_PER_READ)):
+            literal_paths = [re.sub(r"[][{}*?\\]", r"\\\g<0>", f"{root}/{file.file_path}") for file in some]
+            items = as_items(spark.read.parquet(*literal_paths), F.substr(whole_path, F.lit(len(root) + 2)))
+            items.write.mode("append").parquet(folder)
+    return read_or_empty(spark, folder, _ITEM_SCHEMA)
+
+
+def read_listed_files(root: str, paths: DataFrame) -> DataFrame:
+    """The items of the Parquet files at each `file_path` below `root`. A path without such a file gives none."""
+    root = filesystem.qualified(paths.sparkSession, root).rstrip("/")
+    return _read_by_schema(_with_schemas(paths.select("file_path"), root), root)
+
+
+def read_record_files(spark: SparkSession, location: str) -> DataFrame:
+    """The items of a Parquet file or folder tree. A file that cannot be read is an error.
+
+    As always with Parquet, names that start with a dot or an underscore hold no rows. A column
+    `source_file` takes the place of a file's path.
     """
-    path = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
-    skipped = len(filesystem.qualified(spark, location).rstrip("/") + "/") if relative else 0
-    origin = {"source_file": F.substr(path, F.lit(skipped + 1)), "row_no": F.col("_metadata.row_index") + 1}
-    rows = spark.read.parquet(location, recursiveFileLookup=True)
-    return rows.withColumns({name: value for name, value in origin.items() if name not in rows.columns})
+    root, _, name = filesystem.qualified(spark, location).rstrip("/").rpartition("/")
+    path = F.col("object_path")
+    listing = list_objects(spark, root, name).where((path == name) | path.startswith(f"{name}/"))
+    files = _with_schemas(listing.where(~path.rlike(r"/([._]|\z)")).select(path.alias("file_path")), root)
+    if unreadable := files.where("schema IS NULL").take(1):
+        raise ValueError(f"{root}/{unreadable[0].file_path} is not a Parquet file.")
+    return _read_by_schema(files, root).withColumn("source_file", F.coalesce("item.source_file", "source_file"))
 
 
 class ItemStore(KeyedTable):
-    """Holds for each key the whole item that was put from the last `source_file` and `row_no`."""
+    """Holds for each `item_key` the whole item that was put last."""
 
     def __init__(self, spark: SparkSession, path: str, key: str = ITEM_KEY):
-        newest_first = [F.desc("source_file"), F.col("row_no").cast("bigint").desc()]
-        super().__init__(spark, path, lambda items: first_per_key(items, [key], newest_first))
-        self.has_key = F.coalesce(F.col(key).cast("string") != "", F.lit(False))
+        super().__init__(spark, path, lambda puts: latest_per_key(puts, ["item_key"], _PUT_ORDER))
+        self._key = F.col("item")[key]
+        self.has_key = F.coalesce(self._key != "", F.lit(False))
+
+    def put(self, items: DataFrame) -> None:
+        """Store the items that have a key, in order of `put_order`, `source_file` and `row_no`.
 
-    def put(self, records: DataFrame) -> None:
-        """Store the records that have a key, as text."""
-        self.upsert(as_text(records.where(self.has_key)))
+        `put_order` is a list of numbers that starts with a time in microseconds, by default the present one.
+        """
+        order = F.col("put_order") if "put_order" in items.columns else F.array(F.lit(time.time_ns() // 1000))
+        columns = self._key.alias("item_key"), order.alias("put_order"), "source_file", "row_no", "item"
+        self.upsert(items.where(self.has_key).select(*columns))
 
 
-def load_items(records: DataFrame, store: ItemStore, rejects: str) -> None:
-    """Put the records into the store; those without a key replace the table at `rejects`."""
-    write_parquet(records.where(~store.has_key), rejects)
-    store.put(records)
+def load_items(items: DataFrame, store: ItemStore, rejects: str) -> None:
+    """Put the items into the store; those without a key replace the table at `rejects`."""
+    write_parquet(items.where(~store.has_key), rejects)
+    store.put(items)
 
 
 def patient_items_load(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Load `patient_records` into an item store and return the items that it then holds."""
     folder = folder or new_folder(spark, "patient-items")
     store = ItemStore(spark, f"{folder}/items")
-    load_items(read_table(spark, data_dir, "patient_records"), store, f"{folder}/rejects")
-    return store.read().select(ITEM_KEY, "source_file", "row_no", "patients")
+    load_items(as_items(read_table(spark, data_dir, "patient_records")), store, f"{folder}/rejects")
+    return store.read().select([f"item.{name}" for name in (ITEM_KEY, "source_file", "row_no", "patients")])

@@ -5,17 +5,16 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemill.sources.tables import read_or_empty, read_table
+from tidemill.operators.ranking import latest_per_key
+from tidemill.sources.tables import read_table
+from tidemill.sources.versioned import KeyedTable
 from tidemill.workspace import new_folder
 
 # The life of a task, and the kind of document that each upload folder holds.
 TASK_STATUSES = ("Pending", "Running", "Succeeded", "Failed")
 DOCUMENT_TYPES = {"vocabularies/": "vocabulary", "concepts/": "concepts"}
 
-TASK_SCHEMA = """
-    file_id string, document_type string, task_uuid string, status string,
-    created_at timestamp, last_update_date timestamp, message string
-"""
+DEFAULT_RUN_TIME = datetime(2025, 3, 6, tzinfo=UTC)
 
 
 def pending_tasks(files: DataFrame, run_time: datetime) -> DataFrame:
@@ -42,16 +41,28 @@ def pending_tasks(files: DataFrame, run_time: datetime) -> DataFrame:
     )
 
 
-def submit_tasks(files: DataFrame, run_time: datetime, task_table: str, queue: str) -> DataFrame:
-    """Register this run's tasks, then publish their messages to the folder `queue`; return the task table.
+def task_table(spark: SparkSession, path: str) -> KeyedTable:
+    """One row per `task_uuid`: its latest update, or as it was registered if it has had none."""
+    return KeyedTable(spark, path, lambda versions: latest_per_key(versions, ["task_uuid"], ["last_update_date"]))
 
-    Registering first means that no worker hears of an unknown task. Repeating a run registers
-    nothing twice and publishes the same message ids again, which consumers treat as redeliveries.
+
+def record_outcomes(table: KeyedTable, outcomes: DataFrame) -> None:
+    """Set the `status` and `last_update_date` of the registered tasks by `task_uuid`; unknown tasks are ignored."""
+    registered = table.read()
+    updates = outcomes.select("task_uuid", "status", "last_update_date")
+    updated = registered.drop("status", "last_update_date").join(updates, "task_uuid")
+    never_before_creation = F.greatest("last_update_date", "created_at")
+    table.upsert(updated.withColumn("last_update_date", never_before_creation).select(registered.columns))
+
+
+def submit_tasks(files: DataFrame, run_time: datetime, table: KeyedTable, queue: str) -> None:
+    """Register this run's tasks, then publish their messages to the folder `queue`.
+
+    Registering first means that no worker hears of an unknown task. Repeating a run resets no task,
+    and publishes the same message ids again, which consumers treat as redeliveries.
     """
-    spark = files.sparkSession
     tasks = pending_tasks(files, run_time)
-    unregistered = tasks.join(read_or_empty(spark, task_table, TASK_SCHEMA), "task_uuid", "left_anti")
-    unregistered.select(tasks.columns).write.mode("append").parquet(task_table)
+    table.upsert(tasks)
     tasks.select(
         F.xxhash64("task_uuid").alias("message_id"),
         F.col("created_at").alias("published_at"),
@@ -59,12 +70,13 @@ def submit_tasks(files: DataFrame, run_time: datetime, task_table: str, queue: s
         F.col("document_type").alias("routing_key"),
         F.col("message").alias("body"),
     ).write.mode("append").parquet(queue)
-    return read_or_empty(spark, task_table, TASK_SCHEMA)
 
 
 def task_submit(
-    spark: SparkSession, data_dir: str, run_time: datetime = datetime(2025, 3, 6, tzinfo=UTC), folder: str | None = None
+    spark: SparkSession, data_dir: str, run_time: datetime = DEFAULT_RUN_TIME, folder: str | None = None
 ) -> DataFrame:
     """Create and announce one load task per stored vocabulary or concept file."""
     folder = folder or new_folder(spark, "tasks")
-    return submit_tasks(read_table(spark, data_dir, "stored_files"), run_time, f"{folder}/table", f"{folder}/queue")
+    table = task_table(spark, f"{folder}/table")
+    submit_tasks(read_table(spark, data_dir, "stored_files"), run_time, table, f"{folder}/queue")
+    return table.read()

@@ -27,13 +27,19 @@ def valid_reports(positions: DataFrame) -> DataFrame:
 
 
 def load_positions(
-    spark: SparkSession, folder: str, target: str, database: Database | None = None, layout: TextLayout = TextLayout()
+    spark: SparkSession,
+    folder: str,
+    target: str,
+    database: Database | None = None,
+    layout: TextLayout = TextLayout(),
+    rejects: str | None = None,
 ) -> None:
     """Append the valid reports in a folder of position files to the reports table, without a shuffle.
 
-    `target` is a table of `database` if one is given, else a Parquet folder partitioned by date.
+    `target` is a table of `database` if one is given, else a Parquet folder partitioned by date. A
+    corrupt record fails the whole load, unless there is a table of `rejects` to set it aside in.
     """
-    reports = valid_reports(read_delimited(spark, folder, POSITION_SCHEMA, layout))
+    reports = valid_reports(read_delimited(spark, folder, POSITION_SCHEMA, layout, rejects))
     if database:
         database.append(reports, target)
     else:

@@ -5,6 +5,8 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 # What the jobs count on, in any session that they are handed.
 JOB_SETTINGS = {
     # A JSON object that repeats a key keeps the last value instead of counting as malformed.
@@ -13,16 +15,14 @@ JOB_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # The JVM does not compile longer methods, which the code generated for wide tables easily exceeds.
     "spark.sql.codegen.hugeMethodLimit": "8000",
-}
-
-# Further choices for sessions that this library starts. RocksDB keeps streaming state off the heap.
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-OWN_SESSION_SETTINGS = {
-    "spark.sql.session.timeZone": "UTC",
+    # Streaming state can outgrow the heap, so it is kept in RocksDB, which then uploads only its changes.
     "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# Further choices for sessions that this library starts.
+OWN_SESSION_SETTINGS = {"spark.sql.session.timeZone": "UTC"}
+
 # These cannot change once a session runs.
 _START_SETTINGS = {
     "spark.ui.enabled": "false",

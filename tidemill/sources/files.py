@@ -4,48 +4,65 @@ The jobs that parse files take this shape, so they run alike on a folder tree an
 archives many small objects.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemill.functions.text import decode_text
 from tidemill.session import prepare
 from tidemill.sources import filesystem
 from tidemill.sources.exports import write_parquet
+from tidemill.sources.objects import list_objects, object_content
 from tidemill.sources.tables import read_table
 
 _LISTING_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
+# A task fetches about this much, and opening a file counts as so many bytes.
+_BYTES_PER_TASK = 64 * 2**20
+_BYTES_PER_OPEN = 2**18
+
+
+def _file_columns(listing: DataFrame, path: Column, time: str, size: str, content: Column) -> DataFrame:
+    files = listing.select(path, path, time, size, content)
+    return files.toDF("file_id", "file_path", "modified_at", "file_size", "file_bytes")
+
 
 def _as_files(listing: DataFrame, root: str) -> DataFrame:
     prefix = filesystem.qualified(listing.sparkSession, root).rstrip("/") + "/"
-    file_path = F.substr("path", F.lit(len(prefix) + 1))
-    return listing.select(
-        file_path.alias("file_id"),
-        file_path.alias("file_path"),
-        F.col("modificationTime").alias("modified_at"),
-        F.col("length").alias("file_size"),
-        F.col("content").alias("file_bytes"),
-    )
+    path = F.substr("path", F.lit(len(prefix) + 1))
+    return _file_columns(listing, path, "modificationTime", "length", F.col("content"))
 
 
-def read_folder(spark: SparkSession, root: str, subfolder: str = "") -> DataFrame:
-    """The non-empty files below `root`, or below one `subfolder` of it, identified by their paths from `root`.
+def read_folder(spark: SparkSession, root: str, subfolder: str = "", folder_markers: bool = False) -> DataFrame:
+    """All files below `root`, or below one `subfolder` of it, identified by their paths from `root`.
 
-    Contents are fetched only if `file_bytes` is used, so this also serves as a listing.
+    Empty files and hidden names are included, and with `folder_markers` so is each empty folder, as a
+    path that ends in a slash. Contents are fetched only if `file_bytes` is used.
     """
-    reader = prepare(spark).read.format("binaryFile").option("recursiveFileLookup", True)
-    return _as_files(reader.load(f"{root}/{subfolder}"), root)
+    objects, path = list_objects(spark, root, subfolder and subfolder.rstrip("/") + "/"), F.col("object_path")
+    files = objects.where(~F.col("is_folder"))
+    if folder_markers:
+        parents = objects.select(F.regexp_replace(path, r"[^/]+/?\z", "").alias("object_path")).distinct()
+        files = files.unionByName(objects.where("is_folder").join(parents, "object_path", "left_anti"))
+    count, size = files.agg(F.count("*"), F.sum(F.col("object_size") + _BYTES_PER_OPEN)).first()
+    tasks = max((size or 0) // _BYTES_PER_TASK, min(count, spark.sparkContext.defaultParallelism), 1)
+    content = object_content(spark, root, path)
+    return _file_columns(files.repartition(tasks, path), path, "modified_at", "object_size", content)
+
+
+def read_visible_files(spark: SparkSession, root: str) -> DataFrame:
+    """Like `read_folder`, for storage that only Spark can reach. It skips empty files and hidden names."""
+    return _as_files(prepare(spark).read.format("binaryFile").option("recursiveFileLookup", True).load(root), root)
 
 
 def watch_folder(spark: SparkSession, root: str, files_per_batch: int = 1000) -> DataFrame:
-    """The files that arrive below `root`, as a stream."""
+    """The files that arrive below `root`, as a stream. Empty files and hidden names count as not yet delivered."""
     reader = prepare(spark).readStream.format("binaryFile").schema(_LISTING_SCHEMA)
     return _as_files(reader.options(recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch).load(root), root)
 
 
-def archive_folder(spark: SparkSession, root: str, data_dir: str) -> None:
-    """Replace the `stored_files` table with the files below `root`, ordered so that a prefix reads only its part."""
-    write_parquet(read_folder(spark, root).orderBy("file_path"), f"{data_dir}/stored_files.parquet")
+def archive(files: DataFrame, data_dir: str) -> None:
+    """Replace the `stored_files` table with the files, ordered so that a prefix reads only its part."""
+    write_parquet(files.orderBy("file_path"), f"{data_dir}/stored_files.parquet")
 
 
 def stored_files(spark: SparkSession, data_dir: str, prefix: str) -> DataFrame:

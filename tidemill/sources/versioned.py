@@ -44,6 +44,12 @@ class VersionedTable:
         """Make `rows`, which may be computed from this table, its whole content."""
         self._write(rows, _FULL, self._current_folders())
 
+    def superseded_folders(self) -> list[str]:
+        """The folders that are no longer part of the table, and can be removed once no reader needs them."""
+        first = min(map(_version, self._current_folders()), default=0)
+        written = filesystem.matching_paths(self.spark, f"{self.path}/[0-9]*-{{{_FULL},{_CHANGES}}}")
+        return [folder for folder in written if _version(folder) < first]
+
     def _current_folders(self) -> list[str]:
         """The last full version and the changes written after it, oldest first."""
         markers = filesystem.matching_paths(self.spark, f"{self.path}/*/_SUCCESS")
@@ -74,7 +80,8 @@ class KeyedTable(VersionedTable):
     the table, which keeps rewriting in proportion to what arrives, or once `max_pending` are waiting.
 
     So that an endless stream does not fill the storage, a folder that this object wrote is removed
-    one folding after it was superseded, which gives its readers time to finish.
+    one folding after it was superseded, which gives its readers time to finish. What earlier runs wrote
+    is never removed here; `superseded_folders` lists it.
     """
 
     def __init__(

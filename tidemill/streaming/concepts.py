@@ -1,48 +1,78 @@
-"""Keeping the concept table current as release files arrive, in any order."""
+"""Keeping the concept table, and the domains and vocabularies that it refers to, current as release files arrive."""
+
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from tidemill.operators.ranking import latest_per_key
 from tidemill.plans.terminology.concepts import (
-    CONCEPT_ATTRIBUTES,
     CONCEPT_FIELDS,
-    CONCEPT_KEY,
+    CONCEPT_SCHEMA,
+    concept_changes,
     concept_records,
-    distinct_concepts,
+    register_dimensions,
+    released_domains,
+    released_vocabularies,
 )
 from tidemill.plans.terminology.releases import complete, rejections
+from tidemill.plans.terminology.vocabularies import VOCABULARY_FIELDS, VocabularyTable
 from tidemill.sources.versioned import KeyedTable
-from tidemill.streaming.runner import for_each_batch, write_batch
+from tidemill.streaming.runner import batch_job_per_batch, write_batch
+from tidemill.workspace import materialize
 
 # Every stored concept remembers the record that it came from, so an older file cannot undo a newer one.
 _PROVENANCE = {"modified_at": "timestamp", "source_file": "string", "row_no": "bigint"}
 
 
-def _newest_versions(versions: DataFrame) -> DataFrame:
-    newest = F.max(F.struct(*_PROVENANCE, *CONCEPT_ATTRIBUTES)).alias("newest")
-    merged = versions.groupBy(CONCEPT_KEY).agg(F.min("concept_row_id").alias("concept_row_id"), newest)
-    return merged.select("concept_row_id", *CONCEPT_KEY, "newest.*")
-
-
 def concept_table(spark: SparkSession, path: str, initial: DataFrame | None = None) -> KeyedTable:
-    """The concept table by natural key. A table that does not exist yet starts as the `initial` concepts.
-
-    Those keep their `concept_row_id` through updates. Concepts that the stream adds have none.
-    """
-    table = KeyedTable(spark, path, _newest_versions)
+    """The concept table by `concept_row_id`. A table that does not exist yet starts as the `initial` concepts."""
+    table = KeyedTable(spark, path, lambda versions: latest_per_key(versions, ["concept_row_id"], list(_PROVENANCE)))
     if initial is not None and not table.exists():
-        no_provenance = {name: F.lit(None).cast(kind) for name, kind in _PROVENANCE.items()}
-        table.replace(distinct_concepts(initial).withColumns(no_provenance))
+        table.replace(initial.withColumns({name: F.lit(None).cast(kind) for name, kind in _PROVENANCE.items()}))
     return table
 
 
-def concept_updater(files: DataFrame, concepts: KeyedTable, rejects: str) -> DataStreamWriter:
-    """Merge the records of arriving files into `concepts`, and set those without a whole key aside."""
+@dataclass(frozen=True)
+class Dimensions:
+    """The registry of `domains`, and the `vocabularies` that paths of the form `prefix` + NAME_VERSION.tsv name."""
+
+    domains: str
+    vocabularies: VocabularyTable
+    prefix: str = ""
+
+    def register_domains(self, concepts: DataFrame) -> None:
+        """Register the unknown domains of some concepts or complete records."""
+        if "file_path" not in concepts.columns:
+            concepts = concepts.withColumn("file_path", F.lit(None).cast("string"))
+        register_dimensions(released_domains(concepts), self.domains)
+
+    def register_vocabularies(self, files: DataFrame) -> None:
+        """Register the unknown vocabularies that files are named after; what a path does not tell is left empty."""
+        told = {"vocabulary_ref": "entry_name", "vocabulary_name": "entry_name", "vocabulary_version": "entry_version"}
+        fields = [(F.col(told[name]) if name in told else F.lit("")).alias(name) for name in VOCABULARY_FIELDS]
+        origin = F.col("first_file").alias("file_path"), F.lit(0).alias("row_no")
+        self.vocabularies.insert_unknown(released_vocabularies(files, self.prefix).select(*fields, *origin))
+
+
+def concept_updater(
+    files: DataFrame, concepts: KeyedTable, rejects: str, dimensions: Dimensions | None = None
+) -> DataStreamWriter:
+    """Merge the records of arriving files into `concepts`, and set those without a whole key aside.
+
+    A new concept, domain or vocabulary is stored together with its id. A replayed batch therefore
+    either finds it with that id, or finds neither.
+    """
 
-    def merge(records: DataFrame, batch_no: int) -> None:
+    def merge(batch: DataFrame, batch_no: int) -> None:
+        records = materialize(concept_records(batch), "concept-records").withColumn("source_file", F.col("file_path"))
         write_batch(rejections(records), rejects, batch_no)
-        origin = {"concept_row_id": F.lit(None).cast("bigint"), "source_file": F.col("file_path")}
-        concepts.upsert(complete(records).withColumns(origin).select("concept_row_id", *CONCEPT_FIELDS, *_PROVENANCE))
+        if dimensions:
+            dimensions.register_domains(complete(records))
+            dimensions.register_vocabularies(batch)
+        known = concepts.read() if concepts.exists() else batch.sparkSession.createDataFrame([], CONCEPT_SCHEMA)
+        changes = concept_changes(records, known, list(_PROVENANCE))
+        concepts.upsert(changes.select("concept_row_id", *CONCEPT_FIELDS, *_PROVENANCE))
 
-    return for_each_batch(concept_records(files.select("file_path", "modified_at", "file_bytes")), merge)
+    return batch_job_per_batch(files.select("file_path", "modified_at", "file_bytes"), merge)

@@ -9,55 +9,69 @@ from pyspark.sql.streaming import DataStreamWriter
 from tidemill.functions.links import bucket_and_path
 from tidemill.operators.distribution import join_per_key
 from tidemill.operators.filters import with_keys
-from tidemill.plans.patients.items import ItemStore
+from tidemill.plans.patients.items import ItemStore, as_items
 from tidemill.sources.messages import deliveries_of, each_once
 from tidemill.streaming.runner import batch_job_per_batch, read_batches, write_batch
 
 _LOG_SCHEMA = "message_id bigint, load_no int, bucket string, file_path string, status string, items_put bigint"
 
+# Gives the items of the files that a table of `file_path`s names.
+FileOpener = Callable[[DataFrame], DataFrame]
+
 
 def listed_files(messages: DataFrame) -> DataFrame:
     """One row per comma-separated entry of each body. Lists are stacks: `load_no` 1 is the last entry."""
-    entries = messages.select("message_id", F.posexplode(F.reverse(F.split("body", ","))).alias("position", "uri"))
-    bucket, path = bucket_and_path(F.col("uri"))
+    entries = messages.select("*", F.posexplode(F.reverse(F.split("body", ","))).alias("position", "uri"))
+    (bucket, path), load_no = bucket_and_path(F.col("uri")), F.col("position") + 1
     return entries.select(
-        "message_id", (F.col("position") + 1).alias("load_no"), bucket.alias("bucket"), path.alias("file_path")
+        "message_id",
+        load_no.alias("load_no"),
+        bucket.alias("bucket"),
+        path.alias("file_path"),
+        F.array(F.unix_micros("published_at"), "message_id", load_no).alias("put_order"),
     )
 
 
-def load_listed_files(entries: DataFrame, records: DataFrame, bucket: str, store: ItemStore) -> DataFrame:
-    """Put the `records` of the listed files of `bucket` into the store, and say what became of each entry.
+def read_archived_files(records: DataFrame, paths: DataFrame) -> DataFrame:
+    """The items of the listed files, from one table that holds the rows of all files by `source_file`."""
+    return as_items(with_keys(records, "source_file", paths.select("file_path")))
+
+
+def load_listed_files(entries: DataFrame, items: DataFrame, bucket: str, store: ItemStore) -> DataFrame:
+    """Put the `items` of the listed files of `bucket` into the store, and say what became of each entry.
 
-    An entry's `status` is loaded, missing or malformed; neither of the last two affects the others.
+    A file takes effect at its last listing. An entry's `status` is loaded, missing or malformed;
+    neither of the last two affects the others.
     """
-    found = with_keys(records, "source_file", entries.where(F.col("bucket") == bucket).select("file_path"))
-    store.put(found)
-    sizes = found.groupBy(F.lit(bucket).alias("bucket"), F.col("source_file").alias("file_path")).agg(
+    by_file = entries.where(F.col("bucket") == bucket).groupBy(F.col("file_path").alias("source_file"))
+    store.put(join_per_key(items, by_file.agg(F.max("put_order").alias("put_order")), ["source_file"], "inner"))
+    sizes = items.groupBy(F.lit(bucket).alias("bucket"), F.col("source_file").alias("file_path")).agg(
         F.count_if(store.has_key).alias("items_put")
     )
     status = (
         F.when(F.col("bucket").isNull(), "malformed").when(F.col("items_put").isNull(), "missing").otherwise("loaded")
     )
     return join_per_key(entries, sizes, ["bucket", "file_path"]).select(
-        *entries.columns, status.alias("status"), F.coalesce("items_put", F.lit(0)).alias("items_put")
+        *entries.drop("put_order").columns, status.alias("status"), F.coalesce("items_put", F.lit(0)).alias("items_put")
     )
 
 
 def file_list_loader(
-    deliveries: DataFrame, open_records: Callable[[], DataFrame], bucket: str, store: ItemStore, log: str
+    deliveries: DataFrame, open_files: FileOpener, bucket: str, store: ItemStore, output: str
 ) -> DataStreamWriter:
-    """Load the files that the messages of the exchange `file_lists` name, and append each entry's fate to `log`.
+    """Load the files that the messages of the exchange `file_lists` name, in the order of their publication.
 
-    `open_records` gives the rows of all files in the bucket. It is called for every batch, so that
-    files uploaded after the start are found.
+    Each entry's fate is recorded under `output`, and so are the items without a key.
     """
 
     def load(entries: DataFrame, batch_no: int) -> None:
-        write_batch(load_listed_files(entries, open_records(), bucket, store), log, batch_no)
+        items = open_files(entries.where(F.col("bucket") == bucket))
+        write_batch(items.where(~store.has_key), f"{output}/rejects", batch_no)
+        write_batch(load_listed_files(entries, items, bucket, store), f"{output}/loads", batch_no)
 
     return batch_job_per_batch(listed_files(each_once(deliveries_of(deliveries, "file_lists"))), load)
 
 
-def read_load_log(spark: SparkSession, log: str) -> DataFrame:
-    """The log of a `file_list_loader`."""
-    return read_batches(spark, log, _LOG_SCHEMA)
+def read_load_log(spark: SparkSession, output: str) -> DataFrame:
+    """What a `file_list_loader` made of each entry."""
+    return read_batches(spark, f"{output}/loads", _LOG_SCHEMA)

@@ -68,6 +68,11 @@ def write_batch(rows: DataFrame, folder: str, batch_no: int) -> None:
     write_parquet(rows, f"{folder}/batch_no={batch_no}")
 
 
+def read_batch(spark: SparkSession, folder: str, batch_no: int) -> DataFrame:
+    """The rows that `write_batch` has stored for one batch."""
+    return spark.read.parquet(f"{folder}/batch_no={batch_no}")
+
+
 def read_batches(spark: SparkSession, folder: str, schema: StructType | str) -> DataFrame:
     """The table that `write_batch` builds."""
     return read_or_empty(spark, folder, schema).drop("batch_no")

@@ -8,12 +8,11 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tidemill.operators.distribution import join_per_key
 from tidemill.operators.filters import with_keys
-from tidemill.operators.ranking import latest_per_key
-from tidemill.plans.terminology.tasks import TASK_STATUSES
+from tidemill.plans.terminology.tasks import TASK_STATUSES, record_outcomes
 from tidemill.plans.terminology.vocabularies import VocabularyTable, from_faultless_files, vocabulary_records
 from tidemill.sources.messages import deliveries_of, each_once, with_string_fields
 from tidemill.sources.versioned import KeyedTable
-from tidemill.streaming.runner import batch_job_per_batch, read_batches, upsert_into, write_batch
+from tidemill.streaming.runner import batch_job_per_batch, read_batch, read_batches, upsert_into, write_batch
 
 _RESULT_SCHEMA = """
     message_id bigint, task_uuid string, file_id string, status string, new_refs bigint, last_update_date timestamp
@@ -55,17 +54,24 @@ def run_load_tasks(tasks: DataFrame, files: DataFrame, vocabularies: VocabularyT
 
 
 def task_worker(
-    deliveries: DataFrame, open_files: Callable[[], DataFrame], vocabularies: VocabularyTable, output: str
+    deliveries: DataFrame,
+    open_files: Callable[[], DataFrame],
+    vocabularies: VocabularyTable,
+    output: str,
+    registered: KeyedTable | None = None,
 ) -> DataStreamWriter:
     """Run the tasks of the exchange `tasks`, recording results and malformed messages under `output`.
 
-    `open_files` is called for every batch, so that files uploaded after the start are found.
+    `open_files` is called for every batch, so that files uploaded after the start are found. Given
+    the table of `registered` tasks, the worker also updates each task's own row.
     """
 
     def work(messages: DataFrame, batch_no: int) -> None:
         is_task = F.col("task_uuid").isNotNull() & F.col("file_id").isNotNull()
         write_batch(messages.where(~is_task).select("message_id", "body"), f"{output}/rejects", batch_no)
         write_batch(run_load_tasks(messages.where(is_task), open_files(), vocabularies), f"{output}/results", batch_no)
+        if registered:
+            record_outcomes(registered, read_batch(messages.sparkSession, f"{output}/results", batch_no))
 
     messages = each_once(deliveries_of(deliveries, "tasks"))
     return batch_job_per_batch(with_string_fields(messages, task_uuid="uuid", file_id="file_id"), work)
@@ -79,14 +85,6 @@ def task_results(spark: SparkSession, output: str) -> DataFrame:
     return read_batches(spark, f"{output}/results", _RESULT_SCHEMA).unionByName(rejected, allowMissingColumns=True)
 
 
-def with_outcomes(registered: DataFrame, results: DataFrame) -> DataFrame:
-    """The registered tasks with the status and time of their latest result; those without one stay Pending."""
-    latest = latest_per_key(results.dropna(subset="task_uuid"), ["task_uuid"], ["last_update_date", "message_id"])
-    outcomes = latest.select("task_uuid", "status", "last_update_date")
-    tasks = registered.select("task_uuid", "file_id", "document_type", "created_at")
-    return tasks.join(outcomes, "task_uuid", "left").fillna({"status": "Pending"})
-
-
 def status_table(spark: SparkSession, path: str) -> KeyedTable:
     """Per task, its first `registration` and its latest `progress` event."""
 

@@ -8,9 +8,10 @@ from tidemill.functions.times import seconds_between
 from tidemill.operators.ranking import latest_per_key
 from tidemill.plans.transit.positions import POSITION_SCHEMA, valid_reports
 from tidemill.plans.transit.statistics import SPEED_LIMIT_MPS, SPEED_WINDOW, TRIP, trip_points
+from tidemill.session import prepare
 from tidemill.sources.delimited import TextLayout
 from tidemill.sources.versioned import KeyedTable
-from tidemill.streaming.runner import FILES_PER_BATCH, upsert_into
+from tidemill.streaming.runner import FILES_PER_BATCH
 
 _TRIP_WINDOW = (*TRIP, "window_start")
 
@@ -18,9 +19,12 @@ _TRIP_WINDOW = (*TRIP, "window_start")
 def watch_position_files(
     spark: SparkSession, folder: str, layout: TextLayout = TextLayout(), files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
-    """The reports in the delimited files that arrive in a folder, as a stream."""
-    reader = spark.readStream.options(**layout.reader_options(), maxFilesPerTrigger=files_per_batch)
-    return reader.csv(folder, schema=POSITION_SCHEMA)
+    """The reports in the delimited files that arrive in a folder, as a stream.
+
+    A wrong header or a corrupt record stops the stream before its batch takes effect, and names the file.
+    """
+    reader = prepare(spark).readStream.options(**layout.reader_options(), maxFilesPerTrigger=files_per_batch)
+    return reader.csv(folder, schema=POSITION_SCHEMA, mode="FAILFAST")
 
 
 def position_loader(positions: DataFrame, target: str) -> DataStreamWriter:
@@ -37,6 +41,13 @@ def excess_table(spark: SparkSession, path: str) -> KeyedTable:
     return KeyedTable(spark, path, merge)
 
 
+def _store_changes(readings: DataFrame, excesses: KeyedTable) -> None:
+    """Store the excesses, and withdrawals only for windows that the table has."""
+    stored = excesses.read() if excesses.exists() else readings.limit(0)
+    marked = readings.join(stored.select(*_TRIP_WINDOW, F.lit(True).alias("stored")), list(_TRIP_WINDOW), "left")
+    excesses.upsert(marked.where(F.col("speed_mps").isNotNull() | F.col("stored")).drop("stored"))
+
+
 def speed_monitor(
     positions: DataFrame, excesses: KeyedTable, limit_mps: float = SPEED_LIMIT_MPS, lateness: str | None = None
 ) -> DataStreamWriter:
@@ -56,4 +67,4 @@ def speed_monitor(
     speed = F.try_divide(metres, seconds_between(F.col("first.time"), F.col("last.time")))
     excess = F.when(speed > limit_mps, speed).alias("speed_mps")
     readings = windows.select(*TRIP, F.col("window.start").alias("window_start"), excess, "reports")
-    return upsert_into(readings, excesses)
+    return readings.writeStream.outputMode("update").foreachBatch(lambda batch, _: _store_changes(batch, excesses))
