@@ -166,7 +166,7 @@ def test_task_submit(spark, data_dir):
 
 def test_a_repeated_submission_only_redelivers(spark, tmp_path):
     files = files_of(spark, {"vocabularies/a": "", "concepts/b": "", "other/c": ""})
-    registered = tasks.task_table(spark, f"{tmp_path}/tasks")
+    registered = tasks.open_task_table(spark, f"{tmp_path}/tasks")
     for _ in range(2):
         tasks.submit_tasks(files, at(0), registered, f"{tmp_path}/queue")
     table = registered.read()

@@ -12,6 +12,8 @@ from tidemill.cli import loads, reports, search, streams, tables
 from tidemill.session import build_session
 from tidemill.workspace import scratch_scope
 
+COMMANDS = tuple(function for group in (reports, loads, tables, search, streams) for function in group.COMMANDS)
+
 
 def _add_parameter(parser: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
     kind = (typing.get_args(parameter.annotation) or [parameter.annotation])[0]
@@ -24,17 +26,12 @@ def _add_parameter(parser: argparse.ArgumentParser, parameter: inspect.Parameter
         parser.add_argument(option, type=kind, default=parameter.default, help="default: %(default)s")
 
 
-def commands() -> dict[str, Callable]:
-    """The commands by name."""
-    groups = (reports, loads, tables, search, streams)
-    return {function.__name__.replace("_", "-"): function for group in groups for function in group.COMMANDS}
-
-
-def build_parser() -> argparse.ArgumentParser:
-    """The parser of all commands."""
-    parser = argparse.ArgumentParser(prog="tidemill", description="Spark jobs for operational data.")
+def build_parser(program: str, commands: Sequence[Callable]) -> argparse.ArgumentParser:
+    """A parser with one subcommand per function."""
+    parser = argparse.ArgumentParser(prog=program)
     subparsers = parser.add_subparsers(required=True, metavar="COMMAND")
-    for name, function in commands().items():
+    for function in commands:
+        name = function.__name__.replace("_", "-")
         about = inspect.getdoc(function)
         subparser = subparsers.add_parser(name, help=about.splitlines()[0], description=about)
         subparser.set_defaults(command=function)
@@ -44,9 +41,9 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, program: str = "tidemill", commands: Sequence[Callable] = COMMANDS) -> None:
     """Run one command, and remove its intermediate tables afterwards."""
-    arguments = vars(build_parser().parse_args(argv))
+    arguments = vars(build_parser(program, commands).parse_args(argv))
     command = arguments.pop("command")
     if "spark" not in inspect.signature(command).parameters:
         command(**arguments)

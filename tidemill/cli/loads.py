@@ -91,7 +91,7 @@ def register_dimensions(
 def submit_tasks(spark: SparkSession, uploads: str, task_table: str, queue: str, run_time: str | None = None) -> None:
     """Register and publish a load task per uploaded release file. Give a run's ISO time again to repeat it safely."""
     moment = datetime.fromisoformat(run_time) if run_time else datetime.now(UTC)
-    tasks.submit_tasks(read_folder(spark, uploads), moment, tasks.task_table(spark, task_table), queue)
+    tasks.submit_tasks(read_folder(spark, uploads), moment, tasks.open_task_table(spark, task_table), queue)
 
 
 def load_items(spark: SparkSession, files: str, store: str, rejects: str, key: str = items.ITEM_KEY) -> None:

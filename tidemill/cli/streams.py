@@ -15,6 +15,7 @@ from tidemill.plans.hosts.snapshots import SNAPSHOT_SCHEMA
 from tidemill.plans.messages.routing import LOG_BINDINGS
 from tidemill.plans.patients.items import ItemStore, read_listed_files
 from tidemill.plans.stores.writes import WRITE_SCHEMA
+from tidemill.plans.terminology.tasks import open_task_table
 from tidemill.plans.terminology.vocabularies import VocabularyTable
 from tidemill.plans.transit.statistics import SPEED_LIMIT_MPS
 from tidemill.sources.delimited import TextLayout
@@ -112,13 +113,13 @@ def stream_tasks(
     table = VocabularyTable(spark, f"{home}/vocabularies", _optional_table(spark, initial))
     open_files = partial(read_folder, spark, uploads, "vocabularies/")
     deliveries = _deliveries(spark, inbox, "tasks").where("routing_key != 'concepts'")
-    registered = tasks.task_table(spark, task_table) if task_table else None
+    registered = open_task_table(spark, task_table) if task_table else None
     _run(tasks.task_worker(deliveries, open_files, table, home, registered), home, every)
 
 
 def show_tasks(spark: SparkSession, task_table: str, output: str | None = None) -> None:
     """Show or export the submitted tasks with their current status."""
-    deliver(tasks.task_table(spark, task_table).read(), output)
+    deliver(open_task_table(spark, task_table).read(), output)
 
 
 def stream_statuses(spark: SparkSession, inbox: str, home: str, every: str | None = None) -> None:

@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemill.plans.terminology.tasks import DEFAULT_RUN_TIME, submit_tasks, task_table
+from tidemill.plans.terminology.tasks import DEFAULT_RUN_TIME, open_task_table, submit_tasks
 from tidemill.plans.terminology.vocabularies import VocabularyTable
 from tidemill.sources.files import stored_files
 from tidemill.sources.messages import MESSAGE_SCHEMA
@@ -23,7 +23,7 @@ def task_queue_run(
     Run again with the same folder and time, it takes up where it stopped.
     """
     folder = folder or new_folder(spark, "task-run")
-    files, tasks = stored_files(spark, data_dir, "vocabularies/"), task_table(spark, f"{folder}/tasks")
+    files, tasks = stored_files(spark, data_dir, "vocabularies/"), open_task_table(spark, f"{folder}/tasks")
     vocabularies = VocabularyTable(spark, f"{folder}/vocabularies", read_table(spark, data_dir, "vocabularies"))
     submit_tasks(files, run_time, tasks, f"{folder}/queue")
     deliveries = watch_parquet(spark, f"{folder}/queue", MESSAGE_SCHEMA)

@@ -41,7 +41,7 @@ def pending_tasks(files: DataFrame, run_time: datetime) -> DataFrame:
     )
 
 
-def task_table(spark: SparkSession, path: str) -> KeyedTable:
+def open_task_table(spark: SparkSession, path: str) -> KeyedTable:
     """One row per `task_uuid`: its latest update, or as it was registered if it has had none."""
     return KeyedTable(spark, path, lambda versions: latest_per_key(versions, ["task_uuid"], ["last_update_date"]))
 
@@ -77,6 +77,6 @@ def task_submit(
 ) -> DataFrame:
     """Create and announce one load task per stored vocabulary or concept file."""
     folder = folder or new_folder(spark, "tasks")
-    table = task_table(spark, f"{folder}/table")
+    table = open_task_table(spark, f"{folder}/table")
     submit_tasks(read_table(spark, data_dir, "stored_files"), run_time, table, f"{folder}/queue")
     return table.read()
