@@ -79,3 +79,26 @@ def with_excerpts(text: Column, body: Callable[[Callable[[Column, Column], Colum
 
     chunks = F.regexp_extract_all(text, F.lit(f"(?s).{{1,{_CHUNK_CHARACTERS}}}+"), 0)
     return once(chunks, lambda chunks: body(lambda start, end: excerpt(chunks, start, end)))
+
+
+def covered_up_to(spans: Column) -> Column:
+    """Before each of some sorted spans, and after the last, the furthest end so far."""
+    return running(spans["end"], lambda furthest, end: F.greatest(furthest, end))
+
+
+def masked(text: Column, spans: Column) -> Column:
+    """The text with each span replaced by its kind, as in `[EMAIL]`. Spans that overlap give one mask, the first's."""
+
+    def rebuild(spans: Column, ends: Column, excerpt: Callable[[Column, Column], Column]) -> Column:
+        def up_to(span: Column, no: Column) -> Column:
+            mask = F.format_string("[%s]", F.upper(span["kind"]))
+            return F.when(span["start"] >= ends[no], F.concat(excerpt(ends[no], span["start"]), mask))
+
+        return F.concat(F.array_join(F.transform(spans, up_to), ""), excerpt(F.element_at(ends, -1), F.length(text)))
+
+    def mask_any(spans: Column) -> Column:
+        rebuilt = once(covered_up_to(spans), lambda ends: with_excerpts(text, lambda cut: rebuild(spans, ends, cut)))
+        return F.when(F.size(spans) > 0, rebuilt).otherwise(text)
+
+    text = text.cast("string")
+    return once(spans, mask_any)

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemill.functions.arrays import once
-from tidemill.llm.expressions import located_matches, running, with_excerpts
+from tidemill.llm.expressions import covered_up_to, located_matches, masked
 
 MIN_SCORE = 0.5
 
@@ -170,11 +170,6 @@ def _scored_spans(text: Column, recognizer: Recognizer, rank: int, min_score: fl
     return F.filter(F.transform(matches, score), lambda span: span["base"] | (span["score"] >= min_score))
 
 
-def _covered_up_to(spans: Column) -> Column:
-    """Before each of some sorted spans, and after the last, the furthest end so far."""
-    return running(spans["end"], lambda furthest, end: F.greatest(furthest, end))
-
-
 def personal_spans(
     text: Column, recognizers: Sequence[Recognizer] = RECOGNIZERS, min_score: float = MIN_SCORE
 ) -> Column:
@@ -195,7 +190,7 @@ def personal_spans(
 
     def without_redundant(spans: Column) -> Column:
         return once(
-            _covered_up_to(spans), lambda ends: F.filter(spans, lambda x, no: x["base"] | (x["end"] > ends[no]))
+            covered_up_to(spans), lambda ends: F.filter(spans, lambda x, no: x["base"] | (x["end"] > ends[no]))
         )
 
     fields = ("kind", "start", "end", "score", "base")
@@ -203,24 +198,6 @@ def personal_spans(
     return F.transform(spans, lambda span: F.struct(*(span[name].alias(name) for name in fields)))
 
 
-def masked(text: Column, spans: Column) -> Column:
-    """The text with each span replaced by its kind, as in `[EMAIL]`. Spans that overlap give one mask, the first's."""
-
-    def rebuild(spans: Column, ends: Column, excerpt: Callable[[Column, Column], Column]) -> Column:
-        def up_to(span: Column, no: Column) -> Column:
-            mask = F.format_string("[%s]", F.upper(span["kind"]))
-            return F.when(span["start"] >= ends[no], F.concat(excerpt(ends[no], span["start"]), mask))
-
-        return F.concat(F.array_join(F.transform(spans, up_to), ""), excerpt(F.element_at(ends, -1), F.length(text)))
-
-    def mask_any(spans: Column) -> Column:
-        rebuilt = once(_covered_up_to(spans), lambda ends: with_excerpts(text, lambda cut: rebuild(spans, ends, cut)))
-        return F.when(F.size(spans) > 0, rebuilt).otherwise(text)
-
-    text = text.cast("string")
-    return once(spans, mask_any)
-
-
 def find_personal_data(
     docs: DataFrame, recognizers: Sequence[Recognizer] = RECOGNIZERS, min_score: float = MIN_SCORE
 ) -> DataFrame:

@@ -3,10 +3,11 @@
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidemill.llm.documents import described, with_fields
+from tidemill.llm.documents import described
+from tidemill.llm.expressions import masked
 from tidemill.llm.learning import hash_sample
 from tidemill.llm.secret_scan.crf import BEGIN, INSIDE, OUTSIDE, ChainModel
 from tidemill.llm.secret_scan.features import FEATURE_BITS, token_features, tokens_of
@@ -43,10 +44,16 @@ class SecretScanner:
 
         All matches of the patterns are listed. The tagger adds, as "tagged", its spans of at least
         eight characters that these do not cover. A null or empty text has none. Repeated rows get equal
-        spans, which replace a column of that name. `personal_data.masked` hides them.
+        spans, which replace a column of that name.
         """
-        schema = "spans array<struct<kind: string, start: bigint, end: bigint>>"
-        return with_fields(docs, described("text", self._scan, schema))
+        return docs.withColumn("spans", self._spans())
+
+    def mask(self, docs: DataFrame) -> DataFrame:
+        """Every row with the spans of its text replaced by their kind. Any other text, null too, stays as it is."""
+        return docs.withColumn("text", masked(F.col("text"), self._spans()))
+
+    def _spans(self) -> Column:
+        return described("text", self._scan, "spans array<struct<kind: string, start: bigint, end: bigint>>")["spans"]
 
     def _scan(self, texts: list[str]) -> dict:
         tokens = tokens_of(texts)

@@ -6,13 +6,14 @@ its neighbours throughout the corpus, which takes one pass and adds up across ta
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemill.llm.arrays import nested, reduce_runs, top_bits, unnested
+from tidemill.llm.arrays import nested, top_bits, unnested
 from tidemill.llm.documents import text_slices
 from tidemill.llm.words import Words
 
@@ -30,6 +31,9 @@ _DISTANCES = (1, 2, 4)
 # How much each pooled value should count. The dimensions of the mean are many, and each says little.
 POOLED_EMPHASIS = np.array([0.25] * DIMENSIONS + [1.0] * (len(_DISTANCES) + 2))
 
+# A text is pooled this many tokens at a time, so that its length does not decide the memory needed.
+_POOL_STRETCH = 4096
+
 # The sums of the tasks are merged in this many independent stripes.
 _STRIPES = 256
 
@@ -77,16 +81,17 @@ class WordVectors:
     def pool(self, texts: list[str]) -> np.ndarray:
         """Per text: its mean vector, that mean's length, the mean cosines of near tokens, and log(1 + tokens)."""
         words = _tokens(texts)
-        vectors, counts = self.vectors.take(top_bits(words.hashes, _ROW_BITS), axis=0), np.diff(words.bounds)
-
-        def cohesion(distance: int) -> np.ndarray:
-            cosines = np.zeros(len(words))
-            cosines[distance:] = np.einsum("ij,ij->i", vectors[distance:], vectors[:-distance])
-            cosines[distance:] *= words.owners[distance:] == words.owners[:-distance]
-            return reduce_runs(np.add, cosines, words.bounds) / counts.clip(1)
-
-        means = np.array([own.sum(axis=0) for own in np.split(vectors, words.bounds[1:-1])]) / counts.clip(1)[:, None]
-        return np.column_stack([means, np.linalg.norm(means, axis=1), *map(cohesion, _DISTANCES), np.log1p(counts)])
+        rows, counts = top_bits(words.hashes, _ROW_BITS), np.diff(words.bounds)
+        sums, cosines = np.zeros((len(texts), DIMENSIONS)), np.zeros((len(texts), len(_DISTANCES)))
+        for text, (start, end) in enumerate(pairwise(words.bounds.tolist())):
+            for first in range(start, end, _POOL_STRETCH):
+                vectors = self.vectors.take(rows[first : min(first + _POOL_STRETCH + max(_DISTANCES), end)], axis=0)
+                sums[text] += vectors[:_POOL_STRETCH].sum(axis=0)
+                for column, distance in enumerate(_DISTANCES):
+                    later = vectors[distance : distance + _POOL_STRETCH]
+                    cosines[text, column] += np.vdot(vectors[: len(later)], later)
+        means, cohesion = sums / counts.clip(1)[:, None], cosines / counts.clip(1)[:, None]
+        return np.column_stack([means, np.linalg.norm(means, axis=1), cohesion, np.log1p(counts)])
 
 
 def learn_word_vectors(docs: DataFrame) -> WordVectors:
