@@ -1,8 +1,8 @@
 """Exact links within groups of candidates, from their full shingle sets.
 
 A table of candidates has `doc_id`, `group`, `size` and `shingles`. A group that fits one block is
-compared in one go. A larger one is first thinned out by two exact steps whose work is linear, and
-what they leave open is compared block against block.
+compared in one go. In a larger one, most documents are settled by a comparison with its most typical.
+The others are compared only with those that share a rare shingle with them, block against block.
 """
 
 from fractions import Fraction
@@ -50,11 +50,12 @@ def _blocks_needed(condition: Column, block_shingles: int) -> Column:
     return F.ceil(F.sum(F.when(condition, F.col("size") + _SHINGLES_PER_DOCUMENT).otherwise(0)) / block_shingles)
 
 
-def _regroup_by_rare_shingles(large: DataFrame, threshold: Fraction) -> DataFrame:
-    """Split groups by a prefix filter, which separates no similar pair, and rate each document's `typicality`.
+def _rare_shingle_cells(large: DataFrame, threshold: Fraction) -> DataFrame:
+    """Put each `doc_id` into cells, such that any two similar documents share a `cell`, and rate its `typicality`.
 
-    With shingles ordered from rare to common, the first one that two similar sets share must leave
-    enough after it in both. Documents that share only boilerplate have no such shingle and drop out.
+    This is a prefix filter. With shingles ordered from rare to common, the first one that two similar
+    sets share must leave enough after it in both. Documents that share only boilerplate have no such
+    shingle and drop out. A shingle's cell is named after the first document that has it.
     """
     held = large.select("doc_id", "size", F.explode("shingles").alias("shingle"))
     counts = held.groupBy("shingle").agg(F.count("*").alias("holders")).where("holders > 1")
@@ -67,16 +68,17 @@ def _regroup_by_rare_shingles(large: DataFrame, threshold: Fraction) -> DataFram
     )
     remaining, size = F.col("remaining"), F.col("size")
     rare = materialize(ranked.where(_reaches(remaining, size, remaining, threshold)), "rare-shingles")
-    hubs = rare.groupBy("shingle").agg(F.min("size").alias("smallest"), F.min("doc_id").alias("hub"))
+    cells = rare.groupBy("shingle").agg(F.min("size").alias("smallest"), F.min("doc_id").alias("cell"))
     leaves_enough = _reaches(remaining, size, F.col("smallest"), threshold)
-    viable = join_per_key(rare, hubs, ["shingle"], "inner").where(leaves_enough)
-    viable = materialize(viable.select("doc_id", "typicality", "hub").distinct(), "viable")
-    groups = linked_groups(viable.select(F.col("doc_id").alias("src"), F.col("hub").alias("dst")))
-    return large.drop("group").join(viable.drop("hub").dropDuplicates(["doc_id"]), "doc_id").join(groups, "doc_id")
+    viable = join_per_key(rare, cells, ["shingle"], "inner").where(leaves_enough)
+    return materialize(viable.select("doc_id", "typicality", "cell").distinct(), "cells")
 
 
-def _link_to_pivots(candidates: DataFrame, threshold: Fraction) -> DataFrame:
-    """Compare every document with the most typical of its group, the `pivot`; those that are similar are `settled`."""
+def _link_to_pivots(large: DataFrame, cells: DataFrame, threshold: Fraction) -> DataFrame:
+    """Compare each document with its `pivot`, the most typical that cells connect it to. A match is `settled`."""
+    groups = linked_groups(cells.select(F.col("doc_id").alias("src"), F.col("cell").alias("dst")))
+    rated = cells.groupBy("doc_id").agg(F.max("typicality").alias("typicality")).join(groups, "doc_id")
+    candidates = materialize(large.drop("group").join(rated, "doc_id"), "regrouped")
     pivots = candidates.groupBy("group").agg(F.max(F.struct("typicality", "doc_id", "size", "shingles")).alias("pivot"))
     overlap = F.size(F.array_intersect("shingles", "pivot.shingles")).cast("bigint")
     return join_per_key(candidates, pivots, ["group"], "inner").withColumns(
@@ -84,10 +86,11 @@ def _link_to_pivots(candidates: DataFrame, threshold: Fraction) -> DataFrame:
     )
 
 
-def _into_tiles(candidates: DataFrame, block_shingles: int) -> DataFrame:
-    """Copy documents into tiles of two blocks, so that any two of a group meet unless both are settled."""
+def _into_tiles(members: DataFrame, block_shingles: int) -> DataFrame:
+    """Copy documents into tiles of two blocks, so that any two of a `cell` meet unless both are settled."""
     settled = F.col("settled")
-    counts = candidates.groupBy("group").agg(
+    counts = members.groupBy("cell").agg(
+        F.count("*").alias("members"),
         _blocks_needed(~settled, block_shingles).alias("open_blocks"),
         _blocks_needed(settled, block_shingles).alias("settled_blocks"),
     )
@@ -95,7 +98,7 @@ def _into_tiles(candidates: DataFrame, block_shingles: int) -> DataFrame:
     own = F.when(settled, open_blocks + F.pmod(draw, settled_blocks)).otherwise(F.pmod(draw, open_blocks))
     partners = F.when(settled, open_blocks).otherwise(open_blocks + settled_blocks)
     return (
-        join_per_key(candidates, counts.where(open_blocks > 0), ["group"], "inner")
+        join_per_key(members, counts.where("open_blocks > 0 AND members > 1"), ["cell"], "inner")
         .withColumn("other", F.explode(F.sequence(F.lit(0), partners - 1)))
         .withColumns({"tile_row": F.least(own, "other"), "tile_column": F.greatest(own, "other")})
     )
@@ -112,13 +115,16 @@ def confirmed_links(candidates: DataFrame, threshold: Fraction, block_shingles:
 
     needs = candidates.groupBy("group").agg(_blocks_needed(F.lit(True), block_shingles).alias("blocks"))
     large_groups = broadcast_if_few(materialize(needs.where("blocks > 1").select("group"), "large-groups"))
-    keys, first = ("group", "tile_row", "tile_column"), F.lit(0).cast("bigint")
-    tiles = candidates.join(large_groups, "group", "left_anti").withColumns({"tile_row": first, "tile_column": first})
+    small = candidates.join(large_groups, "group", "left_anti")
+    tiles = small.selectExpr("group AS cell", "0L AS tile_row", "0L AS tile_column", "doc_id", "shingles")
     links = candidates.sparkSession.createDataFrame([], LINK_SCHEMA).limit(0)
     if not large_groups.isEmpty():
-        regrouped = _regroup_by_rare_shingles(candidates.join(large_groups, "group"), threshold)
-        large = materialize(_link_to_pivots(materialize(regrouped, "regrouped"), threshold), "pivoted")
-        links = large.where("settled").select(F.col("doc_id").alias("src"), F.col("pivot").alias("dst"))
-        tiles = tiles.unionByName(_into_tiles(large, block_shingles).select(tiles.columns))
-    spread = tiles.select(*keys, "doc_id", "shingles").repartition(shuffle_partitions(tiles), *keys)
+        large = candidates.join(large_groups, "group")
+        cells = _rare_shingle_cells(large, threshold)
+        pivoted = materialize(_link_to_pivots(large, cells, threshold), "pivoted")
+        links = pivoted.where("settled").select(F.col("doc_id").alias("src"), F.col("pivot").alias("dst"))
+        places = _into_tiles(cells.join(pivoted.select("doc_id", "size", "settled"), "doc_id"), block_shingles)
+        tiles = tiles.union(places.join(pivoted.select("doc_id", "shingles"), "doc_id").select(tiles.columns))
+    keys = ("cell", "tile_row", "tile_column")
+    spread = tiles.repartition(shuffle_partitions(tiles), *keys)
     return spread.groupBy(*keys).applyInArrow(compare, LINK_SCHEMA).unionByName(links)
