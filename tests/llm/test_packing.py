@@ -112,6 +112,12 @@ def test_islands_improve_on_their_founders(spark):
     assert evolved <= 153 < 165 < best_fit
 
 
+def test_many_shards_do_not_each_leave_a_sequence_half_empty(spark):
+    lengths = np.random.default_rng(0).integers(1, 40, 4000).tolist()
+    packed = pack_pieces(spark.createDataFrame(zip(lengths), "length bigint"), 200, Evolution(shard_pieces=200))
+    assert len(sequences_in(packed.toArrow().to_pylist(), 200)) == -(-sum(lengths) // 200)
+
+
 def test_a_piece_that_cannot_fit_is_refused(spark):
     with pytest.raises(ValueError, match="does not fit"):
         pack_pieces(spark.createDataFrame([(11,)], "length bigint"), 10)

@@ -12,7 +12,7 @@ from tidemill.llm.packing.genetic import Island
 from tidemill.llm.packing.pieces import SEQUENCE_TOKENS
 from tidemill.workspace import materialize
 
-_POPULATION = "shard bigint, island int, cost double, lengths array<int>, packing array<int>"
+_POPULATION = "shard bigint, island int, cost double, emptiest_bin bigint, lengths array<int>, packing array<int>"
 
 
 @dataclass(frozen=True)
@@ -51,6 +51,7 @@ def _breed(individuals: DataFrame, epoch: int, capacity: int, evolution: Evoluti
                 "shard": [shard] * len(packings),
                 "island": pa.array([number] * len(survivors) + [(number + 1) % evolution.islands], pa.int32()),
                 "cost": [island.cost(packing) for packing in packings],
+                "emptiest_bin": [island.loads(packing).argmin() for packing in packings],
                 "lengths": [lengths] * len(packings),
                 "packing": [packing.astype(np.int32) for packing in packings],
             }
@@ -60,9 +61,8 @@ def _breed(individuals: DataFrame, epoch: int, capacity: int, evolution: Evoluti
     return individuals.repartition(tasks, *keys).groupBy(*keys).applyInArrow(run_island, _POPULATION)
 
 
-def _placements(items: DataFrame, count: int, capacity: int, evolution: Evolution) -> DataFrame:
-    """A `sequence_id` and an `offset` for each of `count` rows with an `item` number and a `length`."""
-    shard_count = max(1, -(-count // evolution.shard_pieces))
+def _pack_shards(items: DataFrame, shard_count: int, capacity: int, evolution: Evolution) -> DataFrame:
+    """Add to each `item` and `length` its `sequence_id`, its `offset`, and whether it is `in_emptiest` of its shard."""
     tasks = min(shard_count * evolution.islands, shuffle_partitions(items))
     members = F.sort_array(F.collect_list(F.struct(F.col("length").cast("int").alias("length"), "item")), asc=False)
     shard = F.pmod(F.xxhash64("item"), F.lit(shard_count)).alias("shard")
@@ -76,17 +76,32 @@ def _placements(items: DataFrame, count: int, capacity: int, evolution: Evolutio
     )
     for epoch in range(evolution.epochs):
         individuals = _breed(individuals, epoch, capacity, evolution, tasks)
-    best = individuals.groupBy("shard").agg(F.min(F.struct("cost", "packing"))["packing"].alias("bin"))
+    best = individuals.groupBy("shard").agg(F.min(F.struct("cost", "packing", "emptiest_bin")).alias("best"))
 
-    binned = shards.join(best, "shard").select("shard", F.inline(F.arrays_zip("members", "bin")))
+    assigned = F.inline(F.arrays_zip("members", "best.packing")).alias("member", "bin")
+    binned = shards.join(best, "shard").select("shard", "best.emptiest_bin", assigned).select("*", "member.*")
     so_far = Window.partitionBy("shard", "bin").orderBy(F.desc("length"), "item")
-    return binned.select("shard", "bin", "members.*").select(
+    return binned.select(
         "item",
+        "length",
         F.first("item").over(so_far).alias("sequence_id"),
         (F.sum("length").over(so_far) - F.col("length")).alias("offset"),
+        (F.col("bin") == F.col("emptiest_bin")).alias("in_emptiest"),
     )
 
 
+def _placements(items: DataFrame, count: int, capacity: int, evolution: Evolution) -> DataFrame:
+    """Pack `count` items shard by shard, then those of every shard's emptiest sequence together, if that saves any."""
+    shard_count = max(1, -(-count // evolution.shard_pieces))
+    placed = materialize(_pack_shards(items, shard_count, capacity, evolution), "placements")
+    leftovers = placed.where("in_emptiest")
+    if shard_count > 1 and 2 * (leftover_count := leftovers.count()) <= count:
+        together = _placements(leftovers, leftover_count, capacity, evolution)
+        if together.where("offset = 0").count() < leftovers.where("offset = 0").count():
+            return placed.where("NOT in_emptiest").unionByName(together)
+    return placed
+
+
 def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, evolution: Evolution = Evolution()) -> DataFrame:
     """Add a `sequence_id` and a gapless `offset` to rows with a `length`, using few sequences of `capacity` tokens.
 
@@ -102,7 +117,7 @@ def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, evolution: E
     count, longest = stored.agg(F.count_if(short), F.max("length")).first()
     if (longest or 0) > capacity:
         raise ValueError(f"A piece of {longest} tokens does not fit into a sequence of {capacity}.")
-    placements = _placements(stored.where(short), count, capacity, evolution)
+    placements = _placements(stored.where(short), count, capacity, evolution).select("item", "sequence_id", "offset")
     alone = stored.where(~short).withColumns({"sequence_id": F.col("item"), "offset": F.lit(0).cast("bigint")})
     placed = stored.where(short).join(placements, "item").unionByName(alone)
     row = F.col("row").withField("sequence_id", F.col("sequence_id")).withField("offset", F.col("offset"))
