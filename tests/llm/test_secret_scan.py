@@ -32,9 +32,11 @@ def test_decoding_finds_the_best_of_all_paths():
     chance = np.random.default_rng(0)
     bounds = np.cumsum([0, *chance.integers(0, 7, 150)])
     model = ChainModel(chance.normal([2, 0, 0], 3, (bounds[-1], 3)), chance.normal(0, 1.5, (3, 3)))
-    tags = model.decode([np.arange(bounds[-1])], bounds)
+    may_continue = chance.random(bounds[-1]) < 0.7
+    tags = model.decode([np.arange(bounds[-1])], bounds, may_continue)
+    emissions = model.weights - 1000 * np.outer(~may_continue, [0, 0, 1])
     for first, end in pairwise(bounds):
-        scores = path_scores(model.weights[first:end], model.transitions)
+        scores = path_scores(emissions[first:end], model.transitions)
         assert tuple(tags[first:end]) == max(scores, key=scores.get)
 
 
@@ -81,6 +83,7 @@ def test_the_tagger_adds_what_patterns_miss(spark, scanner):
         "send it with ghp_Zq81LmXv0TbR5yKc7WnE3uHd in the header": ["ghp_Zq81LmXv0TbR5yKc7WnE3uHd"],
         "host: db1\nDB_PWD: c7Hq!x2Lm9\nport: 5432": ["c7Hq!x2Lm9"],
         "open postgres://admin:b4Xk92mQz7@db.example.com now": ["b4Xk92mQz7"],
+        "of in " * 500: [],
         "request_id: 123e4567-e89b-42d3-a456-426614174000": [],
         "password = ${SECRET} and getSessionTimeoutLabel2 at 10.0.0.1": [],
     }

@@ -72,13 +72,14 @@ class ChainModel:
         table[used] = weights.T
         return cls(table, transitions)
 
-    def decode(self, features: Iterable[np.ndarray], bounds: np.ndarray) -> np.ndarray:
-        """The best tags of each sequence.
+    def decode(self, features: Iterable[np.ndarray], bounds: np.ndarray, may_continue: np.ndarray) -> np.ndarray:
+        """The best tags of each sequence, with INSIDE only for tokens that `may_continue` what is before them.
 
         A token that prefers OUTSIDE by more than its two transitions could make up for has that tag on
         the best path. Nearly all tokens of prose do, so Viterbi runs on the short stretches between them.
         """
         emissions, moves = sum(self.weights.take(each, axis=0) for each in features), self.transitions
+        emissions[~may_continue, INSIDE] = -np.inf
         most_gained = (moves - moves[:, [OUTSIDE]]).max(axis=0) + (moves - moves[OUTSIDE]).max(axis=1)
         rival = np.maximum(emissions[:, BEGIN] + most_gained[BEGIN], emissions[:, INSIDE] + most_gained[INSIDE])
         doubtful = np.flatnonzero(rival > emissions[:, OUTSIDE])

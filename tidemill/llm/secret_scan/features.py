@@ -36,6 +36,11 @@ def tokens_of(texts: list[str]) -> Words:
     return Words(texts, _token_kind, str.lower)
 
 
+def touching(tokens: Words) -> np.ndarray:
+    """Whether each token follows the one before it without white space."""
+    return tokens.starts == np.roll(tokens.ends, 1)
+
+
 def _shapes(tokens: Words, chosen: np.ndarray) -> np.ndarray:
     """Which classes of character each chosen token has, how long it is, and how often the class changes."""
     lengths = tokens.ends[chosen] - tokens.starts[chosen]
@@ -59,7 +64,7 @@ def token_features(tokens: Words, texts: list[str]) -> Iterator[np.ndarray]:
     word, shape = tokens.hashes, _shapes(tokens, examples)[entries]
     prefix = tokens.hash_stretches(starts, np.minimum(starts + 3, ends))[entries]
     suffix = tokens.hash_stretches(np.maximum(ends - 3, starts), ends)[entries]
-    touches = (tokens.starts == np.roll(tokens.ends, 1)).astype(np.uint64)
+    touches = touching(tokens).astype(np.uint64)
 
     def at(shift: int, values: np.ndarray) -> np.ndarray:
         """The value of the token so many places on in the same text, or zero."""

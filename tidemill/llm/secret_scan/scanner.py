@@ -10,7 +10,7 @@ from tidemill.llm.documents import described
 from tidemill.llm.expressions import masked
 from tidemill.llm.learning import hash_sample
 from tidemill.llm.secret_scan.crf import BEGIN, INSIDE, OUTSIDE, ChainModel
-from tidemill.llm.secret_scan.features import FEATURE_BITS, token_features, tokens_of
+from tidemill.llm.secret_scan.features import FEATURE_BITS, token_features, tokens_of, touching
 from tidemill.llm.secret_scan.patterns import pattern_matches
 from tidemill.llm.words import Words
 from tidemill.workspace import materialize
@@ -43,8 +43,8 @@ class SecretScanner:
         """Add each row's `spans`: `kind`, `start` and `end` (code points, exclusive), by start and then kind.
 
         All matches of the patterns are listed. The tagger adds, as "tagged", its spans of at least
-        eight characters that these do not cover. A null or empty text has none. Repeated rows get equal
-        spans, which replace a column of that name.
+        eight characters that these do not cover; none holds white space. A null or empty text has no
+        spans. Repeated rows get equal spans, which replace a column of that name.
         """
         return docs.withColumn("spans", self._spans())
 
@@ -63,9 +63,9 @@ class SecretScanner:
             for _, start, end in found:
                 covered[origin + start : origin + end] = True
 
-        tags = self.model.decode(token_features(tokens, texts), tokens.bounds)
+        tags = self.model.decode(token_features(tokens, texts), tokens.bounds, touching(tokens))
         continues = np.zeros(len(tags) + 1, bool)
-        continues[1:-1] = (tags[1:] == INSIDE) & (tags[:-1] != OUTSIDE) & (tokens.owners[1:] == tokens.owners[:-1])
+        continues[1:-1] = (tags[1:] == INSIDE) & (tags[:-1] != OUTSIDE)
         firsts, lasts = (np.flatnonzero((tags != OUTSIDE) & ~side) for side in (continues[:-1], continues[1:]))
         for text, start, end in zip(tokens.owners[firsts], tokens.starts[firsts], tokens.ends[lasts]):
             if end - start >= _MIN_SECRET_CHARACTERS and not covered[start:end].all():
