@@ -12,7 +12,7 @@ from tidemill.llm.decontamination import find_leaks, split_items
 from tidemill.llm.languages import train_language_identifier
 from tidemill.llm.personal_data import find_personal_data
 from tidemill.llm.quality_model import train_quality_classifier
-from tidemill.llm.quality_rules import CompressionBands, QualityRules
+from tidemill.llm.quality_rules import calibrated_rules
 from tidemill.llm.secret_scan import planted_examples, train_secret_scanner
 from tidemill.llm.toxicity import train_toxicity_classifier
 
@@ -35,7 +35,7 @@ ROW_BY_ROW = {
     "leaks": lambda docs: find_leaks(docs, split_items(items_of(docs))),
     "secrets": lambda docs: train_secret_scanner(planted_examples(docs, 100)).scan(docs),
     "personal_data": find_personal_data,
-    "quality_rules": lambda docs: QualityRules(CompressionBands.measure(docs)).judge(docs),
+    "quality_rules": lambda docs: calibrated_rules(docs).judge(docs),
     "toxicity": lambda docs: train_toxicity_classifier(docs, labels_of(docs)).score(docs),
     "quality": lambda docs: train_quality_classifier(docs, labels_of(docs)).score(docs),
 }

@@ -3,9 +3,11 @@
 import base64
 import random
 
+import numpy as np
+
 from tests.llm.plain import by_id, prose, texts_of, word_measures
 from tests.support import table_rows
-from tidemill.llm.quality_rules import CompressionBands, QualityRules
+from tidemill.llm.quality_rules import QualityRules, calibrated_rules
 from tidemill.llm.queries import quality_rule_report
 
 
@@ -49,6 +51,12 @@ def test_each_kind_of_junk_gets_its_reason(spark):
         prose(0, 100_000): None,
     }
     corpus = [prose(no, 10 + 3 * no) for no in range(600)]
-    bands = CompressionBands.measure(texts_of(spark, corpus + [noise(800)] * 600))
-    found = by_id(QualityRules(bands).judge(texts_of(spark, [*cases, *corpus])))
+    found = by_id(calibrated_rules(texts_of(spark, corpus + [noise(800)] * 600)).judge(texts_of(spark, [*cases, *corpus])))
     assert [found[no]["reason"] for no in sorted(found)] == [*cases.values(), *[None] * len(corpus)]
+
+
+def test_crowds_of_near_copies_and_of_junk_do_not_move_the_bands(spark):
+    corpus = [prose(no, 10 + no // 2) for no in range(3000)]
+    crowds = [text for no in range(3000) for text in (f"{noise(800)} {no}", prose(no, 200) * 3)]
+    plain, crowded = (calibrated_rules(texts_of(spark, texts)).bands for texts in (corpus, corpus + crowds))
+    assert np.allclose(plain.limits, crowded.limits, atol=0.06)

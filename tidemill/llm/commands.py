@@ -13,7 +13,7 @@ from tidemill.llm.near_duplicates import Forest, drop_near_duplicates
 from tidemill.llm.packing import assemble_sequences, cut_into_pieces, pack_pieces
 from tidemill.llm.packing.pieces import SEQUENCE_TOKENS
 from tidemill.llm.quality_model import train_quality_classifier
-from tidemill.llm.quality_rules import CompressionBands, QualityRules
+from tidemill.llm.quality_rules import calibrated_rules
 from tidemill.llm.secret_scan import planted_examples, train_secret_scanner
 from tidemill.llm.toxicity import train_toxicity_classifier
 from tidemill.sources.exports import write_parquet
@@ -44,7 +44,7 @@ def identify_languages(spark: SparkSession, documents: str, examples: str, outpu
 
 def filter_quality(spark: SparkSession, documents: str, output: str, trusted: str | None = None) -> None:
     """Keep the documents that pass the quality rules, with compression bands measured on them or on trusted ones."""
-    rules = QualityRules(CompressionBands.measure(spark.read.parquet(trusted or documents)))
+    rules = calibrated_rules(spark.read.parquet(trusted or documents))
     write_parquet(rules.keep(spark.read.parquet(documents)), output)
 
 

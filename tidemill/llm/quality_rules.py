@@ -5,9 +5,10 @@ is repetitive, and text far above it is noise or encoded data. The bands are mea
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
+import pyarrow as pa
 import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -35,6 +36,9 @@ GENERAL_LIMITS = (
 # to these multiples of the median, so that a very uniform corpus does not make it narrow.
 _FENCE, _LEAST_BAND = 2.0, (0.88, 1.4)
 
+# Bands are measured at two sizes per doubling, up to one megabyte.
+_SIZE_CLASSES = 41
+
 # The general limits weigh as much as this many measured texts of one size.
 _PRIOR_TEXTS = 20
 
@@ -60,36 +64,6 @@ class CompressionBands:
         places = np.log(np.maximum(sizes, 1))
         return np.interp(places, np.log(known), lowest), np.interp(places, np.log(known), highest)
 
-    @classmethod
-    def measure(cls, docs: DataFrame) -> "CompressionBands":
-        """Bands around the quartiles of all different texts of each size, blended with the general limits.
-
-        Copies count once, so that no text moves the bands by being frequent. Only a histogram is
-        collected: two sizes per doubling, by ratios to three decimals.
-        """
-
-        def measure_texts(texts: list[str]) -> dict:
-            contents = [text.encode() for text in texts]
-            size_class = np.rint(2 * np.log2([max(len(content), 1) for content in contents]))
-            return {"size_class": size_class, "ratio": _ratios(contents).round(3)}
-
-        measured = described("text", measure_texts, "size_class double, ratio double")
-        different = docs.select(F.xxhash64("text"), measured.alias("measured")).distinct()
-        histogram = different.groupBy("measured.size_class", "measured.ratio").count().toArrow().sort_by("ratio")
-        classes, ratios, counts = (column.to_numpy() for column in histogram.columns)
-
-        limits = []
-        for size_class in range(2 * GENERAL_LIMITS[-1][0].bit_length() - 1):
-            size, own = 2 ** (size_class / 2), classes == size_class
-            band, texts = np.array(cls().at(size)), counts[own].sum()
-            if texts:
-                low, median, high = ratios[own][np.searchsorted(np.cumsum(counts[own]), texts * np.arange(1, 4) / 4)]
-                reach = _FENCE * (high - low)
-                fences = min(low - reach, _LEAST_BAND[0] * median), max(high + reach, _LEAST_BAND[1] * median)
-                band += (fences - band) * texts / (texts + _PRIOR_TEXTS)
-            limits.append((size, *band.tolist()))
-        return cls(tuple(limits))
-
 
 def _repeated_words(words: Words, width: int) -> np.ndarray:
     """Per text, the words that lie in a run of `width` words which the text has more than once."""
@@ -150,14 +124,19 @@ class QualityRules:
         (lowest, highest), chunks = self.bands.at(CHUNK_BYTES), sizes // CHUNK_BYTES
         return reduce_runs(np.add, (ratios < lowest) | (ratios > highest), bounds_of(chunks)) / np.maximum(chunks, 1)
 
+    def word_faults(self, n_words: np.ndarray, repeated: np.ndarray) -> dict[str, np.ndarray]:
+        """By reason, which texts fail the rules on words."""
+        return {
+            "too_short": n_words < self.min_words,
+            "repeated_words": 100 * repeated > self.max_repeat_percent * n_words,
+        }
+
     def _judge_texts(self, texts: list[str]) -> dict:
         words, contents = Words(texts, is_not_space), [text.encode() for text in texts]
         n_words, repeated = np.diff(words.bounds), _repeated_words(words, self.repeat_window)
         sizes, ratios = np.array([len(content) for content in contents]), _ratios(contents)
         (lowest, highest), odd_shares = self.bands.at(sizes), self._odd_chunk_shares(contents, sizes)
-        faults = {
-            "too_short": n_words < self.min_words,
-            "repeated_words": 100 * repeated > self.max_repeat_percent * n_words,
+        faults = self.word_faults(n_words, repeated) | {
             "repetitive": ratios < lowest,
             "incompressible": ratios > highest,
             "odd_chunks": odd_shares > self.max_odd_chunk_share,
@@ -175,3 +154,45 @@ class QualityRules:
             "compression_ratio": ratios,
             "odd_chunk_share": odd_shares,
         }
+
+
+def _ratio_histogram(docs: DataFrame, rules: QualityRules) -> list[np.ndarray]:
+    """Size classes, two per doubling, ratios to three decimals in ascending order, and the texts that have them."""
+
+    def measure(texts: list[str]) -> dict:
+        words, contents = Words(texts, is_not_space), [text.encode() for text in texts]
+        faults = rules.word_faults(np.diff(words.bounds), _repeated_words(words, rules.repeat_window))
+        firsts, windows = words.windows(rules.repeat_window)
+        return {
+            "family": reduce_runs(np.minimum, windows.view(np.int64), np.searchsorted(firsts, words.bounds)),
+            "size_class": np.rint(2 * np.log2([max(len(content), 1) for content in contents])),
+            "ratio": pa.array(_ratios(contents).round(3), mask=np.any(list(faults.values()), axis=0)),
+        }
+
+    measured = docs.select(described("text", measure, "family bigint, size_class double, ratio double").alias("text"))
+    sound = F.when(F.col("text.ratio").isNotNull(), F.struct(F.xxhash64("text"), "text.size_class", "text.ratio"))
+    one_each = measured.groupBy("text.family").agg(F.min(sound).alias("text"))
+    histogram = one_each.groupBy("text.size_class", "text.ratio").count().toArrow().drop_null().sort_by("ratio")
+    return [column.to_numpy() for column in histogram.columns]
+
+
+def calibrated_rules(docs: DataFrame, rules: QualityRules = QualityRules()) -> QualityRules:
+    """The rules with bands around the quartiles of the texts of each size, blended with the bands that they had.
+
+    All texts are measured. So that neither junk nor a crowd of copies moves the bands, those that fail
+    the word rules do not count, those with the same smallest shingle hash count once, and each limit
+    is the median of five neighbouring sizes.
+    """
+    classes, ratios, counts = _ratio_histogram(docs, rules)
+    sizes = 2 ** (np.arange(_SIZE_CLASSES) / 2)
+    bands = np.column_stack(rules.bands.at(sizes))
+    for size_class, band in enumerate(bands):
+        own = classes == size_class
+        if texts := counts[own].sum():
+            low, median, high = ratios[own][np.searchsorted(np.cumsum(counts[own]), texts * np.arange(1, 4) / 4)]
+            reach = _FENCE * (high - low)
+            fences = min(low - reach, _LEAST_BAND[0] * median), max(high + reach, _LEAST_BAND[1] * median)
+            band += (fences - band) * texts / (texts + _PRIOR_TEXTS)
+    neighbours = (np.arange(_SIZE_CLASSES)[:, None] + np.arange(-2, 3)).clip(0, _SIZE_CLASSES - 1)
+    limits = np.column_stack([sizes, np.median(bands[neighbours], axis=1)])
+    return replace(rules, bands=CompressionBands(tuple(map(tuple, limits.tolist()))))

@@ -11,7 +11,7 @@ from tidemill.llm.near_duplicates import near_duplicate_components
 from tidemill.llm.packing import cut_into_pieces, pack_pieces
 from tidemill.llm.personal_data import RECOGNIZERS, find_personal_data
 from tidemill.llm.quality_model import train_quality_classifier
-from tidemill.llm.quality_rules import CompressionBands, QualityRules
+from tidemill.llm.quality_rules import calibrated_rules
 from tidemill.llm.secret_scan import PATTERNS, planted_examples, train_secret_scanner
 from tidemill.llm.toxicity import train_toxicity_classifier
 from tidemill.llm.url_rules import ALLOW, BLOCK, judge_urls, site_rules, unwanted_pages
@@ -88,7 +88,7 @@ def personal_data_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_rule_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's word, repetition and compression measures, and whether the rules keep it."""
     texts = _texts(spark, data_dir)
-    return QualityRules(CompressionBands.measure(texts)).judge(texts).drop("text")
+    return calibrated_rules(texts).judge(texts).drop("text")
 
 
 def language_report(spark: SparkSession, data_dir: str) -> DataFrame:
