@@ -11,14 +11,14 @@ from tidemill.llm.decontamination import drop_contaminated, split_items
 from tidemill.llm.near_duplicates import drop_near_duplicates
 from tidemill.llm.packing import cut_into_pieces, pack_pieces
 from tidemill.llm.personal_data import mask_personal_data
-from tidemill.llm.quality_rules import CompressionBands, QualityRules
+from tidemill.llm.quality_rules import calibrated_rules
 from tidemill.sources.tables import read_table
 from tidemill.workspace import materialize
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts that are too short, null and empty ones among them, repetitive or incompressible."""
-    return QualityRules(CompressionBands.measure(docs)).keep(docs)
+    return calibrated_rules(docs).keep(docs)
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
