@@ -51,7 +51,8 @@ def test_each_kind_of_junk_gets_its_reason(spark):
         prose(0, 100_000): None,
     }
     corpus = [prose(no, 10 + 3 * no) for no in range(600)]
-    found = by_id(calibrated_rules(texts_of(spark, corpus + [noise(800)] * 600)).judge(texts_of(spark, [*cases, *corpus])))
+    rules = calibrated_rules(texts_of(spark, corpus + [noise(800)] * 600))
+    found = by_id(rules.judge(texts_of(spark, [*cases, *corpus])))
     assert [found[no]["reason"] for no in sorted(found)] == [*cases.values(), *[None] * len(corpus)]
 
 
