@@ -6,6 +6,7 @@ import re
 import pytest
 
 from tidemill.plans.catalog import named_queries
+from tidemill.plans.messages import logs
 from tidemill.session import temporary_settings
 
 QUERIES = named_queries()
@@ -40,7 +41,9 @@ def test_no_plan_pairs_all_rows_or_calls_python_per_row(spark, small_data_dir, n
         ("patient_diagnosis_counts", "", "px:"),
     ],
 )
-def test_filters_and_column_choices_reach_the_scan(spark, small_data_dir, name, pushed, unread):
+def test_filters_and_column_choices_reach_the_scan(spark, small_data_dir, monkeypatch, name, pushed, unread):
+    # Storing the log lines would hide the scan that finds them.
+    monkeypatch.setattr(logs, "materialize", lambda rows, _: rows)
     scans = re.findall(r"PushedFilters: (.*), ReadSchema: (.*)", initial_plan(spark, small_data_dir, name))
     assert any(pushed in filters for filters, _ in scans)
     assert not any(unread in schema for _, schema in scans)

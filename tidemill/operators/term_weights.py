@@ -6,6 +6,7 @@ Terms are kept as text rather than hashed or capped, so the vocabulary is a tabl
 from collections.abc import Iterator, Sequence
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
@@ -49,11 +50,13 @@ def _split_by_frequency(idf: DataFrame, common_bytes: int) -> tuple[DataFrame, D
     return idf, None
 
 
-def _unit_vectors(term_lists: pa.Array, lookup: pa.Table, fields: Sequence[str]) -> pa.Array:
-    """Count the terms of each list that `lookup` has, and weigh them."""
-    found = pc.index_in(pc.list_flatten(term_lists), lookup["term"])
-    owners = np.asarray(pc.list_parent_indices(term_lists).filter(found.is_valid()))
-    pairs, tf = np.unique(owners * len(lookup) + np.asarray(found.drop_null()), return_counts=True)
+def _unit_vectors(term_lists: pa.Array, lookup: pa.Table, common: pd.Index, fields: Sequence[str]) -> pa.Array:
+    """Count and weigh the terms of each list that `lookup` has. `common` indexes its first rows."""
+    encoded = pc.list_flatten(term_lists).dictionary_encode()
+    among_rare = pc.add(pc.index_in(encoded.dictionary, lookup["term"][len(common) :]), len(common)).fill_null(-1)
+    found = np.maximum(common.get_indexer(encoded.dictionary.to_pandas()), among_rare)[encoded.indices.to_numpy()]
+    owners = np.asarray(pc.list_parent_indices(term_lists))
+    pairs, tf = np.unique((owners * len(lookup) + found)[found >= 0], return_counts=True)
     owners, places = np.divmod(pairs, len(lookup))
     weights = tf * lookup["idf"].to_numpy()[places]
     counted = {"tf": tf, "weight": weights / np.sqrt(np.bincount(owners, weights**2))[owners]}
@@ -79,12 +82,14 @@ class Vocabulary:
         common = self._lookup
 
         def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            index = None
             for batch in batches:
                 lookup = common.value
+                index = pd.Index(lookup["term"].to_pandas()) if index is None else index
                 if "rare_terms" in batch.column_names:
                     rare = pa.Table.from_struct_array(pc.list_flatten(batch["rare_terms"]))
                     lookup = pa.concat_tables([lookup, rare.cast(lookup.schema)])
-                vectors = _unit_vectors(batch["terms"], lookup, fields)
+                vectors = _unit_vectors(batch["terms"], lookup, index, fields)
                 yield pa.record_batch({text_id: batch[text_id], "vector": vectors})
 
         entry = ", ".join(f"{name}: {_ENTRY_TYPES[name]}" for name in fields)
