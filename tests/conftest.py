@@ -22,6 +22,8 @@ def spark(tmp_path_factory):
         "spark.sql.session.timeZone": "America/St_Johns",
         "spark.sql.warehouse.dir": str(scratch / "warehouse"),
         "spark.driver.memory": "4g",
+        # One JVM compiles the generated code of the whole suite.
+        "spark.driver.extraJavaOptions": "-XX:ReservedCodeCacheSize=768m",
         "spark.ui.showConsoleProgress": "false",
     }
     session = build_session("tidemill-tests", "local[*]", settings)

@@ -84,8 +84,9 @@ def apply_model(
             for start in range(0, len(batch), quota.texts_per_request):
                 request = batch.slice(start, quota.texts_per_request)
                 replies = list(call(request[text_column].to_pylist()))
-                answers = pa.array([None if isinstance(reply, Refusal) else reply for reply in replies], arrow_type)
-                refusals = pa.array([str(reply) if isinstance(reply, Refusal) else None for reply in replies], "string")
+                # A task has its own copy of the class `Refusal`, which need not be the model's.
+                answers = pa.array([None if isinstance(each, Exception) else each for each in replies], arrow_type)
+                refusals = pa.array([str(each) if isinstance(each, Exception) else None for each in replies], "string")
                 yield request.append_column(answer.name, answers).append_column(_REFUSAL.name, refusals)
 
     return rows.mapInArrow(ask, StructType([*rows.schema, answer, _REFUSAL]))

@@ -95,10 +95,13 @@ def read_record_files(spark: SparkSession, location: str) -> DataFrame:
     As always with Parquet, names that start with a dot or an underscore hold no rows. A column
     `source_file` takes the place of a file's path.
     """
-    root, _, name = filesystem.qualified(spark, location).rstrip("/").rpartition("/")
-    path = F.col("object_path")
-    listing = list_objects(spark, root, name).where((path == name) | path.startswith(f"{name}/"))
-    files = _with_schemas(listing.where(~path.rlike(r"/([._]|\z)")).select(path.alias("file_path")), root)
+    root, path = filesystem.qualified(spark, location).rstrip("/"), F.col("object_path")
+    if filesystem.is_file(spark, root):
+        root, _, name = root.rpartition("/")
+        paths = spark.range(1).select(F.lit(name))
+    else:
+        paths = list_objects(spark, root).where(~F.col("is_folder") & ~path.rlike(r"(\A|/)[._]")).select(path)
+    files = _with_schemas(paths.toDF("file_path"), root)
     if unreadable := files.where("schema IS NULL").take(1):
         raise ValueError(f"{root}/{unreadable[0].file_path} is not a Parquet file.")
     return _read_by_schema(files, root).withColumn("source_file", F.coalesce("item.source_file", "source_file"))

@@ -20,6 +20,12 @@ def exists(spark: SparkSession, location: str) -> bool:
     return file_system.exists(path)
 
 
+def is_file(spark: SparkSession, location: str) -> bool:
+    """Whether what is at `location` is a file rather than a folder."""
+    file_system, path = _resolve(spark, location)
+    return file_system.getFileStatus(path).isFile()
+
+
 def entry_names(spark: SparkSession, location: str) -> list[str]:
     """The names in a folder. A file gives its own name, and a location that does not exist gives none."""
     file_system, path = _resolve(spark, location)
