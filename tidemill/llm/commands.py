@@ -30,16 +30,14 @@ def filter_urls(
     rules = url_rules.pattern_rules(spark.read.parquet(patterns)) if patterns else url_rules.unwanted_pages(spark)
     if sites:
         rules = rules.unionByName(url_rules.site_rules(spark.read.parquet(sites)))
-    write_parquet(
-        url_rules.judge_urls(spark.read.parquet(pages), rules).where(F.col("verdict") == url_rules.ALLOW), output
-    )
+    judged = url_rules.judge_urls(spark.read.parquet(pages), rules)
+    write_parquet(judged.where(F.col("verdict") == url_rules.ALLOW), output)
 
 
 def identify_languages(spark: SparkSession, documents: str, examples: str, output: str) -> None:
     """Add each document's language and language spans, learned from a table of examples with text and lang."""
-    write_parquet(
-        train_language_identifier(spark.read.parquet(examples)).identify(spark.read.parquet(documents)), output
-    )
+    identifier = train_language_identifier(spark.read.parquet(examples))
+    write_parquet(identifier.identify(spark.read.parquet(documents)), output)
 
 
 def filter_quality(spark: SparkSession, documents: str, output: str, trusted: str | None = None) -> None:
