@@ -64,4 +64,10 @@ def test_one_whole_row_of_each_group_stays(spark):
     text = prose(0, 200)
     rows = [(7, text, "a"), (3, text + " more", "b"), (3, text + " more", "b"), (5, None, None), (None, "x", "c")]
     docs = spark.createDataFrame(rows, "doc_id bigint, text string, kept string")
-    assert_rows(drop_near_duplicates(docs), [(3, text + " more", "b"), (5, None, None)])
+    assert_rows(drop_near_duplicates(docs), [(3, text + " more", "b"), (5, None, None), (None, "x", "c")])
+
+
+def test_rows_are_judged_by_their_texts_whatever_their_ids(spark):
+    kept = [("a", prose(1, 99)), ("a", prose(2, 99)), (None, prose(3, 99)), (None, prose(4, 99)), ("z", ""), ("z", "")]
+    copies = [("b", prose(1, 99) + " more"), (None, prose(2, 99)), (None, prose(3, 99))]
+    assert_rows(drop_near_duplicates(spark.createDataFrame(copies + kept, "doc_id string, text string")), kept)

@@ -63,7 +63,7 @@ def test_every_row_gets_a_result_and_keeps_its_columns(docs, name):
     ("name", "kept"),
     [
         ("quality_rules", [4, 4, 5, None, 6]),
-        ("near_duplicates", [1, 2, 3, 4, 6, 7, -8, 9]),
+        ("near_duplicates", [1, 2, 3, 4, None, 6, 7, -8, 9]),
         ("decontamination", [1, 2, 3, None, 6, 7, -8, 9]),
         ("personal_data", [9, *(row[0] for row in ROWS)]),
         ("packing", [9, *(row[0] for row in ROWS)]),

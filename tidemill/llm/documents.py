@@ -61,13 +61,18 @@ def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
     return rows.withColumns({field: F.col(name)[field] for field in rows.schema[name].dataType.names}).drop(name)
 
 
+def has_unique_ids(docs: DataFrame) -> bool:
+    """Whether every row has a `doc_id` of its own. Only that column is read."""
+    return docs.groupBy("doc_id").agg(F.count("*").alias("rows")).where("rows > 1 OR doc_id IS NULL").isEmpty()
+
+
 def unique_documents(docs: DataFrame) -> DataFrame:
     """One row per non-null `doc_id`: of rows that share one, that with the greatest text.
 
     The ids alone are checked first, so that texts are shuffled only if some id does repeat.
     """
     named = docs.where(F.col("doc_id").isNotNull())
-    if named.groupBy("doc_id").agg(F.count("*").alias("rows")).where("rows > 1").isEmpty():
+    if has_unique_ids(named):
         return named
     whole = named.select("doc_id", F.struct("*").alias("row"))
     return first_per_key(whole, ["doc_id"], [F.desc("row.text"), F.to_json("row")]).select("row.*")

@@ -4,13 +4,15 @@ from fractions import Fraction
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
-from tidemill.llm.documents import broadcast_if_few, unique_documents
+from tidemill.llm.documents import broadcast_if_few, has_unique_ids, unique_documents
 from tidemill.llm.near_duplicates.confirmation import BLOCK_SHINGLES, confirmed_links
 from tidemill.llm.near_duplicates.links import linked_groups
 from tidemill.llm.near_duplicates.shingles import set_summary, shingle_set
 from tidemill.llm.near_duplicates.trees import Forest, candidate_links
 from tidemill.operators.distribution import join_per_key
+from tidemill.operators.numbering import number_rows
 from tidemill.workspace import materialize
 
 
@@ -62,11 +64,24 @@ def near_duplicate_components(
     return _components(unique_documents(_ids_and_texts(docs)), shingle_words, threshold, forest, block_shingles)
 
 
+def _first_of_each_group(docs: DataFrame, width: int, threshold: float, forest: Forest) -> DataFrame:
+    components = _components(_ids_and_texts(docs), width, threshold, forest, BLOCK_SHINGLES)
+    dropped = broadcast_if_few(materialize(components.where("NOT kept").select("doc_id"), "dropped"))
+    return docs.join(dropped, docs["doc_id"] == dropped["doc_id"], "left_anti")
+
+
 def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8, forest: Forest = Forest()
 ) -> DataFrame:
-    """The one row, with all its columns, of each document that `near_duplicate_components` keeps."""
-    docs = unique_documents(docs)
-    components = _components(_ids_and_texts(docs), shingle_words, threshold, forest, BLOCK_SHINGLES)
-    dropped = broadcast_if_few(materialize(components.where("NOT kept").select("doc_id"), "dropped"))
-    return docs.join(dropped, docs["doc_id"] == dropped["doc_id"], "left_anti")
+    """Of each group of near duplicates the row with the smallest `doc_id`, with all its columns.
+
+    Only its text can cost a row its place, so all null and empty texts stay. Ids may repeat, be null,
+    which counts as greatest, or be other than integers. The rows are then numbered first, at the cost
+    of one shuffle of the table, and a hash of the row decides between equal ids.
+    """
+    if isinstance(docs.schema["doc_id"].dataType, IntegralType) and has_unique_ids(docs):
+        return _first_of_each_group(docs, shingle_words, threshold, forest)
+    rows = docs.select("doc_id", F.struct("*").alias("row")).withColumn("draw", F.xxhash64(F.to_json("row")))
+    numbered = number_rows(rows, [F.asc_nulls_last("doc_id"), "draw"], "place")
+    renamed = numbered.select(F.col("place").alias("doc_id"), "row.text", "row")
+    return _first_of_each_group(renamed, shingle_words, threshold, forest).select("row.*")
