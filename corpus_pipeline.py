@@ -22,7 +22,7 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of near duplicates keep one row, with the smallest id. Texts without words stay; null ids go."""
+    """Of each group of near duplicates keep one row, with the smallest id, null last. Texts without words stay."""
     return drop_near_duplicates(docs, shingle_words=5, threshold=0.8)
 
 
