@@ -7,11 +7,13 @@ import numpy as np
 import pytest
 
 from tests.llm.plain import by_id, prose, texts_of
-from tests.support import assert_rows, table_rows
+from tests.support import assert_rows, final_plan, rows_of, table_rows
+from tidemill.llm import documents
 from tidemill.llm.decontamination import find_leaks, split_items
 from tidemill.llm.decontamination.items import bm25_postings
 from tidemill.llm.decontamination.wand import BlockMaxIndex
 from tidemill.llm.queries import contamination_report
+from tidemill.session import temporary_settings
 
 ITEM_SCHEMA = "item_id string, question string, answer string"
 
@@ -63,6 +65,19 @@ def test_planted_items_are_found_wherever_they_stand(spark, shard_words):
     assert leaks[8:] == [[("b", 1, 1)]] * 320
 
 
+@pytest.mark.parametrize("broadcast_bytes", [documents.BROADCAST_BYTES, 0])
+def test_the_hits_of_many_shards_are_merged_for_every_copy(spark, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(documents, "BROADCAST_BYTES", broadcast_bytes)
+    questions = [prose(no, 30) for no in range(9)]
+    items = spark.createDataFrame([(str(no), question, None) for no, question in enumerate(questions)], ITEM_SCHEMA)
+    docs = texts_of(spark, [" ".join(questions)] * 50 + [*questions, prose(9, 30), "", None])
+    with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        sharded = find_leaks(docs, items, shard_words=90)
+        assert ("BroadcastHashJoin" in final_plan(sharded)) == (broadcast_bytes > 0)
+        assert [len(row[-1]) for row in rows_of(sharded)] == [9] * 50 + [1] * 9 + [0] * 3
+        assert_rows(sharded, rows_of(find_leaks(docs, items)))
+
+
 def test_items_are_split_into_question_and_answer(spark):
     texts = ["Why? Who? Me. Yes", "2 + 2\nAnswer: 4", "One. Two. Three.", "Only this.", None]
     items = split_items(spark.createDataFrame(list(enumerate(texts)), "item_id int, text string"))

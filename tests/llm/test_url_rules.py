@@ -7,7 +7,7 @@ import pytest
 
 from tests.llm.plain import by_id
 from tests.support import assert_rows, final_plan, table_rows
-from tidemill.llm import url_rules
+from tidemill.llm import documents
 from tidemill.llm.queries import SITE_POLICY, url_verdicts
 from tidemill.llm.url_rules import judge_urls, pattern_rules, rule_index, site_rules, unwanted_pages
 
@@ -54,9 +54,9 @@ def test_odd_urls_and_precedence(spark):
     assert judge_urls(pages, rules.limit(0), "block").where("verdict = 'block'").count() == len(cases) * 2
 
 
-@pytest.mark.parametrize("broadcast_bytes", [url_rules.BROADCAST_BYTES, 0])
+@pytest.mark.parametrize("broadcast_bytes", [documents.BROADCAST_BYTES, 0])
 def test_the_index_loses_no_pattern(spark, monkeypatch, broadcast_bytes):
-    monkeypatch.setattr(url_rules, "BROADCAST_BYTES", broadcast_bytes)
+    monkeypatch.setattr(documents, "BROADCAST_BYTES", broadcast_bytes)
     chance, parts = random.Random(0), ["ad", "Ads", "x1", "shop", "/", "/", ".", "-", "?", "(", "é"]
     urls = ["http://" + "".join(chance.choices(parts, k=9)) for _ in range(400)]
     patterns = {"".join(chance.choices([*parts, "*", "^", "^"], k=chance.randint(3, 6))) for _ in range(300)}

@@ -1,18 +1,21 @@
 """Searching every passage of every document in an index of benchmark items, and verifying what is found."""
 
+from collections.abc import Iterable
 from dataclasses import dataclass
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemill.llm.arrays import distinct, owners_of, ranges, unnested, window_hashes
 from tidemill.llm.decontamination.items import PART_WORDS, TELLING_WORDS, bm25_postings, hashed_items
 from tidemill.llm.decontamination.wand import BlockMaxIndex
-from tidemill.llm.documents import described, scratch_name
+from tidemill.llm.documents import broadcast_if_small, described, scratch_name
 from tidemill.llm.words import plain_words
+from tidemill.operators.distribution import join_per_key
 from tidemill.workspace import materialize
 
 # A passage starts every so many words, and reaches far enough into the next to hold any part that starts in it.
@@ -108,6 +111,15 @@ class _Shard:
         return None
 
 
+def _with_merged_hits(docs: DataFrame, name: str, searches: Iterable[Column]) -> DataFrame:
+    """Scan the texts once per search, storing only the hits, and give each row those of its text, or else null."""
+    key, digest = scratch_name(), F.unhex(F.sha2(F.col("text").cast("string"), 256))
+    scans = (docs.select(digest.alias(key), F.explode(search).alias(name)).distinct() for search in searches)
+    hits = reduce(DataFrame.union, (materialize(scan, "hits") for scan in scans))
+    per_text = broadcast_if_small(hits.groupBy(key).agg(F.collect_list(name).alias(name)), F.to_json(name))
+    return join_per_key(docs.withColumn(key, digest), per_text, [key]).drop(key)
+
+
 def _with_leaks(docs: DataFrame, name: str, items: DataFrame, sensitivity: Sensitivity, shard_words: int) -> DataFrame:
     hashed = materialize(hashed_items(items), "items")
     postings = materialize(bm25_postings(hashed), "postings")
@@ -115,14 +127,15 @@ def _with_leaks(docs: DataFrame, name: str, items: DataFrame, sensitivity: Sensi
     id_type = hashed.schema["item_id"].dataType.simpleString()
     leaks_type = f"array<struct<item_id: {id_type}, score: double, question_overlap: double, answer_overlap: double>>"
 
-    docs = docs.withColumn(name, F.array().cast(leaks_type))
-    for number in range(shards):
-        if number:
-            docs = materialize(docs, "searched")
+    def search(number: int) -> Column:
         own = F.pmod(F.xxhash64("item_no"), F.lit(shards)) == number
         shard = _Shard(hashed.where(own).toArrow(), postings.where(own).toArrow(), sensitivity)
-        docs = docs.withColumn(name, F.concat(name, described("text", shard.search, f"leaks {leaks_type}")["leaks"]))
-    return docs
+        return described("text", shard.search, f"leaks {leaks_type}")["leaks"]
+
+    no_leaks = F.array().cast(leaks_type)
+    if shards <= 1:
+        return docs.withColumn(name, F.array_distinct(search(0)) if shards else no_leaks)
+    return _with_merged_hits(docs, name, map(search, range(shards))).withColumn(name, F.coalesce(name, no_leaks))
 
 
 def find_leaks(
@@ -131,9 +144,12 @@ def find_leaks(
     """Add to each row whether its text is `contaminated` by `items` of `item_id`, `question` and `answer`.
 
     `leaks` lists the items found by id, with the relative BM25 `score` of their best passage and
-    their `question_overlap` and `answer_overlap`, which are null for a field without words. The
-    documents are never shuffled. A null or empty text is clean, an item without words is ignored, and
-    equal items count once. Every row comes back, and the two results replace columns of their names.
+    their `question_overlap` and `answer_overlap`, which are null for a field without words. A null or
+    empty text is clean, an item without words is ignored, and equal items count once. Every row comes
+    back, and the two results replace columns of their names.
+
+    The documents are read once per `shard_words` of items. They are shuffled only if several shards
+    find more leaks than can be broadcast.
     """
     name = scratch_name()
     searched = _with_leaks(docs, name, items, sensitivity, shard_words)

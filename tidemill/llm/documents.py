@@ -14,6 +14,7 @@ from pyspark.sql.types import StructType
 
 from tidemill.llm.arrays import run_bounds
 from tidemill.operators.ranking import first_per_key
+from tidemill.workspace import materialize
 
 # Batch functions need some tens of bytes per byte of text, so they get about this much text at a time.
 SLICE_BYTES = 2**19
@@ -21,6 +22,10 @@ SLICE_BYTES = 2**19
 # A hash table of this many ids takes under 50 MB.
 BROADCAST_IDS = 1_000_000
 
+# A table with texts is broadcast up to this measured size, and joined by a shuffle beyond it.
+BROADCAST_BYTES = 32 * 2**20
+_BYTES_PER_ROW = 128
+
 
 def row_slices(texts: pa.Array, slice_bytes: int) -> list[slice]:
     """Cut an Arrow batch into consecutive rows that hold at most `slice_bytes` besides their first text."""
@@ -83,6 +88,13 @@ def broadcast_if_few(ids: DataFrame) -> DataFrame:
     return F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids
 
 
+def broadcast_if_small(rows: DataFrame, *texts: Column | str) -> DataFrame:
+    """Store a table, and hint that it be broadcast if, with its `texts`, it takes at most `BROADCAST_BYTES`."""
+    stored = materialize(rows, "lookup")
+    size = stored.agg(F.sum(sum(map(F.octet_length, texts)) + _BYTES_PER_ROW)).first()[0]
+    return F.broadcast(stored) if (size or 0) <= BROADCAST_BYTES else stored
+
+
 def shuffle_partitions(rows: DataFrame) -> int:
     """The session's number of partitions, for shuffles whose few bytes cause much work and must not be merged."""
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

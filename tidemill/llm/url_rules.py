@@ -8,7 +8,7 @@ with the number of rules.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemill.llm.documents import scratch_name, with_fields
+from tidemill.llm.documents import broadcast_if_small, scratch_name, with_fields
 from tidemill.llm.expressions import ascii_lower
 from tidemill.operators.distribution import join_per_key
 from tidemill.workspace import materialize
@@ -23,10 +23,6 @@ UNWANTED_PATTERNS = tuple(
     /*.apk^ /*.dmg^ /*.exe^ /*.torrent^""".split()
 )
 
-# The rule index is broadcast up to this measured size, and joined by a shuffle beyond it.
-BROADCAST_BYTES = 32 * 2**20
-_BYTES_PER_ROW = 128
-
 # Every URL has this token. Rules without a whole literal token are filed under it.
 _ANY = ""
 
@@ -83,16 +79,10 @@ def _url_part(url: Column, number: int) -> Column:
     return F.coalesce(F.regexp_extract(url, _URL_PARTS, number), F.lit(""))
 
 
-def _broadcast_if_small(rows: DataFrame, *texts: str) -> DataFrame:
-    stored = materialize(rows, "rules")
-    size = stored.agg(F.sum(sum(map(F.octet_length, texts)) + _BYTES_PER_ROW)).first()[0]
-    return F.broadcast(stored) if (size or 0) <= BROADCAST_BYTES else stored
-
-
 def rule_index(rules: DataFrame, url_tokens: DataFrame) -> DataFrame:
     """Each compiled rule under the `token` of its own that occurs least in `url_tokens`; of equals, the longest."""
     options = rules.withColumn("token", F.explode_outer("tokens")).fillna({"token": _ANY})
-    wanted = _broadcast_if_small(options.select("token").distinct(), "token")
+    wanted = broadcast_if_small(options.select("token").distinct(), "token")
     counts = url_tokens.join(wanted, "token", "left_semi").groupBy("token").agg(F.count("*").alias("urls"))
     rarity = F.struct(F.coalesce("urls", F.lit(0)), -F.length("token"), "token")
     by_rule = join_per_key(options, counts, ["token"]).groupBy("rule", "verdict", "is_site", "regex")
@@ -114,7 +104,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW) -> Data
     tokens = F.array_union(F.split(ascii_lower(F.col("target")), "[^a-z0-9]+"), F.array(F.lit(_ANY)))
     url_tokens = urls.withColumn("token", F.explode(tokens))
 
-    candidates = url_tokens.join(_broadcast_if_small(rule_index(rules, url_tokens), "rule", "regex", "token"), "token")
+    candidates = url_tokens.join(broadcast_if_small(rule_index(rules, url_tokens), "rule", "regex", "token"), "token")
     fitting = candidates.where(F.rlike(F.when(F.col("is_site"), F.col("address")).otherwise(F.col("target")), "regex"))
     key, best = scratch_name(), scratch_name()
     precedence = F.struct("is_site", F.length("rule"), F.col("verdict") == BLOCK, "rule", "verdict")
