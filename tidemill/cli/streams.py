@@ -5,6 +5,7 @@ keeps running at that interval. Run it again to resume.
 """
 
 import json
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,7 +24,7 @@ from tidemill.sources.files import read_folder, watch_folder
 from tidemill.sources.kafka import watch_topic
 from tidemill.sources.messages import MESSAGE_SCHEMA, deliveries_of
 from tidemill.streaming import concepts, counters, file_lists, hosts, messaging, tasks, transit
-from tidemill.streaming.runner import start, watch_parquet
+from tidemill.streaming.runner import run_together, start, watch_parquet
 
 _KAFKA = "kafka://"
 
@@ -48,8 +49,22 @@ def _deliveries(spark: SparkSession, inbox: str, exchange: str) -> DataFrame:
     return deliveries_of(watch_parquet(spark, inbox, MESSAGE_SCHEMA), exchange)
 
 
-def _positions(spark: SparkSession, inbox: str, quoted_line_breaks: bool) -> DataFrame:
-    return transit.watch_position_files(spark, inbox, TextLayout(quoted_line_breaks=quoted_line_breaks))
+def _run_on_positions(
+    spark: SparkSession,
+    make_job: Callable[[DataFrame], DataStreamWriter],
+    inbox: str,
+    home: str,
+    quoted_line_breaks: bool,
+    rejects: str | None,
+    every: str | None,
+) -> None:
+    layout = TextLayout(quoted_line_breaks=quoted_line_breaks)
+    if rejects:
+        sound, corrupt = transit.sift_position_files(spark, inbox, layout)
+        set_aside = corrupt.writeStream.format("parquet").option("path", rejects)
+        run_together({f"{home}/checkpoint": make_job(sound), f"{home}/rejects-checkpoint": set_aside}, every)
+    else:
+        _run(make_job(transit.watch_position_files(spark, inbox, layout)), home, every)
 
 
 def _optional_table(spark: SparkSession, folder: str | None) -> DataFrame | None:
@@ -57,10 +72,16 @@ def _optional_table(spark: SparkSession, folder: str | None) -> DataFrame | None
 
 
 def stream_positions(
-    spark: SparkSession, inbox: str, home: str, quoted_line_breaks: bool = False, every: str | None = None
+    spark: SparkSession,
+    inbox: str,
+    home: str,
+    quoted_line_breaks: bool = False,
+    rejects: str | None = None,
+    every: str | None = None,
 ) -> None:
-    """Append the valid reports of arriving position files to HOME/reports."""
-    _run(transit.position_loader(_positions(spark, inbox, quoted_line_breaks), f"{home}/reports"), home, every)
+    """Append the valid reports of arriving position files to HOME/reports, and corrupt records to REJECTS."""
+    loader = partial(transit.position_loader, target=f"{home}/reports")
+    _run_on_positions(spark, loader, inbox, home, quoted_line_breaks, rejects, every)
 
 
 def stream_speeds(
@@ -70,11 +91,13 @@ def stream_speeds(
     limit: float = SPEED_LIMIT_MPS,
     lateness: str | None = None,
     quoted_line_breaks: bool = False,
+    rejects: str | None = None,
     every: str | None = None,
 ) -> None:
-    """Keep the speed excesses in arriving position files in HOME/excesses."""
+    """Keep the speed excesses in arriving position files in HOME/excesses, and corrupt records in REJECTS."""
     excesses = transit.excess_table(spark, f"{home}/excesses")
-    _run(transit.speed_monitor(_positions(spark, inbox, quoted_line_breaks), excesses, limit, lateness), home, every)
+    monitor = partial(transit.speed_monitor, excesses=excesses, limit_mps=limit, lateness=lateness)
+    _run_on_positions(spark, monitor, inbox, home, quoted_line_breaks, rejects, every)
 
 
 def stream_concepts(

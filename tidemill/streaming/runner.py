@@ -1,6 +1,7 @@
 """Reading, starting and writing streams."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
+from contextlib import ExitStack
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -33,6 +34,17 @@ def catch_up(job: DataStreamWriter, checkpoint: str) -> None:
     start(job, checkpoint).awaitTermination()
 
 
+def run_together(jobs: Mapping[str, DataStreamWriter], interval: str | None = None) -> None:
+    """Run jobs, given by their checkpoints, side by side until all have ended. If one fails, the others stop too."""
+    with ExitStack() as cleanup:
+        running = []
+        for checkpoint, job in jobs.items():
+            running.append(start(job, checkpoint, interval))
+            cleanup.callback(running[-1].stop)
+        while running:
+            running = [query for query in running if not query.awaitTermination(1)]
+
+
 def for_each_batch(rows: DataFrame, handle: Callable[[DataFrame, int], None]) -> DataStreamWriter:
     """A job that hands each batch, computed once, and its number to `handle`, which writes it to several places."""
 

@@ -9,7 +9,7 @@ from tidemill.operators.ranking import latest_per_key
 from tidemill.plans.transit.positions import POSITION_SCHEMA, valid_reports
 from tidemill.plans.transit.statistics import SPEED_LIMIT_MPS, SPEED_WINDOW, TRIP, trip_points
 from tidemill.session import prepare
-from tidemill.sources.delimited import TextLayout
+from tidemill.sources.delimited import CORRUPT_RECORD, TextLayout, split_corrupt
 from tidemill.sources.versioned import KeyedTable
 from tidemill.streaming.runner import FILES_PER_BATCH
 
@@ -27,6 +27,17 @@ def watch_position_files(
     return reader.csv(folder, schema=POSITION_SCHEMA, mode="FAILFAST")
 
 
+def sift_position_files(
+    spark: SparkSession, folder: str, layout: TextLayout = TextLayout(), files_per_batch: int = FILES_PER_BATCH
+) -> tuple[DataFrame, DataFrame]:
+    """Two streams over the arriving files: the sound reports, and the texts of the corrupt records.
+
+    Only a wrong header stops them.
+    """
+    reader = prepare(spark).readStream.options(**layout.reader_options(), maxFilesPerTrigger=files_per_batch)
+    return split_corrupt(reader.csv(folder, schema=f"{POSITION_SCHEMA}, {CORRUPT_RECORD} string"))
+
+
 def position_loader(positions: DataFrame, target: str) -> DataStreamWriter:
     """Append every valid report, however late, to the reports table exactly once. Keeps no state."""
     return valid_reports(positions).writeStream.format("parquet").partitionBy("report_date").option("path", target)
