@@ -78,6 +78,13 @@ def test_the_hits_of_many_shards_are_merged_for_every_copy(spark, monkeypatch, b
         assert_rows(sharded, rows_of(find_leaks(docs, items)))
 
 
+def test_short_items_do_not_condemn_texts_that_share_a_stock_phrase(spark):
+    rows = [("stray", "the", None), ("blank", "", "Yes"), ("short", "What is the capital of France?", "Paris")]
+    texts = ["Yes, the end.", "What is the capital of Peru, asked Paris.", "What is the capital of France? Paris!"]
+    found = find_leaks(texts_of(spark, texts), spark.createDataFrame(rows, ITEM_SCHEMA))
+    assert_rows(found.select("doc_id", "leaks.item_id"), [(0, []), (1, []), (2, ["short"])])
+
+
 def test_items_are_split_into_question_and_answer(spark):
     texts = ["Why? Who? Me. Yes", "2 + 2\nAnswer: 4", "One. Two. Three.", "Only this.", None]
     items = split_items(spark.createDataFrame(list(enumerate(texts)), "item_id int, text string"))

@@ -36,7 +36,8 @@ class Sensitivity:
         gram_words: A word of an item counts as found if it is in a run of this many that the
             document has near that passage. A shorter question or answer must occur whole.
         min_overlap: An item has leaked if this share of its words is found, or this share of either
-            its question or its answer, provided that those are at least `TELLING_WORDS`.
+            its question or its answer, provided that those are at least `TELLING_WORDS`. An item
+            shorter than that must be found whole, and one shorter than `gram_words` cannot be told from chance.
     """
 
     min_score: float = 0.5
@@ -106,7 +107,8 @@ class _Shard:
         found = [_found_words(field, context, rules.gram_words) for field in fields]
         overlaps = [count / len(field) if len(field) else None for count, field in zip(found, fields)]
         either = any(count >= TELLING_WORDS and share >= rules.min_overlap for count, share in zip(found, overlaps))
-        if either or sum(found) >= rules.min_overlap * length:
+        needed = rules.min_overlap * length if length >= TELLING_WORDS else max(length, rules.gram_words)
+        if either or sum(found) >= needed:
             return _Leak(self._item_ids[item], round(score, 6), *overlaps)
         return None
 
