@@ -47,6 +47,7 @@ def test_each_kind_of_junk_gets_its_reason(spark):
         "\n".join(f"item_number_{no} is_out_of_stock" for no in range(200)): "repetitive",
         noise(6000): "incompressible",
         prose(0, 1500) + "\n" + noise(5000): "odd_chunks",
+        prose(0, 500)[:2048] + noise(740): "odd_chunks",
         prose(0, 12): None,
         prose(0, 100_000): None,
     }

@@ -52,6 +52,13 @@ def _ratios(contents: Sequence[bytes]) -> np.ndarray:
     return np.array([len(compressor.compress(content)) / len(content) if content else 1.0 for content in contents])
 
 
+def _chunks(content: bytes) -> list[memoryview]:
+    """As few evenly spaced chunks of `CHUNK_BYTES` as cover every byte; none if the content is shorter than one."""
+    count, spare = -(-len(content) // CHUNK_BYTES), len(content) - CHUNK_BYTES
+    starts = (spare * number // max(count - 1, 1) for number in range(count if spare >= 0 else 0))
+    return [memoryview(content)[start : start + CHUNK_BYTES] for start in starts]
+
+
 @dataclass(frozen=True)
 class CompressionBands:
     """The lowest and highest ratio at some sizes in bytes. Between these, limits follow the logarithm of the size."""
@@ -87,7 +94,7 @@ class QualityRules:
     """The limits that a text must keep. Words reach from one ASCII white space to the next.
 
     Attributes:
-        bands: The compression ratios allowed for the whole text and for each full chunk of `CHUNK_BYTES`.
+        bands: The compression ratios allowed for the whole text and for each chunk of `CHUNK_BYTES`.
         min_words: A text with fewer words fails.
         repeat_window, max_repeat_percent: So does one with more than this percentage of its words in
             runs of that many words which it has twice or more.
@@ -118,10 +125,10 @@ class QualityRules:
     def _verdict(self) -> Column:
         return described("text", self._judge_texts, _SCHEMA)
 
-    def _odd_chunk_shares(self, contents: list[bytes], sizes: np.ndarray) -> np.ndarray:
-        ends = ((content, end) for content in contents for end in range(CHUNK_BYTES, len(content) + 1, CHUNK_BYTES))
-        ratios = _ratios([memoryview(content)[end - CHUNK_BYTES : end] for content, end in ends])
-        (lowest, highest), chunks = self.bands.at(CHUNK_BYTES), sizes // CHUNK_BYTES
+    def _odd_chunk_shares(self, contents: list[bytes]) -> np.ndarray:
+        chunked = [_chunks(content) for content in contents]
+        ratios, chunks = _ratios([chunk for own in chunked for chunk in own]), [len(own) for own in chunked]
+        lowest, highest = self.bands.at(CHUNK_BYTES)
         return reduce_runs(np.add, (ratios < lowest) | (ratios > highest), bounds_of(chunks)) / np.maximum(chunks, 1)
 
     def word_faults(self, n_words: np.ndarray, repeated: np.ndarray) -> dict[str, np.ndarray]:
@@ -135,7 +142,7 @@ class QualityRules:
         words, contents = Words(texts, is_not_space), [text.encode() for text in texts]
         n_words, repeated = np.diff(words.bounds), _repeated_words(words, self.repeat_window)
         sizes, ratios = np.array([len(content) for content in contents]), _ratios(contents)
-        (lowest, highest), odd_shares = self.bands.at(sizes), self._odd_chunk_shares(contents, sizes)
+        (lowest, highest), odd_shares = self.bands.at(sizes), self._odd_chunk_shares(contents)
         faults = self.word_faults(n_words, repeated) | {
             "repetitive": ratios < lowest,
             "incompressible": ratios > highest,
