@@ -6,9 +6,14 @@ import re
 from collections import defaultdict
 from statistics import fmean
 
-from tests.support import assert_rows, files_of, files_under
+from pyspark.sql import functions as F
+
+from tests.support import assert_rows, files_of, files_under, rows_of
 from tidemill.plans.transit import bicycle_trips
 from tidemill.plans.uploads import id_lists, manifests
+from tidemill.session import temporary_settings
+from tidemill.sources.files import read_visible_lines
+from tidemill.sources.objects import object_content
 
 UUID = re.compile("[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}")
 AN_ID = "00000000-0000-4000-8000-00000000abcd"
@@ -91,3 +96,25 @@ def test_trip_columns_are_found_by_each_files_header(spark):
     }
     routes = bicycle_trips.popular_routes(bicycle_trips.read_trips(files_of(spark, contents)), 10)
     assert_rows(routes, [(1, "A", "B", 4, 2, 10.0), (2, "B", "A", 1, 1, None)])
+
+
+def test_large_trip_exports_are_split_and_give_the_same_trips(spark, tmp_path, monkeypatch):
+    header = "end_station_name,start_station_name,tripduration\r\n"
+    large = "\n" + header + "".join(f'"B, ""{no % 7}""",5" A,{no}\r\n' for no in range(4000)) + header
+    contents = {"2025/large + 100%.csv": large, "_hidden.csv": header + "B,A,1", "empty.csv": "", "other.txt": large}
+    contents["broken.csv"] = 'start_station_name,end_station_name\n"two\nlines",B\nA,"never closed\nA,B'
+    for path, content in contents.items():
+        (tmp_path / path).parent.mkdir(exist_ok=True)
+        (tmp_path / path).write_bytes(content.encode())
+
+    def fetch_small(spark, root, path):
+        return object_content(spark, root, F.when(path.contains("large"), "must not be read whole").otherwise(path))
+
+    for module in ("files", "delimited"):
+        monkeypatch.setattr(f"tidemill.sources.{module}.object_content", fetch_small)
+    expected = rows_of(bicycle_trips.read_trips(files_of(spark, contents)))
+    with temporary_settings(spark, {"spark.sql.files.maxPartitionBytes": "8k"}):
+        lines = read_visible_lines(spark, f"{tmp_path}/2025", ".csv")
+        assert lines.select(F.spark_partition_id()).distinct().count() > 8
+        assert_rows(bicycle_trips.read_trip_folder(spark, str(tmp_path)), expected)
+    assert len(expected) == 4004

@@ -14,6 +14,7 @@ from tidemill.plans.hosts.differentials import log_list_changes
 from tidemill.plans.hosts.snapshots import distinct_snapshots, latest_snapshots, read_snapshots
 from tidemill.plans.hosts.views import query_hosts
 from tidemill.plans.providers import extracts, facilities, profiles, report_requests, timing
+from tidemill.plans.transit import bicycle_trips
 from tidemill.plans.uploads.manifests import write_manifests
 from tidemill.sources.exports import write_csv
 from tidemill.sources.files import read_folder
@@ -137,6 +138,11 @@ def export_facilities(spark: SparkSession, data_dir: str, output: str) -> None:
     facilities.export_index_documents(read_table(spark, data_dir, "provider_report"), output)
 
 
+def popular_routes(spark: SparkSession, folder: str, count: int = 10, output: str | None = None) -> None:
+    """Find the most travelled station pairs in a folder tree of bicycle trip exports."""
+    deliver(bicycle_trips.popular_routes(bicycle_trips.read_trip_folder(spark, folder), count), output)
+
+
 COMMANDS = (
     list_queries,
     query,
@@ -152,4 +158,5 @@ COMMANDS = (
     manifests,
     browse,
     export_facilities,
+    popular_routes,
 )

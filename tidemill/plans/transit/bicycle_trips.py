@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tidemill.functions.numbers import parse_integer
 from tidemill.functions.text import empty_to_null
 from tidemill.operators.ranking import top_overall
-from tidemill.sources.delimited import records_by_header
+from tidemill.sources.delimited import read_by_header, records_by_header
 from tidemill.sources.files import stored_files, with_suffix
 
 # The columns of a trip export and their types; tripduration is in seconds.
@@ -36,10 +36,18 @@ def _typed(name: str, sql_type: str) -> Column:
     return (parse_integer(text) if sql_type == "bigint" else text.try_cast(sql_type)).alias(name)
 
 
+def _as_trips(records: DataFrame) -> DataFrame:
+    return records.select("file_path", *[_typed(name, sql_type) for name, sql_type in TRIP_COLUMNS.items()])
+
+
 def read_trips(files: DataFrame) -> DataFrame:
     """The typed trips in the CSV files among `files`, with their `file_path`. Unreadable values are null."""
-    records = records_by_header(with_suffix(files, ".csv"), list(TRIP_COLUMNS), ",")
-    return records.select("file_path", *[_typed(name, sql_type) for name, sql_type in TRIP_COLUMNS.items()])
+    return _as_trips(records_by_header(with_suffix(files, ".csv"), list(TRIP_COLUMNS), ","))
+
+
+def read_trip_folder(spark: SparkSession, root: str) -> DataFrame:
+    """Like `read_trips`, for a folder tree whose exports may be too large for one task."""
+    return _as_trips(read_by_header(spark, root, ".csv", list(TRIP_COLUMNS), ","))
 
 
 def popular_routes(trips: DataFrame, count: int) -> DataFrame:

@@ -26,9 +26,12 @@ def _file_columns(listing: DataFrame, path: Column, time: str, size: str, conten
     return files.toDF("file_id", "file_path", "modified_at", "file_size", "file_bytes")
 
 
+def _relative(spark: SparkSession, path: Column, root: str) -> Column:
+    return F.substr(path, F.lit(len(filesystem.qualified(spark, root).rstrip("/")) + 2))
+
+
 def _as_files(listing: DataFrame, root: str) -> DataFrame:
-    prefix = filesystem.qualified(listing.sparkSession, root).rstrip("/") + "/"
-    path = F.substr("path", F.lit(len(prefix) + 1))
+    path = _relative(listing.sparkSession, F.col("path"), root)
     return _file_columns(listing, path, "modificationTime", "length", F.col("content"))
 
 
@@ -54,6 +57,21 @@ def read_visible_files(spark: SparkSession, root: str) -> DataFrame:
     return _as_files(prepare(spark).read.format("binaryFile").option("recursiveFileLookup", True).load(root), root)
 
 
+def read_visible_lines(spark: SparkSession, root: str, suffix: str) -> DataFrame:
+    """The non-empty lines of the UTF-8 files that `read_visible_files` finds. Many tasks share a large file.
+
+    The columns are `file_path`, `line_text` and a `place` that orders the lines of a file within one reading.
+    """
+    reader = prepare(spark).read.options(recursiveFileLookup=True, pathGlobFilter=f"*{suffix}", lineSep="\n")
+    path = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
+    lines = reader.text(root).select(
+        _relative(spark, path, root).alias("file_path"),
+        F.regexp_replace(decode_text(F.col("value")), r"\r\z", "").alias("line_text"),
+        F.struct("_metadata.file_block_start", F.monotonically_increasing_id()).alias("place"),
+    )
+    return lines.where(F.col("line_text") != "")
+
+
 def watch_folder(spark: SparkSession, root: str, files_per_batch: int = 1000) -> DataFrame:
     """The files that arrive below `root`, as a stream. Empty files and hidden names count as not yet delivered."""
     reader = prepare(spark).readStream.format("binaryFile").schema(_LISTING_SCHEMA)
