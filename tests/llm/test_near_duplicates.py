@@ -5,7 +5,7 @@ import random
 import pytest
 
 from tests.llm.plain import components, prose, texts_of
-from tests.support import assert_rows, table_rows
+from tests.support import assert_rows, recorded_joins, table_rows
 from tidemill.llm import documents
 from tidemill.llm.near_duplicates import Forest, drop_near_duplicates, near_duplicate_components
 from tidemill.llm.queries import near_duplicate_report
@@ -49,6 +49,13 @@ def test_crowds_chains_and_boilerplate_lose_no_link(spark, monkeypatch, broadcas
     assert_rows(found, components(dict(enumerate(texts)), 5))
 
 
+def test_a_crowd_descends_the_trees_without_looking_up_its_signatures(spark, monkeypatch):
+    texts = [f"{numbered(0, 1000)} own{no}" for no in range(150)]
+    lookups = recorded_joins(spark, monkeypatch, "signature")
+    assert_rows(near_duplicate_components(texts_of(spark, texts)), [(no, 997, 0, no == 0) for no in range(150)])
+    assert lookups and sum(rows.count() for rows in lookups) <= len(texts)
+
+
 def test_pairs_exactly_at_the_threshold_are_found(spark):
     texts = [numbered(1000 * no, 1000 * no + length) for no in range(500) for length in (44, 54)]
     assert near_duplicate_components(texts_of(spark, texts)).where("kept").count() == 500

@@ -157,3 +157,18 @@ def final_plan(result: DataFrame) -> str:
     """The physical plan that adaptive execution settles on when the result is computed."""
     result.collect()
     return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+def recorded_joins(spark, monkeypatch, column: str) -> list[DataFrame]:
+    """A list that from now on gains the result of every join that looks up `column`."""
+    frame, joins = type(spark.range(0)), []
+    join = frame.join
+
+    def record(left: DataFrame, right: DataFrame, *arguments) -> DataFrame:
+        joined = join(left, right, *arguments)
+        if column in right.columns:
+            joins.append(joined)
+        return joined
+
+    monkeypatch.setattr(frame, "join", record)
+    return joins

@@ -8,7 +8,7 @@ thus stay together through d levels with probability s ** d.
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
-from itertools import accumulate, count
+from itertools import accumulate, count, pairwise
 from math import comb
 
 import numpy as np
@@ -93,29 +93,34 @@ def _with_company(members: DataFrame) -> DataFrame:
     return materialize(join_per_key(members, broadcast_if_few(materialize(nodes, "nodes")), ["node"], "inner"), "level")
 
 
+def _paths(signed: DataFrame, trees: int, forest: Forest) -> DataFrame:
+    """A row per `doc_id` and tree, with a column for each measured depth: the node that it would reach there."""
+    roots = F.array(*(F.xxhash64(F.lit(forest.seed), F.lit(tree)) for tree in range(trees)))
+    nodes = [f"node_{depth}" for depth in range(forest.depth + 1)]
+    paths = signed.select("doc_id", "signature", F.explode(roots).alias(nodes[0]))
+    for parent, child in pairwise(nodes):
+        paths = paths.withColumn(child, forest.child(F.col(parent)))
+    return paths.select("doc_id", *nodes[_FIRST_MEASURED_DEPTH:])
+
+
 def candidate_links(signed: DataFrame, threshold: float, forest: Forest) -> DataFrame:
     """Links that connect every two documents whose `signature`s may belong to sets that reach the threshold.
 
-    All trees descend together, a level at a time, and only ids are shuffled until a node is small.
-    No node yields more links than it has documents.
+    All trees descend together, a level at a time. Each row carries the rest of its path, so signatures
+    are looked up only once a node is small. No node yields more links than it has documents.
     """
     trees, fewest_equal = forest.sizing(threshold)
-    roots = F.array(*(F.xxhash64(F.lit(forest.seed), F.lit(tree)) for tree in range(trees)))
-    members = signed.select("doc_id", "signature", F.explode(roots).alias("node"))
-    for _ in range(_FIRST_MEASURED_DEPTH):
-        members = members.withColumn("node", forest.child(F.col("node")))
-    levels = [_with_company(members.drop("signature"))]
-
-    in_company = broadcast_if_few(materialize(levels[0].select("doc_id").distinct(), "in-company"))
-    signatures = materialize(signed.select("doc_id", "signature").join(in_company, "doc_id"), "signatures")
+    branching, levels = _paths(signed, trees, forest), []
     large = F.col("size") > forest.leaf_size
-    for _ in range(_FIRST_MEASURED_DEPTH, forest.depth):
-        branching = levels[-1].where(large)
-        if branching.isEmpty():
+    for node in branching.columns[1:]:
+        if levels and branching.isEmpty():
             break
-        children = branching.join(signatures, "doc_id").select("doc_id", forest.child(F.col("node")).alias("node"))
-        levels.append(_with_company(children))
+        level = _with_company(branching.withColumnRenamed(node, "node"))
+        levels.append(level.select("doc_id", "node", "size", "first"))
+        branching = level.where(large).drop("node", "size", "first")
 
+    in_company = broadcast_if_few(materialize(levels[0].select("doc_id").distinct(), "in-company"))
+    signatures = materialize(signed.select("doc_id", "signature").join(in_company, "doc_id"), "signatures")
     leaves = reduce(DataFrame.unionByName, levels).where(~large)
     crowds = levels[-1].where(large).select(F.col("doc_id").alias("src"), F.col("first").alias("dst"))
     return _compare_leaves(leaves, signatures, forest, fewest_equal).unionByName(crowds)
