@@ -5,7 +5,8 @@ import io
 import json
 import math
 import string
-from collections.abc import Iterable, Mapping
+import tracemalloc
+from collections.abc import Callable, Iterable, Mapping
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
@@ -172,3 +173,24 @@ def recorded_joins(spark, monkeypatch, column: str) -> list[DataFrame]:
 
     monkeypatch.setattr(frame, "join", record)
     return joins
+
+
+def recorded_functions(monkeypatch, owner, name: str) -> list[Callable]:
+    """A list that from now on gains each Python function that is handed to Spark through `owner.name`."""
+    original, functions = getattr(owner, name), []
+
+    def record(*arguments):
+        functions.extend(filter(callable, arguments))
+        return original(*arguments)
+
+    monkeypatch.setattr(owner, name, record)
+    return functions
+
+
+def with_peak_megabytes(work: Callable) -> tuple:
+    """The result of `work`, and the most memory that Python objects and NumPy arrays took while it ran."""
+    tracemalloc.start()
+    try:
+        return work(), tracemalloc.get_traced_memory()[1] / 2**20
+    finally:
+        tracemalloc.stop()

@@ -5,9 +5,10 @@ import random
 import re
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 
-from tests.support import assert_rows, documents_of, rows_of, table_rows
+from tests.support import assert_rows, documents_of, recorded_functions, rows_of, table_rows, with_peak_megabytes
 from tidemill.models import hashed_encoder
 from tidemill.operators.models import AnswerStore, Quota
 from tidemill.operators.term_weights import Vocabulary, fit_idf, most_similar_texts
@@ -74,6 +75,18 @@ def test_weights_do_not_depend_on_how_many_terms_are_broadcast(spark, texts, bro
     assert_rows(Vocabulary(fit_idf(documents), broadcast_bytes).weights(documents, "doc_id"), expected)
 
 
+def test_a_task_builds_no_index_of_a_large_vocabulary(spark, monkeypatch):
+    idf = spark.range(300_000).selectExpr("'w' || id AS term", "1L AS df", "2D AS idf")
+    tasks = recorded_functions(monkeypatch, type(idf), "mapInArrow")
+    Vocabulary(idf).vectors(documents_of(spark), "doc_id", ["term", "weight"])
+    batch = pa.record_batch({"doc_id": [0, 1, 2], "terms": [["w299999", "unknown"], [], None]})
+    # The first task of a process also loads the broadcast.
+    list(tasks[0]([batch]))
+    (weighed,), peak = with_peak_megabytes(lambda: list(tasks[0]([batch])))
+    assert weighed["vector"].to_pylist() == [[{"term": "w299999", "weight": 1.0}], [], []]
+    assert peak < 4
+
+
 def test_text_search_is_exact_for_more_queries_than_one_block_holds(spark, texts):
     queries, plain = list(enumerate([*texts, "unknown words", "WÉ399"] * 20)), PlainTfIdf(texts)
     hits = most_similar_texts(

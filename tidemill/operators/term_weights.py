@@ -4,9 +4,9 @@ Terms are kept as text rather than hashed or capped, so the vocabulary is a tabl
 """
 
 from collections.abc import Iterator, Sequence
+from itertools import pairwise
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tidemill.functions.text import terms
 from tidemill.operators.distribution import TILE_ROWS, join_per_key, spread, tiled_join
 from tidemill.operators.nearest import nearest, sparse_product
+from tidemill.session import prepare_for_wide_rows
 from tidemill.workspace import materialize
 
 # The most common terms are broadcast up to this size, which is about two million of them.
@@ -24,6 +25,9 @@ BROADCAST_BYTES = 64 * 2**20
 _LOOKUP_COLUMNS = ("term", "term_no", "idf")
 _LOOKUP_BYTES = 20
 
+# Weighing takes some tens of bytes per occurrence of a term, so about this many are weighed at a time.
+_SLICE_TERMS = 2**19
+
 _ENTRY_TYPES = {"term": "string", "term_no": "bigint", "tf": "bigint", "weight": "double"}
 
 
@@ -50,11 +54,19 @@ def _split_by_frequency(idf: DataFrame, common_bytes: int) -> tuple[DataFrame, D
     return idf, None
 
 
-def _unit_vectors(term_lists: pa.Array, lookup: pa.Table, common: pd.Index, fields: Sequence[str]) -> pa.Array:
-    """Count and weigh the terms of each list that `lookup` has. `common` indexes its first rows."""
+def _slices(batch: pa.RecordBatch) -> list[pa.RecordBatch]:
+    """Cut a batch into consecutive rows that hold at most `_SLICE_TERMS` `terms` besides those of their first."""
+    slice_nos = np.cumsum(pc.list_value_length(batch["terms"]).fill_null(0).to_numpy()) // _SLICE_TERMS
+    starts = np.flatnonzero(np.diff(slice_nos, prepend=-1)).tolist()
+    return [batch[start:end] for start, end in pairwise([*starts, len(batch)])]
+
+
+def _unit_vectors(term_lists: pa.Array, known: pa.Table, fields: Sequence[str]) -> pa.Array:
+    """Count and weigh the terms of each list that are `known`."""
     encoded = pc.list_flatten(term_lists).dictionary_encode()
-    among_rare = pc.add(pc.index_in(encoded.dictionary, lookup["term"][len(common) :]), len(common)).fill_null(-1)
-    found = np.maximum(common.get_indexer(encoded.dictionary.to_pandas()), among_rare)[encoded.indices.to_numpy()]
+    # Only the terms at hand are indexed. An index of the vocabulary would take several times its size in every task.
+    lookup = known.filter(pc.is_in(known["term"], encoded.dictionary))
+    found = pc.index_in(encoded.dictionary, lookup["term"]).fill_null(-1).to_numpy()[encoded.indices.to_numpy()]
     owners = np.asarray(pc.list_parent_indices(term_lists))
     pairs, tf = np.unique((owners * len(lookup) + found)[found >= 0], return_counts=True)
     owners, places = np.divmod(pairs, len(lookup))
@@ -82,16 +94,16 @@ class Vocabulary:
         common = self._lookup
 
         def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            index = None
             for batch in batches:
-                lookup = common.value
-                index = pd.Index(lookup["term"].to_pandas()) if index is None else index
-                if "rare_terms" in batch.column_names:
-                    rare = pa.Table.from_struct_array(pc.list_flatten(batch["rare_terms"]))
-                    lookup = pa.concat_tables([lookup, rare.cast(lookup.schema)])
-                vectors = _unit_vectors(batch["terms"], lookup, index, fields)
-                yield pa.record_batch({text_id: batch[text_id], "vector": vectors})
-
+                for some in _slices(batch):
+                    known = common.value
+                    if "rare_terms" in some.column_names:
+                        rare = pa.Table.from_struct_array(pc.list_flatten(some["rare_terms"]))
+                        known = pa.concat_tables([known, rare.cast(known.schema)])
+                    vectors = _unit_vectors(some["terms"], known, fields)
+                    yield pa.record_batch({text_id: some[text_id], "vector": vectors})
+
+        prepare_for_wide_rows(texts.sparkSession)
         entry = ", ".join(f"{name}: {_ENTRY_TYPES[name]}" for name in fields)
         schema = texts.select(text_id, F.lit(None).cast(f"array<struct<{entry}>>").alias("vector")).schema
         rows = self._with_rare_terms(spread(texts.select(text_id, "text")), text_id)
