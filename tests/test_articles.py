@@ -8,9 +8,10 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_rows, final_plan, rows_of, table_rows
+from tests.support import assert_rows, final_plan, recorded_functions, rows_of, table_rows, with_peak_megabytes
 from tidemill.operators import clustering
 from tidemill.operators.distribution import tiled_join
+from tidemill.operators.matrices import as_matrix, as_vectors
 from tidemill.operators.nearest import leading_pairs, nearest, running_best
 from tidemill.plans.articles import collection, keyword_search, scoring, vector_index, vector_search
 from tidemill.sources.tables import read_table
@@ -159,6 +160,22 @@ def test_every_learning_pass_counts_every_vector(spark, monkeypatch):
     assert len(counted) > 1 and set(counted) == {70_000}
 
 
+def test_a_large_batch_of_vectors_is_placed_and_summed_in_little_memory(spark, monkeypatch):
+    centres, lists = np.eye(100, collection.DIMENSION), np.arange(6000) % 100
+    batch = pa.record_batch({"dense_vector": as_vectors(2 * centres[lists].astype(np.float32))})
+    vectors = spark.createDataFrame([], VECTOR_SCHEMA)
+    rankers = recorded_functions(monkeypatch, F, "arrow_udf")
+    adders = recorded_functions(monkeypatch, type(vectors), "mapInArrow")
+    clustering.nearest_centres(spark, F.col("dense_vector"), centres, 1)
+    clustering.list_sums(vectors, "dense_vector", centres)
+
+    placed, peak = with_peak_megabytes(lambda: rankers[0](batch["dense_vector"]))
+    assert placed.to_pylist() == lists[:, None].tolist() and peak < 24
+    (sums,), peak = with_peak_megabytes(lambda: list(adders[1](adders[0]([batch]))))
+    assert sums["list_size"].to_pylist() == [60] * 100 and peak < 24
+    np.testing.assert_array_equal(as_matrix(sums["total"]), 60 * centres[sums["list_no"].to_numpy()])
+
+
 def test_a_task_passes_on_only_the_best_of_all_its_blocks():
     blocks = [pa.record_batch({"request": [1, 2], "item": [-no, no], "score": [0.5, no / 9999]}) for no in range(3000)]
     best = running_best(blocks, 2, blocks[0].schema)

@@ -9,13 +9,22 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemill.operators.matrices import as_matrix, as_vectors, unit_rows
+from tidemill.session import prepare_for_wide_rows
 
 # Centres are broadcast. This many, of 1,024 doubles each, are 16 MB.
 MAX_CENTRES = 2048
 
+# This many vectors of 1,024 doubles are 4 MB, and their similarities to the most centres are 8 MB.
+_SLICE_ROWS = 512
+
 _SUMS_SCHEMA = "list_no int, list_size bigint, total array<double>"
 
 
+def _slices(batches: Iterable[pa.RecordBatch | pa.Array]) -> Iterator[pa.RecordBatch | pa.Array]:
+    """The same rows in pieces of at most `_SLICE_ROWS`, without a copy."""
+    return (batch.slice(start, _SLICE_ROWS) for batch in batches for start in range(0, len(batch), _SLICE_ROWS))
+
+
 def _add_up(parts: Iterable[tuple[np.ndarray, np.ndarray, np.ndarray]]) -> Iterator[pa.RecordBatch]:
     """Sum parts of list numbers, sizes and vectors into one row per list."""
     sizes, totals = Counter(), defaultdict(float)
@@ -29,7 +38,10 @@ def _add_up(parts: Iterable[tuple[np.ndarray, np.ndarray, np.ndarray]]) -> Itera
 
 
 def _merge_sums(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    return _add_up((b["list_no"].to_numpy(), b["list_size"].to_numpy(), as_matrix(b["total"])) for b in batches)
+    return _add_up(
+        (sums["list_no"].to_numpy(), sums["list_size"].to_numpy(), as_matrix(sums["total"]))
+        for sums in _slices(batches)
+    )
 
 
 def list_sums(vectors: DataFrame, column: str, centres: np.ndarray | None = None) -> DataFrame:
@@ -43,7 +55,8 @@ def list_sums(vectors: DataFrame, column: str, centres: np.ndarray | None = None
         lists = batch["list_no"].to_numpy() if centres is None else (units @ centres.T).argmax(axis=1)
         return lists, np.ones(len(units), dtype=np.int64), units
 
-    per_task = vectors.mapInArrow(lambda batches: _add_up(map(place, batches)), _SUMS_SCHEMA)
+    prepare_for_wide_rows(vectors.sparkSession)
+    per_task = vectors.mapInArrow(lambda batches: _add_up(map(place, _slices(batches))), _SUMS_SCHEMA)
     return per_task.repartition("list_no").mapInArrow(_merge_sums, _SUMS_SCHEMA)
 
 
@@ -85,7 +98,7 @@ def learn_centres(
 
 def nearest_centres(spark: SparkSession, vector: Column, centres: np.ndarray, count: int) -> Column:
     """The row numbers of the `count` unit centres that are nearest to the vector, nearest first."""
-    shared = spark.sparkContext.broadcast(centres)
+    shared = prepare_for_wide_rows(spark).sparkContext.broadcast(centres)
 
     def rank(vectors: pa.Array) -> pa.Array:
         similarities = unit_rows(as_matrix(vectors)) @ shared.value.T
@@ -93,7 +106,10 @@ def nearest_centres(spark: SparkSession, vector: Column, centres: np.ndarray, co
             return as_vectors(similarities.argmax(axis=1, keepdims=True).astype(np.int32))
         return as_vectors(np.argsort(-similarities, kind="stable")[:, :count].astype(np.int32))
 
-    return F.arrow_udf(rank, "array<int>")(vector)
+    def rank_batch(vectors: pa.Array) -> pa.Array:
+        return pa.concat_arrays([*map(rank, _slices([vectors]))])
+
+    return F.arrow_udf(rank_batch, "array<int>")(vector)
 
 
 def cosine_to_centre(spark: SparkSession, vector: Column, centre_no: Column, centres: np.ndarray) -> Column:
