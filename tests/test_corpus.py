@@ -5,12 +5,14 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pyarrow as pa
 import pytest
 
 from tests.support import assert_rows, documents_of, recorded_functions, rows_of, table_rows, with_peak_megabytes
 from tidemill.models import hashed_encoder
 from tidemill.operators.models import AnswerStore, Quota
+from tidemill.operators.nearest import Scorer, nearest
 from tidemill.operators.term_weights import Vocabulary, fit_idf, most_similar_texts
 from tidemill.plans.corpus.chunks import Corpus, chunk_documents, corpus_chunk_embeddings
 from tidemill.plans.corpus.tfidf import corpus_chunk_search
@@ -87,6 +89,17 @@ def test_a_task_builds_no_index_of_a_large_vocabulary(spark, monkeypatch):
     assert peak < 4
 
 
+def test_long_sparse_vectors_reach_a_search_a_few_megabytes_at_a_time(spark):
+    def score_by_bytes(items: pa.RecordBatch, requests: pa.RecordBatch) -> list[np.ndarray]:
+        return [np.full((len(items), len(requests)), float(items.nbytes))]
+
+    vector = "transform(sequence(id, id + 999), no -> named_struct('term_no', no, 'weight', 1D)) AS vector"
+    session = spark.newSession()
+    items = session.range(2000, numPartitions=1).selectExpr("id AS doc_id", vector)
+    hits = nearest(items, session.range(1), "doc_id", "id", Scorer(score_by_bytes, ["vector"]), 2000).collect()
+    assert len(hits) == 2000 and max(hit.score for hit in hits) < 5 * 2**20
+
+
 def test_text_search_is_exact_for_more_queries_than_one_block_holds(spark, texts):
     queries, plain = list(enumerate([*texts, "unknown words", "WÉ399"] * 20)), PlainTfIdf(texts)
     hits = most_similar_texts(
