@@ -100,6 +100,19 @@ def test_long_sparse_vectors_reach_a_search_a_few_megabytes_at_a_time(spark):
     assert len(hits) == 2000 and max(hit.score for hit in hits) < 5 * 2**20
 
 
+def test_a_large_batch_is_weighed_whole_in_little_memory(spark, monkeypatch):
+    idf = spark.createDataFrame([("aa", 1, 3.0), ("bb", 1, 4.0)], "term string, df bigint, idf double")
+    tasks = recorded_functions(monkeypatch, type(idf), "mapInArrow")
+    Vocabulary(idf).weights(documents_of(spark), "doc_id")
+    repeats = [*range(1, 1000), 300_000, *range(1000, 2000)]
+    batch = pa.record_batch({"doc_id": repeats, "terms": [["aa", "bb"] * times for times in repeats]})
+    weighed, peak = with_peak_megabytes(lambda: pa.Table.from_batches(tasks[0]([batch])))
+    assert weighed["doc_id"].to_pylist() == repeats
+    entries = [{tuple(entry.values()) for entry in vector} for vector in weighed["vector"].to_pylist()]
+    assert entries == [{("aa", times, 0.6), ("bb", times, 0.8)} for times in repeats]
+    assert peak < 48
+
+
 def test_text_search_is_exact_for_more_queries_than_one_block_holds(spark, texts):
     queries, plain = list(enumerate([*texts, "unknown words", "WÉ399"] * 20)), PlainTfIdf(texts)
     hits = most_similar_texts(
