@@ -176,6 +176,15 @@ def test_a_large_batch_of_vectors_is_placed_and_summed_in_little_memory(spark, m
     np.testing.assert_array_equal(as_matrix(sums["total"]), 60 * centres[sums["list_no"].to_numpy()])
 
 
+def test_a_large_batch_of_vectors_is_compared_with_its_centres_in_little_memory(spark, monkeypatch):
+    centres, own, asked = np.eye(7, collection.DIMENSION), np.arange(6000) % 7, np.arange(6000) % 5
+    vectors, numbers = as_vectors(2 * centres[own].astype(np.float32)), pa.array(asked)
+    tasks = recorded_functions(monkeypatch, F, "arrow_udf")
+    clustering.cosine_to_centre(spark, F.col("dense_vector"), F.col("list_no"), centres)
+    similarities, peak = with_peak_megabytes(lambda: tasks[0](vectors, numbers))
+    assert similarities.to_pylist() == (own == asked).astype(float).tolist() and peak < 24
+
+
 def test_a_task_passes_on_only_the_best_of_all_its_blocks():
     blocks = [pa.record_batch({"request": [1, 2], "item": [-no, no], "score": [0.5, no / 9999]}) for no in range(3000)]
     best = running_best(blocks, 2, blocks[0].schema)

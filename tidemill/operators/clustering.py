@@ -114,9 +114,12 @@ def nearest_centres(spark: SparkSession, vector: Column, centres: np.ndarray, co
 
 def cosine_to_centre(spark: SparkSession, vector: Column, centre_no: Column, centres: np.ndarray) -> Column:
     """The cosine between the vector and the unit centre in row `centre_no`."""
-    shared = spark.sparkContext.broadcast(centres)
+    shared = prepare_for_wide_rows(spark).sparkContext.broadcast(centres)
 
     def measure(vectors: pa.Array, numbers: pa.Array) -> pa.Array:
         return pa.array(np.einsum("ij,ij->i", unit_rows(as_matrix(vectors)), shared.value[numbers.to_numpy()]))
 
-    return F.arrow_udf(measure, "double")(vector, centre_no)
+    def measure_batch(vectors: pa.Array, numbers: pa.Array) -> pa.Array:
+        return pa.concat_arrays([*map(measure, _slices([vectors]), _slices([numbers]))])
+
+    return F.arrow_udf(measure_batch, "double")(vector, centre_no)
