@@ -7,8 +7,8 @@ import numpy as np
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from tests.llm.plain import prose
-from tests.support import save_tables
+from tests.llm.plain import prose, texts_of
+from tests.support import assert_rows, recorded_joins, save_tables
 
 
 def test_only_clean_masked_documents_reach_the_sequences(spark, tmp_path):
@@ -27,3 +27,11 @@ def test_only_clean_masked_documents_reach_the_sequences(spark, tmp_path):
     masked = texts[4].replace("someone@example.com", "[EMAIL]")
     assert {no: tokenizer.decode(own[:-1]) for no, own in ids.items()} == {0: texts[0], 4: masked, 6: texts[6]}
     assert corpus_pipeline.mask_and_recount(spark, docs.where("doc_id = 4"), folder).first().n_chars == len(masked)
+
+
+def test_a_crowd_of_near_copies_leaves_one_row_without_a_lookup_per_tree(spark, monkeypatch, tmp_path):
+    texts = [*(f"{prose(1, 1000)} own{no}" for no in range(150)), prose(2, 100)]
+    lookups = recorded_joins(spark, monkeypatch, "signature")
+    kept = corpus_pipeline.keep_one_of_near_duplicates(spark, texts_of(spark, texts), str(tmp_path))
+    assert_rows(kept, [(0, texts[0]), (150, texts[150])])
+    assert lookups and sum(rows.count() for rows in lookups) <= len(texts)
