@@ -77,6 +77,28 @@ def test_weights_do_not_depend_on_how_many_terms_are_broadcast(spark, texts, bro
     assert_rows(Vocabulary(fit_idf(documents), broadcast_bytes).weights(documents, "doc_id"), expected)
 
 
+@pytest.mark.parametrize("documents", [10**7, 10**8])
+def test_workers_are_not_sent_the_rare_terms_that_a_growing_corpus_adds(spark, monkeypatch, documents):
+    frequent = spark.createDataFrame([("the", documents, 3.0)], "term string, df bigint, idf double")
+    idf = frequent.union(spark.range(documents // 1000).selectExpr("'w' || id", "1L", "4D"))
+    broadcast, sent = spark.sparkContext.broadcast, []
+    monkeypatch.setattr(spark.sparkContext, "broadcast", lambda table: sent.append(len(table)) or broadcast(table))
+    weights = Vocabulary(idf).weights(documents_of(spark, "the w9999 unknown", "w0"), "doc_id")
+    assert_rows(weights, [(0, "the", 1, 0.6), (0, "w9999", 1, 0.8), (1, "w0", 1, 1.0)])
+    assert sent == [1]
+
+
+def test_texts_with_null_or_repeated_ids_keep_their_rare_terms(spark, texts):
+    rows = [(no % 3 or None, text) for no, text in enumerate(texts)]
+    documents, plain = spark.createDataFrame(rows, "doc_id bigint, text string"), PlainTfIdf(texts)
+    expected = [
+        (doc_id, term, plain.counts(text)[term], weight)
+        for doc_id, text in rows
+        for term, weight in plain.vector(text).items()
+    ]
+    assert_rows(Vocabulary(fit_idf(documents), 1000).weights(documents, "doc_id"), expected)
+
+
 def test_a_task_builds_no_index_of_a_large_vocabulary(spark, monkeypatch):
     idf = spark.range(300_000).selectExpr("'w' || id AS term", "1L AS df", "2D AS idf")
     tasks = recorded_functions(monkeypatch, type(idf), "mapInArrow")

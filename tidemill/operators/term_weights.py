@@ -18,6 +18,10 @@ from tidemill.operators.nearest import nearest, sparse_product
 from tidemill.session import prepare_for_wide_rows
 from tidemill.workspace import materialize
 
+# A term is common if it makes up this share of the entries of all vectors. Every Python worker holds the common
+# terms, and unlike the vocabulary they do not multiply as a corpus grows. Any other term is too rare to be a hot key.
+_COMMON_SHARE = 2**-22
+
 # The most common terms are broadcast up to this size, which is about two million of them.
 BROADCAST_BYTES = 64 * 2**20
 
@@ -44,12 +48,14 @@ def fit_idf(texts: DataFrame) -> DataFrame:
 
 
 def _split_by_frequency(idf: DataFrame, common_bytes: int) -> tuple[DataFrame, DataFrame | None]:
-    """As many of the most common terms as fit into `common_bytes`, and the others if there are any."""
+    """As many of the common terms as fit into `common_bytes`, and the others if there are any."""
     # Terms are sized in tiers of doubling frequency, of which there are at most 64.
     tier, size = F.floor(F.log2("df")), F.sum(F.octet_length("term") + _LOOKUP_BYTES)
-    for tier_no, tier_bytes in sorted(idf.groupBy(tier).agg(size).collect(), reverse=True):
+    tiers = idf.groupBy(tier).agg(size, F.max("df"), F.sum("df").alias("entries")).collect()
+    common_df = _COMMON_SHARE * sum(row.entries for row in tiers)
+    for tier_no, tier_bytes, highest_df, _ in sorted(tiers, reverse=True):
         common_bytes -= tier_bytes
-        if common_bytes < 0:
+        if common_bytes < 0 or highest_df < common_df:
             return idf.where(tier > tier_no), idf.where(tier <= tier_no)
     return idf, None
 
@@ -81,7 +87,7 @@ class Vocabulary:
     """The terms of a corpus with their idf, for weighing the column `text` of that corpus or of any other table.
 
     The common terms, which make up nearly all occurrences and would be the hot keys of a join, are
-    broadcast. Only terms too rare to fit into `broadcast_bytes` are looked up through a shuffle.
+    broadcast as far as they fit into `broadcast_bytes`. The others are looked up through a shuffle.
     """
 
     def __init__(self, idf: DataFrame, broadcast_bytes: int = BROADCAST_BYTES):
@@ -99,14 +105,15 @@ class Vocabulary:
                     known = common.value
                     if "rare_terms" in some.column_names:
                         rare = pa.Table.from_struct_array(pc.list_flatten(some["rare_terms"]))
-                        known = pa.concat_tables([known, rare.cast(known.schema)])
+                        # A fixed order of summing gives equal texts equal weights, to the last bit.
+                        known = pa.concat_tables([known, rare.cast(known.schema).sort_by("term_no")])
                     vectors = _unit_vectors(some["terms"], known, fields)
                     yield pa.record_batch({text_id: some[text_id], "vector": vectors})
 
         prepare_for_wide_rows(texts.sparkSession)
         entry = ", ".join(f"{name}: {_ENTRY_TYPES[name]}" for name in fields)
         schema = texts.select(text_id, F.lit(None).cast(f"array<struct<{entry}>>").alias("vector")).schema
-        rows = self._with_rare_terms(spread(texts.select(text_id, "text")), text_id)
+        rows = self._with_rare_terms(texts.select(text_id, "text"), text_id)
         return rows.withColumn("terms", terms(F.col("text"))).drop("text").mapInArrow(weigh, schema)
 
     def weights(self, texts: DataFrame, text_id: str) -> DataFrame:
@@ -115,15 +122,19 @@ class Vocabulary:
 
     def _with_rare_terms(self, texts: DataFrame, text_id: str) -> DataFrame:
         if self._rare is None:
-            return texts
+            return spread(texts)
+        # Ids may be null or repeat. Texts whose keys collide only get terms that they do not look up.
+        key = F.xxhash64(text_id, "text")
         rare_terms = (
-            texts.select(text_id, F.explode(F.array_distinct(terms(F.col("text")))).alias("term"))
+            spread(texts)
+            .withColumn("_text_key", key)
+            .select("_text_key", F.explode(F.array_distinct(terms(F.col("text")))).alias("term"))
             .join(F.broadcast(self._common.select("term")), "term", "left_anti")
             .join(self._rare, "term")
-            .groupBy(text_id)
-            .agg(F.collect_list(F.struct(*_LOOKUP_COLUMNS)).alias("rare_terms"))
+            .groupBy("_text_key")
+            .agg(F.collect_set(F.struct(*_LOOKUP_COLUMNS)).alias("rare_terms"))
         )
-        return texts.join(rare_terms, text_id, "left")
+        return texts.withColumn("_text_key", key).join(rare_terms, "_text_key", "left").drop("_text_key")
 
 
 def most_similar_texts(texts: DataFrame, queries: DataFrame, text_id: str, query_id: str, count: int) -> DataFrame:
