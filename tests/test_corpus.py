@@ -4,12 +4,21 @@ import math
 import random
 import re
 from collections import Counter
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from tests.support import assert_rows, documents_of, recorded_functions, rows_of, table_rows, with_peak_megabytes
+from tests.support import (
+    assert_rows,
+    documents_of,
+    final_plan,
+    recorded_functions,
+    rows_of,
+    table_rows,
+    with_peak_megabytes,
+)
 from tidemill.models import hashed_encoder
 from tidemill.operators.models import AnswerStore, Quota
 from tidemill.operators.nearest import Scorer, nearest
@@ -143,6 +152,22 @@ def test_text_search_is_exact_for_more_queries_than_one_block_holds(spark, texts
     assert_rows(hits, [(no, *hit) for no, query in queries for hit in plain.hits(query, 5)])
 
 
+def test_a_text_search_takes_one_python_worker_per_task(spark, texts):
+    queries = spark.createDataFrame([(7, texts[1])], QUERY_SCHEMA)
+    hits = most_similar_texts(documents_of(spark, *texts), queries, "doc_id", "item_id", 5)
+    assert final_plan(hits).count("MapInArrow") == 1
+    assert_rows(hits, [(7, *hit) for hit in PlainTfIdf(texts).hits(texts[1], 5)])
+
+
+@pytest.mark.parametrize("limits", [{}, {"broadcast_bytes": 0, "tile_rows": 50}], ids=["broadcast", "tiled"])
+def test_a_text_search_counts_the_terms_that_are_too_rare_to_broadcast(spark, texts, monkeypatch, limits):
+    monkeypatch.setattr("tidemill.operators.term_weights.nearest", partial(nearest, **limits))
+    documents, plain = documents_of(spark, *texts), PlainTfIdf(texts)
+    queries = spark.createDataFrame(list(enumerate(texts)), QUERY_SCHEMA)
+    hits = Vocabulary(fit_idf(documents), 1000).search(documents, queries, "doc_id", "item_id", 5)
+    assert_rows(hits, [(no, *hit) for no, query in enumerate(texts) for hit in plain.hits(query, 5)])
+
+
 def test_chunks_cover_every_token_and_none_is_redundant(spark):
     documents = documents_of(spark, None, " \t", "a", "a b\nc d", "a b c d e\xa0f")
     expected = [(2, 0, 0, 1, "a"), (3, 0, 0, 4, "a b c d"), (4, 0, 0, 4, "a b c d"), (4, 1, 3, 2, "d e\xa0f")]

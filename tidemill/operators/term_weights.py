@@ -4,6 +4,7 @@ Terms are kept as text rather than hashed or capped, so the vocabulary is a tabl
 """
 
 from collections.abc import Iterator, Sequence
+from dataclasses import replace
 from itertools import pairwise
 
 import numpy as np
@@ -33,6 +34,7 @@ _LOOKUP_BYTES = 20
 _SLICE_TERMS = 2**19
 
 _ENTRY_TYPES = {"term": "string", "term_no": "bigint", "tf": "bigint", "weight": "double"}
+_SEARCH_FIELDS = ("term_no", "weight")
 
 
 def fit_idf(texts: DataFrame) -> DataFrame:
@@ -67,6 +69,15 @@ def _slices(batch: pa.RecordBatch) -> list[pa.RecordBatch]:
     return [batch[start:end] for start, end in pairwise([*starts, len(batch)])]
 
 
+def _known_terms(texts: pa.RecordBatch, common: pa.Table) -> pa.Table:
+    """The `common` terms, and the `rare_terms` that came with the texts."""
+    if "rare_terms" not in texts.column_names:
+        return common
+    rare = pa.Table.from_struct_array(pc.list_flatten(texts["rare_terms"]))
+    # A fixed order of summing gives equal texts equal weights, to the last bit.
+    return pa.concat_tables([common, rare.cast(common.schema).sort_by("term_no")])
+
+
 def _unit_vectors(term_lists: pa.Array, known: pa.Table, fields: Sequence[str]) -> pa.Array:
     """Count and weigh the terms of each list that are `known`."""
     encoded = pc.list_flatten(term_lists).dictionary_encode()
@@ -95,31 +106,48 @@ class Vocabulary:
         self._common, self._rare = _split_by_frequency(numbered, broadcast_bytes)
         self._lookup = idf.sparkSession.sparkContext.broadcast(self._common.select(*_LOOKUP_COLUMNS).toArrow())
 
-    def vectors(self, texts: DataFrame, text_id: str, fields: Sequence[str] = ("term_no", "weight")) -> DataFrame:
+    def vectors(self, texts: DataFrame, text_id: str, fields: Sequence[str] = _SEARCH_FIELDS) -> DataFrame:
         """Each text's `vector`: an entry per known term, whose `weight` is `tf` times idf, scaled to length 1."""
         common = self._lookup
 
         def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 for some in _slices(batch):
-                    known = common.value
-                    if "rare_terms" in some.column_names:
-                        rare = pa.Table.from_struct_array(pc.list_flatten(some["rare_terms"]))
-                        # A fixed order of summing gives equal texts equal weights, to the last bit.
-                        known = pa.concat_tables([known, rare.cast(known.schema).sort_by("term_no")])
-                    vectors = _unit_vectors(some["terms"], known, fields)
+                    vectors = _unit_vectors(some["terms"], _known_terms(some, common.value), fields)
                     yield pa.record_batch({text_id: some[text_id], "vector": vectors})
 
         prepare_for_wide_rows(texts.sparkSession)
         entry = ", ".join(f"{name}: {_ENTRY_TYPES[name]}" for name in fields)
         schema = texts.select(text_id, F.lit(None).cast(f"array<struct<{entry}>>").alias("vector")).schema
-        rows = self._with_rare_terms(texts.select(text_id, "text"), text_id)
-        return rows.withColumn("terms", terms(F.col("text"))).drop("text").mapInArrow(weigh, schema)
+        return self._term_lists(texts, text_id).mapInArrow(weigh, schema)
 
     def weights(self, texts: DataFrame, text_id: str) -> DataFrame:
         """The vectors as one row per text and `term`, with its `tf` and `weight`."""
         return self.vectors(texts, text_id, ["term", "tf", "weight"]).select(text_id, F.inline("vector"))
 
+    def search(self, texts: DataFrame, queries: DataFrame, text_id: str, query_id: str, count: int) -> DataFrame:
+        """Each query's `count` best texts by the inner product of their vectors, as `score`.
+
+        Texts are weighed by the Python worker that scores them. A step of its own would give each task a second worker.
+        """
+        common = self._lookup
+
+        def weigh(block: pa.RecordBatch) -> pa.RecordBatch:
+            vectors = [
+                _unit_vectors(some["terms"], _known_terms(some, common.value), _SEARCH_FIELDS)
+                for some in _slices(block)
+            ]
+            return pa.record_batch({"vector": pa.concat_arrays(vectors)})
+
+        requests = materialize(self.vectors(queries, query_id), "queries")
+        items = self._term_lists(texts, text_id)
+        scorer = replace(sparse_product("vector"), inputs=items.drop(text_id).columns, prepare=weigh)
+        return nearest(items, requests, text_id, query_id, scorer, count)
+
+    def _term_lists(self, texts: DataFrame, text_id: str) -> DataFrame:
+        rows = self._with_rare_terms(texts.select(text_id, "text"), text_id)
+        return rows.withColumn("terms", terms(F.col("text"))).drop("text")
+
     def _with_rare_terms(self, texts: DataFrame, text_id: str) -> DataFrame:
         if self._rare is None:
             return spread(texts)
@@ -143,9 +171,7 @@ def most_similar_texts(texts: DataFrame, queries: DataFrame, text_id: str, query
     Nearly every text shares a common word with every query, so joining their postings would list
     all pairs. The vectors are scored in blocks instead, of which only the leaders become rows.
     """
-    vocabulary = Vocabulary(fit_idf(texts))
-    requests = materialize(vocabulary.vectors(queries, query_id), "queries")
-    return nearest(vocabulary.vectors(texts, text_id), requests, text_id, query_id, sparse_product("vector"), count)
+    return Vocabulary(fit_idf(texts)).search(texts, queries, text_id, query_id, count)
 
 
 def inner_products(
